@@ -1,6 +1,7 @@
 """Array expressions."""
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,10 +21,19 @@ def padded(vector: Column | str, width: int) -> Column:
     return F.slice(F.concat(F.coalesce(vector, F.array()), filler), 1, width)
 
 
-def fixed_width(vector: Column | str, width: int) -> Column:
+def fixed_width(vector: str, width: int) -> Column:
     """The first ``width`` entries of a vector, with 0 for absent, null and non-finite ones."""
     zero = F.lit(0).cast("float")
-    return F.transform(padded(vector, width), lambda x: F.when(is_finite(x), x).otherwise(zero))
+    repaired = F.transform(padded(vector, width), lambda x: F.when(is_finite(x), x).otherwise(zero))
+    # A search for a value that isn't there is null, not false, if the array has a null entry.
+    is_complete = (F.array_size(vector) == width) & ~F.array_contains(vector, math.nan)
+    return F.when(is_complete & _is_bounded(vector), F.col(vector)).otherwise(repaired)
+
+
+def finite_or_null(vector: Column) -> Column:
+    """A vector with null in place of NaN and the infinities."""
+    repaired = F.transform(vector, lambda x: F.when(is_finite(x), x))
+    return F.when(_is_bounded(vector), vector).otherwise(repaired)
 
 
 def expand_vector(vector: str, width: int, prefix: str) -> list[Column]:
@@ -46,11 +56,6 @@ def vector_norm(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
-def count_below(ascending: Column | str, value: Column, max_length: int) -> Column:
-    """How many entries of a sorted array are less than ``value``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(max_length.bit_length()))]
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) < value, count + stride).otherwise(count)
-
-    return F.aggregate(array_literal(strides, "int"), F.lit(0), advance)
+def _is_bounded(vector: Column | str) -> Column:
+    """Whether no entry is NaN or infinite. Unlike a lambda, this test is compiled."""
+    return (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)

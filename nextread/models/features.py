@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextread.functions.arrays import padded
-from nextread.functions.numbers import is_finite
+from nextread.functions.arrays import finite_or_null, padded
 
 # Columns that identify or label a candidate and so must never be learned from.
 NOT_FEATURES = ("user_id", "item_id", "cohort", "target")
@@ -44,4 +43,4 @@ class FeatureLayout:
 
     def finite_values(self) -> Column:
         """As ``values``, with null for NaN and the infinities too."""
-        return F.transform(self.values(), lambda x: F.when(is_finite(x), x)).alias("features")
+        return finite_or_null(self.values()).alias("features")

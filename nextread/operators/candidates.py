@@ -6,18 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextread.functions.arrays import count_below
 from nextread.functions.numbers import is_finite
 from nextread.operators.joins import PAIR, flag_matches, keep_items, keep_users, lookup, union_all
-from nextread.operators.ordering import top_k
+from nextread.operators.ordering import best_first, top_k
 from nextread.operators.splits import with_roles
 
 
-def best_first(score: str = "score") -> list[Column]:
-    """The order of every list: descending score, then lower ``item_id``."""
-    return [F.desc(score), F.asc("item_id")]
-
-
 def best_scores(**sources: DataFrame) -> DataFrame:
     """One row per pair with a finite score; each keyword names that source's highest score."""
     finite = union_all(
@@ -85,30 +79,30 @@ def shortlist(marked: DataFrame, score: str, size: int, rank: str) -> DataFrame:
 def shortlist_with_gaps(marked: DataFrame, score: str, size: int, rank: str) -> DataFrame:
     """As ``shortlist``, but ranked from 0 among all the user's pairs, ineligible ones included.
 
-    A user may have any number of pairs, so they are not sorted together. Each ineligible pair
-    finds the gap of the short list it falls into, and only counts per gap are brought together.
+    A user may have any number of pairs, so they are not sorted together. Each pair is matched
+    with the first kept pair that is not ahead of it, and only those counts are brought together.
     """
-    sort_key = F.struct((0.0 - F.col(score)).alias("score"), "item_id")
-    entry = F.struct(sort_key.alias("key"), "item_id", "cohort", "target", score)
-    lists = (
-        shortlist(marked, score, size, rank)
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-    dropped = marked.where(~F.col("eligible") & F.col(score).isNotNull()).select(*PAIR, score)
-    gaps = (
-        lookup(dropped, lists.select("user_id", F.col("entries.key").alias("keys")), "user_id")
-        .groupBy("user_id", count_below("keys", sort_key, size).alias("slot"))
-        .agg(F.count("*").alias("skipped"))
+    in_order = Window.partitionBy("user_id").orderBy(*best_first(score))
+    entry = F.struct("item_id", "cohort", "target", score)
+    slots = shortlist(marked, score, size, "slot").select(
+        "user_id", "slot", entry.alias("kept"), F.lag(entry).over(in_order).alias("previous")
     )
-    kept = lists.select("user_id", F.posexplode("entries").alias("slot", "entry"))
-    skipped = F.sum("skipped").over(Window.partitionBy("user_id").orderBy("slot"))
+
+    def is_behind(other: str) -> Column:
+        their_score, their_item = F.col(f"{other}.{score}"), F.col(f"{other}.item_id")
+        tied = F.col(score) == their_score
+        return (F.col(score) < their_score) | (tied & (F.col("item_id") > their_item))
+
+    pairs = marked.where(F.col(score).isNotNull()).select(*PAIR, score)
+    pairs_so_far = F.sum("count").over(Window.partitionBy("user_id").orderBy("slot"))
     return (
-        union_all([kept, gaps])
-        .withColumn(rank, (F.col("slot") + F.zeroifnull(skipped)).cast("int"))
-        .where(F.col("entry").isNotNull())
-        .select("user_id", "entry.*", rank)
-        .drop("key")
+        lookup(pairs, slots, "user_id")
+        .where(~is_behind("kept") & (F.col("previous").isNull() | is_behind("previous")))
+        .select("user_id", "kept.*", "slot")
+        .groupBy(*PAIR, "cohort", "target", score, "slot")
+        .count()
+        .withColumn(rank, (pairs_so_far - 1).cast("int"))
+        .drop("slot", "count")
     )
 
 

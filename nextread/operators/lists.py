@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextread.operators.candidates import best_first
 from nextread.operators.joins import PAIR, keep_users, lookup, union_all
-from nextread.operators.ordering import Numbered, ordered_list, top_k
+from nextread.operators.ordering import Numbered, best_first, ordered_list, top_k
 
 # The most ranks that one row is expanded into while looking for a user's unblocked articles.
 _RANKS_PER_ROW = 4096

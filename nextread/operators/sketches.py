@@ -38,7 +38,9 @@ def frequent_ids(
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"))
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    # Spark can't combine zero sketches; grouping by a constant yields no row instead.
+    everything = sketches.groupBy(F.lit(True))
+    merged = everything.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
     frequent = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {size})")))
     # The sketch leaves out ids that are rarer than its own error. Where too few remain, any
     # others are as good as those, and a frequency of 1 is within that error.

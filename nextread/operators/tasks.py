@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 # The most partial sums that meet in one place.
 FAN_IN = 64
@@ -17,30 +17,31 @@ def block_count(spark: SparkSession, size: int, max_block: int, min_block: int =
     return max(math.ceil(size / max_block), to_fill_cores, 1)
 
 
-def apply_to_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    tiles: int,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call ``work`` on the rows of both tables for each ``tile``, numbered from 0.
+def by_tile(rows: DataFrame, tiles: int) -> GroupedData:
+    """Rows grouped by their ``tile``, a number from 0.
 
     Tiles are small to move and slow to compute. They are dealt out to tasks by number, because
     hashing would put several in some tasks and adaptive execution would then merge those.
     """
-    spark = left.sparkSession
+    spark = rows.sparkSession
     limit = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         4 * spark.sparkContext.defaultParallelism,
     )
-    sides = [
-        side.withColumn("tile", side["tile"].cast("int"))
-        .repartitionById(min(tiles, limit), "tile")
-        .groupBy("tile")
-        for side in (left, right)
-    ]
-    return sides[0].cogroup(sides[1]).applyInArrow(lambda ours, theirs: work(ours, theirs), schema)
+    numbered = rows.withColumn("tile", rows["tile"].cast("int"))
+    return numbered.repartitionById(min(tiles, limit), "tile").groupBy("tile")
+
+
+def apply_to_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    tiles: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``work`` on the rows that both tables have in each ``tile``."""
+    both = by_tile(left, tiles).cogroup(by_tile(right, tiles))
+    return both.applyInArrow(lambda ours, theirs: work(ours, theirs), schema)
 
 
 def sum_over_tasks(

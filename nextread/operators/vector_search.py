@@ -2,38 +2,38 @@
 
 Items are grouped into cells, and a query visits only the cells that can matter to it. A cell
 and its visitors are cut into tiles of bounded size; a task multiplies out a tile and emits no
-more than ``k`` rows per query. So scored pairs are never shuffled and nothing is broadcast.
+more than ``k`` rows per query. So scored pairs are never shuffled and no table is broadcast.
 
-Queries have ``query_id`` and ``vector``, items ``item_id`` and ``vector``. Results have
-``query_id``, ``item_id``, ``score`` and ``position`` from 1, ties going to the lower id.
+Queries have ``query_id`` and ``vector``, items ``item_id`` and ``vector``, and the distinct
+``excluded`` pairs ``query_id`` and ``item_id``. Results have ``query_id``, ``item_id``, ``score``
+and ``position`` from 1, ties going to the lower id.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextread.functions.arrays import array_literal, vector_norm
-from nextread.functions.matrices import places_in_runs, to_matrix, to_vectors
+from nextread.functions.arrays import vector_norm
+from nextread.functions.matrices import to_matrix, to_vectors
 from nextread.functions.numbers import hash_bucket
-from nextread.operators.candidates import best_first
 from nextread.operators.joins import lookup, union_all
-from nextread.operators.ordering import number_rows, top_k
-from nextread.operators.tasks import apply_to_tiles, block_count
+from nextread.operators.ordering import best_first, number_rows, top_k
+from nextread.operators.tasks import block_count
+from nextread.operators.vector_tiles import SCORES_IN_MEMORY, Grid
 from nextread.session import run_together
 from nextread.sources.scratch import materialize
 
-_RESULT_SCHEMA = "query_id bigint, item_id bigint, score double, position int"
-# Scores that a task holds in memory at once.
-_SCORES_IN_MEMORY = 1 << 21
+# Each pass searches up to this many times as much as all passes before it.
+_GROWTH = 8
 # Bounds on the approximate index: its centroids, their training sample, and the queries that
 # are answered exactly to calibrate it.
 _MAX_CELLS = 16_384
@@ -41,6 +41,13 @@ _SAMPLE_PER_CELL = 256
 _CALIBRATION_QUERIES = (48, 512)
 
 
+class _Cells(NamedTuple):
+    """Stored items with their ``cell`` from 0, and the number of items in each cell."""
+
+    items: DataFrame
+    sizes: list[int]
+
+
 @dataclass(frozen=True)
 class VectorSearch:
     """Finds ``k`` items per query; with ``decimals``, scores are rounded before ranking."""
@@ -51,13 +58,26 @@ class VectorSearch:
     tile_queries: int = 16_384
 
     def exact(self, queries: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
-        """The true best items outside the ``excluded`` (``query_id``, ``item_id``) pairs.
+        """The true best items.
 
-        The longest vectors are searched first. Their k-th score then rules out every band of
-        shorter vectors that could not reach it at any angle (Teflioudi et al., 2015).
+        The longest vectors are searched first. A query stops as soon as no shorter vector could
+        reach its k-th score at any angle (Teflioudi, Gemulla and Mykytiuk, 2015).
         """
-        queries, items = _store(queries, items)
-        return self._exact(queries, items, excluded)
+        queries, catalogue = self._store(queries, items, excluded)
+        if catalogue.sizes[0] <= self.tile_items:
+            return self._search(queries, [F.array(F.lit(0))], catalogue, excluded)
+        measured = catalogue.items.withColumn("norm", vector_norm("vector"))
+        by_norm = number_rows(measured, [F.desc("norm"), "item_id"], "place", first=1).rows
+        band = F.ceil(F.log(float(_GROWTH), F.ceil(F.col("place") / self.tile_items)))
+        banded = by_norm.withColumn("cell", band.cast("int"))
+        bands = sorted(banded.groupBy("cell").agg(F.count("*"), F.max("norm")).collect())
+        slack = 0.0 if self.decimals is None else 10.0**-self.decimals
+        passes = [
+            F.when(F.col("norm") * (longest * (1 + 1e-9)) + slack >= F.col("floor"), F.lit([cell]))
+            for cell, _, longest in bands
+        ]
+        cells = _Cells(banded, [size for _, size, _ in bands])
+        return self._search(queries, passes, cells, excluded)
 
     def approximate(
         self, queries: DataFrame, items: DataFrame, excluded: DataFrame, recall: float = 0.97
@@ -67,172 +87,134 @@ class VectorSearch:
         Cells are k-means clusters, and a query visits those whose centroids it scores highest.
         How many it must visit is measured on a sample of queries that is answered exactly.
         """
-        queries, items = _store(queries, items)
-        centroids = self._centroids(items)
-        if len(centroids) < 2:
-            return self._exact(queries, items, excluded)
-        clustered = items.withColumn("cell", _nearest_centroid(centroids))
+        queries, catalogue = self._store(queries, items, excluded)
+        everything = [F.array(F.lit(0))]
+        # Cells grow with the root of the catalogue, and hold a whole list on average.
+        size = catalogue.sizes[0]
+        count = min(size // max(self.k, 8 * math.isqrt(size)), _MAX_CELLS)
+        if count < 2:
+            return self._search(queries, everything, catalogue, excluded)
         sample = _calibration_sample(queries)
-        items, answers = run_together(
+        (centroids, cells), answers = run_together(
             items.sparkSession,
-            lambda: materialize(clustered, "cells"),
-            lambda: materialize(self._exact(sample, items, excluded), "answers"),
+            lambda: _cluster(catalogue, count),
+            lambda: materialize(self._search(sample, everything, catalogue, excluded), "answers"),
         )
-        visits = _visits_needed(sample, answers, items, centroids, recall)
-        queries = queries.withColumn("cells", _best_centroids(centroids, visits))
-        home = queries.withColumn("cell", F.col("cells")[0])
-        others = F.slice("cells", 2, visits) if visits > 1 else None
-        return self._search_twice(materialize(home, "routes"), others, items, excluded)
-
-    def _exact(self, queries: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
-        queries = queries.withColumn("cell", F.lit(0))
-        if items.count() <= self.tile_items:
-            return self._search_twice(queries, None, items.withColumn("cell", F.lit(0)), excluded)
-        measured = items.withColumn("norm", vector_norm("vector"))
-        by_norm = number_rows(measured, [F.desc("norm"), "item_id"], "place").rows
-        band = F.floor(F.log2(F.col("place") / self.tile_items + 1)).cast("int")
-        items = by_norm.withColumn("cell", band)
-        longest = [norm for _, norm in sorted(items.groupBy("cell").agg(F.max("norm")).collect())]
-
-        def can_reach_floor(cell: Column) -> Column:
-            ceiling = F.col("norm") * array_literal(longest, "double")[cell] * (1 + 1e-9)
-            return ceiling + self._rounding_step >= F.col("floor")
-
-        others = F.filter(array_literal(range(1, len(longest)), "int"), can_reach_floor)
-        queries = queries.withColumn("norm", vector_norm("vector"))
-        return self._search_twice(queries, others, items, excluded)
-
-    def _search_twice(
-        self, queries: DataFrame, other_cells: Column | None, items: DataFrame, excluded: DataFrame
-    ) -> DataFrame:
-        """Search each query's own ``cell``, then ``other_cells`` for scores above its ``floor``."""
-        sizes = _cell_sizes(items)
-        found = self._search(queries.withColumn("floor", F.lit(-math.inf)), items, sizes, excluded)
-        if max(sizes, default=0) > self.tile_items:
-            found = self._merge(found)
-        if other_cells is None:
-            return found
-        found = materialize(found, "found")
-        floors = found.where(F.col("position") == self.k).select("query_id", "score")
-        visitors = (
-            queries.join(floors, "query_id", "left")
-            .withColumn("floor", F.coalesce("score", F.lit(-math.inf)))
-            .withColumn("cell", F.explode(other_cells))
+        visits = _visits_needed(sample, answers, cells.items, centroids, recall)
+        routed = materialize(queries.withColumn("route", _best_cells(centroids, visits)), "routes")
+        ends = sorted({0, visits, *(min(_GROWTH**power, visits) for power in range(5))})
+        passes = [F.slice("route", start + 1, end - start) for start, end in pairwise(ends)]
+        return self._search(routed, passes, cells, excluded)
+
+    def _store(
+        self, queries: DataFrame, items: DataFrame, excluded: DataFrame
+    ) -> tuple[DataFrame, _Cells]:
+        """The queries, and as one cell the items that can be among anyone's best.
+
+        Equal vectors tie, so their lowest ids win. Beyond the first ``k`` copies, plus as many
+        as any one query excludes, none can appear in a result.
+        """
+        measured = queries.select("query_id", "vector", vector_norm("vector").alias("norm"))
+        queries, items = run_together(
+            items.sparkSession,
+            lambda: materialize(measured, "queries"),
+            lambda: materialize(items.select("item_id", "vector"), "items"),
         )
-        return self._merge(found.unionByName(self._search(visitors, items, sizes, excluded)))
+        digest = F.xxhash64("vector").alias("digest")
+        size, copies = items.groupBy(digest).count().agg(F.sum("count"), F.max("count")).first()
+        if size and copies > 4 * self.k:
+            barred = lookup(excluded, items.select("item_id", digest), "item_id")
+            spare = barred.groupBy("query_id", "digest").count().agg(F.max("count")).first()[0]
+            firsts = top_k(items, ["vector"], ["item_id"], self.k + (spare or 0))
+            items = materialize(firsts.drop("position"), "items")
+            size = items.count()
+        return queries, _Cells(items.withColumn("cell", F.lit(0)), [size or 0])
 
     def _search(
-        self, visitors: DataFrame, items: DataFrame, sizes: list[int], excluded: DataFrame
+        self, queries: DataFrame, passes: Sequence[Column], cells: _Cells, excluded: DataFrame
     ) -> DataFrame:
-        """Each visitor's best items in each tile of the cell that it visits."""
-        visits = dict(visitors.groupBy("cell").count().collect())
-        total = sum(visits.values())
-        per_tile = max(total / block_count(items.sparkSession, total, self.tile_queries, 32), 1)
-        grid = _Grid(
-            rows=[math.ceil(visits.get(cell, 0) / per_tile) for cell in range(len(sizes))],
-            columns=[math.ceil(size / self.tile_items) for size in sizes],
-        )
-        barred = lookup(excluded, items.select("item_id", "cell"), "item_id")
-        asking = union_all([visitors.select("cell", "query_id", "vector", "floor"), barred])
-        return apply_to_tiles(
-            grid.spread_queries(asking),
-            grid.spread_items(items.select("cell", "item_id", "vector")),
-            max(grid.tiles, 1),
-            partial(_search_tile, self.k, self.decimals),
-            _RESULT_SCHEMA,
-        )
-
-    def _merge(self, found: DataFrame) -> DataFrame:
-        return top_k(found.drop("position"), ["query_id"], best_first(), self.k)
+        """Visit the cells that each pass lists for a query, given its k-th score so far.
 
-    def _centroids(self, items: DataFrame) -> np.ndarray:
-        """Centres of cells that grow with the root of the catalogue and hold a list or more."""
-        size = items.count()
-        cells = min(size // max(self.k, 8 * math.isqrt(size), 1), _MAX_CELLS)
-        if cells < 2:
-            return np.empty((0, 0))
-        stride = max(size // (cells * _SAMPLE_PER_CELL), 1)
-        sample = items.where(hash_bucket("item_id", stride) == 0)
-        points = sample.select(array_to_vector("vector").alias("features"))
-        model = KMeans(k=cells, initMode="random", maxIter=6, seed=1).fit(points)
-        return np.array(model.clusterCenters())
-
-    @property
-    def _rounding_step(self) -> float:
-        return 0.0 if self.decimals is None else 10.0**-self.decimals
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """Per cell, into how many ``rows`` its queries and ``columns`` its items are hashed."""
-
-    rows: list[int]
-    columns: list[int]
-
-    @property
-    def tiles(self) -> int:
-        return math.sumprod(self.rows, self.columns)
-
-    def spread_queries(self, queries: DataFrame) -> DataFrame:
-        """Copy each query to the tiles of its row."""
-        first = F.col("_first") + hash_bucket("query_id", F.col("_rows")) * F.col("_columns")
-        return self._spread(queries, F.sequence(first, first + F.col("_columns") - 1))
-
-    def spread_items(self, items: DataFrame) -> DataFrame:
-        """Copy each item to the tiles of its column."""
-        first = F.col("_first") + hash_bucket("item_id", F.col("_columns"))
-        last = first + (F.col("_rows") - 1) * F.col("_columns")
-        return self._spread(items, F.sequence(first, last, "_columns"))
-
-    def _spread(self, members: DataFrame, tiles: Column) -> DataFrame:
-        areas = (rows * columns for rows, columns in zip(self.rows, self.columns, strict=True))
-        shape = {"_rows": self.rows, "_columns": self.columns, "_first": accumulate(areas, initial=0)}
-        of_cell = {name: F.get(array_literal(values, "int"), "cell") for name, values in shape.items()}
-        return (
-            members.withColumns(of_cell)
-            .where(F.col("_rows") * F.col("_columns") > 0)
-            .withColumn("tile", F.explode_outer(tiles))
-            .drop("cell", *shape)
+        That score, the ``floor``, keeps what later passes emit small. A query for which a pass
+        lists nothing is finished.
+        """
+        excluded = lookup(excluded, cells.items.select("item_id", "cell"), "item_id")
+        first = queries.withColumn("floor", F.lit(-math.inf))
+        found = self._visit(first.withColumn("cells", passes[0]), cells, excluded)
+        finished = []
+        for listed in passes[1:]:
+            found = materialize(found, "found")
+            floors = found.where(F.col("position") == self.k).select("query_id", "score")
+            queries = (
+                queries.join(floors, "query_id", "left")
+                .withColumn("floor", F.coalesce("score", F.lit(-math.inf)))
+                .withColumn("cells", listed)
+                .drop("score")
+            )
+            queries = materialize(queries.where(F.col("cells").isNotNull()), "queries")
+            if queries.isEmpty():
+                break
+            finished.append(found.join(queries, "query_id", "left_anti"))
+            so_far = found.join(queries, "query_id", "left_semi")
+            found = self._visit(queries, cells, excluded, so_far)
+        return union_all([*finished, found])
+
+    def _visit(
+        self, queries: DataFrame, cells: _Cells, excluded: DataFrame, *earlier: DataFrame
+    ) -> DataFrame:
+        """The best of the ``earlier`` results and of the items in each query's ``cells``."""
+        visitors = queries.withColumn("cell", F.explode("cells"))
+        visits = _count_per_cell(visitors, len(cells.sizes))
+        blocks = block_count(queries.sparkSession, sum(visits), self.tile_queries, min_block=32)
+        grid = Grid(
+            rows=[math.ceil(count * blocks / max(sum(visits), 1)) for count in visits],
+            columns=[
+                math.ceil(size / self.tile_items) if count else 0
+                for size, count in zip(cells.sizes, visits, strict=True)
+            ],
         )
+        found = grid.best_per_tile(visitors, cells.items, excluded, self.k, self.decimals)
+        if not earlier and max(grid.columns) <= 1:
+            return found
+        return top_k(union_all([*earlier, found]), ["query_id"], best_first(), self.k)
 
 
-def _store(queries: DataFrame, items: DataFrame) -> list[DataFrame]:
-    return run_together(
-        items.sparkSession,
-        lambda: materialize(queries.select("query_id", "vector"), "queries"),
-        lambda: materialize(items.select("item_id", "vector"), "items"),
-    )
+def _count_per_cell(rows: DataFrame, cells: int) -> list[int]:
+    counts = dict(rows.groupBy("cell").count().collect())
+    return [counts.get(cell, 0) for cell in range(cells)]
 
 
-def _cell_sizes(items: DataFrame) -> list[int]:
-    sizes = dict(items.groupBy("cell").count().collect())
-    return [sizes.get(cell, 0) for cell in range(max(sizes, default=-1) + 1)]
+def _cluster(catalogue: _Cells, count: int) -> tuple[np.ndarray, _Cells]:
+    """Up to ``count`` centroids, and the items in the cell of their nearest one."""
+    stride = max(catalogue.sizes[0] // (count * _SAMPLE_PER_CELL), 1)
+    sample = catalogue.items.where(hash_bucket("item_id", stride) == 0)
+    points = sample.select(array_to_vector("vector").alias("features"))
+    model = KMeans(k=count, initMode="random", maxIter=6, seed=1).fit(points)
+    centroids = np.array(model.clusterCenters())
+    nearest = _best_cells(centroids, 1, bonus=-0.5 * (centroids**2).sum(axis=1))[0]
+    items = materialize(catalogue.items.withColumn("cell", nearest), "cells")
+    return centroids, _Cells(items, _count_per_cell(items, len(centroids)))
 
 
 def _calibration_sample(queries: DataFrame) -> DataFrame:
     fewest, most = _CALIBRATION_QUERIES
     size = min(max(queries.count() // 16, fewest), most)
-    return queries.orderBy(F.xxhash64("query_id"), "query_id").limit(size)
+    return queries.orderBy(F.hash("query_id"), "query_id").limit(size)
 
 
 def _visits_needed(
     sample: DataFrame, answers: DataFrame, items: DataFrame, centroids: np.ndarray, recall: float
 ) -> int:
     """How many cells the sampled queries must visit to find ``recall`` of their answers."""
-    routes = sample.select("query_id", _best_centroids(centroids, len(centroids)).alias("cells"))
+    routes = sample.select("query_id", _best_cells(centroids, len(centroids)).alias("route"))
     found = answers.join(items.select("item_id", "cell"), "item_id").join(routes, "query_id")
-    needed = found.agg(F.percentile(F.array_position("cells", F.col("cell")), recall)).first()[0]
-    return math.ceil(needed or 1)
-
-
-def _nearest_centroid(centroids: np.ndarray) -> Column:
-    """The cell whose centroid is closest to a row's ``vector``."""
-    return _best_centroids(centroids, 1, bonus=-0.5 * (centroids**2).sum(axis=1))[0]
+    needed = found.agg(F.percentile(F.array_position("route", F.col("cell")), recall)).first()[0]
+    return math.ceil(needed or len(centroids))
 
 
-def _best_centroids(centroids: np.ndarray, count: int, bonus: np.ndarray | float = 0.0) -> Column:
+def _best_cells(centroids: np.ndarray, count: int, bonus: np.ndarray | float = 0.0) -> Column:
     """The ``count`` cells whose centroids have the highest dot product, plus ``bonus``."""
-    step = max(_SCORES_IN_MEMORY // len(centroids), 1)
+    step = max(SCORES_IN_MEMORY // len(centroids), 1)
 
     @F.arrow_udf("array<int>")
     def best(vectors: pa.Array) -> pa.Array:
@@ -244,48 +226,3 @@ def _best_centroids(centroids: np.ndarray, count: int, bonus: np.ndarray | float
         return to_vectors(np.concatenate(cells))
 
     return best("vector")
-
-
-def _search_tile(k: int, decimals: int | None, asking: pa.Table, items: pa.Table) -> pa.Table:
-    """The best ``k`` items of a tile for each of its queries.
-
-    Rows of ``asking`` are queries, or excluded pairs if they have an ``item_id``.
-    """
-    is_query = pc.is_null(asking["item_id"])
-    queries, barred = asking.filter(is_query), asking.filter(pc.invert(is_query))
-    query_ids, item_ids = queries["query_id"].to_numpy(), items["item_id"].to_numpy()
-    found = [(query_ids[:0], item_ids[:0], np.empty(0), np.empty(0, np.int32))]
-    if len(queries) and len(items):
-        left, right = to_matrix(queries["vector"]), to_matrix(items["vector"]).T
-        floors = queries["floor"].to_numpy()
-        barred_rows = pc.index_in(barred["query_id"], pa.array(query_ids)).fill_null(-1).to_numpy()
-        barred_columns = pc.index_in(barred["item_id"], pa.array(item_ids)).to_numpy()
-        step = max(_SCORES_IN_MEMORY // len(items), 1)
-        for start in range(0, len(queries), step):
-            chunk = slice(start, start + step)
-            scores = left[chunk] @ right
-            inside = (barred_rows >= start) & (barred_rows < chunk.stop)
-            scores[barred_rows[inside] - start, barred_columns[inside]] = -np.inf
-            rows, *best = _best_per_row(scores, floors[chunk], item_ids, k, decimals)
-            found.append((query_ids[chunk][rows], *best))
-    columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
-    return pa.table(columns, names=["query_id", "item_id", "score", "position"])
-
-
-def _best_per_row(
-    scores: np.ndarray, floors: np.ndarray, item_ids: np.ndarray, k: int, decimals: int | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, item, score and position of each row's best ``k`` finite scores above its floor."""
-    if scores.shape[1] > k:
-        floors = np.maximum(floors, np.partition(scores, -k, axis=1)[:, -k])
-    if decimals is not None:
-        floors = floors - 2 * 10.0**-decimals
-    rows, columns = np.nonzero(scores >= np.maximum(floors, np.finfo(float).min)[:, None])
-    values, items = scores[rows, columns], item_ids[columns]
-    if decimals is not None:
-        values = np.round(values, decimals)
-    values = values + 0.0  # No negative zeros.
-    order = np.lexsort((items, -values, rows))
-    places = places_in_runs(np.bincount(rows))
-    order, places = order[places < k], places[places < k]
-    return rows[order], items[order], values[order], (places + 1).astype(np.int32)

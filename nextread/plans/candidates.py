@@ -14,12 +14,7 @@ from nextread.operators.candidates import (
     shortlist,
     shortlist_with_gaps,
 )
-from nextread.operators.groups import (
-    group_sizes,
-    groups_with_positive,
-    split_users,
-    thin_negatives,
-)
+from nextread.operators.groups import group_sizes, groups_with_positive, split_users, thin_negatives
 from nextread.operators.joins import PAIR, drop_users, lookup
 from nextread.operators.ordering import add_running, sum_before
 from nextread.operators.splits import COHORTS, last_engaged

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.operators.candidates import best_first, best_scores
+from nextread.operators.candidates import best_scores
 from nextread.operators.groups import split_users
 from nextread.operators.joins import PAIR, keep_users
 from nextread.operators.metrics import discount, graded_ndcg, positive_positions, quality, with_mean
-from nextread.operators.ordering import rank_within, top_k
+from nextread.operators.ordering import best_first, rank_within, top_k
 from nextread.operators.reporting import each_of, with_zero_rows
 from nextread.operators.splits import engaged_rows
 from nextread.plans.candidates import UPSTREAM, labelled_candidates

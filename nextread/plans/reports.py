@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from nextread.functions.engagement import is_engaged, is_positive
 from nextread.functions.numbers import is_finite
-from nextread.operators.candidates import best_first
 from nextread.operators.joins import PAIR, flag_matches, keep_users, lookup, stack, union_all
-from nextread.operators.ordering import top_k
+from nextread.operators.ordering import best_first, top_k
 from nextread.operators.reporting import with_zero_rows
 from nextread.operators.splits import COHORTS
 from nextread.plans.candidates import UPSTREAM, upstream_rules

@@ -1,9 +1,12 @@
 """Every size, limit and seed of the recommender, with production values as defaults."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from typing import Any, TypeVar
 
+logger = logging.getLogger(__name__)
+
 RETRIEVERS = ("als", "cco")
 
 
@@ -113,6 +116,18 @@ def override(settings: S, changes: Mapping[str, Any]) -> S:
     return replace(settings, **values)
 
 
+def warn_if_reduced(settings: FactorSettings | RankerSettings, *sizes: str) -> None:
+    """Say so when a model is trained with smaller ``sizes`` than in production."""
+    production = type(settings)()
+    reduced = [
+        f"{name} {getattr(settings, name)} instead of {getattr(production, name)}"
+        for name in sizes
+        if getattr(settings, name) < getattr(production, name)
+    ]
+    if reduced:
+        logger.warning("training with reduced %s: %s", type(settings).__name__, ", ".join(reduced))
+
+
 FULL = Settings()
 
 # Smaller models for trial runs. Splits, filters and list lengths are those of FULL.

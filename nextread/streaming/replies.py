@@ -9,11 +9,11 @@ from nextread.functions.clock import MICROSECOND, utc_period
 from nextread.functions.engagement import LIKE, LONG_READ, SHORT_READ
 from nextread.models.features import FeatureLayout
 from nextread.models.trees import Ranker
-from nextread.operators.candidates import attach_features, best_first
+from nextread.operators.candidates import attach_features
 from nextread.operators.feed import EVENT_KEY, valid_events
 from nextread.operators.joins import PAIR, keep_items, keep_users, lookup
 from nextread.operators.lists import top_lists
-from nextread.operators.ordering import rank_within
+from nextread.operators.ordering import best_first, rank_within
 from nextread.operators.replies import entry_rows, parse_replies
 from nextread.operators.statistics import USER_PREFIX, statistic_names, user_statistics
 from nextread.session import run_together

@@ -1,22 +1,33 @@
 """Helpers shared by the tests."""
 
+import io
 import os
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nextread.sources import files
 from nextread.sources.inputs import SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
 def sample_folder(name: str) -> str:
     """A folder of sample tables under ``TEST_DATA_DIR``."""
     return str(Path(os.environ["TEST_DATA_DIR"], name))
@@ -39,14 +50,60 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(tuple(row) for row in rows.collect())
 
 
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    """A DataFrame's rows in pandas, with NumPy arrays for lists."""
+    return rows.toArrow().to_pandas()
+
+
+def vectors_by_id(rows: DataFrame) -> pd.DataFrame:
+    """A table of ids and vectors as a matrix of doubles, indexed by ascending id."""
+    ids, vectors = zip(*tuples(rows), strict=True)
+    return pd.DataFrame(vectors, index=ids)
+
+
+def pair_set(rows: pd.DataFrame) -> set[tuple[int, int]]:
+    """The distinct pairs of user and article."""
+    return set(zip(rows.user_id, rows.item_id, strict=True))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan: as it was run if the rows have been collected, else as first planned."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def write_inputs(folder: Path, **tables: Sequence[Sequence]) -> str:
-    """Write every input table; those not given are empty."""
+    """Write the given input tables, and an empty one for each that the folder still lacks."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        path = folder / f"{name}.parquet"
+        if name in tables or not path.exists():
+            pq.write_table(arrow_table(tables.get(name, []), schema), path)
     return str(folder)
 
 
+def read_input(folder: str, name: str) -> pd.DataFrame:
+    """An input table in pandas."""
+    return pd.read_parquet(Path(folder, f"{name}.parquet"))
+
+
+def clean_vectors(folder: str) -> pd.DataFrame:
+    """Each article's first 64 embedding entries, 0 where unusable, indexed by ascending id."""
+    items = read_input(folder, "item_meta").sort_values("item_id")
+    matrix = np.zeros((len(items), 64))
+    for row, entries in zip(matrix, items.embeddings, strict=True):
+        if entries is not None:
+            row[: len(entries)] = entries[:64]
+    return pd.DataFrame(np.nan_to_num(matrix, posinf=0, neginf=0), index=items.item_id.to_numpy())
+
+
+def side_by_side(steps: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
+    """Run slow, independent steps at once. Small Spark jobs mostly wait, so this saves minutes."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(step) for name, step in steps.items()}
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Change session options for the length of a block."""
@@ -63,6 +120,27 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_commit(table: str, number: int) -> Iterator[None]:
+    """Stop the block when a batch table has written that batch's rows but not yet its commit."""
+    publish = files.publish_json
+
+    def publish_or_stop(spark: SparkSession, path: str, content: object) -> None:
+        if path.endswith(f"/{table}/commits/{number:09d}.json"):
+            raise Stopped
+        publish(spark, path, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "publish_json", publish_or_stop)
+        yield
+
+
+def statement_of(job: Callable) -> str | None:
+    """The SQL that stands beside a job, if there is any."""
+    module = f"{job.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), f"{job.__name__.upper()}_SQL", None)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as database:
@@ -84,7 +162,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         for field in actual.schema
         if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
     ]
-    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if order:
+        actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name])
 
