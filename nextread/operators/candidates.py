@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nextread.functions.numbers import is_finite
 from nextread.operators.joins import PAIR, flag_matches, keep_items, keep_users, lookup, union_all
-from nextread.operators.ordering import best_first, top_k
+from nextread.operators.ordering import best_first, ordered_list, top_k
 from nextread.operators.splits import with_roles
 
 
@@ -82,22 +82,26 @@ def shortlist_with_gaps(marked: DataFrame, score: str, size: int, rank: str) ->
     A user may have any number of pairs, so they are not sorted together. Each pair is matched
     with the first kept pair that is not ahead of it, and only those counts are brought together.
     """
-    in_order = Window.partitionBy("user_id").orderBy(*best_first(score))
-    entry = F.struct("item_id", "cohort", "target", score)
-    slots = shortlist(marked, score, size, "slot").select(
-        "user_id", "slot", entry.alias("kept"), F.lag(entry).over(in_order).alias("previous")
+    entry = F.struct("item_id", "cohort", "target", score).alias("entry")
+    lists = (
+        shortlist(marked, score, size, "position")
+        .select("user_id", "position", entry)
+        .groupBy("user_id")
+        .agg(ordered_list("entry").alias("entries"))
     )
 
-    def is_behind(other: str) -> Column:
-        their_score, their_item = F.col(f"{other}.{score}"), F.col(f"{other}.item_id")
-        tied = F.col(score) == their_score
-        return (F.col(score) < their_score) | (tied & (F.col("item_id") > their_item))
+    def is_behind(kept: Column) -> Column:
+        tied = F.col(score) == kept[score]
+        return (F.col(score) < kept[score]) | (tied & (F.col("item_id") > kept["item_id"]))
 
     pairs = marked.where(F.col(score).isNotNull()).select(*PAIR, score)
+    follows_previous = (F.col("slot") == 0) | is_behind(F.get("entries", F.col("slot") - 1))
     pairs_so_far = F.sum("count").over(Window.partitionBy("user_id").orderBy("slot"))
     return (
-        lookup(pairs, slots, "user_id")
-        .where(~is_behind("kept") & (F.col("previous").isNull() | is_behind("previous")))
+        lookup(pairs, lists, "user_id")
+        .where(~is_behind(F.element_at("entries", -1)))
+        .select("*", F.posexplode_outer("entries").alias("slot", "kept"))
+        .where(~is_behind(F.col("kept")) & follows_previous)
         .select("user_id", "kept.*", "slot")
         .groupBy(*PAIR, "cohort", "target", score, "slot")
         .count()

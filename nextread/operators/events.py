@@ -25,14 +25,19 @@ def event_envelopes(log: DataFrame, items: DataFrame, time: Column) -> DataFrame
     )
 
 
+def attach_author(log: DataFrame, items: DataFrame) -> DataFrame:
+    """Add ``source_id``; impressions of articles without metadata are dropped."""
+    return lookup(log, items.select("item_id", "source_id"), "item_id")
+
+
 def to_indicator_events(log: DataFrame, items: DataFrame) -> DataFrame:
     """One event per impression of a known article, and one on its author per long read."""
     named = log.withColumn("event", event_name()).where(F.col("event").isNotNull())
-    authored = lookup(named, items.select("item_id", "source_id"), "item_id")
     author = F.when(F.col("event") == LONG_READ, F.col("source_id"))
     both = F.stack(F.lit(2), "event", "item_id", F.lit(AUTHOR), author)
     return (
-        authored.select("seq", "user_id", both.alias("indicator", "target_id"))
+        attach_author(named, items)
+        .select("seq", "user_id", both.alias("indicator", "target_id"))
         .where(F.col("target_id").isNotNull())
         .select("seq", "indicator", "user_id", "target_id")
     )

@@ -26,6 +26,11 @@ def lookup(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def distinct_users(rows: DataFrame) -> DataFrame:
+    """Each user of a table once."""
+    return rows.select("user_id").distinct()
+
+
 def keep_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """The rows of the given users."""
     return lookup(rows, users.select("user_id"), "user_id", "left_semi")

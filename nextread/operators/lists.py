@@ -22,6 +22,15 @@ def top_lists(
     )
 
 
+def flatten_lists(lists: DataFrame) -> DataFrame:
+    """One row per listed article, with its ``position`` from 1 and any ``score`` that it has."""
+    entries = lists.withColumnRenamed("item_id", "_items").select(
+        "*", F.posexplode("_items").alias("_index", "item_id")
+    )
+    scores = ["scores[_index] AS score"] if "scores" in lists.columns else []
+    return entries.selectExpr(*PAIR, *scores, "_index + 1 AS position")
+
+
 def fill_from_ranking(needs: DataFrame, ranking: Numbered, blocked: DataFrame) -> DataFrame:
     """Each user's first ``need`` articles of a shared ranking that are not blocked for them.
 

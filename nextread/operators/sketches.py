@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.operators.joins import union_all
+from nextread.sources.scratch import materialize
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 _REGISTER_BITS = 13
@@ -42,10 +43,12 @@ def frequent_ids(
     everything = sketches.groupBy(F.lit(True))
     merged = everything.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
     frequent = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {size})")))
-    # The sketch leaves out ids that are rarer than its own error. Where too few remain, any
-    # others are as good as those, and a frequency of 1 is within that error.
-    spare = ids.distinct().limit(size).withColumn("count", F.lit(1))
-    best = union_all([frequent, spare]).groupBy("item").agg(F.max("count").alias("freq"))
+    best = materialize(frequent.toDF("item", "freq"), "frequent")
+    if best.count() < size:
+        # The sketch leaves out ids that are rarer than its own error. Any others are as good
+        # as those, and a frequency of 1 is within that error.
+        spare = ids.distinct().limit(size).withColumn("freq", F.lit(1))
+        best = union_all([best, spare]).groupBy("item").agg(F.max("freq").alias("freq"))
     entry = F.struct((-F.col("freq")).alias("rarity"), "item", "freq")
     listed = best.agg(F.slice(F.sort_array(F.collect_list(entry)), 1, size).alias("entries"))
     return listed.select(F.posexplode("entries").alias("code", "entry")).select(

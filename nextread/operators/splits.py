@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nextread.functions.engagement import is_engaged, reaction
 from nextread.functions.numbers import seeded_hash
-from nextread.operators.joins import PAIR, drop_users, lookup, union_all
+from nextread.operators.joins import PAIR, distinct_users, drop_users, lookup, union_all
 from nextread.operators.ordering import number_rows
 from nextread.settings import SplitSettings
 from nextread.sources.scratch import materialize
@@ -94,4 +94,4 @@ def cohort_users(splits: DataFrame) -> DataFrame:
 def users_without_history(splits: DataFrame) -> DataFrame:
     """Validation users whose only engaged article was held out; no model can serve them."""
     held = splits.where(F.col("split") == "val_true").select("user_id")
-    return drop_users(held, splits.where(F.col("split") == "val").select("user_id").distinct())
+    return drop_users(held, distinct_users(splits.where(F.col("split") == "val")))

@@ -19,7 +19,8 @@ def check_impressions(log: DataFrame, items: DataFrame) -> DataFrame:
     problem = F.when(F.col("timespent") < 0, "negative_time").when(
         ~F.col("reaction").isin(-1, 0, 1), "bad_reaction"
     )
-    rows = flag_matches(log.withColumn("reaction", reaction()), items.select("item_id"), "known_item")
+    rows = log.withColumn("reaction", reaction())
+    rows = flag_matches(rows, items.select("item_id"), "known_item")
     return rows.select(*log.columns, "known_item", problem.alias("problem"))
 
 

@@ -120,13 +120,14 @@ class VectorSearch:
             lambda: materialize(measured, "queries"),
             lambda: materialize(items.select("item_id", "vector"), "items"),
         )
-        digest = F.xxhash64("vector").alias("digest")
+        digest = F.struct(F.xxhash64("vector"), F.hash("vector")).alias("digest")
         size, copies = items.groupBy(digest).count().agg(F.sum("count"), F.max("count")).first()
         if size and copies > 4 * self.k:
             barred = lookup(excluded, items.select("item_id", digest), "item_id")
             spare = barred.groupBy("query_id", "digest").count().agg(F.max("count")).first()[0]
-            firsts = top_k(items, ["vector"], ["item_id"], self.k + (spare or 0))
-            items = materialize(firsts.drop("position"), "items")
+            needed = self.k + (spare or 0)
+            firsts = top_k(items.select("*", digest), ["digest"], ["item_id"], needed)
+            items = materialize(firsts.select("item_id", "vector"), "items")
             size = items.count()
         return queries, _Cells(items.withColumn("cell", F.lit(0)), [size or 0])
 

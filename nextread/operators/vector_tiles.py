@@ -29,7 +29,12 @@ class Grid:
     columns: list[int]
 
     def best_per_tile(
-        self, queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int, decimals: int | None
+        self,
+        queries: DataFrame,
+        items: DataFrame,
+        excluded: DataFrame,
+        k: int,
+        decimals: int | None,
     ) -> DataFrame:
         """Per query and tile of its ``cell``, the best ``k`` items that reach its ``floor``.
 

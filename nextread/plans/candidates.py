@@ -15,10 +15,11 @@ from nextread.operators.candidates import (
     shortlist_with_gaps,
 )
 from nextread.operators.groups import group_sizes, groups_with_positive, split_users, thin_negatives
-from nextread.operators.joins import PAIR, drop_users, lookup
+from nextread.operators.joins import PAIR, distinct_users, drop_users, keep_users, lookup, union_all
 from nextread.operators.ordering import add_running, sum_before
 from nextread.operators.splits import COHORTS, last_engaged
 from nextread.operators.statistics import user_statistics
+from nextread.session import run_together
 from nextread.settings import FULL, Settings
 from nextread.sources.inputs import Inputs
 from nextread.sources.scratch import materialize, output_folder
@@ -30,60 +31,75 @@ UPSTREAM = ("main", "extra")
 _SHORTLISTS = {"main": shortlist_with_gaps, "extra": shortlist}
 
 
-def upstream_rules(inputs: Inputs, fresh_only: bool = True) -> Eligibility:
-    """Eligibility of upstream pairs, where every user but the targets is a validation user."""
-    holdout = last_engaged(inputs.log, inputs.targets)
-    return Eligibility(inputs.log, inputs.targets, holdout, inputs.fresh if fresh_only else None)
-
-
-def labelled_candidates(inputs: Inputs, **columns: str) -> DataFrame:
-    """Validation users' eligible pairs with ``target``; each keyword names a source's score."""
-    columns = columns or {"score": "main"}
-    tables = {name: inputs.table(f"{source}_candidates") for name, source in columns.items()}
-    pairs = best_scores(**{name: drop_users(raw, inputs.targets) for name, raw in tables.items()})
-    return upstream_rules(inputs, fresh_only=False).keep(pairs).drop("cohort")
-
-
-def blended_candidates(
-    inputs: Inputs, settings: Settings, sources: Sequence[str] = UPSTREAM
-) -> DataFrame:
-    """The union of the sources' short lists, labelled, with each source's score and rank."""
-    if not sources or not set(sources) <= set(UPSTREAM):
-        raise ValueError(f"sources must be among {UPSTREAM}, not {sources}")
-    pairs = best_scores(**{f"score_{name}": inputs.table(f"{name}_candidates") for name in sources})
-    marked = materialize(upstream_rules(inputs).mark(pairs), "candidates")
-    return blend(
-        [
-            _SHORTLISTS[name](marked, f"score_{name}", settings.shortlist, f"rank_{name}")
-            for name in sources
-        ]
-    )
-
-
-def featured_candidates(
-    inputs: Inputs, settings: Settings, sources: Sequence[str] = UPSTREAM
-) -> tuple[DataFrame, FeatureLayout]:
-    """Blended candidates with user statistics and article metadata, and their feature layout."""
-    table = attach_features(
-        blended_candidates(inputs, settings, sources), user_statistics(inputs.log), inputs.items
-    )
-    return table, embedding_layout(table, settings)
-
-
-def embedding_layout(table: DataFrame, settings: Settings) -> FeatureLayout:
-    """The features of a table whose articles are described by raw ``embeddings``."""
-    return FeatureLayout.of(table, "embeddings", "e", settings.embedding_width)
+class Upstream:
+    """The pairs of the upstream ``sources``, for the users of one ``cohort`` or of both.
+
+    Every user who is not a target counts as a validation user here.
+    """
+
+    def __init__(
+        self, inputs: Inputs, sources: Sequence[str] = UPSTREAM, cohort: str | None = None
+    ):
+        if not sources or not set(sources) <= set(UPSTREAM):
+            raise ValueError(f"sources must be among {UPSTREAM}, not {sources}")
+        tables = {name: f"{name}_candidates" for name in sources}
+        inputs.check("impressions", "target_users", *tables.values())
+        self._inputs, self._cohort = inputs, cohort
+        self._log = keep_users(inputs.log, inputs.targets) if cohort == "test" else inputs.log
+        self.raw = {name: inputs.table(table) for name, table in tables.items()}
+        if cohort:
+            narrow = {"test": keep_users, "val": drop_users}[cohort]
+            self.raw = {name: narrow(rows, inputs.targets) for name, rows in self.raw.items()}
+
+    @property
+    def rules(self) -> Eligibility:
+        """Which of the pairs may be recommended."""
+        targets = self._inputs.targets
+        fresh = None if self._cohort == "val" else self._inputs.fresh
+        return Eligibility(self._log, targets, last_engaged(self._log, targets), fresh)
+
+    def labelled(self) -> DataFrame:
+        """All eligible pairs with their ``target`` and each source's ``score_<source>``."""
+        return self.rules.keep(self._pairs()).drop("cohort")
+
+    def blended(self, size: int) -> DataFrame:
+        """The union of the sources' short lists, labelled, with each source's score and rank."""
+        marked = materialize(self.rules.mark(self._pairs()), "candidates")
+        return blend(
+            [_SHORTLISTS[name](marked, f"score_{name}", size, f"rank_{name}") for name in self.raw]
+        )
+
+    def featured(self, settings: Settings) -> tuple[DataFrame, FeatureLayout]:
+        """The blend with user statistics and article metadata, and the layout of its features."""
+        users = distinct_users(union_all(self.raw.values()))
+        table = attach_features(
+            *run_together(
+                self._inputs.spark,
+                lambda: materialize(self.blended(settings.shortlist), "shortlists"),
+                lambda: materialize(user_statistics(self._log, users), "user-features"),
+                lambda: self._inputs.items,
+            )
+        )
+        return table, FeatureLayout.of(table, "embeddings", "e", settings.embedding_width)
+
+    def _pairs(self) -> DataFrame:
+        return best_scores(**{f"score_{name}": rows for name, rows in self.raw.items()})
+
+
+def labelled_candidates(inputs: Inputs) -> DataFrame:
+    """The main retriever's eligible pairs of validation users, with ``score`` and ``target``."""
+    return Upstream(inputs, ["main"], "val").labelled().withColumnRenamed("score_main", "score")
 
 
 def filter_candidates(spark: SparkSession, input_dir: str, settings: Settings = FULL) -> DataFrame:
     """Cut the main retriever's pairs to each user's first eligible ones, keeping their ranks."""
-    kept = blended_candidates(Inputs(spark, input_dir), settings, ["main"])
+    kept = Upstream(Inputs(spark, input_dir), ["main"]).blended(settings.shortlist)
     return kept.selectExpr(*PAIR, "cohort", "score_main AS score", "rank_main AS rank", "target")
 
 
 def blend_candidates(spark: SparkSession, input_dir: str, settings: Settings = FULL) -> DataFrame:
     """Blend both retrievers' short lists, keeping each one's score and rank."""
-    return blended_candidates(Inputs(spark, input_dir), settings).drop("target")
+    return Upstream(Inputs(spark, input_dir)).blended(settings.shortlist).drop("target")
 
 
 def ranking_table(
@@ -94,7 +110,7 @@ def ranking_table(
     sources: Sequence[str] = UPSTREAM,
 ) -> DataFrame:
     """Store the labelled candidates of one or both ``sources`` with their features, per cohort."""
-    table, _ = featured_candidates(Inputs(spark, input_dir), settings, sources)
+    table, _ = Upstream(Inputs(spark, input_dir), sources).featured(settings)
     path = f"{output_folder(spark, output_dir)}/ranking_table"
     return write_parts(table, path, "cohort", COHORTS, "gzip")
 
@@ -103,7 +119,7 @@ def assemble_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = FULL
 ) -> DataFrame:
     """Turn each candidate into one numeric vector, and store the names of its entries."""
-    table, layout = featured_candidates(Inputs(spark, input_dir), settings)
+    table, layout = Upstream(Inputs(spark, input_dir)).featured(settings)
     save_feature_names(spark, output_folder(spark, output_dir), layout.names)
     return table.select(*PAIR, "cohort", "target", layout.finite_values())
 
@@ -128,4 +144,4 @@ def downsample_negatives(spark: SparkSession, input_dir: str) -> DataFrame:
 def split_ranker_users(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split the labelled candidates into fitting, tuning and evaluation parts by user."""
     labelled = materialize(labelled_candidates(Inputs(spark, input_dir)).drop("score"), "labelled")
-    return lookup(labelled, split_users(labelled.select("user_id").distinct()), "user_id")
+    return lookup(labelled, split_users(distinct_users(labelled)), "user_id")

@@ -44,7 +44,9 @@ QUALIFY rank <= if(indicator IN ('read-big', 'read-small', 'like'), 512, 256)
 # Reads the relations ``log`` and ``askers``.
 _MATCHES = f"""
 SELECT user_id, indicator, item_id, llr::DECIMAL(24, 6) AS llr
-FROM (SELECT DISTINCT user_id, indicator, unnest(targets) AS target_id FROM ({RECENT_HISTORY_OF_LOG}))
+FROM (
+    SELECT DISTINCT user_id, indicator, unnest(targets) AS target_id FROM ({RECENT_HISTORY_OF_LOG})
+)
 SEMI JOIN askers USING (user_id)
 JOIN ({_CORRELATORS_OF_LOG}) USING (indicator, target_id)
 """
@@ -98,7 +100,9 @@ kept AS (
     SELECT user_id, indicator, item_id
     FROM ({_MATCHES}) ANTI JOIN log USING (user_id, item_id)
     GROUP BY user_id, indicator, item_id
-    QUALIFY row_number() OVER (PARTITION BY user_id, indicator ORDER BY sum(llr) DESC, item_id) <= 50
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, indicator ORDER BY sum(llr) DESC, item_id
+    ) <= 50
 ),
 counts AS (
     SELECT indicator, count(DISTINCT user_id) AS served, count(seq) AS hits

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from nextread.operators.candidates import best_scores
 from nextread.operators.groups import split_users
-from nextread.operators.joins import PAIR, keep_users
+from nextread.operators.joins import PAIR, distinct_users, keep_users
 from nextread.operators.metrics import discount, graded_ndcg, positive_positions, quality, with_mean
 from nextread.operators.ordering import best_first, rank_within, top_k
 from nextread.operators.reporting import each_of, with_zero_rows
 from nextread.operators.splits import engaged_rows
-from nextread.plans.candidates import UPSTREAM, labelled_candidates
+from nextread.plans.candidates import UPSTREAM, Upstream, labelled_candidates
 from nextread.plans.ranking import scored_by_saved_ranker
 from nextread.settings import FULL, Settings
 from nextread.sources.inputs import Inputs
@@ -19,8 +19,8 @@ from nextread.sources.scratch import materialize
 
 def mrr_at_100(spark: SparkSession, input_dir: str, depth: int = 100) -> DataFrame:
     """Measure the main retriever's mean reciprocal rank over all validation users."""
-    metrics = quality(depth)
-    return _positions(Inputs(spark, input_dir)).agg(metrics["users"], metrics["hits"], metrics["mrr"])
+    positions, metrics = _positions(Inputs(spark, input_dir)), quality(depth)
+    return positions.agg(metrics["users"], metrics["hits"], metrics["mrr"])
 
 
 def holdout_mrr(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def holdout_mrr(spark: SparkSession, input_dir: str) -> DataFrame:
 def binary_ndcg_at_100(spark: SparkSession, input_dir: str, depth: int = 100) -> DataFrame:
     """Measure binary NDCG per validation user who has a held-out article, and on average."""
     inputs = Inputs(spark, input_dir)
-    positions = keep_users(_positions(inputs), engaged_rows(inputs.log).select("user_id").distinct())
+    positions = keep_users(_positions(inputs), distinct_users(engaged_rows(inputs.log)))
     ndcg = F.when(F.col("position") <= depth, discount()).otherwise(0.0)
     return with_mean(positions.select("user_id", "position", ndcg.alias("ndcg")), "ndcg")
 
@@ -54,7 +54,8 @@ def candidate_recall(
     spark: SparkSession, input_dir: str, depths: tuple[int, ...] = (10, 20, 50, 100, 250)
 ) -> DataFrame:
     """Measure how often each retriever, and both together, find the held-out article."""
-    labelled = labelled_candidates(Inputs(spark, input_dir), **{name: name for name in UPSTREAM})
+    labelled = Upstream(Inputs(spark, input_dir), cohort="val").labelled()
+    labelled = labelled.withColumnsRenamed({f"score_{name}": name for name in UPSTREAM})
     scored = labelled.unpivot([*PAIR, "target"], list(UPSTREAM), "source", "score").dropna()
     ranked = top_k(scored, ["user_id", "source"], best_first(), max(depths))
     # A pair is in the union from the first depth at which either source has it.
@@ -77,13 +78,13 @@ def rerank_lift(
     spark: SparkSession, input_dir: str, settings: Settings = FULL, model_dir: str | None = None
 ) -> DataFrame:
     """Compare a saved ranker's order with each retriever's own on the same candidates."""
-    scored = scored_by_saved_ranker(Inputs(spark, input_dir), settings, model_dir)
-    orders = {"ranker": F.desc("pred")} | {name: F.asc_nulls_last(f"rank_{name}") for name in UPSTREAM}
+    scored = scored_by_saved_ranker(Inputs(spark, input_dir), settings, model_dir, "val")
+    orders = {name: F.asc_nulls_last(f"rank_{name}") for name in UPSTREAM}
+    orders["ranker"] = F.desc("pred")
     places = {name: rank_within(["user_id"], [order, "item_id"]) for name, order in orders.items()}
     of_positive = [F.max(F.when(F.col("target") == 1, F.col(name))).alias(name) for name in orders]
     positions = (
-        scored.where(F.col("cohort") == "val")
-        .withColumns(places)
+        scored.withColumns(places)
         .groupBy("user_id")
         .agg(*of_positive)
         .unpivot("user_id", list(orders), "ordering", "position")

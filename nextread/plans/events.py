@@ -14,8 +14,8 @@ from nextread.operators.events import (
     to_indicator_events,
 )
 from nextread.operators.ordering import ordered_list
-from nextread.operators.splits import remove_holdout, sampled_holdout
 from nextread.operators.trending import log_trends, rank_trends
+from nextread.plans.splits import holdout_and_history
 from nextread.settings import FULL, Settings
 from nextread.sources.inputs import Inputs
 from nextread.sources.scratch import output_folder
@@ -31,12 +31,14 @@ def export_events(
 ) -> DataFrame:
     """Export the log without held-out pairs as JSON-lines events; the log ends at ``end``."""
     inputs = Inputs(spark, input_dir)
-    history = remove_holdout(inputs.log, sampled_holdout(inputs.log, inputs.targets, settings.split))
+    _, history = holdout_and_history(inputs, settings)
     events = event_envelopes(history, inputs.items, time_of_seq(end, inputs.last_seq))
     return write_events(events, f"{output_folder(spark, output_dir)}/events")
 
 
-def indicator_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def indicator_events(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the log's events on articles and on authors, one table per indicator."""
     inputs = Inputs(spark, input_dir)
     events = to_indicator_events(inputs.log, inputs.items)
@@ -44,7 +46,9 @@ def indicator_events(spark: SparkSession, input_dir: str, output_dir: str | None
     return write_parts(events, path, "indicator", [*ITEM_EVENTS, AUTHOR])
 
 
-def cap_indicator_events(spark: SparkSession, input_dir: str, settings: Settings = FULL) -> DataFrame:
+def cap_indicator_events(
+    spark: SparkSession, input_dir: str, settings: Settings = FULL
+) -> DataFrame:
     """List what cross-occurrence learns from: each user's latest targets per indicator."""
     inputs = Inputs(spark, input_dir)
     events = to_indicator_events(inputs.log, inputs.items)

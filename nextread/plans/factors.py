@@ -10,10 +10,11 @@ from nextread.models.als import Factors, FactorTrainer, fold_in_users
 from nextread.models.least_squares import Alternation, Ridge
 from nextread.operators.candidates import Eligibility, fresh_and_unseen
 from nextread.operators.confidence import interaction_matrix
-from nextread.operators.joins import PAIR, keep_users, stack
+from nextread.operators.joins import PAIR, distinct_users, keep_users, stack
 from nextread.operators.lists import top_lists
 from nextread.operators.profiles import content_vectors
-from nextread.operators.splits import COHORTS, remove_holdout, sampled_holdout
+from nextread.operators.splits import COHORTS
+from nextread.plans.splits import holdout_and_history
 from nextread.session import run_together
 from nextread.settings import FULL, QUICK, FactorSettings, Settings
 from nextread.sources.inputs import Inputs
@@ -26,9 +27,9 @@ CONTENT_RIDGE = Ridge(flat=0.01)
 
 
 def holdout_and_matrix(inputs: Inputs, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """The validation users' holdout, and the confidence matrix of everything else."""
-    holdout = sampled_holdout(inputs.log, inputs.targets, settings.split)
-    return holdout, interaction_matrix(remove_holdout(inputs.log, holdout), inputs.last_seq)
+    """The validation users' holdout and the confidence matrix of everything else, both stored."""
+    holdout, history = holdout_and_history(inputs, settings)
+    return holdout, materialize(interaction_matrix(history, inputs.last_seq), "matrix")
 
 
 def save_factors(factors: Factors, settings: FactorSettings, folder: str) -> Factors:
@@ -39,8 +40,8 @@ def save_factors(factors: Factors, settings: FactorSettings, folder: str) -> Fac
 
 
 def train_factors(matrix: DataFrame, settings: FactorSettings, folder: str) -> Factors:
-    """Learn factors and store them at ``<folder>/factors``."""
-    return save_factors(FactorTrainer(materialize(matrix, "matrix")).fit(settings), settings, folder)
+    """Learn the factors of a stored matrix and store them at ``<folder>/factors``."""
+    return save_factors(FactorTrainer(matrix).fit(settings), settings, folder)
 
 
 def retrieve_by_factors(
@@ -49,12 +50,16 @@ def retrieve_by_factors(
     """Eligible candidates of validation and target users; ranks count the ineligible too."""
     users = rules.targets.union(rules.holdout.select("user_id"))
     kept = rules.keep(factors.recommend(users, matrix, count))
-    return kept.selectExpr(*PAIR, "cohort", "target", "score AS score_als", "position - 1 AS rank_als")
+    return kept.selectExpr(
+        *PAIR, "cohort", "target", "score AS score_als", "position - 1 AS rank_als"
+    )
 
 
 def confidence_matrix(spark: SparkSession, input_dir: str, settings: Settings = FULL) -> DataFrame:
     """Build the recency-weighted user-item matrix, without the held-out pairs."""
-    return holdout_and_matrix(Inputs(spark, input_dir), settings)[1]
+    inputs = Inputs(spark, input_dir)
+    _, history = holdout_and_history(inputs, settings)
+    return interaction_matrix(history, inputs.last_seq)
 
 
 def als_factors(
@@ -73,8 +78,7 @@ def als_candidates(
     """Learn factors and retrieve unseen candidates for validation and target users."""
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     holdout, matrix = holdout_and_matrix(inputs, settings)
-    matrix = materialize(matrix, "matrix")
-    factors = save_factors(FactorTrainer(matrix).fit(settings.als), settings.als, folder)
+    factors = train_factors(matrix, settings.als, folder)
     rules = Eligibility(inputs.log, inputs.targets, holdout, inputs.fresh)
     candidates = retrieve_by_factors(factors, matrix, rules, settings.retrieved).drop("target")
     return write_parts(candidates, f"{folder}/als_candidates", "cohort", COHORTS)
@@ -86,7 +90,7 @@ def als_top_lists(
     """Publish lists for target users from factors alone, trained on the whole log."""
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     matrix = materialize(interaction_matrix(inputs.log, inputs.last_seq), "matrix")
-    factors = save_factors(FactorTrainer(matrix).fit(settings.als), settings.als, folder)
+    factors = train_factors(matrix, settings.als, folder)
     retrieved = factors.recommend(inputs.targets, matrix, settings.retrieved)
     eligible = fresh_and_unseen(retrieved, keep_users(inputs.log, inputs.targets), inputs.fresh)
     return write_lists(top_lists(eligible, settings.list_length), folder)
@@ -101,7 +105,6 @@ def als_rank_search(
 ) -> DataFrame:
     """Try several numbers of factors, and keep the model that retrieves most held-out articles."""
     holdout, matrix = holdout_and_matrix(Inputs(spark, input_dir), settings)
-    matrix = materialize(matrix, "matrix")
     trainer = FactorTrainer(matrix)
 
     def trial(size: int) -> tuple[int, Factors]:
@@ -109,11 +112,12 @@ def als_rank_search(
         found = factors.recommend(holdout, matrix, settings.shortlist)
         return found.join(holdout, PAIR, "left_semi").count(), factors
 
-    served = keep_users(holdout, matrix.select("user_id").distinct())
+    served = keep_users(holdout, distinct_users(matrix))
     users, *results = run_together(spark, served.count, *[partial(trial, size) for size in sizes])
     trials = dict(zip(sizes, results, strict=True))
     best = max(trials, key=lambda size: (trials[size][0], -size))
-    save_factors(trials[best][1], replace(settings.als, factors=best), output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    save_factors(trials[best][1], replace(settings.als, factors=best), folder)
     rows = [{"factors": size, "users": users, "hits": hits} for size, (hits, _) in trials.items()]
     return small_table(spark, rows, "factors int, users bigint, hits bigint").withColumns(
         {"recall": F.try_divide("hits", "users"), "best": F.col("factors") == best}

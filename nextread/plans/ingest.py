@@ -34,7 +34,9 @@ def ingest_impressions(
     return write_parts(checked, path, "status", ["accepted", "quarantined"]).drop("status")
 
 
-def number_log_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def number_log_rows(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Number the log in stored order and in time order, and flag rows that arrived late."""
     stored = with_stored_position(Inputs(spark, input_dir).log)
     numbered = number_rows(stored, ["seq"], "time_position").rows
@@ -68,7 +70,9 @@ def ingest_item_meta(
     return stored.select("item_id", "source_id", vector, "problem")
 
 
-def ingest_id_lists(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_id_lists(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the target users and fresh articles without repeats, noting who is in the log."""
     inputs = Inputs(spark, input_dir)
 

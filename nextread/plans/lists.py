@@ -33,7 +33,8 @@ def hot_backfilled_lists(
 ) -> DataFrame:
     """Publish a full list for every target user, filling gaps with trending fresh articles."""
     inputs = Inputs(spark, input_dir)
-    trends = log_trends(to_indicator_events(inputs.log, inputs.items), inputs.last_seq, settings.cco)
+    events = to_indicator_events(inputs.log, inputs.items)
+    trends = log_trends(events, inputs.last_seq, settings.cco)
     ranking, scored = run_together(
         spark,
         lambda: rank_trends(keep_items(trends, inputs.fresh)),

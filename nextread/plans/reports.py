@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from nextread.functions.engagement import is_engaged, is_positive
 from nextread.functions.numbers import is_finite
-from nextread.operators.joins import PAIR, flag_matches, keep_users, lookup, stack, union_all
+from nextread.operators.joins import (
+    PAIR,
+    distinct_users,
+    flag_matches,
+    keep_users,
+    lookup,
+    stack,
+    union_all,
+)
 from nextread.operators.ordering import best_first, top_k
 from nextread.operators.reporting import with_zero_rows
 from nextread.operators.splits import COHORTS
-from nextread.plans.candidates import UPSTREAM, upstream_rules
+from nextread.plans.candidates import UPSTREAM, Upstream
 from nextread.plans.lists import servable_main_candidates
 from nextread.settings import FULL, Settings
 from nextread.sources.inputs import Inputs
@@ -21,11 +29,14 @@ FUNNEL_STAGES = ("raw", "scored", "fresh", "unseen", "capped", "featured")
 def candidate_funnel(spark: SparkSession, input_dir: str, settings: Settings = FULL) -> DataFrame:
     """Count the candidates and users left after each filter, per retriever and cohort."""
     inputs = Inputs(spark, input_dir)
-    raw = stack("source", **{name: inputs.table(f"{name}_candidates") for name in UPSTREAM})
-    pairs = raw.groupBy("source", *PAIR).agg(
-        F.count("*").alias("copies"), F.max(F.when(is_finite("score"), F.col("score"))).alias("score")
+    upstream = Upstream(inputs)
+    finite_score = F.when(is_finite("score"), F.col("score"))
+    pairs = (
+        stack("source", **upstream.raw)
+        .groupBy("source", *PAIR)
+        .agg(F.count("*").alias("copies"), F.max(finite_score).alias("score"))
     )
-    marked = materialize(upstream_rules(inputs).mark(pairs), "candidates")
+    marked = materialize(upstream.rules.mark(pairs), "candidates")
     group, is_scored = ["source", "cohort", "user_id"], F.col("score").isNotNull()
     filtered = marked.groupBy(*group).agg(
         F.sum("copies").alias("raw"),
@@ -33,8 +44,9 @@ def candidate_funnel(spark: SparkSession, input_dir: str, settings: Settings = F
         F.count_if(is_scored & ~F.col("stale")).alias("fresh"),
         F.count_if(is_scored & F.col("eligible")).alias("unseen"),
     )
-    short = top_k(marked.where(is_scored & F.col("eligible")), group, best_first(), settings.shortlist)
-    short = flag_matches(short, inputs.log.select("user_id").distinct(), "known_user")
+    eligible = marked.where(is_scored & F.col("eligible"))
+    short = top_k(eligible, group, best_first(), settings.shortlist)
+    short = flag_matches(short, distinct_users(inputs.log), "known_user")
     short = flag_matches(short, inputs.items.select("item_id"), "known_item")
     shortlisted = short.groupBy(*group).agg(
         F.count("*").alias("capped"),

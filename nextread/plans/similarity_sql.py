@@ -7,7 +7,9 @@ TOP_ITEMS_BY_VECTOR_SQL = f"""
 WITH entries AS (
     SELECT item_id, unnest(range(64)) AS axis, unnest({CLEAN_VECTOR}::DOUBLE[]) AS x FROM item_meta
 ),
-own AS (SELECT DISTINCT user_id, item_id FROM ({POSITIVE_SQL}) SEMI JOIN target_users USING (user_id)),
+own AS (
+    SELECT DISTINCT user_id, item_id FROM ({POSITIVE_SQL}) SEMI JOIN target_users USING (user_id)
+),
 tastes AS (SELECT user_id, axis, sum(x) AS y FROM own JOIN entries USING (item_id) GROUP BY ALL),
 scores AS (
     SELECT user_id, item_id, round(sum(x * y), 6) AS score

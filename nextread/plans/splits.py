@@ -24,6 +24,12 @@ from nextread.sources.sinks import write_parts, write_report, write_table
 from nextread.sources.stages import StageStore
 
 
+def holdout_and_history(inputs: Inputs, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The drawn validation users' holdout, and the log without those pairs."""
+    holdout = sampled_holdout(inputs.log, inputs.targets, settings.split)
+    return holdout, remove_holdout(inputs.log, holdout)
+
+
 def write_splits(splits: DataFrame, path: str) -> DataFrame:
     """Store one table per split, and report the validation users left without history."""
     stored = write_parts(splits, path, "split", SPLITS)

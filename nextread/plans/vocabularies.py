@@ -15,7 +15,9 @@ from nextread.sources.sinks import write_parts
 VOCABULARY_SIZE = 500
 
 
-def id_vocabularies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def id_vocabularies(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store dense codes for users and for articles, the most frequent first."""
     positive = Inputs(spark, input_dir).log.where(is_positive())
     users, items = run_together(
@@ -27,7 +29,9 @@ def id_vocabularies(spark: SparkSession, input_dir: str, output_dir: str | None
     return write_parts(stack("kind", user=users, item=items), path, "kind", ["user", "item"])
 
 
-def encode_decode_items(spark: SparkSession, input_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
+def encode_decode_items(
+    spark: SparkSession, input_dir: str, size: int = VOCABULARY_SIZE
+) -> DataFrame:
     """Encode the log's articles with a truncated vocabulary and decode them again."""
     log = Inputs(spark, input_dir).log
     vocabulary = build_vocabulary("item_id", log.where(is_positive()), size=size)

@@ -57,11 +57,15 @@ def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """The path, length and modification time of each file under ``path``."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.drop("content")
+
+
 def file_version(spark: SparkSession, path: str) -> str:
     """A token that changes when a file under ``path`` is added, removed or rewritten."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return str(listing.agg(digest).first()[0])
+    return str(file_listing(spark, path).agg(F.bit_xor(F.xxhash64("*"))).first()[0])
 
 
 class Inputs:
@@ -86,6 +90,10 @@ class Inputs:
             self._tables[name] = read_checked(self.spark, self.path(name), SCHEMAS[name])
         return self._tables[name]
 
+    def check(self, *names: str) -> None:
+        """Check several tables at once, before any work begins."""
+        run_together(self.spark, *[partial(self.table, name) for name in names])
+
     def version(self, name: str) -> str:
         """A token that changes when a table does. The table's schema is checked first."""
         self.table(name)

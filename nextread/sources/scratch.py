@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _lock:
         named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
         if not in_use:
-            if not named and context.master.partition("[")[0] != "local":
+            if not named and not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
             context.setCheckpointDir(named or tempfile.mkdtemp(prefix="nextread-"))
         return named or context.getCheckpointDir()
@@ -53,10 +53,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 class ScratchTable:
-    """Rows written to a new scratch folder, for loops that drop each table for the next."""
+    """Rows written to a new scratch folder, for loops that drop each table for the next.
 
-    def __init__(self, rows: DataFrame, label: str):
-        self._spark = rows.sparkSession
+    They are read back in their own session, or in ``reader`` if one is given.
+    """
+
+    def __init__(self, rows: DataFrame, label: str, reader: SparkSession | None = None):
+        self._spark = reader or rows.sparkSession
         self._path = new_folder(self._spark, label)
         rows.write.parquet(self._path)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)

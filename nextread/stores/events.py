@@ -23,7 +23,9 @@ class EventStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.events = KeyedTable(spark, f"{folder}/events", _EVENT_SCHEMA, EVENT_KEY)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{_LINE_SCHEMA}, problem string")
+        self.quarantine = AppendTable(
+            spark, f"{folder}/quarantine", f"{_LINE_SCHEMA}, problem string"
+        )
 
     def add(self, batch: str, feed: DataFrame) -> None:
         """Merge a batch of feed rows; batches may come in any order."""

@@ -27,7 +27,9 @@ class ListStore:
         delete_empty: bool = False,
     ):
         self._candidates, self._length, self._delete_empty = candidates, length, delete_empty
-        self._retired = KeyedTable(spark, f"{folder}/retired", "user_id bigint, item_id bigint", PAIR)
+        self._retired = KeyedTable(
+            spark, f"{folder}/retired", "user_id bigint, item_id bigint", PAIR
+        )
         self.lists = KeyedTable(spark, f"{folder}/lists", _LIST_SCHEMA, ["user_id"])
 
     def publish(self) -> None:

@@ -24,7 +24,9 @@ class PairCountStore:
     def __init__(self, spark: SparkSession, folder: str, history_length: int):
         self._length = history_length
         self._histories = KeyedTable(spark, f"{folder}/histories", _HISTORY_SCHEMA, ["user_id"])
-        self.counts = KeyedTable(spark, f"{folder}/pair_counts", _COUNT_SCHEMA, ["item_a", "item_b"])
+        self.counts = KeyedTable(
+            spark, f"{folder}/pair_counts", _COUNT_SCHEMA, ["item_a", "item_b"]
+        )
 
     def add(self, batch: str, log: DataFrame) -> None:
         """Merge a batch of impressions. A batch that was stopped must be run again first."""
@@ -52,7 +54,7 @@ class PairCountStore:
             latest_targets(every_read, self._length, ["user_id"], "item_id")
             .groupBy("user_id")
             .agg(F.collect_list(read).alias("reads"))
-            .join(stored.select("user_id", F.col("reads.item_id").alias("before")), "user_id", "left")
+            .join(stored.selectExpr("user_id", "reads.item_id AS before"), "user_id", "left")
             .withColumn("before", F.coalesce("before", F.array()))
         )
 
@@ -76,7 +78,8 @@ def _count_changes(histories: DataFrame) -> DataFrame:
         moved.repartition(tasks)
         .select("*", F.posexplode("moved").alias("place", "item"))
         .select("item", "change", F.explode(partners).alias("partner"))
-        .groupBy(F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b"))
+        .selectExpr("least(item, partner) AS item_a", "greatest(item, partner) AS item_b", "change")
+        .groupBy("item_a", "item_b")
         .agg(F.sum("change").alias("users"))
         .where(F.col("users") != 0)
     )

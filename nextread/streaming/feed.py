@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nextread.functions.clock import LOG_END, MICROSECOND, epoch_micros, utc_day
 from nextread.operators.feed import EVENT_KEY, feed_problem, is_user_on_item, valid_events
-from nextread.operators.joins import PAIR, union_all
+from nextread.operators.joins import union_all
 from nextread.operators.ordering import ordered_list, top_k
 from nextread.operators.trending import TREND_SCHEMA, trend_scores
 from nextread.plans.lists import servable_main_candidates
@@ -111,8 +111,8 @@ def keep_recent_history(feed: DataFrame, folder: str, length: int) -> Continuous
         stored = table.read(matching=events.select(*keys)).select(*keys, entries)
         known = events.unionByName(stored).distinct()
         latest = top_k(known, keys, [F.desc("event_time"), "item_id"], length).groupBy(*keys)
-        lists = [ordered_list("item_id").alias("targets"), ordered_list("event_time").alias("times")]
-        table.upsert(batch, latest.agg(*lists))
+        targets, times = ordered_list("item_id"), ordered_list("event_time")
+        table.upsert(batch, latest.agg(targets.alias("targets"), times.alias("times")))
 
     return Continuous(
         for_each_batch(valid_events(feed).select(*EVENT_KEY), folder, apply),
@@ -129,7 +129,7 @@ def keep_retiring_read_items(
     pairs = feed.where(is_user_on_item() & F.col("event").isin(*settings.cco.blacklist)).select(
         _plain_id("entity_id").alias("user_id"), _plain_id("target_entity_id").alias("item_id")
     )
-    return Continuous(for_each_batch(pairs.dropna(subset=PAIR), folder, store.retire), store.lists.read)
+    return Continuous(for_each_batch(pairs.dropna(), folder, store.retire), store.lists.read)
 
 
 def stream_validate_feed(

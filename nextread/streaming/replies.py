@@ -11,7 +11,7 @@ from nextread.models.features import FeatureLayout
 from nextread.models.trees import Ranker
 from nextread.operators.candidates import attach_features
 from nextread.operators.feed import EVENT_KEY, valid_events
-from nextread.operators.joins import PAIR, keep_items, keep_users, lookup
+from nextread.operators.joins import PAIR, distinct_users, keep_items, keep_users, lookup
 from nextread.operators.lists import top_lists
 from nextread.operators.ordering import best_first, rank_within
 from nextread.operators.replies import entry_rows, parse_replies
@@ -38,7 +38,9 @@ def keep_served_lists(replies: DataFrame, folder: str, length: int) -> Continuou
     """Keep each user's latest usable reply, and quarantine the unusable ones."""
     spark = replies.sparkSession
     lists = KeyedTable(spark, f"{folder}/lists", _LIST_SCHEMA, ["user_id"])
-    quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['rec_responses']}, problem string")
+    quarantine = AppendTable(
+        spark, f"{folder}/quarantine", f"{SCHEMAS['rec_responses']}, problem string"
+    )
     is_usable = F.col("problem").isNull()
     latest = [F.max_by(name, "response_id").alias(name) for name in ("response_id", "item_id")]
 
@@ -81,7 +83,7 @@ def keep_reranking(
 
     def apply(batch: str, entries: DataFrame) -> None:
         pairs = entries.groupBy(*reply, "item_id").agg(F.max("score").alias("score_extra"))
-        own_seen = keep_users(seen, entries.select("user_id").distinct())
+        own_seen = keep_users(seen, distinct_users(entries))
         candidates = lookup(keep_items(pairs, items), own_seen, PAIR, "left_anti").withColumns(
             {
                 "rank_extra": rank_within(reply, best_first("score_extra")),
@@ -105,7 +107,7 @@ def keep_served_hits(replies: DataFrame, feed: DataFrame, folder: str, length: i
     """
     parsed = parse_replies(replies.dropDuplicates(["response_id"]), length)
     served = (
-        parsed.select("response_id", "user_id", "served_at", F.col("entries.item_id").alias("items"))
+        parsed.selectExpr("response_id", "user_id", "served_at", "entries.item_id AS items")
         .select("*", F.posexplode("items").alias("position", "item_id"))
         .where(F.array_position("items", F.col("item_id")) == F.col("position") + 1)
         .withColumn("period", utc_period("served_at", HIT_WINDOW))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from nextread.sources import files
-from nextread.sources.inputs import SCHEMAS, Inputs
+from nextread.sources.inputs import SCHEMAS, Inputs, file_listing
 from nextread.sources.scratch import ScratchTable
 from nextread.sources.stages import StageStore
 
@@ -39,7 +39,7 @@ def table_stream(
     """
     spark, table, path = inputs.spark, inputs.table(name), inputs.path(name)
     if files.is_folder(spark, path):
-        pieces = len(table.inputFiles())
+        pieces = file_listing(spark, path).count()
     else:
 
         def cut(target: str) -> int:
@@ -63,11 +63,12 @@ def for_each_batch(
 
     After a stop, Spark repeats the unfinished batch under the same name, which batch tables
     recognise. Rows are stored first, so that the stream and its state advance exactly once
-    however often ``apply`` reads them.
+    however often ``apply`` reads them. They are read back outside the stream's own session,
+    which turns off adaptive execution and with it the splitting of hot keys.
     """
 
     def handle(rows: DataFrame, number: int) -> None:
-        stored = ScratchTable(rows, "micro-batch")
+        stored = ScratchTable(rows, "micro-batch", reader=stream.sparkSession)
         try:
             apply(f"micro-batch-{number}", stored.rows)
         finally:

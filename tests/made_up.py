@@ -9,6 +9,7 @@ import numpy as np
 BIG = 2**62 + 7
 END = datetime(2024, 1, 1, tzinfo=UTC)
 DAY = timedelta(days=1)
+HOUR = timedelta(hours=1)
 TICK = timedelta(microseconds=1)
 STEPS_PER_DAY = 864_000
 TASTE_GROUPS = 8
@@ -42,7 +43,7 @@ def reply(*entries: tuple) -> str:
 
 
 def feed_row(
-    user: object, item: object, event: str | None, time: datetime | None, delay: timedelta = DAY / 24
+    user: object, item: object, event: str | None, time: datetime | None, delay: timedelta = HOUR
 ) -> tuple:
     """A feed row that arrives ``delay`` after its event."""
     ids = [None if value is None else str(value) for value in (user, item)]
@@ -132,8 +133,14 @@ def odd_tables() -> dict[str, list[tuple]]:
         (1, "10, 11,10", "2.5e-07, -1,+.5"),
         (1, "10, 11,10", "2.5e-07, -1,+.5"),
         (1, "011", "3."),
-        *[(2, "10,11", text) for text in (None, "", "1", "1,", "1,nan", "None,1", "1,1e999", "1,2d")],
-        *[(3, text, "1,2") for text in (None, "", " ", "10,x", "10,-1", "10,\t11", "1," + "9" * 19)],
+        *[
+            (2, "10,11", text)
+            for text in (None, "", "1", "1,", "1,nan", "None,1", "1,1e999", "1,2d")
+        ],
+        *[
+            (3, text, "1,2")
+            for text in (None, "", " ", "10,x", "10,-1", "10,\t11", "1," + "9" * 19)
+        ],
     ]
     return {
         "impressions": log,
@@ -157,17 +164,23 @@ def planted_tables(users: int = 900, items: int = 640) -> dict[str, list[tuple]]
     in_group = random.random(size) < 0.7
     favourite = (random.random(size) ** 2 * (items // TASTE_GROUPS)).astype(int)
     shown = np.where(
-        in_group, favourite * TASTE_GROUPS + readers % TASTE_GROUPS, random.integers(items, size=size)
+        in_group, favourite * TASTE_GROUPS + readers % TASTE_GROUPS, random.integers(
+            items, size=size
+        )
     )
     minutes = np.where(in_group, random.integers(3, 10, size), 0)
     log = [
         (seq, BIG + 1 + user, item, time, 0)
-        for seq, (user, item, time) in enumerate(np.column_stack([readers, shown, minutes]).tolist())
+        for seq, (user, item, time) in enumerate(
+            np.column_stack([readers, shown, minutes]).tolist()
+        )
     ]
     embeddings = np.eye(64)[np.arange(items) % TASTE_GROUPS] + random.normal(0, 0.1, (items, 64))
     return {
         "impressions": log,
-        "item_meta": [(item, item % TASTE_GROUPS, row) for item, row in enumerate(embeddings.tolist())],
+        "item_meta": [
+            (item, item % TASTE_GROUPS, row) for item, row in enumerate(embeddings.tolist())
+        ],
         "target_users": [(BIG + 1 + user,) for user in range(0, users, 3)],
         "fresh_items": [(item,) for item in range(items) if item % 3],
     }

@@ -143,7 +143,7 @@ def statement_of(job: Callable) -> str | None:
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as database:
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             pattern = path / "*.parquet" if path.is_dir() else path

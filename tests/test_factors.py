@@ -44,7 +44,9 @@ def solve_rows(confidence, fixed, ridge):
 
 
 def squared_error(confidence, users, items):
-    return (np.where(confidence == 0, 1, confidence) * ((confidence != 0) - users @ items.T) ** 2).sum()
+    return (
+        np.where(confidence == 0, 1, confidence) * ((confidence != 0) - users @ items.T) ** 2
+    ).sum()
 
 
 def alternate(confidence, items, ridge, rounds):
@@ -65,7 +67,9 @@ def best_outside_matrix(spark, folder, matrix, users, count):
     factors = Factors.load(spark, f"{folder}/factors")
     scores = vectors_by_id(factors.users) @ vectors_by_id(factors.items).T
     return {
-        user: scores.loc[user][matrix.loc[user] == 0].sort_values(ascending=False, kind="stable")[:count]
+        user: scores.loc[user][matrix.loc[user] == 0].sort_values(
+            ascending=False, kind="stable"
+        )[:count]
         for user in scores.index.intersection(list(users))
     }
 
@@ -142,7 +146,9 @@ def test_the_search_saves_the_size_with_most_hits(spark, runs, sample):
     assert ranking.best.tolist() == [True, False, False, False]
     winner, best = ranking.iloc[0], best_outside_matrix(spark, folder, matrix, held.user_id, 50)
     assert winner.users == len(best)
-    assert winner.hits == sum(user in best and item in best[user].index for user, item in pair_set(held))
+    assert winner.hits == sum(
+        user in best and item in best[user].index for user, item in pair_set(held)
+    )
     assert winner.recall > 2 * 50 / matrix.shape[1]
 
 

@@ -58,7 +58,9 @@ def test_confidence_adds_up_recency_weights(log, holdout):
     assert {row[:2]: row[2] for row in tuples(matrix)} == pytest.approx(expected)
 
 
-def test_unread_impressions_count_as_seen_but_the_held_out_pair_does_not(spark, log, targets, holdout):
+def test_unread_impressions_count_as_seen_but_the_held_out_pair_does_not(
+    spark, log, targets, holdout
+):
     pairs = frame(spark, [(u, i, 1.0) for u in (1, 2) for i in range(10, 14)], "main_candidates")
     kept = Eligibility(log, targets, holdout).keep(pairs).drop("score")
     assert tuples(kept) == [(1, 12, "test", 0), (1, 13, "test", 0), (2, 10, "val", 1)]

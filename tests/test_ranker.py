@@ -55,15 +55,23 @@ def test_each_tree_has_the_best_first_split_and_newton_leaves(data):
             left = np.where(np.isnan(values), missing_left, values <= threshold)
             return benefit(left) + benefit(~left)
 
-        best = max(gain(name, edge, side) for name in NAMES for edge in range(10) for side in (False, True))
-        assert gain(tree.features[0], tree.thresholds[0], tree.missing_left[0]) == pytest.approx(best)
+        best = max(
+            gain(name, edge, side) for name in NAMES for edge in range(10) for side in (False, True)
+        )
+        assert gain(
+            tree.features[0], tree.thresholds[0], tree.missing_left[0]
+        ) == pytest.approx(best)
         leaves = route(tree, features)
-        values = [leaf_value(gradient[leaves == n], weight[leaves == n]) for n in range(leaves.max() + 1)]
+        values = [
+            leaf_value(gradient[leaves == n], weight[leaves == n]) for n in range(leaves.max() + 1)
+        ]
         assert tree.leaf_values == pytest.approx(values)
         assert np.bincount(leaves).min() >= 5 and len(values) <= 5
         scores = scores + np.take(tree.leaf_values, leaves)
         found = positions(users, scores)[targets == 1]
-        assert quality == pytest.approx([sum(1 / np.log2(found + 1)) / USERS, sum(1 / found) / USERS])
+        assert quality == pytest.approx(
+            [sum(1 / np.log2(found + 1)) / USERS, sum(1 / found) / USERS]
+        )
 
 
 def test_a_stopped_run_resumes_to_the_same_model_on_other_partitions(data, tmp_path, monkeypatch):
@@ -116,10 +124,14 @@ def test_a_saved_ranker_loads_unchanged(spark, tmp_path):
 
 def test_an_unknown_feature_stops_scoring(spark):
     with pytest.raises(InvalidInput, match="unknown features.*us_read_ratio"):
-        Ranker.from_table(frame(spark, TREES, "ranker_trees"), ["score_main", "rank_extra", "e0", "e1"])
+        Ranker.from_table(
+            frame(spark, TREES, "ranker_trees"), ["score_main", "rank_extra", "e0", "e1"]
+        )
 
 
 def test_a_group_that_is_no_short_list_is_refused(spark):
-    rows = spark.range(10_001).selectExpr("1L user_id", "id item_id", "0 target", "array(1D) features")
+    rows = spark.range(10_001).selectExpr(
+        "1L user_id", "id item_id", "0 target", "array(1D) features"
+    )
     with pytest.raises(InvalidInput, match="10001 candidates"):
         boost(rows, Ranker(("constant",)), EVERYTHING)

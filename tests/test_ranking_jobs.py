@@ -78,7 +78,9 @@ def test_a_fitted_ranker_beats_chance_and_reloads_exactly(runs, labelled):
 
 def test_a_separate_job_publishes_by_the_fitted_ranker(spark, runs, sample):
     found, _, folder = runs[jobs.fit_ranker].result()
-    ranked = found.query("cohort == 'test'").sort_values(["pred", "item_id"], ascending=[False, True])
+    ranked = found.query("cohort == 'test'").sort_values(
+        ["pred", "item_id"], ascending=[False, True]
+    )
     expected = ranked.groupby("user_id").head(20).groupby("user_id").item_id.agg(list).to_dict()
     lists = jobs.predict_top_lists(spark, sample, model_dir=f"{folder}/ranker")
     assert dict(lists.collect()) == expected
@@ -126,7 +128,8 @@ def test_refitted_leaves_follow_the_plain_computation(runs, labelled):
     rows, scores = named_rows(ranker, labelled), np.zeros(len(labelled))
     assert len(ranker.trees) == found.tree_id.nunique() == 100
     for tree in ranker.trees:
-        leaves, numbers = np.array([leaf_of(tree, row) for row in rows]), range(len(tree.leaf_values))
+        leaves = np.array([leaf_of(tree, row) for row in rows])
+        numbers = range(len(tree.leaf_values))
         gradient, weight = gradients(users, targets, scores)
         values = [leaf_value(gradient[leaves == leaf], weight[leaves == leaf]) for leaf in numbers]
         reported = found[found.tree_id == tree.tree_id].sort_values("leaf")

@@ -26,7 +26,9 @@ def test_audiences_and_quantiles_are_close(spark, sample):
 
 
 def test_an_audience_far_larger_than_the_sketch_is_close(spark):
-    log = spark.range(600_000).selectExpr("1 AS item_id", "id DIV 2 AS user_id", "id % 1001 AS timespent")
+    log = spark.range(600_000).selectExpr(
+        "1 AS item_id", "id DIV 2 AS user_id", "id % 1001 AS timespent"
+    )
     estimate = estimate_audiences(log).first()
     assert abs(estimate.users - 300_000) < 15_000
     assert abs(estimate.median_minutes - 500) <= 10
@@ -44,7 +46,9 @@ def test_the_most_frequent_articles_are_found(spark, sample):
 
 def test_the_list_is_full_even_if_few_ids_rise_above_the_sketch_error(spark):
     rows = spark.range(60_000).select(F.expr("if(id % 2 = 0, id % 6, id) AS item_id"))
-    found = tuples(frequent_ids(rows, "item_id", size=10, tracked=100).select("code", "item_id", "freq"))
+    found = tuples(
+        frequent_ids(rows, "item_id", size=10, tracked=100).select("code", "item_id", "freq")
+    )
     assert len({item for _, item, _ in found}) == 10
     assert {item for _, item, _ in found[:3]} == {0, 2, 4}
     assert all(abs(freq - 10_000) <= 60_000 * 3.5 / 256 for *_, freq in found[:3])

@@ -44,7 +44,9 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(rows):
 
 
 def test_ranks_with_gaps_are_exact_without_sorting_a_hot_user_together(rows):
-    marked = rows.selectExpr("*", "'val' AS cohort", "0 AS target", "item_id % 10000 = 0 AS eligible")
+    marked = rows.selectExpr(
+        "*", "'val' AS cohort", "0 AS target", "item_id % 10000 = 0 AS eligible"
+    )
     kept = shortlist_with_gaps(marked, "score", 3, "rank").select("item_id", "rank")
     assert tuples(kept) == [(0, 0), (10_000, 5_000), (20_000, 10_000)]
     assert "skew=true" in plan_of(kept)
@@ -65,6 +67,8 @@ def test_latest_events_are_cut_before_the_shuffle_even_after_a_join_by_user(rows
 
 
 def test_statistics_count_values_before_the_first_shuffle(rows):
-    log = rows.selectExpr("user_id", "int(item_id % 7) AS timespent", "int(item_id % 3) AS reaction")
+    log = rows.selectExpr(
+        "user_id", "int(item_id % 7) AS timespent", "int(item_id % 3) AS reaction"
+    )
     below_first_shuffle = plan_of(user_statistics(log)).rpartition("Exchange")[2]
     assert "partial_count" in below_first_shuffle

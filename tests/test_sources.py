@@ -55,15 +55,21 @@ def test_a_rerun_doubles_nothing_and_an_empty_part_is_readable(spark, tmp_path):
 
 def test_lists_are_gzip_parquet_and_replace_earlier_ones(spark, tmp_path):
     for user in (1, 2):
-        lists = write_lists(frame(spark, [(user, [5])], "user_id long, item_id array<long>"), tmp_path)
+        lists = write_lists(
+            frame(spark, [(user, [5])], "user_id long, item_id array<long>"), tmp_path
+        )
     assert tuples(lists) == [(2, [5])]
     written = [pq.read_metadata(path) for path in (tmp_path / "lists").glob("*.parquet")]
-    assert {file.row_group(0).column(0).compression for file in written if file.num_rows} == {"GZIP"}
+    assert {
+        file.row_group(0).column(0).compression for file in written if file.num_rows
+    } == {"GZIP"}
 
 
 def test_events_are_json_lines_with_utc_milliseconds(spark, tmp_path):
     folder = write_inputs(
-        tmp_path / "in", impressions=SMALL_LOG[:2], item_meta=[(10, None, None)], target_users=[(1,)]
+        tmp_path / "in", impressions=SMALL_LOG[:2], item_meta=[
+            (10, None, None)
+        ], target_users=[(1,)]
     )
     export_events(spark, folder, tmp_path, end=datetime(2030, 5, 1, tzinfo=UTC))
     lines = "".join(path.read_text() for path in (tmp_path / "events").glob("*.json")).splitlines()
@@ -80,14 +86,16 @@ def test_events_are_json_lines_with_utc_milliseconds(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_configured_folder_and_remove_only_themselves(spark):
-    dropped, kept = (ScratchTable(spark.range(3), f"trial-{label}") for label in ("dropped", "kept"))
+    dropped, kept = (
+        ScratchTable(spark.range(3), f"trial-{label}") for label in ("dropped", "kept")
+    )
     dropped.drop()
     left = Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*/trial-*")
     assert [path.name.split("-")[1] for path in left] == ["kept"]
     assert kept.rows.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://example.invalid:7077"])
 def test_a_cluster_never_gets_a_machine_local_scratch_folder(master):
     session = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)

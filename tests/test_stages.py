@@ -16,7 +16,9 @@ def test_a_readable_but_unfinished_stage_is_recomputed(spark, tmp_path):
         raise Stopped
 
     with pytest.raises(Stopped):
-        StageStore(spark, tmp_path).table("numbers", [], lambda: spark.range(5), write_some_and_stop)
+        StageStore(spark, tmp_path).table(
+            "numbers", [], lambda: spark.range(5), write_some_and_stop
+        )
     stage = StageStore(spark, tmp_path).table("numbers", [], lambda: spark.range(5))
     assert (stage.reused, stage.rows.count()) == (False, 5)
 

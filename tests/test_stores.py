@@ -45,7 +45,9 @@ def test_pairs_leave_the_counts_with_the_article_that_is_pushed_out(spark, tmp_p
         return frame(spark, [(*row, 5, 0) for row in rows], "impressions")
 
     store = PairCountStore(spark, tmp_path, history_length=2)
-    store.add("first", reads((1, 1, 10), (2, 1, 11), (3, 2, 10), (4, 2, 11), (5, 3, 12), (6, 3, 13)))
+    store.add(
+        "first", reads((1, 1, 10), (2, 1, 11), (3, 2, 10), (4, 2, 11), (5, 3, 12), (6, 3, 13))
+    )
     second = reads((7, 1, 12), (8, 3, 12), (9, 3, 11), (0, 2, 99))
     with stop_at_commit("histories", 1):
         store.add("second", second)

@@ -41,7 +41,9 @@ def run_with_interruptions(spark, name, root):
     job, tables, streamed = find_jobs()[name], made_up.odd_tables(), STREAMED_TABLES[name]
     for table in streamed:
         (root / "in" / f"{table}.parquet").mkdir(parents=True)
-    folder = write_inputs(root / "in", **{t: rows for t, rows in tables.items() if t not in streamed})
+    folder = write_inputs(
+        root / "in", **{t: rows for t, rows in tables.items() if t not in streamed}
+    )
     stops = 0
     for lot in range(2):
         for table in streamed:
