@@ -56,7 +56,10 @@ def fill_from_ranking(needs: DataFrame, ranking: Numbered, blocked: DataFrame) -
         .repartition("user_id", "start")
         .select("user_id", F.explode(ranks).alias("rank"))
     )
-    return lookup(offered.join(taken, ["user_id", "rank"], "left_anti"), ranking.rows, "rank")
+    free = offered.join(taken, ["user_id", "rank"], "left_anti")
+    # Every rank exists. A left join only keeps Spark from broadcasting the generated rows, whose
+    # number it can't estimate.
+    return lookup(free, ranking.rows, "rank", "left")
 
 
 def backfilled_lists(

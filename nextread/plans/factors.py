@@ -6,8 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.models.als import Factors, FactorTrainer, fold_in_users
-from nextread.models.least_squares import Alternation, Ridge
+from nextread.models.als import FactorTrainer, fold_in_users
+from nextread.models.alternation import Alternation, Schedule
+from nextread.models.factors import Factors
+from nextread.models.least_squares import Ridge
 from nextread.operators.candidates import Eligibility, fresh_and_unseen
 from nextread.operators.confidence import interaction_matrix
 from nextread.operators.joins import PAIR, distinct_users, keep_users, stack
@@ -133,20 +135,14 @@ def als_warm_start(
 ) -> DataFrame:
     """Train factors from the content embeddings until the loss levels off; report each round."""
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
-
-    def train(path: str) -> list[float]:
-        matrix = materialize(interaction_matrix(inputs.log, inputs.last_seq), "matrix")
-        start = content_vectors(inputs.items, settings.embedding_width)
-        users, items, losses = Alternation(matrix, settings.embedding_width, CONTENT_RIDGE).run(
-            start, settings.als.rounds, StageStore(spark, f"{path}/rounds"), min_gain
-        )
-        Factors(users, items).save(path)
-        return losses
-
-    causes = [inputs.version("impressions"), inputs.version("item_meta"), settings, min_gain]
-    trained = StageStore(spark, f"{folder}/stages").run("warm_start", causes, train)
-    Factors.load(spark, trained.path).save(f"{folder}/factors")
-    rows = [{"round": number, "loss": loss} for number, loss in enumerate(trained.report, 1)]
+    width, schedule = settings.embedding_width, Schedule(settings.als.rounds, min_gain)
+    versions = inputs.versions("impressions", "item_meta")
+    progress_dir = StageStore(spark, f"{folder}/stages").path("warm_start", versions)
+    matrix = materialize(interaction_matrix(inputs.log, inputs.last_seq), "matrix")
+    start = content_vectors(inputs.items, width)
+    factors, losses = Alternation(matrix, width, CONTENT_RIDGE).run(start, schedule, progress_dir)
+    factors.save(f"{folder}/factors")
+    rows = [{"round": number, "loss": loss} for number, loss in enumerate(losses, 1)]
     return small_table(spark, rows, "round int, loss double")
 
 

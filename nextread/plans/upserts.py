@@ -38,10 +38,11 @@ def upsert_confidence_matrix(
     """Build the confidence table from equal spans of the log, each read once."""
     inputs = Inputs(spark, input_dir)
     store = ConfidenceStore(spark, _store_folder(inputs, output_dir, "confidence", "impressions"))
-    starts = [-(-number * (inputs.last_seq + 1) // _SPANS) for number in range(_SPANS + 1)]
+    waiting = inputs.log
     for number in range(_SPANS):
-        span = (F.col("seq") >= starts[number]) & (F.col("seq") < starts[number + 1])
-        store.add(f"span-{number}", inputs.log.where(span))
+        end = ((number + 1) * (inputs.last_seq + 1) - 1) // _SPANS
+        store.add(f"span-{number}", waiting.where(F.col("seq") <= end))
+        waiting = inputs.log.where(F.col("seq") > end)
     return store.read()
 
 

@@ -25,6 +25,7 @@ class FactorSettings:
     factors: int = 700
     rounds: int = 100
     regularization: float = 0.01
+    save_every: int = 20
     seed: int = 42
 
 

@@ -146,6 +146,11 @@ class KeyedTable(_BatchTable):
         both = before.join(changes, self.keys, "full")
         return both.select(*self.keys, action.alias("action"), *values)
 
+    def superseded_folders(self) -> list[str]:
+        """Data folders that the current table no longer reads, for a retention job to remove."""
+        superseded = self._commits[: len(self._commits) - len(self._live(self._commits))]
+        return [f"{self.path}/{commit.folder}" for commit in superseded]
+
     def _read(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
         live = self._live(commits)
         rows = self._scan(live, self._stored_schema)

@@ -26,6 +26,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def describe_file(spark: SparkSession, path: str) -> str:
+    """A file's full path, length and modification time."""
+    system, location = locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark treats as hidden; none if it's absent."""
     system, location = locate(spark, folder)

@@ -65,6 +65,8 @@ def file_listing(spark: SparkSession, path: str) -> DataFrame:
 
 def file_version(spark: SparkSession, path: str) -> str:
     """A token that changes when a file under ``path`` is added, removed or rewritten."""
+    if not files.is_folder(spark, path):
+        return files.describe_file(spark, path)
     return str(file_listing(spark, path).agg(F.bit_xor(F.xxhash64("*"))).first()[0])
 
 

@@ -48,13 +48,14 @@ class StageStore:
         self.folder = folder
         self.finished: dict[str, Stage] = {}
 
-    def run(self, name: str, depends_on: Sequence[Any], write: Callable[[str], Any]) -> Stage:
-        """Call ``write(path)`` unless the stage is finished; what it returns is the report.
-
-        ``depends_on`` holds upstream stages, input versions and settings.
-        """
+    def path(self, name: str, depends_on: Sequence[Any]) -> str:
+        """Where a stage lies, given its upstream stages, input versions and settings."""
         causes = [cause.version if isinstance(cause, Stage) else cause for cause in depends_on]
-        path = f"{self.folder}/{name}/{hashlib.sha256(repr(causes).encode()).hexdigest()[:16]}"
+        return f"{self.folder}/{name}/{hashlib.sha256(repr(causes).encode()).hexdigest()[:16]}"
+
+    def run(self, name: str, depends_on: Sequence[Any], write: Callable[[str], Any]) -> Stage:
+        """Call ``write(path)`` unless the stage is finished; what it returns is the report."""
+        path = self.path(name, depends_on)
         reused = files.exists(self.spark, f"{path}/{_MARKER}")
         logger.info("stage %s: %s %s", name, "reusing" if reused else "computing", path)
         if reused:

@@ -1,6 +1,7 @@
 """Tables that take each batch exactly once."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,7 +46,10 @@ def test_rewriting_the_whole_table_keeps_its_rows_and_bounds_the_folders_read(sp
         add(table, str(number), list(rows.items()))
         expected.update(rows)
     assert dict(table.read().collect()) == +expected
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
+    in_use = {Path(path).parent.name for path in table.read().inputFiles()}
+    unused = {path.name for path in (tmp_path / "data").iterdir()} - in_use
+    assert len(in_use) <= 2
+    assert {Path(path).name for path in table.superseded_folders()} == unused
 
 
 def test_a_second_writer_is_refused_instead_of_overwriting_a_commit(spark, tmp_path):

@@ -6,13 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from nextread.models.als import Factors, FactorTrainer
-from nextread.models.least_squares import Alternation, Ridge
+from nextread.models.als import FactorTrainer
+from nextread.models.alternation import Alternation, Schedule
+from nextread.models.factors import Factors
+from nextread.models.least_squares import Ridge
 from nextread.plans import factors as jobs
 from nextread.plans.factors_sql import CONFIDENCE_MATRIX_SQL, PAIR_CONFIDENCE_SQL
 from nextread.plans.splits_sql import HOLDOUT_SQL
 from nextread.settings import FactorSettings
-from nextread.sources.stages import StageStore
 from tests.support import (
     clean_vectors,
     frame,
@@ -160,7 +161,7 @@ def test_a_warm_start_follows_the_dense_computation_until_it_levels_off(spark, r
     np.testing.assert_allclose(found.sort_values("round").loss, losses, rtol=1e-9)
     ratios = np.divide(losses[1:], losses[:-1])
     assert (ratios[:-1] <= 0.99).all() and ratios[-1] > 0.99
-    saved = vectors_by_id(Factors.load(spark, f"{folder}/factors").users)
+    saved = vectors_by_id(Factors.load(spark, f"{folder}/factors", "double").users)
     np.testing.assert_allclose(saved, users, atol=1e-8)
 
 
@@ -191,17 +192,21 @@ def test_hot_rows_are_solved_in_pieces_and_a_stopped_run_resumes(spark, lopsided
     confidence, matrix = lopsided
     start, ridge = np.random.default_rng(1).normal(size=(25, 4)), Ridge(0.1, 0.02)
     vectors = frame(spark, list(enumerate(start.tolist())), "item_id long, vector array<double>")
-    for rounds, reused in [(1, [False]), (2, [True, False]), (2, [True, True])]:
-        progress = StageStore(spark, tmp_path)
-        *sides, losses = Alternation(matrix, 4, ridge, piece_pairs=8).run(vectors, rounds, progress)
-        assert [stage.reused for stage in progress.finished.values()] == reused
-        found = [*map(vectors_by_id, sides), losses]
-        for ours, theirs in zip(found, alternate(confidence, start, ridge, rounds), strict=True):
-            np.testing.assert_allclose(ours, theirs, atol=1e-9)
-
-
-def test_a_row_too_large_for_one_block_is_still_trained(lopsided):
+    alternation = Alternation(matrix, 4, ridge, piece_pairs=8)
+    alternation.run(vectors, Schedule(rounds=2, save_every=2), tmp_path)
+    # Without start vectors, only the saved rounds can lead to the right result.
+    factors, losses = alternation.run(vectors.limit(0), Schedule(rounds=3, save_every=2), tmp_path)
+    found = [vectors_by_id(factors.users), vectors_by_id(factors.items), losses]
+    for ours, theirs in zip(found, alternate(confidence, start, ridge, 3), strict=True):
+        np.testing.assert_allclose(ours, theirs, atol=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("width", "limits"),
+    [pytest.param(700, {}, id="wide"), pytest.param(4, {"entries_per_block": 40}, id="hot row")],
+)
+def test_what_does_not_suit_mllib_is_still_trained(lopsided, width, limits):
     confidence, matrix = lopsided
-    factors = FactorTrainer(matrix, entries_per_block=40).fit(FactorSettings(factors=4, rounds=2))
+    factors = FactorTrainer(matrix, **limits).fit(FactorSettings(factors=width, rounds=2))
     users, items = (vectors_by_id(side).to_numpy() for side in (factors.users, factors.items))
     assert squared_error(confidence, users, items) < 0.5 * confidence.sum()
