@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextread.models.features import FeatureLayout
 from nextread.models.trees import save_feature_names
@@ -53,10 +54,11 @@ class Upstream:
 
     @property
     def rules(self) -> Eligibility:
-        """Which of the pairs may be recommended."""
+        """Which pairs may be recommended, without the inputs that the cohort has no use for."""
         targets = self._inputs.targets
+        holdout = last_engaged(self._log.where(F.lit(self._cohort != "test")), targets)
         fresh = None if self._cohort == "val" else self._inputs.fresh
-        return Eligibility(self._log, targets, last_engaged(self._log, targets), fresh)
+        return Eligibility(self._log, targets, holdout, fresh)
 
     def labelled(self) -> DataFrame:
         """All eligible pairs with their ``target`` and each source's ``score_<source>``."""

@@ -1,8 +1,11 @@
-"""Jobs that load the log into a store batch by batch, in the order of its own clock.
+"""Jobs that merge impressions into a store.
 
-They set a store up from an existing log. Later batches go to the store's own methods.
+Given a ``batch`` name, the input log is that one new batch. Without one, a job sets its store up
+from a whole log, which it cuts into batches by the log's own clock.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,78 +13,99 @@ from nextread.operators.statistics import USER_PREFIX
 from nextread.plans.lists import servable_main_candidates
 from nextread.settings import FULL, Settings
 from nextread.sources.inputs import Inputs
-from nextread.sources.scratch import materialize, output_folder
+from nextread.sources.scratch import output_folder
 from nextread.stores.confidence import ConfidenceStore
-from nextread.stores.lists import FIRST_LISTS, ListStore
+from nextread.stores.lists import ListStore
 from nextread.stores.pair_counts import PairCountStore
 from nextread.stores.statistics import StatisticsStore
 
-_SPANS = 4
+Batches = dict[str, DataFrame]
 
 
 def upsert_user_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch: str | None = None
 ) -> DataFrame:
-    """Store user statistics of the older log, then merge in its newest tenth."""
-    inputs = Inputs(spark, input_dir)
-    earlier, newest = inputs.before_newest_tenth()
-    folder = _store_folder(inputs, output_dir, "user_statistics", "impressions")
+    """Merge new impressions into the user statistics, and show what they did to each user."""
+    folder = f"{output_folder(spark, output_dir)}/user_statistics"
     store = StatisticsStore(spark, folder, "user_id", USER_PREFIX)
-    store.add("older", earlier.log)
-    store.add("newest", newest)
-    return store.statistics.audit("newest")
+    batches = _batches(Inputs(spark, input_dir), folder, batch, _older_and_newest)
+    for name, log in batches.items():
+        store.add(name, log)
+    return store.statistics.audit(list(batches)[-1])
 
 
 def upsert_confidence_matrix(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch: str | None = None
 ) -> DataFrame:
-    """Build the confidence table from equal spans of the log, each read once."""
-    inputs = Inputs(spark, input_dir)
-    store = ConfidenceStore(spark, _store_folder(inputs, output_dir, "confidence", "impressions"))
-    waiting = inputs.log
-    for number in range(_SPANS):
-        end = ((number + 1) * (inputs.last_seq + 1) - 1) // _SPANS
-        store.add(f"span-{number}", waiting.where(F.col("seq") <= end))
-        waiting = inputs.log.where(F.col("seq") > end)
+    """Merge new impressions into the confidence table, without rereading earlier ones."""
+    folder = f"{output_folder(spark, output_dir)}/confidence"
+    store = ConfidenceStore(spark, folder)
+    for name, log in _batches(Inputs(spark, input_dir), folder, batch, _quarters).items():
+        store.add(name, log)
     return store.read()
 
 
 def upsert_cooccurrence_counts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = FULL
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = FULL,
+    batch: str | None = None,
 ) -> DataFrame:
-    """Count articles long-read together in the older log, then apply its newest tenth."""
-    inputs = Inputs(spark, input_dir)
-    earlier, newest = inputs.before_newest_tenth()
-    folder = _store_folder(inputs, output_dir, "cooccurrence", "impressions")
+    """Merge new impressions into the counts of articles that the same users read at length."""
+    folder = f"{output_folder(spark, output_dir)}/cooccurrence"
     store = PairCountStore(spark, folder, settings.cco.training_targets)
-    store.add("older", earlier.log)
-    store.add("newest", newest)
+    for name, log in _batches(Inputs(spark, input_dir), folder, batch, _older_and_newest).items():
+        store.add(name, log)
     return store.counts.read()
 
 
 def upsert_top_lists(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = FULL
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = FULL,
+    batch: str | None = None,
 ) -> DataFrame:
-    """Publish lists as of the older log, then withdraw what users saw in its newest tenth."""
-    inputs = Inputs(spark, input_dir)
-    earlier, newest = inputs.before_newest_tenth()
-    tables = ("impressions", "main_candidates", "target_users", "fresh_items")
-    folder = _store_folder(inputs, output_dir, "published", *tables)
-    candidates = materialize(servable_main_candidates(earlier), "candidates")
-    store = ListStore(spark, folder, candidates, settings.list_length, delete_empty=True)
-    store.publish()
-    store.retire("newest", newest)
-    first = store.lists.read_after(FIRST_LISTS).select("user_id", F.col("item_id").alias("first"))
+    """Withdraw newly seen articles from the published lists, and show which lists changed."""
+    inputs, folder = Inputs(spark, input_dir), f"{output_folder(spark, output_dir)}/published"
+    store = ListStore(spark, folder, settings.list_length, delete_empty=True)
+    if batch:
+        seen = inputs.log
+    else:
+        inputs.claim(folder, "impressions", "main_candidates", "target_users", "fresh_items")
+        batch, (earlier, seen) = "newest", inputs.before_newest_tenth()
+        store.publish(servable_main_candidates(earlier))
+    store.retire(batch, seen)
+    before = store.lists.read_before(batch).select("user_id", F.col("item_id").alias("before"))
     action = (
         F.when(F.col("item_id").isNull(), "deleted")
-        .when(F.col("item_id") != F.col("first"), "updated")
+        .when(F.col("item_id") != F.col("before"), "updated")
         .otherwise("kept")
     )
-    current = first.join(store.lists.read(), "user_id", "left")
+    current = before.join(store.lists.read(), "user_id", "left")
     return current.select("user_id", "item_id", action.alias("action"))
 
 
-def _store_folder(inputs: Inputs, output_dir: str | None, name: str, *tables: str) -> str:
-    folder = f"{output_folder(inputs.spark, output_dir)}/{name}"
-    inputs.claim(folder, *tables)
-    return folder
+def _batches(
+    inputs: Inputs, folder: str, batch: str | None, cut: Callable[[Inputs], Batches]
+) -> Batches:
+    if batch:
+        return {batch: inputs.log}
+    inputs.claim(folder, "impressions")
+    return cut(inputs)
+
+
+def _older_and_newest(inputs: Inputs) -> Batches:
+    earlier, newest = inputs.before_newest_tenth()
+    return {"older": earlier.log, "newest": newest}
+
+
+def _quarters(inputs: Inputs) -> Batches:
+    """Four equal spans of ``seq``, as plain bounds that let each scan skip the others' rows."""
+    batches, later = {}, inputs.log
+    for number in range(4):
+        end = ((number + 1) * (inputs.last_seq + 1) - 1) // 4
+        batches[f"quarter-{number}"] = later.where(F.col("seq") <= end)
+        later = inputs.log.where(F.col("seq") > end)
+    return batches

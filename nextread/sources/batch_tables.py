@@ -94,9 +94,13 @@ class KeyedTable(_BatchTable):
         """The table, or only its rows that agree with a row of ``matching``'s key columns."""
         return self._read(self._commits, matching)
 
-    def read_after(self, batch: str) -> DataFrame:
-        """The table as it was right after a batch."""
-        return self._read(self._commits[: self.batches.index(batch) + 1])
+    def read_before(self, batch: str) -> DataFrame:
+        """The table as it was just before a batch."""
+        return self._read(self._commits[: self.batches.index(batch)])
+
+    def changed_keys(self, batch: str) -> DataFrame:
+        """The keys that a batch inserted, replaced or deleted."""
+        return self._changes(batch).select(*self.keys)
 
     def upsert(self, batch: str, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Store one row per key, or delete the key, unless the batch has been applied."""
@@ -113,7 +117,8 @@ class KeyedTable(_BatchTable):
             self._commit(batch, changes)
         else:
             table = self._newest(changes.unionByName(self._scan(live, self._stored_schema)))
-            self._commit(batch, table.where(~F.col("_deleted")), whole_table=True)
+            is_needed = ~F.col("_deleted") | (F.col("_commit") == len(self._commits))
+            self._commit(batch, table.where(is_needed), whole_table=True)
 
     def merge(
         self, batch: str, rows: DataFrame, *combine: Column, delete_where: Column | None = None
@@ -128,9 +133,7 @@ class KeyedTable(_BatchTable):
         That is ``inserted``, ``updated``, ``kept`` or ``deleted``. Deleted keys are listed with
         the row that deleted them.
         """
-        index = self.batches.index(batch)
-        before = self._read(self._commits[:index]).alias("old")
-        changes = self._scan([self._commits[index]], self._stored_schema).alias("new")
+        before, changes = self.read_before(batch).alias("old"), self._changes(batch).alias("new")
         kept = F.col("_commit").isNull()
         values = [
             F.when(kept, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
@@ -151,6 +154,11 @@ class KeyedTable(_BatchTable):
         superseded = self._commits[: len(self._commits) - len(self._live(self._commits))]
         return [f"{self.path}/{commit.folder}" for commit in superseded]
 
+    def _changes(self, batch: str) -> DataFrame:
+        number = self.batches.index(batch)
+        written = self._scan([self._commits[number]], self._stored_schema)
+        return written.where(F.col("_commit") == number)
+
     def _read(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
         live = self._live(commits)
         rows = self._scan(live, self._stored_schema)

@@ -4,7 +4,7 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
@@ -29,6 +29,11 @@ class Stage:
     report: Any
     reused: bool
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Stage":
+        """The stage that an earlier run finished at ``path``."""
+        return cls(spark, path, **files.read_json(spark, f"{path}/{_MARKER}"), reused=True)
+
     @cached_property
     def rows(self) -> DataFrame:
         """The table of a stage made by ``StageStore.table``."""
@@ -58,12 +63,10 @@ class StageStore:
         path = self.path(name, depends_on)
         reused = files.exists(self.spark, f"{path}/{_MARKER}")
         logger.info("stage %s: %s %s", name, "reusing" if reused else "computing", path)
-        if reused:
-            marker = files.read_json(self.spark, f"{path}/{_MARKER}")
-        else:
+        if not reused:
             marker = {"version": uuid.uuid4().hex, "report": write(path)}
             files.publish_json(self.spark, f"{path}/{_MARKER}", marker)
-        self.finished[name] = Stage(self.spark, path, marker["version"], marker["report"], reused)
+        self.finished[name] = replace(Stage.load(self.spark, path), reused=reused)
         return self.finished[name]
 
     def table(

@@ -5,45 +5,41 @@ from pyspark.sql import functions as F
 
 from nextread.operators.joins import PAIR, keep_users
 from nextread.operators.lists import top_lists
-from nextread.sources.batch_tables import KeyedTable
-
-FIRST_LISTS = "first-lists"
+from nextread.sources.batch_tables import AppendTable, KeyedTable
 
+_FIRST_LISTS = "first-lists"
+_PAIR_SCHEMA = "user_id bigint, item_id bigint"
 _LIST_SCHEMA = "user_id bigint, item_id array<bigint>, retired bigint"
 
 
 class ListStore:
-    """Each user's best ``length`` of a stored table of scored ``candidates``, minus retired ones.
+    """Each user's best ``length`` candidates that have not been retired.
 
     A list that runs out is kept as an empty list, or deleted if ``delete_empty`` is set.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        candidates: DataFrame,
-        length: int,
-        delete_empty: bool = False,
-    ):
-        self._candidates, self._length, self._delete_empty = candidates, length, delete_empty
-        self._retired = KeyedTable(
-            spark, f"{folder}/retired", "user_id bigint, item_id bigint", PAIR
-        )
+    def __init__(self, spark: SparkSession, folder: str, length: int, delete_empty: bool = False):
+        self._length, self._delete_empty = length, delete_empty
+        self._scored = AppendTable(spark, f"{folder}/candidates", f"{_PAIR_SCHEMA}, score double")
+        self._retired = KeyedTable(spark, f"{folder}/retired", _PAIR_SCHEMA, PAIR)
         self.lists = KeyedTable(spark, f"{folder}/lists", _LIST_SCHEMA, ["user_id"])
 
-    def publish(self) -> None:
-        """Write the first lists, unless that has been done."""
-        lists = top_lists(self._candidates, self._length)
-        self.lists.upsert(FIRST_LISTS, lists.withColumn("retired", F.lit(0)))
+    def publish(self, candidates: DataFrame) -> None:
+        """Store distinct scored pairs and the first lists made of them, unless that is done."""
+        self._scored.append(_FIRST_LISTS, candidates)
+        lists = top_lists(self._scored.read(), self._length)
+        self.lists.upsert(_FIRST_LISTS, lists.withColumn("retired", F.lit(0)))
 
     def retire(self, batch: str, pairs: DataFrame) -> None:
         """Withdraw these pairs, and move other candidates up for the users concerned."""
-        hit = pairs.select(*PAIR).distinct().join(self._candidates, PAIR, "left_semi")
+        if _FIRST_LISTS not in self.lists.batches:
+            raise RuntimeError(f"no lists have been published at {self.lists.path}")
+        candidates = self._scored.read()
+        hit = pairs.select(*PAIR).distinct().join(candidates, PAIR, "left_semi")
         self._retired.upsert(batch, hit)
-        retired = self._retired.read(matching=hit.select("user_id"))
+        retired = self._retired.read(matching=self._retired.changed_keys(batch).select("user_id"))
         counts = retired.groupBy("user_id").agg(F.count("*").alias("retired"))
-        left = keep_users(self._candidates, counts).join(retired, PAIR, "left_anti")
+        left = keep_users(candidates, counts).join(retired, PAIR, "left_anti")
         lists = counts.join(top_lists(left, self._length), "user_id", "left")
         if self._delete_empty:
             self.lists.upsert(batch, lists, delete_where=F.col("item_id").isNull())

@@ -25,5 +25,5 @@ class StatisticsStore:
     def add(self, batch: str, log: DataFrame) -> None:
         """Count a batch of impressions and refresh the statistics of the keys it touches."""
         self._counts.merge(batch, value_counts(log, [self._key]), F.sum("shown").alias("shown"))
-        touched = self._counts.read(matching=log.select(self._key))
+        touched = self._counts.read(matching=self._counts.changed_keys(batch).select(self._key))
         self.statistics.upsert(batch, statistics_from_counts(touched, [self._key], self._prefix))

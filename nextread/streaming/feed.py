@@ -19,7 +19,7 @@ from nextread.session import run_together
 from nextread.settings import FULL, CooccurrenceSettings, Settings
 from nextread.sources.batch_tables import KeyedTable
 from nextread.sources.inputs import Inputs
-from nextread.sources.scratch import materialize, output_folder
+from nextread.sources.scratch import output_folder
 from nextread.stores.events import EventStore
 from nextread.stores.lists import ListStore
 from nextread.streaming.runner import Continuous, for_each_batch, table_stream
@@ -123,9 +123,9 @@ def keep_recent_history(feed: DataFrame, folder: str, length: int) -> Continuous
 def keep_retiring_read_items(
     feed: DataFrame, candidates: DataFrame, folder: str, settings: Settings
 ) -> Continuous:
-    """Keep lists of stored ``candidates`` free of what the feed shows read, liked or disliked."""
-    store = ListStore(feed.sparkSession, folder, candidates, settings.list_length)
-    store.publish()
+    """Keep lists of scored ``candidates`` free of what the feed shows read, liked or disliked."""
+    store = ListStore(feed.sparkSession, folder, settings.list_length)
+    store.publish(candidates)
     pairs = feed.where(is_user_on_item() & F.col("event").isin(*settings.cco.blacklist)).select(
         _plain_id("entity_id").alias("user_id"), _plain_id("target_entity_id").alias("item_id")
     )
@@ -175,7 +175,7 @@ def stream_retire_read_items(
     inputs = Inputs(spark, input_dir)
     feed, folder = _feed(inputs, output_dir, "live_lists")
     inputs.claim(folder, "impressions", "main_candidates", "target_users", "fresh_items")
-    candidates = materialize(servable_main_candidates(inputs), "candidates")
+    candidates = servable_main_candidates(inputs)
     return keep_retiring_read_items(feed, candidates, folder, settings).catch_up()
 
 

@@ -23,7 +23,7 @@ def test_a_batch_inserts_updates_and_deletes_once(spark, tmp_path):
         table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
         add(table, "second", [(2, 5), (3, -1), (4, 2), (4, 2)])
     assert tuples(table.read()) == [(1, 1), (2, 6), (4, 4)]
-    assert tuples(table.read_after("first")) == [(1, 1), (2, 1), (3, 1)]
+    assert tuples(table.read_before("second")) == [(1, 1), (2, 1), (3, 1)]
     actions = tuples(table.audit("second").select("key", "action"))
     assert actions == [(1, "kept"), (2, "updated"), (3, "deleted"), (4, "inserted")]
 
@@ -46,6 +46,8 @@ def test_rewriting_the_whole_table_keeps_its_rows_and_bounds_the_folders_read(sp
         add(table, str(number), list(rows.items()))
         expected.update(rows)
     assert dict(table.read().collect()) == +expected
+    actions = tuples(table.audit("2").select("key", "action"))
+    assert actions == [(2, "deleted"), (3, "kept"), (4, "inserted")]
     in_use = {Path(path).parent.name for path in table.read().inputFiles()}
     unused = {path.name for path in (tmp_path / "data").iterdir()} - in_use
     assert len(in_use) <= 2

@@ -7,12 +7,14 @@ import pytest
 from nextread.operators.confidence import interaction_matrix
 from nextread.operators.statistics import USER_PREFIX, user_statistics
 from nextread.plans.ingest import import_event_deliveries
+from nextread.plans.upserts import upsert_user_features
+from nextread.sources.inputs import InvalidInput
 from nextread.stores.confidence import ConfidenceStore
 from nextread.stores.events import EventStore
 from nextread.stores.pair_counts import PairCountStore
 from nextread.stores.statistics import StatisticsStore
 from tests.made_up import SMALL_LOG
-from tests.support import assert_same_rows, frame, stop_at_commit, tuples
+from tests.support import assert_same_rows, frame, stop_at_commit, tuples, write_inputs
 
 
 @pytest.fixture
@@ -40,6 +42,17 @@ def test_confidence_ignores_the_order_and_repeats_of_batches(spark, tmp_path, ha
     assert_same_rows(stored, interaction_matrix(older.union(newer), last_seq=10))
 
 
+def test_a_named_batch_continues_a_store_that_was_set_up_from_a_whole_log(spark, tmp_path):
+    upsert_user_features(spark, write_inputs(tmp_path / "log", impressions=SMALL_LOG[:6]), tmp_path)
+    delivery = write_inputs(tmp_path / "delivery", impressions=SMALL_LOG[6:])
+    with pytest.raises(InvalidInput, match="built from other inputs"):
+        upsert_user_features(spark, delivery, tmp_path)
+    table = upsert_user_features(spark, delivery, tmp_path, batch="monday")
+    assert_same_rows(table.drop("action"), user_statistics(frame(spark, SMALL_LOG, "impressions")))
+    actions = [action for _, action in tuples(table.select("user_id", "action"))]
+    assert actions == ["kept", "updated", "kept", "inserted", "updated"]
+
+
 def test_pairs_leave_the_counts_with_the_article_that_is_pushed_out(spark, tmp_path):
     def reads(*rows):
         return frame(spark, [(*row, 5, 0) for row in rows], "impressions")
