@@ -1,8 +1,4 @@
-"""The recency-weighted user-item matrix that factor training reads.
-
-A read or liked impression weighs ``1 + timespent * seq / last_seq``. Only the division depends
-on where the log ends, so pairs are summed without it and those sums can be merged over batches.
-"""
+"""The recency-weighted user-item matrix that factor training reads."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +11,25 @@ PAIR_SUMS_SCHEMA = (
 )
 
 
+def recency_weight(last_seq: int) -> Column:
+    """An impression's weight: 1, plus its minutes scaled by how late in the log it lies."""
+    return 1 + _timed_minutes() / max(last_seq, 1)
+
+
+def interaction_matrix(log: DataFrame, last_seq: int) -> DataFrame:
+    """Per user and article, the summed weights of reads and likes as ``confidence``."""
+    weights = F.sum(recency_weight(last_seq)).alias("confidence")
+    return log.where(is_positive()).groupBy(*PAIR).agg(weights)
+
+
 def pair_sums(log: DataFrame) -> DataFrame:
-    """Per pair, the count, the summed ``timespent * seq`` and the last seq of positive rows."""
+    """The parts of each pair's confidence that don't depend on where the log ends."""
     return (
         log.where(is_positive())
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("row_count"),
-            F.sum(F.col("timespent").cast("double") * F.col("seq")).alias("timed_minutes"),
+            F.sum(_timed_minutes()).alias("timed_minutes"),
             F.max("seq").alias("last_seq"),
         )
     )
@@ -39,6 +46,5 @@ def confidence(last_seq: int) -> Column:
     return (F.col("row_count") + F.col("timed_minutes") / max(last_seq, 1)).alias("confidence")
 
 
-def interaction_matrix(log: DataFrame, last_seq: int) -> DataFrame:
-    """One ``confidence`` per user and article that the user read or liked."""
-    return pair_sums(log).select(*PAIR, confidence(last_seq))
+def _timed_minutes() -> Column:
+    return F.col("timespent").cast("double") * F.col("seq")

@@ -1,26 +1,35 @@
 """Parquet tables that take each named batch exactly once.
 
 A batch is written to a new folder and becomes visible when a small commit file names that
-folder. So readers never see half a batch, and a stopped job can simply be run again. A batch
-writes only the rows it changes. Nothing is ever deleted, and a table has one writer at a time.
+folder. So readers never see half a batch, and a stopped job can simply be run again. Nothing is
+ever deleted, and a table has one writer at a time.
 """
 
 import uuid
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextread.functions.clock import utc_period
 from nextread.operators.joins import lookup
 from nextread.sources import files
 
+# Rows are looked up by time in periods of this length, unless they are spread over too many.
+_PERIOD = timedelta(days=7)
+_MAX_PERIODS = 1_000
+
 
 class _Commit(NamedTuple):
+    """A batch whose ``folder`` has the changes of all commits from ``since`` to its ``number``."""
+
+    number: int
     batch: str
     folder: str
-    whole_table: bool
+    since: int
 
 
 class _BatchTable:
@@ -38,11 +47,11 @@ class _BatchTable:
         """The batches applied so far, oldest first."""
         return [commit.batch for commit in self._commits]
 
-    def _commit(self, batch: str, rows: DataFrame, whole_table: bool = False) -> None:
-        number = f"{len(self._commits):09d}"
-        commit = _Commit(batch, f"data/{number}-{uuid.uuid4().hex[:12]}", whole_table)
+    def _commit(self, batch: str, rows: DataFrame, since: int) -> None:
+        number = len(self._commits)
+        commit = _Commit(number, batch, f"data/{number:09d}-{uuid.uuid4().hex[:12]}", since)
         rows.write.parquet(f"{self.path}/{commit.folder}")
-        files.publish_json(self.spark, f"{self.path}/commits/{number}.json", commit._asdict())
+        files.publish_json(self.spark, f"{self.path}/commits/{number:09d}.json", commit._asdict())
         self._commits.append(commit)
 
     def _declared_columns(self) -> list[Column]:
@@ -61,7 +70,7 @@ class AppendTable(_BatchTable):
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows of a batch, unless it has been applied."""
         if batch not in self.batches:
-            self._commit(batch, rows.select(*self._declared_columns()))
+            self._commit(batch, rows.select(*self._declared_columns()), len(self._commits))
 
     def read(self) -> DataFrame:
         """The rows of all applied batches."""
@@ -71,8 +80,9 @@ class AppendTable(_BatchTable):
 class KeyedTable(_BatchTable):
     """A table with one row per key, which batches insert, replace or delete.
 
-    Reading takes each key's newest row. To keep that cheap, a batch that finds
-    ``max_folders`` folders in use writes the whole table anew.
+    A batch writes the rows it changes, and reading takes each key's newest row. To keep that
+    cheap, every ``fan_in`` batches are combined into one folder, every ``fan_in`` of those into
+    one again, and so on. If a key column is a ``time``, a batch reads only its own periods.
     """
 
     def __init__(
@@ -81,22 +91,22 @@ class KeyedTable(_BatchTable):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        max_folders: int = 16,
+        time: str | None = None,
+        fan_in: int = 16,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._max_folders = max_folders
-        self._stored_schema = (
-            StructType(list(self.schema)).add("_deleted", "boolean").add("_commit", "integer")
-        )
+        self._time, self._fan_in = time, fan_in
+        own_columns = StructType.fromDDL("_deleted boolean, _commit int, _period bigint")
+        self._stored_schema = StructType([*self.schema, *own_columns])
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only its rows that agree with a row of ``matching``'s key columns."""
-        return self._read(self._commits, matching)
+        return self._read(len(self._commits), matching)
 
     def read_before(self, batch: str) -> DataFrame:
         """The table as it was just before a batch."""
-        return self._read(self._commits[: self.batches.index(batch)])
+        return self._read(self.batches.index(batch))
 
     def changed_keys(self, batch: str) -> DataFrame:
         """The keys that a batch inserted, replaced or deleted."""
@@ -106,26 +116,31 @@ class KeyedTable(_BatchTable):
         """Store one row per key, or delete the key, unless the batch has been applied."""
         if batch in self.batches:
             return
+        number, combined = len(self._commits), 1
+        while (number + 1) % (combined * self._fan_in) == 0:
+            combined *= self._fan_in
+        since = number + 1 - combined
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         changes = rows.select(
             *self._declared_columns(),
             deleted.alias("_deleted"),
-            F.lit(len(self._commits)).alias("_commit"),
+            F.lit(number).alias("_commit"),
+            self._period().alias("_period"),
         )
-        live = self._live(self._commits)
-        if len(live) < self._max_folders:
-            self._commit(batch, changes)
-        else:
-            table = self._newest(changes.unionByName(self._scan(live, self._stored_schema)))
-            is_needed = ~F.col("_deleted") | (F.col("_commit") == len(self._commits))
-            self._commit(batch, table.where(is_needed), whole_table=True)
+        if since < number:
+            earlier = [commit for commit in self._live(number) if commit.since >= since]
+            changes = self._newest(changes.unionByName(self._scan(earlier, self._stored_schema)))
+        if self._time:
+            changes = changes.sortWithinPartitions("_period")
+        self._commit(batch, changes, since)
 
     def merge(
         self, batch: str, rows: DataFrame, *combine: Column, delete_where: Column | None = None
     ) -> None:
         """Upsert the ``combine`` aggregates over each key's new rows and its stored row."""
-        both = rows.select(*self.schema.names).unionByName(self.read(rows.select(*self.keys)))
-        self.upsert(batch, both.groupBy(*self.keys).agg(*combine), delete_where)
+        if batch not in self.batches:
+            both = rows.select(*self.schema.names).unionByName(self.read(rows.select(*self.keys)))
+            self.upsert(batch, both.groupBy(*self.keys).agg(*combine), delete_where)
 
     def audit(self, batch: str) -> DataFrame:
         """The table right after a batch, with the ``action`` that the batch took on each key.
@@ -134,35 +149,34 @@ class KeyedTable(_BatchTable):
         the row that deleted them.
         """
         before, changes = self.read_before(batch).alias("old"), self._changes(batch).alias("new")
-        kept = F.col("_commit").isNull()
         values = [
-            F.when(kept, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
+            f"if(_commit IS NULL, old.{name}, new.{name}) AS {name}"
             for name in self.schema.names
             if name not in self.keys
         ]
-        action = (
-            F.when(kept, "kept")
-            .when(F.col("_deleted"), "deleted")
-            .when(F.col(f"old.{self.keys[0]}").isNull(), "inserted")
-            .otherwise("updated")
-        )
-        both = before.join(changes, self.keys, "full")
-        return both.select(*self.keys, action.alias("action"), *values)
+        action = f"""
+            CASE WHEN _commit IS NULL THEN 'kept' WHEN _deleted THEN 'deleted'
+                 WHEN old.{self.keys[0]} IS NULL THEN 'inserted' ELSE 'updated' END AS action
+        """
+        return before.join(changes, self.keys, "full").selectExpr(*self.keys, action, *values)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current table no longer reads, for a retention job to remove."""
-        superseded = self._commits[: len(self._commits) - len(self._live(self._commits))]
-        return [f"{self.path}/{commit.folder}" for commit in superseded]
+        live = self._live(len(self._commits))
+        return [f"{self.path}/{commit.folder}" for commit in self._commits if commit not in live]
 
     def _changes(self, batch: str) -> DataFrame:
-        number = self.batches.index(batch)
-        written = self._scan([self._commits[number]], self._stored_schema)
-        return written.where(F.col("_commit") == number)
+        commit = self._commits[self.batches.index(batch)]
+        return self._scan([commit], self._stored_schema).where(F.col("_commit") == commit.number)
 
-    def _read(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
+    def _read(self, commits: int, matching: DataFrame | None = None) -> DataFrame:
         live = self._live(commits)
         rows = self._scan(live, self._stored_schema)
         if live and matching is not None:
+            if self._time in matching.columns:
+                periods = matching.select(self._period()).distinct().take(_MAX_PERIODS + 1)
+                if len(periods) <= _MAX_PERIODS:
+                    rows = rows.where(F.col("_period").isin([period for (period,) in periods]))
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
         if len(live) > 1:
             rows = self._newest(rows)
@@ -172,7 +186,13 @@ class KeyedTable(_BatchTable):
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    @staticmethod
-    def _live(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-        rewrites = [index for index, commit in enumerate(commits) if commit.whole_table]
-        return commits[max(rewrites, default=0) :]
+    def _period(self) -> Column:
+        return utc_period(self._time, _PERIOD) if self._time else F.lit(None).cast("bigint")
+
+    def _live(self, commits: int) -> list[_Commit]:
+        """The commits whose folders make up the table after that many commits."""
+        live = []
+        while commits:
+            live.append(self._commits[commits - 1])
+            commits = live[-1].since
+        return live

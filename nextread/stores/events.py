@@ -22,7 +22,7 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.events = KeyedTable(spark, f"{folder}/events", _EVENT_SCHEMA, EVENT_KEY)
+        self.events = KeyedTable(spark, f"{folder}/events", _EVENT_SCHEMA, EVENT_KEY, "event_time")
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", f"{_LINE_SCHEMA}, problem string"
         )

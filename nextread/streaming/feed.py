@@ -22,7 +22,7 @@ from nextread.sources.inputs import Inputs
 from nextread.sources.scratch import output_folder
 from nextread.stores.events import EventStore
 from nextread.stores.lists import ListStore
-from nextread.streaming.runner import Continuous, for_each_batch, table_stream
+from nextread.streaming.runner import Continuous, drop_repeats, for_each_batch, table_stream
 
 # An event that first arrives more than this long after it happened is reported as late.
 LATE_AFTER = timedelta(hours=24)
@@ -75,11 +75,10 @@ def keep_indicator_counts(feed: DataFrame, folder: str) -> Continuous:
             'items', NULL, item_id, NULL) AS (counted, user_id, item_id, event_time)"""
     )
     names = ("events", "users", "items")
+    dated = valid_events(feed).withColumn("day", utc_day("event_time"))
+    marked = dated.select("day", "event", marks)
     counts = (
-        valid_events(feed)
-        .withColumn("day", utc_day("event_time"))
-        .select("day", "event", marks)
-        .dropDuplicates()
+        drop_repeats(marked, marked.columns)
         .groupBy("day", "event")
         .agg(*[F.count_if(F.col("counted") == name).alias(name) for name in names])
     )
@@ -94,7 +93,7 @@ def keep_hot_items(
     span = timedelta(days=settings.trending_days) // MICROSECOND
     age = epoch_micros(end) - F.unix_micros("event_time")
     counted = (F.col("event") == settings.primary) & age.between(0, span - 1)
-    events = valid_events(feed).where(counted).dropDuplicates(EVENT_KEY)
+    events = drop_repeats(valid_events(feed).where(counted), EVENT_KEY)
     table = KeyedTable(feed.sparkSession, f"{folder}/scores", TREND_SCHEMA, ["item_id"])
     scores = trend_scores(events, age, span)
     return Continuous(for_each_batch(scores, folder, table.upsert, "update"), table.read)

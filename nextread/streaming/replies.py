@@ -21,7 +21,7 @@ from nextread.settings import FULL, Settings
 from nextread.sources.batch_tables import AppendTable, KeyedTable
 from nextread.sources.inputs import SCHEMAS, Inputs
 from nextread.sources.scratch import materialize, output_folder
-from nextread.streaming.runner import Continuous, for_each_batch, table_stream
+from nextread.streaming.runner import Continuous, drop_repeats, for_each_batch, table_stream
 
 # A served article counts as a hit if it gets one of these events within this time.
 HIT_EVENTS = (LONG_READ, SHORT_READ, LIKE)
@@ -95,7 +95,7 @@ def keep_reranking(
         scored = table.withColumn("score", ranker.prediction(layout.values()))
         lists.append(batch, top_lists(scored, settings.list_length, keys=reply))
 
-    parsed = parse_replies(replies.dropDuplicates(["response_id"]), settings.retrieved)
+    parsed = parse_replies(drop_repeats(replies, ["response_id"]), settings.retrieved)
     return Continuous(for_each_batch(entry_rows(parsed, *reply), folder, apply), lists.read)
 
 
@@ -105,7 +105,7 @@ def keep_served_hits(replies: DataFrame, feed: DataFrame, folder: str, length: i
     The streams are joined on user, article and period of serving, so an event only meets the
     replies of its own period and the one before, not all that ever offered that pair.
     """
-    parsed = parse_replies(replies.dropDuplicates(["response_id"]), length)
+    parsed = parse_replies(drop_repeats(replies, ["response_id"]), length)
     served = (
         parsed.selectExpr("response_id", "user_id", "served_at", "entries.item_id AS items")
         .select("*", F.posexplode("items").alias("position", "item_id"))
@@ -114,15 +114,11 @@ def keep_served_hits(replies: DataFrame, feed: DataFrame, folder: str, length: i
         .drop("items")
     )
     period = utc_period("event_time", HIT_WINDOW)
-    events = (
-        valid_events(feed)
-        .where(F.col("event").isin(*HIT_EVENTS))
-        .dropDuplicates(EVENT_KEY)
-        .select(*PAIR, "event_time", F.explode(F.array(period - 1, period)).alias("period"))
-    )
+    events = drop_repeats(valid_events(feed).where(F.col("event").isin(*HIT_EVENTS)), EVENT_KEY)
+    periods = F.explode(F.array(period - 1, period)).alias("period")
     delay = F.unix_micros("event_time") - F.unix_micros("served_at")
     matches = (
-        served.join(events, [*PAIR, "period"])
+        served.join(events.select(*PAIR, "event_time", periods), [*PAIR, "period"])
         .where(delay.between(0, HIT_WINDOW // MICROSECOND - 1))
         .selectExpr("response_id", *PAIR, "position", "1 AS hits", "event_time AS first_hit")
     )

@@ -1,9 +1,11 @@
 """Reading stored tables as streams, and running streams that maintain a table."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -56,6 +58,22 @@ def table_stream(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key that the stream has ever seen.
+
+    Spark shuffles every copy to the task that holds its key's state. So each task first drops
+    the copies within its own batches, and a key that floods the stream doesn't flood that task.
+    """
+
+    def first_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+        places = pa.table(batch.select(keys)).append_column("place", [np.arange(batch.num_rows)])
+        firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
+        return batch.take(firsts["place_min"].to_numpy())
+
+    thinned = stream.mapInArrow(lambda batches: map(first_copies, batches), stream.schema)
+    return thinned.dropDuplicates(list(keys))
+
+
 def for_each_batch(
     stream: DataFrame, folder: str, apply: Callable[[str, DataFrame], None], mode: str = "append"
 ) -> DataStreamWriter:

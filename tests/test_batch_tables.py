@@ -1,5 +1,6 @@
 """Tables that take each batch exactly once."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextread.sources.batch_tables import AppendTable, KeyedTable
-from tests.support import frame, stop_at_commit, tuples
+from tests.support import frame, plan_of, stop_at_commit, tuples
 
 SCHEMA = "key bigint, value bigint"
 
@@ -39,21 +40,30 @@ def test_a_stopped_batch_is_invisible_and_can_be_run_again(spark, tmp_path):
     assert tuples(reopened.read()) == [(1, 11)]
 
 
-def test_rewriting_the_whole_table_keeps_its_rows_and_bounds_the_folders_read(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["key"], max_folders=2), Counter()
-    batches = [{1: 1, 2: 1, 3: 1}, {1: -1}, {2: -1, 4: 1}, {1: 7}, {4: 2}]
+def test_combining_folders_keeps_every_change_and_bounds_the_folders_read(spark, tmp_path):
+    table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["key"], fan_in=2), Counter()
+    batches = [{1: 1, 2: 1, 3: 1}, {1: -1}, {1: 7}, {2: -1, 4: 1}, {3: -1}, {4: 2}]
     for number, rows in enumerate(batches):
         add(table, str(number), list(rows.items()))
         expected.update(rows)
     assert dict(table.read().collect()) == +expected
-    actions = tuples(table.audit("2").select("key", "action"))
-    assert actions == [(2, "deleted"), (3, "kept"), (4, "inserted")]
+    actions = tuples(table.audit("3").select("key", "action"))
+    assert actions == [(1, "kept"), (2, "deleted"), (3, "kept"), (4, "inserted")]
     in_use = {Path(path).parent.name for path in table.read().inputFiles()}
     unused = {path.name for path in (tmp_path / "data").iterdir()} - in_use
-    assert len(in_use) <= 2
+    assert len(in_use) == 2
     assert {Path(path).name for path in table.superseded_folders()} == unused
 
 
+def test_a_lookup_by_time_pushes_its_periods_down_to_the_scan(spark, tmp_path):
+    days = spark.range(-50, 50).selectExpr("timestamp_seconds(86400 * id) AS time", "id AS value")
+    table = KeyedTable(spark, tmp_path, days.schema, ["time"], time="time")
+    table.upsert("all", days)
+    found = table.read(matching=days.where("value IN (-1, 30)").select("time")).select("value")
+    assert tuples(found) == [(-1,), (30,)]
+    assert re.search(r"PushedFilters: .*In\(_period, \[-1,4\]\)", plan_of(found))
+
+
 def test_a_second_writer_is_refused_instead_of_overwriting_a_commit(spark, tmp_path):
     first, second = (AppendTable(spark, tmp_path, SCHEMA) for _ in range(2))
     first.append("ours", frame(spark, [(1, 1)], SCHEMA))

@@ -1,4 +1,4 @@
-"""The jobs that train a ranker, judged on the sample tables."""
+"""The jobs that train a ranker, run on the sample tables."""
 
 import hashlib
 import json
