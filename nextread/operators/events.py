@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.engagement import AUTHOR, LONG_READ, event_name
-from nextread.operators.joins import keep_items, lookup
+from nextread.operators.joins import id_columns, keep_items, lookup
 from nextread.operators.ordering import top_k
 
 USER_TYPE = "user"
@@ -15,7 +15,8 @@ ITEM_TYPE = "item"
 
 def event_envelopes(log: DataFrame, items: DataFrame, time: Column) -> DataFrame:
     """Impressions of known articles in the six-field format that event consumers read."""
-    return keep_items(log.where(event_name().isNotNull()), items).select(
+    known = keep_items(log.where(event_name().isNotNull()), id_columns(items, "item_id"))
+    return known.select(
         time.alias("eventTime"),
         F.col("user_id").cast("string").alias("entityId"),
         F.col("item_id").cast("string").alias("targetEntityId"),
@@ -27,7 +28,7 @@ def event_envelopes(log: DataFrame, items: DataFrame, time: Column) -> DataFrame
 
 def attach_author(log: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``source_id``; impressions of articles without metadata are dropped."""
-    return lookup(log, items.select("item_id", "source_id"), "item_id")
+    return lookup(log, id_columns(items, "item_id", "source_id"), "item_id")
 
 
 def to_indicator_events(log: DataFrame, items: DataFrame) -> DataFrame:

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 PAIR = ["user_id", "item_id"]
 
+# Two ids for each of this many rows are 32 MB.
+_MAX_BROADCAST_IDS = 2_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str = "inner"
 ) -> DataFrame:
     """Join possibly skewed ``rows`` with a ``table`` that has few rows per key.
 
-    Spark broadcasts the table only if it measures it as small; otherwise adaptive execution
+    Unless the table is small enough to broadcast, both sides are shuffled and adaptive execution
     splits the hot keys of ``rows`` over many tasks. It declines to split a join that shares its
     shuffle with an aggregate or window on the same key, which is the usual case here. Adding
     the key's hash as a second join column gives the join a shuffle of its own, so hot keys can
@@ -26,6 +29,17 @@ def lookup(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def id_columns(table: DataFrame, *names: str, max_rows: int = _MAX_BROADCAST_IDS) -> DataFrame:
+    """A few id columns of a wide stored table, broadcast only if a count shows them to be small.
+
+    Spark estimates their size from the whole file. Beside embeddings, that would make it shuffle
+    the log to join a few megabytes of ids. A session that turns broadcasts off gets none.
+    """
+    ids = table.select(*names)
+    is_allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return F.broadcast(ids) if is_allowed and ids.count() <= max_rows else ids
+
+
 def distinct_users(rows: DataFrame) -> DataFrame:
     """Each user of a table once."""
     return rows.select("user_id").distinct()

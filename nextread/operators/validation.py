@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nextread.functions.arrays import fixed_width
 from nextread.functions.engagement import reaction
 from nextread.functions.numbers import is_finite, whole_quotient
-from nextread.operators.joins import flag_matches, lookup
+from nextread.operators.joins import flag_matches, id_columns, lookup
 from nextread.operators.ordering import add_running, max_before, sum_before
 from nextread.sources.inputs import InvalidInput
 
@@ -20,7 +20,7 @@ def check_impressions(log: DataFrame, items: DataFrame) -> DataFrame:
         ~F.col("reaction").isin(-1, 0, 1), "bad_reaction"
     )
     rows = log.withColumn("reaction", reaction())
-    rows = flag_matches(rows, items.select("item_id"), "known_item")
+    rows = flag_matches(rows, id_columns(items, "item_id"), "known_item")
     return rows.select(*log.columns, "known_item", problem.alias("problem"))
 
 

@@ -25,7 +25,12 @@ def build_session(
     builder = SparkSession.builder.appName("nextread")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    # Streams keep a state store per partition, and Spark's default of 200 swamps one machine.
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

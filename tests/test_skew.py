@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nextread.operators.candidates import shortlist_with_gaps
 from nextread.operators.events import latest_events
-from nextread.operators.joins import keep_users, lookup
+from nextread.operators.joins import id_columns, keep_items, keep_users, lookup
 from nextread.operators.metrics import positive_positions
 from nextread.operators.statistics import user_statistics
 from tests.support import plan_of, session_options, tuples
@@ -43,6 +43,15 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(rows):
     assert "skew=true" in plan_of(spans)
 
 
+@pytest.mark.parametrize(
+    ("threshold", "max_rows", "is_broadcast"), [("1", 10, True), ("1", 9, False), ("-1", 10, False)]
+)
+def test_ids_are_broadcast_only_after_a_count(spark, rows, threshold, max_rows, is_broadcast):
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        ids = id_columns(spark.range(10).toDF("item_id"), "item_id", max_rows=max_rows)
+        assert ("BroadcastHashJoin" in plan_of(keep_items(rows, ids))) == is_broadcast
+
+
 def test_ranks_with_gaps_are_exact_without_sorting_a_hot_user_together(rows):
     marked = rows.selectExpr(
         "*", "'val' AS cohort", "0 AS target", "item_id % 10000 = 0 AS eligible"
