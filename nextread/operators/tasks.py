@@ -12,9 +12,12 @@ FAN_IN = 64
 
 
 def block_count(spark: SparkSession, size: int, max_block: int, min_block: int = 1) -> int:
-    """How many blocks keep each under ``max_block`` and, if worthwhile, every core busy."""
+    """How many blocks keep each under ``max_block`` and, if worthwhile, every core busy.
+
+    There are always at least two, so that small inputs run the same plan as large ones.
+    """
     to_fill_cores = min(spark.sparkContext.defaultParallelism, size // min_block)
-    return max(math.ceil(size / max_block), to_fill_cores, 1)
+    return max(math.ceil(size / max_block), to_fill_cores, 2)
 
 
 def by_tile(rows: DataFrame, tiles: int) -> GroupedData:

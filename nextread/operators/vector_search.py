@@ -9,6 +9,7 @@ Queries have ``query_id`` and ``vector``, items ``item_id`` and ``vector``, and
 and ``position`` from 1, ties going to the lower id.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ from nextread.operators.vector_tiles import SCORES_IN_MEMORY, Grid
 from nextread.session import run_together
 from nextread.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Each pass searches up to this many times as much as all passes before it.
 _GROWTH = 8
 # Bounds on the approximate index: its centroids, their training sample, and the queries that
@@ -80,7 +83,7 @@ class VectorSearch:
         return self._search(queries, passes, cells, excluded)
 
     def approximate(
-        self, queries: DataFrame, items: DataFrame, excluded: DataFrame, recall: float = 0.97
+        self, queries: DataFrame, items: DataFrame, excluded: DataFrame, recall: float = 0.95
     ) -> DataFrame:
         """About ``recall`` of the best items, with true scores.
 
@@ -89,9 +92,7 @@ class VectorSearch:
         """
         queries, catalogue = self._store(queries, items, excluded)
         everything = [F.array(F.lit(0))]
-        # Cells grow with the root of the catalogue, and hold a whole list on average.
-        size = catalogue.sizes[0]
-        count = min(size // max(self.k, 8 * math.isqrt(size)), _MAX_CELLS)
+        count = min(math.isqrt(catalogue.sizes[0]) // 4, _MAX_CELLS)
         if count < 2:
             return self._search(queries, everything, catalogue, excluded)
         sample = _calibration_sample(queries)
@@ -101,6 +102,7 @@ class VectorSearch:
             lambda: materialize(self._search(sample, everything, catalogue, excluded), "answers"),
         )
         visits = _visits_needed(sample, answers, cells.items, centroids, recall)
+        logger.info("each query visits %d of %d cells", visits, len(centroids))
         routed = materialize(queries.withColumn("route", _best_cells(centroids, visits)), "routes")
         ends = sorted({0, visits, *(min(_GROWTH**power, visits) for power in range(5))})
         passes = [F.slice("route", start + 1, end - start) for start, end in pairwise(ends)]
@@ -199,7 +201,7 @@ def _cluster(catalogue: _Cells, count: int) -> tuple[np.ndarray, _Cells]:
 
 def _calibration_sample(queries: DataFrame) -> DataFrame:
     fewest, most = _CALIBRATION_QUERIES
-    size = min(max(queries.count() // 16, fewest), most)
+    size = min(max(queries.count() // 4, fewest), most)
     return queries.orderBy(F.hash("query_id"), "query_id").limit(size)
 
 
