@@ -66,8 +66,8 @@ class ColumnBlock:
         for done, step in enumerate(order, 1):
             scores += self._partial_scores(parts[step], step, alive)
             masses_left -= self.masses[step][alive]
-            if len(alive) > k and done == max(len(order) // 2, 1):
-                # The leaders at half time are finished early, to have a good score to beat.
+            if len(alive) > k and done.bit_count() == 1:
+                # After 1, 2, 4, ... steps the leaders are finished early, for a score to beat.
                 leaders = alive[np.argpartition(scores, -min(4 * k, len(alive)))[-4 * k :]]
                 finished = np.einsum("sd,sdn->n", parts, self.steps[..., leaders])
                 floor = max(floor, np.sort(finished)[-k])
