@@ -104,6 +104,7 @@ _BEFORE = {
     "reference_cue": r"\b(?:order|invoice|isbn|sku|ref|tracking|serial|version|commit)\b\D{0,9}\z",
     "assigned": r"""(?:= ?["']?|: ?["'])\z""",
     "after_number": r"\d[.,:/-]\z",
+    "after_country_code": r"\+\d{1,3} \z",
 }
 # The same for the text just after it.
 _AFTER = {"before_number": r"\A[.,:/-]\d", "before_unit": r"\A ?(?:%|€|(?:km|kg|eur|usd)\b)"}
