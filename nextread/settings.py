@@ -7,7 +7,8 @@ from typing import Any, TypeVar
 
 logger = logging.getLogger(__name__)
 
-RETRIEVERS = ("als", "cco")
+# Factors, cross-occurrence, and the logged replies of a remote recommender.
+RETRIEVERS = ("als", "cco", "replies")
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,12 @@ class CooccurrenceSettings:
 
 @dataclass(frozen=True)
 class RankerSettings:
-    """Boosted trees with the LambdaRank objective."""
+    """Boosted trees with the LambdaRank objective.
+
+    Retraining starts from no trees if it could otherwise end with more than ``max_trees``.
+    Jobs stop, rather than overload a task, at a user with more than ``max_group_size`` labelled
+    candidates or a saved model with more than ``max_model_leaves``, which are some 50 MB.
+    """
 
     rounds: int = 1000
     patience: int = 250
@@ -67,10 +73,28 @@ class RankerSettings:
     max_leaves: int = 31
     max_depth: int = 8
     min_leaf_rows: int = 20
+    max_trees: int = 3_000
+    max_group_size: int = 10_000
+    max_model_leaves: int = 1_000_000
     save_every: int = 10
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class IndexSettings:
+    """The k-means cells that vector search visits or skips. Every article is put in a cell.
+
+    There are at most ``max_cells``, fitted to about ``sample_per_cell`` articles each. Approximate
+    search visits as many as it takes to reach ``recall`` on ``calibration_queries`` queries that
+    it also answers exactly. None of this changes the result of an exact search.
+    """
+
+    max_cells: int = 16_384
+    sample_per_cell: int = 256
+    calibration_queries: int = 512
+    recall: float = 0.95
+
+
 @dataclass(frozen=True)
 class Settings:
     """The whole recommender.
@@ -89,6 +113,7 @@ class Settings:
     als: FactorSettings = field(default_factory=FactorSettings)
     cco: CooccurrenceSettings = field(default_factory=CooccurrenceSettings)
     ranker: RankerSettings = field(default_factory=RankerSettings)
+    index: IndexSettings = field(default_factory=IndexSettings)
 
     def __post_init__(self) -> None:
         if not self.sources or not set(self.sources) <= set(RETRIEVERS):
@@ -131,8 +156,8 @@ def warn_if_reduced(settings: FactorSettings | RankerSettings, *sizes: str) -> N
 
 FULL = Settings()
 
-# Smaller models for trial runs. Splits, filters and list lengths are those of FULL.
+# Fewer factors and rounds and less patience, for trial runs. All else is as in FULL.
 QUICK = Settings(
     als=FactorSettings(factors=16, rounds=6),
-    ranker=RankerSettings(rounds=12, patience=6, max_depth=3, save_every=12),
+    ranker=RankerSettings(rounds=5, patience=3),
 )

@@ -1,6 +1,7 @@
 """Small files, such as markers and model descriptions, on any file system Spark can reach."""
 
 import json
+import time
 import uuid
 from typing import Any
 
@@ -42,6 +43,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def date_in_name_order(spark: SparkSession, folder: str) -> int:
+    """Date a folder's files so that a stream reads them by name, and return their number."""
+    names, now = list_names(spark, folder), time.time_ns() // 1_000_000
+    for age, name in enumerate(reversed(names)):
+        system, location = locate(spark, f"{folder}/{name}")
+        system.setTimes(location, now - 1_000 * age, -1)
+    return len(names)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a JSON document, replacing the file's earlier content."""
     system, location = locate(spark, path)

@@ -42,6 +42,13 @@ class InvalidInput(ValueError):
     """An input breaks a rule that the jobs rely on."""
 
 
+def require_finished(spark: SparkSession, folder: str, *markers: str) -> None:
+    """Stop unless a folder that an earlier job saved has the files which that job writes last."""
+    for marker in markers:
+        if not files.exists(spark, f"{folder}/{marker}"):
+            raise InvalidInput(f"{folder} is missing or incomplete: it has no {marker}")
+
+
 def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of a Parquet file or folder; stops if one is missing or mistyped."""
     stored = dict(spark.read.parquet(path).dtypes)
@@ -73,13 +80,20 @@ def file_version(spark: SparkSession, path: str) -> str:
 class Inputs:
     """The tables ``<folder>/<name>.parquet``, each checked when it is first used.
 
-    With ``until_seq`` the log ends at that place, as if nothing later had happened yet.
+    With ``until_seq`` the log ends at that place, as if nothing later had happened yet. With
+    ``shown_by_seq`` only those articles are fresh that had been shown by that place.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, until_seq: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        until_seq: int | None = None,
+        shown_by_seq: int | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._until_seq = until_seq
+        self._until_seq, self._shown_by_seq = until_seq, shown_by_seq
         self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -99,7 +113,7 @@ class Inputs:
     def version(self, name: str) -> str:
         """A token that changes when a table does. The table's schema is checked first."""
         self.table(name)
-        cut = self._until_seq if name == "impressions" else None
+        cut = {"impressions": self._until_seq, "fresh_items": self._shown_by_seq}.get(name)
         return f"{name}:{file_version(self.spark, self.path(name))}:{cut}"
 
     def versions(self, *names: str) -> list[str]:
@@ -124,8 +138,15 @@ class Inputs:
 
     def before_newest_tenth(self) -> tuple["Inputs", DataFrame]:
         """These inputs without the last tenth of the log's time span, and that tenth's rows."""
-        cut = 9 * self.last_seq // 10
-        return self.until(cut), self.log.where(F.col("seq") > cut)
+        return self.until(self._last_old_seq), self.log.where(F.col("seq") > self._last_old_seq)
+
+    def with_older_fresh_items(self) -> "Inputs":
+        """These inputs with only the fresh articles that were shown before the newest tenth."""
+        return Inputs(self.spark, self.folder, self._until_seq, self._last_old_seq)
+
+    @property
+    def _last_old_seq(self) -> int:
+        return 9 * self.last_seq // 10
 
     @cached_property
     def log(self) -> DataFrame:
@@ -151,4 +172,8 @@ class Inputs:
     @property
     def fresh(self) -> DataFrame:
         """The articles that target users may be offered, each once."""
-        return self.table("fresh_items").distinct()
+        fresh = self.table("fresh_items").distinct()
+        if self._shown_by_seq is None:
+            return fresh
+        shown = self.log.where(F.col("seq") <= self._shown_by_seq).select("item_id").distinct()
+        return fresh.join(shown, "item_id", "left_semi")

@@ -1,12 +1,16 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table cuts lineage and outlives any executor. All of an application's scratch tables
-lie in one folder that it creates itself and that is removed when it exits.
+lie in one folder that it creates itself and that is removed when it exits. Most go much sooner:
+as the ``scratch_scope`` in which they were made ends.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_roots: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[list["ScratchTable"] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,5 +76,30 @@ class ScratchTable:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and return them as a scan of a scratch table."""
-    return ScratchTable(rows, label).rows
+    """Compute ``rows`` once and return them as a scan of a table of the current scope."""
+    table, scope = ScratchTable(rows, label), _scope.get()
+    if scope is not None:
+        scope.append(table)
+    return table.rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes within a block, or a function, once it ends.
+
+    The block must store its own result, since no plan that reads those tables outlives it.
+    """
+    token = _scope.set(tables := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in tables:
+            table.drop()
+
+
+def materialize_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build(), label)

@@ -60,6 +60,11 @@ def write_report(spark: SparkSession, folder: str, **figures: object) -> None:
     files.write_json(spark, f"{folder}/_report.json", figures)
 
 
+def read_report(spark: SparkSession, folder: str) -> dict:
+    """The figures that ``write_report`` kept."""
+    return files.read_json(spark, f"{folder}/_report.json")
+
+
 def write_events(events: DataFrame, path: str) -> DataFrame:
     """Store enveloped events as JSON lines."""
     events.write.options(**EVENT_OPTIONS).json(path, mode="overwrite")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nextread.sources import files
+from nextread.sources.inputs import require_finished
+from nextread.sources.scratch import scratch_scope
 from nextread.sources.sinks import write_table
 
 logger = logging.getLogger(__name__)
@@ -31,7 +33,8 @@ class Stage:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Stage":
-        """The stage that an earlier run finished at ``path``."""
+        """The stage that an earlier run finished at ``path``; stops if there is none."""
+        require_finished(spark, path, _MARKER)
         return cls(spark, path, **files.read_json(spark, f"{path}/{_MARKER}"), reused=True)
 
     @cached_property
@@ -64,7 +67,8 @@ class StageStore:
         reused = files.exists(self.spark, f"{path}/{_MARKER}")
         logger.info("stage %s: %s %s", name, "reusing" if reused else "computing", path)
         if not reused:
-            marker = {"version": uuid.uuid4().hex, "report": write(path)}
+            with scratch_scope():
+                marker = {"version": uuid.uuid4().hex, "report": write(path)}
             files.publish_json(self.spark, f"{path}/{_MARKER}", marker)
         self.finished[name] = replace(Stage.load(self.spark, path), reused=reused)
         return self.finished[name]

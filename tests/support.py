@@ -88,6 +88,11 @@ def read_input(folder: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(Path(folder, f"{name}.parquet"))
 
 
+def file_states(folder: Path) -> dict[Path, int]:
+    """When each file and folder under ``folder`` was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
 def clean_vectors(folder: str) -> pd.DataFrame:
     """Each article's first 64 embedding entries, 0 where unusable, indexed by ascending id."""
     items = read_input(folder, "item_meta").sort_values("item_id")
