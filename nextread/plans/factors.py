@@ -6,22 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.models.als import FactorTrainer, fold_in_users
+from nextread.models.als import fit_factors, fold_in_users
 from nextread.models.alternation import Alternation, Schedule
 from nextread.models.factors import Factors
 from nextread.models.least_squares import Ridge
-from nextread.operators.candidates import Eligibility, fresh_and_unseen
+from nextread.operators.candidates import Eligibility, fresh_and_unseen, rank_with_gaps
 from nextread.operators.confidence import interaction_matrix
 from nextread.operators.joins import PAIR, distinct_users, keep_users, stack
 from nextread.operators.lists import top_lists
 from nextread.operators.profiles import content_vectors
 from nextread.operators.splits import COHORTS
+from nextread.operators.vector_search import VectorSearch
 from nextread.plans.splits import holdout_and_history
 from nextread.session import run_together
-from nextread.settings import FULL, QUICK, FactorSettings, Settings
-from nextread.sources.inputs import Inputs
-from nextread.sources.scratch import materialize, output_folder
-from nextread.sources.sinks import small_table, write_lists, write_parts, write_report
+from nextread.settings import FULL, FactorSettings, Settings
+from nextread.sources.inputs import Inputs, require_finished
+from nextread.sources.scratch import materialize, output_folder, scratch_scope
+from nextread.sources.sinks import read_report, small_table, write_lists, write_parts, write_report
 from nextread.sources.stages import StageStore
 
 # The penalty of the jobs that start from content embeddings.
@@ -34,6 +35,11 @@ def holdout_and_matrix(inputs: Inputs, settings: Settings) -> tuple[DataFrame, D
     return holdout, materialize(interaction_matrix(history, inputs.last_seq), "matrix")
 
 
+def vector_search(count: int, settings: Settings) -> VectorSearch:
+    """The search for each user's best ``count`` articles."""
+    return VectorSearch(count, index=settings.index)
+
+
 def save_factors(factors: Factors, settings: FactorSettings, folder: str) -> Factors:
     """Store factors at ``<folder>/factors``, with the sizes they were trained at."""
     stored = factors.save(f"{folder}/factors")
@@ -41,20 +47,16 @@ def save_factors(factors: Factors, settings: FactorSettings, folder: str) -> Fac
     return stored
 
 
-def train_factors(matrix: DataFrame, settings: FactorSettings, folder: str) -> Factors:
-    """Learn the factors of a stored matrix and store them at ``<folder>/factors``."""
-    return save_factors(FactorTrainer(matrix).fit(settings), settings, folder)
+def load_factors(spark: SparkSession, path: str) -> tuple[Factors, FactorSettings]:
+    """The factors that ``save_factors`` stored, and their sizes; stops if incomplete."""
+    require_finished(spark, path, "_report.json")
+    return Factors.load(spark, path), FactorSettings(**read_report(spark, path))
 
 
-def retrieve_by_factors(
-    factors: Factors, matrix: DataFrame, rules: Eligibility, count: int
-) -> DataFrame:
-    """Eligible candidates of validation and target users; ranks count the ineligible too."""
-    users = rules.targets.union(rules.holdout.select("user_id"))
-    kept = rules.keep(factors.recommend(users, matrix, count))
-    return kept.selectExpr(
-        *PAIR, "cohort", "target", "score AS score_als", "position - 1 AS rank_als"
-    )
+@scratch_scope()
+def train_factors(matrix: DataFrame, settings: FactorSettings, folder: str) -> Factors:
+    """Learn the factors of a stored matrix and store them at ``<folder>/factors``."""
+    return save_factors(fit_factors(matrix, settings), settings, folder)
 
 
 def confidence_matrix(spark: SparkSession, input_dir: str, settings: Settings = FULL) -> DataFrame:
@@ -64,8 +66,9 @@ def confidence_matrix(spark: SparkSession, input_dir: str, settings: Settings =
     return interaction_matrix(history, inputs.last_seq)
 
 
+@scratch_scope()
 def als_factors(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = FULL
 ) -> DataFrame:
     """Factorise the confidence matrix and store the vectors under the original ids."""
     _, matrix = holdout_and_matrix(Inputs(spark, input_dir), settings)
@@ -74,44 +77,49 @@ def als_factors(
     return stack("kind", user=factors.users.toDF(*columns), item=factors.items.toDF(*columns))
 
 
+@scratch_scope()
 def als_candidates(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = FULL
 ) -> DataFrame:
     """Learn factors and retrieve unseen candidates for validation and target users."""
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     holdout, matrix = holdout_and_matrix(inputs, settings)
     factors = train_factors(matrix, settings.als, folder)
-    rules = Eligibility(inputs.log, inputs.targets, holdout, inputs.fresh)
-    candidates = retrieve_by_factors(factors, matrix, rules, settings.retrieved).drop("target")
+    users = inputs.targets.union(holdout.select("user_id"))
+    rules = Eligibility(inputs.log, inputs.targets, holdout, inputs.fresh).among(users)
+    retrieved = factors.recommend(users, matrix, vector_search(settings.retrieved, settings))
+    candidates = rank_with_gaps(rules.keep(retrieved), "als").drop("target")
     return write_parts(candidates, f"{folder}/als_candidates", "cohort", COHORTS)
 
 
+@scratch_scope()
 def als_top_lists(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = QUICK
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = FULL
 ) -> DataFrame:
     """Publish lists for target users from factors alone, trained on the whole log."""
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     matrix = materialize(interaction_matrix(inputs.log, inputs.last_seq), "matrix")
     factors = train_factors(matrix, settings.als, folder)
-    retrieved = factors.recommend(inputs.targets, matrix, settings.retrieved)
+    search = vector_search(settings.retrieved, settings)
+    retrieved = factors.recommend(inputs.targets, matrix, search)
     eligible = fresh_and_unseen(retrieved, keep_users(inputs.log, inputs.targets), inputs.fresh)
     return write_lists(top_lists(eligible, settings.list_length), folder)
 
 
+@scratch_scope()
 def als_rank_search(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    settings: Settings = QUICK,
+    settings: Settings = FULL,
     sizes: tuple[int, ...] = (8, 16, 32, 64),
 ) -> DataFrame:
     """Try several numbers of factors, and keep the model that retrieves most held-out articles."""
     holdout, matrix = holdout_and_matrix(Inputs(spark, input_dir), settings)
-    trainer = FactorTrainer(matrix)
 
     def trial(size: int) -> tuple[int, Factors]:
-        factors = trainer.fit(replace(settings.als, factors=size))
-        found = factors.recommend(holdout, matrix, settings.shortlist)
+        factors = fit_factors(matrix, replace(settings.als, factors=size))
+        found = factors.recommend(holdout, matrix, vector_search(settings.shortlist, settings))
         return found.join(holdout, PAIR, "left_semi").count(), factors
 
     served = keep_users(holdout, distinct_users(matrix))
@@ -126,6 +134,7 @@ def als_rank_search(
     )
 
 
+@scratch_scope()
 def als_warm_start(
     spark: SparkSession,
     input_dir: str,

@@ -6,14 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from nextread.models.als import FactorTrainer
+from nextread.models import least_squares
+from nextread.models.als import fit_factors
 from nextread.models.alternation import Alternation, Schedule
 from nextread.models.factors import Factors
 from nextread.models.least_squares import Ridge
 from nextread.plans import factors as jobs
+from nextread.plans import trials
 from nextread.plans.factors_sql import CONFIDENCE_MATRIX_SQL, PAIR_CONFIDENCE_SQL
 from nextread.plans.splits_sql import HOLDOUT_SQL
 from nextread.settings import FactorSettings
+from nextread.sources.scratch import materialize
 from tests.support import (
     clean_vectors,
     frame,
@@ -81,10 +84,10 @@ def runs(spark, sample, planted, odd, tmp_path_factory):
         return to_pandas(job(spark, tables, folder)), folder
 
     cases = {
-        "factors": (jobs.als_factors, sample),
-        "candidates": (jobs.als_candidates, planted),
-        "lists": (jobs.als_top_lists, planted),
-        "search": (jobs.als_rank_search, sample),
+        "factors": (trials.als_factors, sample),
+        "candidates": (trials.als_candidates, planted),
+        "lists": (trials.als_top_lists, planted),
+        "search": (trials.als_rank_search, sample),
         "warm": (jobs.als_warm_start, sample),
     }
     return side_by_side(
@@ -201,12 +204,23 @@ def test_hot_rows_are_solved_in_pieces_and_a_stopped_run_resumes(spark, lopsided
         np.testing.assert_allclose(ours, theirs, atol=1e-9)
 
 
-@pytest.mark.parametrize(
-    ("width", "limits"),
-    [pytest.param(700, {}, id="wide"), pytest.param(4, {"entries_per_block": 40}, id="hot row")],
-)
-def test_what_does_not_suit_mllib_is_still_trained(lopsided, width, limits):
-    confidence, matrix = lopsided
-    factors = FactorTrainer(matrix, **limits).fit(FactorSettings(factors=width, rounds=2))
+def test_factors_depend_on_neither_parallelism_nor_the_cutting_of_hot_rows(lopsided, monkeypatch):
+    _, matrix = lopsided
+    settings = FactorSettings(factors=4, rounds=2)
+    whole = fit_factors(matrix, settings)
+    monkeypatch.setattr(least_squares, "block_count", lambda *sizes, **limits: 7)
+    monkeypatch.setattr(least_squares, "_ENTRIES_PER_SUM", 2 * 4**2)
+    divided = fit_factors(matrix.repartition(5), settings, piece_pairs=8)
+    for ours, theirs in ((whole.users, divided.users), (whole.items, divided.items)):
+        np.testing.assert_allclose(vectors_by_id(ours), vectors_by_id(theirs), atol=1e-6)
+
+
+def test_the_production_width_follows_the_dense_computation(spark, sample):
+    confidence, ridge = dense(CONFIDENCE_MATRIX_SQL, sample).to_numpy(), Ridge(per_pair=0.01)
+    matrix = materialize(jobs.confidence_matrix(spark, sample), "matrix")
+    factors = fit_factors(matrix, FactorSettings(rounds=3), piece_pairs=400)
     users, items = (vectors_by_id(side).to_numpy() for side in (factors.users, factors.items))
-    assert squared_error(confidence, users, items) < 0.5 * confidence.sum()
+    assert users.shape[1] == 700
+    assert squared_error(confidence, users, items) < 0.1 * confidence.sum()
+    some = np.argsort(np.count_nonzero(confidence, axis=0))[::-100]
+    np.testing.assert_allclose(items[some], solve_rows(confidence.T[some], users, ridge), atol=1e-4)
