@@ -8,14 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.functions.matrices import to_matrix
+from nextread.functions.matrices import to_matrix, to_vectors
+from nextread.settings import FULL, RankerSettings
 from nextread.sources import files
-from nextread.sources.inputs import SCHEMAS, InvalidInput, read_checked
+from nextread.sources.inputs import SCHEMAS, InvalidInput, read_checked, require_finished
 from nextread.sources.sinks import small_table, write_table
 
-# A model travels to every task, so its size is checked: this many leaves are some 50 MB.
-MAX_LEAVES = 1_000_000
-
 # Gives all rows' values of the named feature, NaN where it is missing.
 FeatureColumns = Callable[[str], np.ndarray]
 
@@ -74,6 +72,28 @@ class Ranker:
 
         return predict(features) if self.trees else F.lit(0.0)
 
+    def predictions_without(self, names: Sequence[str], features: Column) -> Column:
+        """An array of each row's score, and then its score with each named feature missing.
+
+        Only the trees that use a feature are applied again, but all are added in their order, so
+        a feature that decides nothing for a row leaves its score exactly as it is.
+        """
+
+        @F.arrow_udf("array<double>")
+        def predict(vectors: pa.Array) -> pa.Array:
+            column, rows = self.columns_of(vectors), len(vectors)
+            scores, missing = np.zeros((len(names) + 1, rows)), np.full(rows, np.nan)
+            for tree in self.trees:
+                usual = tree.predict(column, rows)
+                for total, gone in zip(scores, (None, *names), strict=True):
+                    if gone in tree.features:
+                        total += tree.predict(lambda n: missing if n == gone else column(n), rows)
+                    else:
+                        total += usual
+            return to_vectors(scores.T)
+
+        return predict(features)
+
     def columns_of(self, vectors: pa.Array) -> FeatureColumns:
         """A batch of ``features`` arrays, by feature name."""
         by_feature = np.ascontiguousarray(to_matrix(vectors).T)
@@ -86,17 +106,23 @@ class Ranker:
         save_feature_names(spark, path, self.feature_names)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Ranker":
-        """The ranker that ``save`` stored."""
+    def load(cls, spark: SparkSession, path: str, limits: RankerSettings = FULL.ranker) -> "Ranker":
+        """The ranker that ``save`` stored; stops if it is incomplete."""
+        require_finished(spark, path, "feature_names.json", "trees/_SUCCESS")
         trees = read_checked(spark, f"{path}/trees", SCHEMAS["ranker_trees"])
-        return cls.from_table(trees, files.read_json(spark, f"{path}/feature_names.json"))
+        return cls.from_table(trees, files.read_json(spark, f"{path}/feature_names.json"), limits)
 
     @classmethod
-    def from_table(cls, trees: DataFrame, feature_names: Sequence[str]) -> "Ranker":
-        """The ranker in a table of trees, whose features are matched to these names."""
+    def from_table(
+        cls, trees: DataFrame, feature_names: Sequence[str], limits: RankerSettings = FULL.ranker
+    ) -> "Ranker":
+        """The ranker in a table of trees, whose features are matched to these names.
+
+        A model travels to every task, so its size is checked first.
+        """
         leaves = trees.agg(F.sum(F.array_size("leaf_values"))).first()[0] or 0
-        if leaves > MAX_LEAVES:
-            raise InvalidInput(f"the model has {leaves} leaves; at most {MAX_LEAVES} are supported")
+        if leaves > limits.max_model_leaves:
+            raise InvalidInput(f"the model has {leaves} leaves, more than max_model_leaves")
         rows = sorted(trees.collect(), key=lambda row: row.tree_id)
         return cls(tuple(feature_names), tuple(Tree(**row.asDict()) for row in rows))
 

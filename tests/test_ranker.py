@@ -7,6 +7,7 @@ import pytest
 
 from nextread.models import boosting
 from nextread.models.boosting import RoundQuality, Tuning, boost, stopping_point
+from nextread.models.tree_growth import Bins
 from nextread.models.trees import Ranker, Tree
 from nextread.settings import RankerSettings
 from nextread.sources.inputs import InvalidInput
@@ -74,6 +75,29 @@ def test_each_tree_has_the_best_first_split_and_newton_leaves(data):
         )
 
 
+def test_users_without_a_positive_count_toward_a_leaf_s_rows(spark):
+    rows = [(user, item, int(item == 0), [float(item)]) for user in range(30) for item in (0, 1)]
+    unlabelled = [(user + 30, item, 0, features) for user, item, _, features in rows]
+    settings = replace(EVERYTHING, rounds=1, min_leaf_rows=40)
+    found = [
+        boost(frame(spark, some, LABELLED), Ranker(("place",)), settings).ranker.trees
+        for some in (rows, rows + unlabelled)
+    ]
+    assert [len(trees) for trees in found] == [0, 1]
+
+
+def test_bin_edges_come_from_all_rows_however_they_are_divided(spark):
+    features = "array(pow(id - 20000, 3), 1e12 + id, if(id % 20000 = 7, id, NULL), double('nan'))"
+    rows = spark.range(63_000, numPartitions=3).selectExpr(f"{features} AS features")
+    names = ("skewed", "offset", "rare", "absent")
+    edges = Bins.fit(rows, names).edges
+    np.testing.assert_array_equal(edges, Bins.fit(rows.repartition(7), names).edges)
+    even = 1000 * np.arange(1, 63)
+    np.testing.assert_allclose(np.cbrt(edges[0, :62]) + 20_000, even, atol=250)
+    np.testing.assert_allclose(edges[1, :62] - 1e12, even, rtol=1 / 64)
+    assert edges[2, :3].tolist() == [7, 20_007, 40_007]
+
+
 def test_a_stopped_run_resumes_to_the_same_model_on_other_partitions(data, tmp_path, monkeypatch):
     rows = data[-1]
     settings = replace(EVERYTHING, rounds=4, save_every=2, row_fraction=0.6, feature_fraction=0.6)
@@ -129,6 +153,12 @@ def test_an_unknown_feature_stops_scoring(spark):
         )
 
 
+def test_a_model_beyond_the_size_limit_is_refused(spark):
+    limits = RankerSettings(max_model_leaves=7)
+    with pytest.raises(InvalidInput, match="8 leaves"):
+        Ranker.from_table(frame(spark, TREES, "ranker_trees"), [], limits)
+
+
 def test_a_group_that_is_no_short_list_is_refused(spark):
     rows = spark.range(10_001).selectExpr(
         "1L user_id", "id item_id", "0 target", "array(1D) features"

@@ -8,10 +8,13 @@ from functools import partial
 import numpy as np
 import pytest
 
+from nextread.models.boosting import boost
 from nextread.models.trees import Ranker
 from nextread.plans import ranking as jobs
 from nextread.plans.candidates import ranking_table
 from nextread.plans.candidates_sql import ASSEMBLE_FEATURES_SQL, RANKING_TABLE_SQL
+from nextread.settings import QUICK
+from nextread.sources.inputs import Inputs
 from tests.plain_ranker import gradients, leaf_of, leaf_value, positions
 from tests.support import assert_same_rows, run_sql, side_by_side, to_pandas
 
@@ -19,7 +22,12 @@ from tests.support import assert_same_rows, run_sql, side_by_side, to_pandas
 @pytest.fixture(scope="module")
 def runs(spark, sample, tmp_path_factory):
     def run(job, folder):
-        return to_pandas(job(spark, sample, folder)), Ranker.load(spark, f"{folder}/ranker"), folder
+        result = to_pandas(job(spark, sample, folder, QUICK))
+        return result, Ranker.load(spark, f"{folder}/ranker"), folder
+
+    def counting_boost(rows, *arguments):
+        boosted.add(rows.count())
+        return boost(rows, *arguments)
 
     saving = (
         jobs.fit_ranker,
@@ -28,8 +36,11 @@ def runs(spark, sample, tmp_path_factory):
         jobs.refit_ranker_leaves,
     )
     steps = {job: partial(run, job, tmp_path_factory.mktemp("ranker")) for job in saving}
-    steps[jobs.ranker_downsampled] = lambda: to_pandas(jobs.ranker_downsampled(spark, sample))
-    return side_by_side(steps)
+    boosted, downsampled = set(), jobs.ranker_downsampled
+    steps[downsampled] = lambda: (to_pandas(downsampled(spark, sample, QUICK)), boosted)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "boost", counting_boost)
+        return side_by_side(steps)
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +123,9 @@ def test_evaluation_is_on_unseen_users(runs, labelled):
 
 
 def test_thinning_keeps_all_positives_and_still_beats_chance(runs, labelled):
-    found = runs[jobs.ranker_downsampled].result().set_index("variant")
+    found, boosted = runs[jobs.ranker_downsampled].result()
+    found = found.set_index("variant")
+    assert boosted == {*found.train_rows, len(labelled)}
     fit, unseen = labelled.query("split == 'fit'"), labelled.query("split == 'eval'")
     negatives = ((fit.groupby("user_id").target.transform("sum") > 0) & (fit.target == 0)).sum()
     thinned = fit.target.sum() + (3 * negatives + 9) // 10
@@ -138,6 +151,40 @@ def test_refitted_leaves_follow_the_plain_computation(runs, labelled):
         scores = scores + np.take(values, leaves)
 
 
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+def test_feature_importance_equals_scoring_again_without_the_feature(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    found = to_pandas(jobs.ranker_feature_importance(spark, folder))
+    ranker = Ranker.from_table(Inputs(spark, folder).table("ranker_trees"), found.feature)
+    rows = run_sql(ASSEMBLE_FEATURES_SQL, folder).to_pandas().query("cohort == 'val'")
+    rows = rows.sort_values(["user_id", "item_id"], ignore_index=True)
+    if tables == "odd":
+        # Scoring, unlike training, tells the infinities of article 17 from missing values.
+        infinite = np.where(np.arange(97) == 33, -np.inf, np.inf)
+        for index in rows.index[rows.item_id == 17]:
+            rows.at[index, "features"] = np.where(
+                found.feature.isin(["e0", "e1"]), infinite, rows.features[index]
+            )
+
+    def mrr(scores):
+        return pytest.approx(sum(1 / positive_positions(rows, scores)) / rows.user_id.nunique())
+
+    usual, unused = predict(ranker, rows), found.query("splits == 0")
+    assert len(found) == 97 and found.mrr.tolist() == [mrr(usual)] * 97
+    assert found.splits.sum() == sum(len(tree.features) for tree in ranker.trees)
+    assert (unused.mean_shift == 0).all() and (unused.mrr_without == unused.mrr).all()
+    for feature in found.nlargest(5 if tables == "odd" else 2, "splits").itertuples():
+        blank = np.where(found.index == feature.Index, np.nan, 0)
+        scores = predict(ranker, rows.assign(features=[values + blank for values in rows.features]))
+        assert feature.mean_shift == pytest.approx(np.abs(scores - usual).mean())
+        assert feature.mrr_without == mrr(scores)
+
+
+def test_feature_importance_without_validation_rows_is_null(spark, empty):
+    found = jobs.ranker_feature_importance(spark, empty).collect()
+    assert [row[1:] for row in found] == [(0, None, None, None)] * 97
+
+
 def test_the_ranking_table_can_use_one_source(spark, odd):
     expected = f"""
     SELECT * EXCLUDE (score_main, rank_main) FROM ({RANKING_TABLE_SQL}) WHERE rank_extra IS NOT NULL
