@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextread.operators.joins import union_all
+from nextread.operators.joins import lookup, union_all
 from nextread.sources.scratch import materialize
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
@@ -46,9 +46,10 @@ def frequent_ids(
     best = materialize(frequent.toDF("item", "freq"), "frequent")
     if best.count() < size:
         # The sketch leaves out ids that are rarer than its own error. Any others are as good
-        # as those, and a frequency of 1 is within that error.
-        spare = ids.distinct().limit(size).withColumn("freq", F.lit(1))
-        best = union_all([best, spare]).groupBy("item").agg(F.max("freq").alias("freq"))
+        # as those, so the ``size`` lowest are taken and counted.
+        spare = ids.distinct().join(best, "item", "left_anti").orderBy("item").limit(size)
+        counted = lookup(ids, spare, "item").groupBy("item").agg(F.count("*").alias("freq"))
+        best = union_all([best, counted])
     entry = F.struct((-F.col("freq")).alias("rarity"), "item", "freq")
     listed = best.agg(F.slice(F.sort_array(F.collect_list(entry)), 1, size).alias("entries"))
     return listed.select(F.posexplode("entries").alias("code", "entry")).select(

@@ -27,21 +27,19 @@ from nextread.functions.arrays import vector_norm
 from nextread.functions.matrices import to_matrix, to_vectors
 from nextread.functions.numbers import hash_bucket
 from nextread.operators.joins import lookup, union_all
-from nextread.operators.ordering import best_first, number_rows, top_k
+from nextread.operators.ordering import best_first, top_k
 from nextread.operators.tasks import block_count
 from nextread.operators.vector_tiles import SCORES_IN_MEMORY, Grid
 from nextread.session import run_together
+from nextread.settings import IndexSettings
 from nextread.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 # Each pass searches up to this many times as much as all passes before it.
 _GROWTH = 8
-# Bounds on the approximate index: its centroids, their training sample, and the queries that
-# are answered exactly to calibrate it.
-_MAX_CELLS = 16_384
-_SAMPLE_PER_CELL = 256
-_CALIBRATION_QUERIES = (48, 512)
+# Bounds are widened by this share of the highest possible score, to cover rounding.
+_ROUNDING = 1e-9
 
 
 class _Cells(NamedTuple):
@@ -51,61 +49,91 @@ class _Cells(NamedTuple):
     sizes: list[int]
 
 
+class _Balls(NamedTuple):
+    """Each cell's centroid, the distance of its farthest item, and its longest item's length."""
+
+    centroids: np.ndarray
+    radii: np.ndarray
+    longest: np.ndarray
+
+    def promising(self, first: int, last: int, slack: float) -> Column:
+        """Of a query's cells from its ``first`` best to before its ``last``, those worth a visit.
+
+        A cell is worth one unless its bound is below the query's ``floor``. The result is null
+        if no later cell is worth one either.
+        """
+
+        def of_chunk(queries: np.ndarray, floors: np.ndarray) -> pa.Array:
+            along = queries @ self.centroids.T
+            norms = np.linalg.norm(queries, axis=1, keepdims=True)
+            bounds = np.minimum(along + norms * self.radii, norms * self.longest)
+            is_open = bounds + _ROUNDING * norms * self.longest + slack >= floors[:, None]
+            # One product per query, so that its order is the same in every pass and batch.
+            order = np.argsort(-(queries[:, None] @ self.centroids.T)[:, 0], axis=1, kind="stable")
+            is_open = np.take_along_axis(is_open, order[:, first:], axis=1)
+            is_due = is_open[:, : last - first]
+            offsets = np.r_[0, np.cumsum(is_due.sum(axis=1))].astype(np.int32)
+            cells = order[:, first:last][is_due].astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, cells, mask=pa.array(~is_open.any(axis=1)))
+
+        @F.arrow_udf("array<int>")
+        def listed(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            cuts = _chunk_borders(len(vectors), len(self.centroids))
+            chunks = (np.split(part, cuts) for part in (to_matrix(vectors), floors.to_numpy()))
+            return pa.concat_arrays(list(map(of_chunk, *chunks)))
+
+        return listed.asNondeterministic()("vector", "floor")
+
+
 @dataclass(frozen=True)
 class VectorSearch:
     """Finds ``k`` items per query; with ``decimals``, scores are rounded before ranking."""
 
     k: int
     decimals: int | None = None
+    index: IndexSettings = IndexSettings()
     tile_items: int = 16_384
     tile_queries: int = 16_384
 
     def exact(self, queries: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
         """The true best items.
 
-        The longest vectors are searched first. A query stops as soon as no shorter vector could
-        reach its k-th score at any angle (Teflioudi, Gemulla and Mykytiuk, 2015).
+        Cells are k-means clusters, which a query visits from the centroid that it scores highest.
+        No item of a cell scores above ``query . centroid + |query| * radius``, nor above the
+        product of the lengths, so a cell whose bound is below the k-th score so far is skipped
+        (Koenigstein, Ram and Shavitt, 2012).
         """
         queries, catalogue = self._store(queries, items, excluded)
         if catalogue.sizes[0] <= self.tile_items:
             return self._search(queries, [F.array(F.lit(0))], catalogue, excluded)
-        measured = catalogue.items.withColumn("norm", vector_norm("vector"))
-        by_norm = number_rows(measured, [F.desc("norm"), "item_id"], "place", first=1).rows
-        band = F.ceil(F.log(float(_GROWTH), F.ceil(F.col("place") / self.tile_items)))
-        banded = by_norm.withColumn("cell", band.cast("int"))
-        bands = sorted(banded.groupBy("cell").agg(F.count("*"), F.max("norm")).collect())
+        centroids, cells = _cluster(catalogue, self.index)
+        balls = _enclose(centroids, cells)
         slack = 0.0 if self.decimals is None else 10.0**-self.decimals
-        passes = [
-            F.when(F.col("norm") * (longest * (1 + 1e-9)) + slack >= F.col("floor"), F.lit([cell]))
-            for cell, _, longest in bands
-        ]
-        cells = _Cells(banded, [size for _, size, _ in bands])
+        passes = [balls.promising(*span, slack) for span in _growing_spans(len(centroids))]
         return self._search(queries, passes, cells, excluded)
 
-    def approximate(
-        self, queries: DataFrame, items: DataFrame, excluded: DataFrame, recall: float = 0.95
-    ) -> DataFrame:
-        """About ``recall`` of the best items, with true scores.
+    def approximate(self, queries: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
+        """About the index's ``recall`` of the best items, with true scores.
 
-        Cells are k-means clusters, and a query visits those whose centroids it scores highest.
-        How many it must visit is measured on a sample of queries that is answered exactly.
+        A query visits the cells whose centroids it scores highest. How many it must visit is
+        measured on a sample of queries that is answered exactly, and logged with their recall.
         """
         queries, catalogue = self._store(queries, items, excluded)
         everything = [F.array(F.lit(0))]
-        count = min(math.isqrt(catalogue.sizes[0]) // 4, _MAX_CELLS)
-        if count < 2:
+        if not catalogue.sizes[0]:
             return self._search(queries, everything, catalogue, excluded)
-        sample = _calibration_sample(queries)
+        sample = queries.orderBy(F.hash("query_id"), "query_id")
+        sample = sample.limit(self.index.calibration_queries)
         (centroids, cells), answers = run_together(
             items.sparkSession,
-            lambda: _cluster(catalogue, count),
+            lambda: _cluster(catalogue, self.index),
             lambda: materialize(self._search(sample, everything, catalogue, excluded), "answers"),
         )
-        visits = _visits_needed(sample, answers, cells.items, centroids, recall)
-        logger.info("each query visits %d of %d cells", visits, len(centroids))
+        visits, recall = _calibrate(sample, answers, cells.items, centroids, self.index.recall)
+        logger.info("visiting %d of %d cells, for recall %.3f", visits, len(centroids), recall)
         routed = materialize(queries.withColumn("route", _best_cells(centroids, visits)), "routes")
-        ends = sorted({0, visits, *(min(_GROWTH**power, visits) for power in range(5))})
-        passes = [F.slice("route", start + 1, end - start) for start, end in pairwise(ends)]
+        spans = _growing_spans(visits)
+        passes = [F.slice("route", first + 1, last - first) for first, last in spans]
         return self._search(routed, passes, cells, excluded)
 
     def _store(
@@ -168,6 +196,7 @@ class VectorSearch:
         """The best of the ``earlier`` results and of the items in each query's ``cells``."""
         visitors = queries.withColumn("cell", F.explode("cells"))
         visits = _count_per_cell(visitors, len(cells.sizes))
+        logger.info("scoring %d pairs", math.sumprod(visits, cells.sizes))
         blocks = block_count(queries.sparkSession, sum(visits), self.tile_queries, min_block=32)
         grid = Grid(
             rows=[math.ceil(count * blocks / max(sum(visits), 1)) for count in visits],
@@ -187,41 +216,64 @@ def _count_per_cell(rows: DataFrame, cells: int) -> list[int]:
     return [counts.get(cell, 0) for cell in range(cells)]
 
 
-def _cluster(catalogue: _Cells, count: int) -> tuple[np.ndarray, _Cells]:
-    """Up to ``count`` centroids, and the items in the cell of their nearest one."""
-    stride = max(catalogue.sizes[0] // (count * _SAMPLE_PER_CELL), 1)
+def _growing_spans(count: int) -> list[tuple[int, int]]:
+    """The places from 0 to ``count``, cut into one span per pass. The first has one place."""
+    ends = [0, 1]
+    while ends[-1] < count:
+        ends.append(min(ends[-1] * _GROWTH, count))
+    return list(pairwise(ends))
+
+
+def _cluster(catalogue: _Cells, index: IndexSettings) -> tuple[np.ndarray, _Cells]:
+    """Some centroids, and the items in the cell of their nearest one."""
+    count = max(min(math.isqrt(catalogue.sizes[0]) // 4, index.max_cells), 2)
+    stride = max(catalogue.sizes[0] // (count * index.sample_per_cell), 1)
     sample = catalogue.items.where(hash_bucket("item_id", stride) == 0)
     points = sample.select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=count, initMode="random", maxIter=6, seed=1).fit(points)
-    centroids = np.array(model.clusterCenters())
+    centroids = np.array(KMeans(k=count, maxIter=6, seed=1).fit(points).clusterCenters())
     nearest = _best_cells(centroids, 1, bonus=-0.5 * (centroids**2).sum(axis=1))[0]
     items = materialize(catalogue.items.withColumn("cell", nearest), "cells")
     return centroids, _Cells(items, _count_per_cell(items, len(centroids)))
 
 
-def _calibration_sample(queries: DataFrame) -> DataFrame:
-    fewest, most = _CALIBRATION_QUERIES
-    size = min(max(queries.count() // 4, fewest), most)
-    return queries.orderBy(F.hash("query_id"), "query_id").limit(size)
+def _enclose(centroids: np.ndarray, cells: _Cells) -> _Balls:
+    @F.arrow_udf("double")
+    def distance(vectors: pa.Array, own: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm(to_matrix(vectors) - centroids[own.to_numpy()], axis=1))
+
+    extents, by_cell = np.zeros((len(centroids), 2)), cells.items.groupBy("cell")
+    farthest, longest = F.max(distance("vector", "cell")), F.max(vector_norm("vector"))
+    for cell, *extent in by_cell.agg(farthest, longest).collect():
+        extents[cell] = extent
+    return _Balls(centroids, *extents.T)
 
 
-def _visits_needed(
+def _calibrate(
     sample: DataFrame, answers: DataFrame, items: DataFrame, centroids: np.ndarray, recall: float
-) -> int:
-    """How many cells the sampled queries must visit to find ``recall`` of their answers."""
+) -> tuple[int, float]:
+    """The fewest cells in which a sample finds ``recall`` of its answers, and the share found."""
     routes = sample.select("query_id", _best_cells(centroids, len(centroids)).alias("route"))
     found = answers.join(items.select("item_id", "cell"), "item_id").join(routes, "query_id")
-    needed = found.agg(F.percentile(F.array_position("route", F.col("cell")), recall)).first()[0]
-    return math.ceil(needed or len(centroids))
+    places = found.select((F.array_position("route", F.col("cell")) - 1).alias("cell"))
+    reached = np.cumsum(_count_per_cell(places, len(centroids)))
+    if not reached[-1]:
+        return len(centroids), 1.0
+    last = int(np.searchsorted(reached, recall * reached[-1]))
+    return last + 1, reached[last] / reached[-1]
+
+
+def _chunk_borders(rows: int, cells: int) -> range:
+    """Where to cut a batch so that a chunk's scores for all cells fit in memory."""
+    step = max(SCORES_IN_MEMORY // cells, 1)
+    return range(step, rows, step)
 
 
 def _best_cells(centroids: np.ndarray, count: int, bonus: np.ndarray | float = 0.0) -> Column:
     """The ``count`` cells whose centroids have the highest dot product, plus ``bonus``."""
-    step = max(SCORES_IN_MEMORY // len(centroids), 1)
 
     @F.arrow_udf("array<int>")
     def best(vectors: pa.Array) -> pa.Array:
-        chunks = np.split(to_matrix(vectors), range(step, len(vectors), step))
+        chunks = np.split(to_matrix(vectors), _chunk_borders(len(vectors), len(centroids)))
         cells = [
             np.argsort(-(chunk @ centroids.T + bonus), axis=1)[:, :count].astype(np.int32)
             for chunk in chunks

@@ -44,6 +44,19 @@ def test_exact_search_is_the_same_however_it_is_tiled(spark, awkward, tile_items
     assert search(spark, searcher.exact, *awkward) == brute_force(*awkward, k=7, decimals=1)
 
 
+def test_exact_search_never_scores_most_pairs_of_clustered_unit_vectors(spark, caplog):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(12, 16))[np.arange(10_100) % 12]
+    points += random.normal(0, 0.1, points.shape)
+    queries, items = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), [100])
+    excluded = random.random((100, 10_000)) < 0.001
+    with caplog.at_level("INFO", "nextread.operators.vector_search"):
+        found = search(spark, VectorSearch(5, 9, tile_items=1000).exact, queries, items, excluded)
+    assert found == brute_force(queries, items, excluded, k=5, decimals=9)
+    scored = sum(record.args[0] for record in caplog.records if record.msg.startswith("scoring"))
+    assert 0 < scored < 0.2 * excluded.size
+
+
 def test_approximate_search_copes_with_a_cell_full_of_copies(spark, awkward):
     found = search(spark, VectorSearch(7, decimals=12, tile_items=50).approximate, *awkward)
     exact = brute_force(*awkward, k=7, decimals=12)
