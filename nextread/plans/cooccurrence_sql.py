@@ -19,7 +19,7 @@ _G_STATISTIC = " + ".join(
     ]
 )
 
-_CORRELATORS_OF_LOG = f"""
+CORRELATORS_OF_LOG = f"""
 WITH capped AS (
     SELECT *, count(*) OVER (PARTITION BY indicator, target_id) AS audience
     FROM ({LATEST_TARGETS_OF_LOG})
@@ -41,22 +41,26 @@ FROM scored
 QUALIFY rank <= if(indicator IN ('read-big', 'read-small', 'like'), 512, 256)
 """
 
-# Reads the relations ``log`` and ``askers``.
-_MATCHES = f"""
+
+def _matches(correlators: str) -> str:
+    return f"""
 SELECT user_id, indicator, item_id, llr::DECIMAL(24, 6) AS llr
 FROM (
     SELECT DISTINCT user_id, indicator, unnest(targets) AS target_id FROM ({RECENT_HISTORY_OF_LOG})
 )
 SEMI JOIN askers USING (user_id)
-JOIN ({_CORRELATORS_OF_LOG}) USING (indicator, target_id)
+JOIN ({correlators}) USING (indicator, target_id)
 """
 
-_LISTS = f"""
-WITH hot AS ({HOT_ITEMS_OF_LOG}),
+
+def lists_by(correlators: str, hot_items: str) -> str:
+    """The lists that a model gives the users in ``askers`` for their events in ``log``."""
+    return f"""
+WITH hot AS ({hot_items}),
 scores AS (
     SELECT user_id, item_id, sum(llr) AS score
     FROM (
-        SELECT user_id, item_id, llr FROM ({_MATCHES})
+        SELECT user_id, item_id, llr FROM ({_matches(correlators)})
         UNION ALL
         SELECT user_id, unnest((SELECT list(item_id) FROM hot)), 0 FROM askers
     )
@@ -75,7 +79,10 @@ QUALIFY row_number() OVER (
 ) <= 250
 """
 
-CCO_CORRELATORS_SQL = f"{WHOLE_LOG} SELECT * FROM ({_CORRELATORS_OF_LOG})"
+
+_LISTS = lists_by(CORRELATORS_OF_LOG, HOT_ITEMS_OF_LOG)
+
+CCO_CORRELATORS_SQL = f"{WHOLE_LOG} SELECT * FROM ({CORRELATORS_OF_LOG})"
 
 CCO_RECOMMEND_SQL = f"""
 {WHOLE_LOG}, askers AS (SELECT DISTINCT user_id FROM target_users) SELECT * FROM ({_LISTS})
@@ -98,7 +105,7 @@ WITH log AS ({HISTORY_SQL}),
 askers AS (SELECT DISTINCT user_id FROM ({PREPARE_SPLITS_SQL}) WHERE split = 'val'),
 kept AS (
     SELECT user_id, indicator, item_id
-    FROM ({_MATCHES}) ANTI JOIN log USING (user_id, item_id)
+    FROM ({_matches(CORRELATORS_OF_LOG)}) ANTI JOIN log USING (user_id, item_id)
     GROUP BY user_id, indicator, item_id
     QUALIFY row_number() OVER (
         PARTITION BY user_id, indicator ORDER BY sum(llr) DESC, item_id

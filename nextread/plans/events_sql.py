@@ -35,20 +35,26 @@ SELECT user_id, indicator, list(target_id ORDER BY seq DESC)[:100] AS targets, m
 FROM ({INDICATOR_EVENTS_OF_LOG}) GROUP BY ALL
 """
 
-HOT_ITEMS_OF_LOG = f"""
+
+def hot_items_as_of(clock: str) -> str:
+    """The trending articles of ``log`` at the last ``seq`` of the relation ``clock``."""
+    return f"""
 SELECT *, row_number() OVER (ORDER BY hot_score DESC, item_id) AS rank
 FROM (
     SELECT item_id, count(*) FILTER (days >= 120) AS oldest,
            count(*) FILTER (days >= 60 AND days < 120) AS middle,
            count(*) FILTER (days < 60) AS newest, newest - 2 * middle + oldest AS hot_score
     FROM (
-        SELECT item_id, ((SELECT max(seq) FROM impressions) - seq) // 864000 AS days
+        SELECT item_id, ((SELECT max(seq) FROM {clock}) - seq) // 864000 AS days
         FROM ({_NAMED_EVENTS_OF_LOG}) WHERE event = 'read-big'
     )
     WHERE days < 180 GROUP BY item_id
 )
 """
 
+
+HOT_ITEMS_OF_LOG = hot_items_as_of("impressions")
+
 ENVELOPES_OF_LOG = f"""
 SELECT seq, user_id::VARCHAR AS entityId, item_id::VARCHAR AS targetEntityId, event,
        'user' AS entityType, 'item' AS targetEntityType
