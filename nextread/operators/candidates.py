@@ -1,15 +1,16 @@
 """From retrievers' raw pairs to the labelled candidates that the ranker sees."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextread.functions.numbers import is_finite
 from nextread.operators.joins import PAIR, flag_matches, keep_items, keep_users, lookup, union_all
-from nextread.operators.ordering import best_first, ordered_list, top_k
+from nextread.operators.ordering import best_first, ordered_list, rank_within, top_k
 from nextread.operators.splits import with_roles
+from nextread.sources.scratch import materialize
 
 
 def best_scores(**sources: DataFrame) -> DataFrame:
@@ -34,6 +35,10 @@ class Eligibility:
     holdout: DataFrame
     fresh: DataFrame | None = None
 
+    def among(self, users: DataFrame) -> "Eligibility":
+        """These rules for pairs of ``users`` only, so that no one else's log is shuffled."""
+        return replace(self, log=keep_users(self.log, users))
+
     def mark(self, pairs: DataFrame) -> DataFrame:
         """Add ``cohort``, ``target`` (1 for a held-out pair), ``stale`` and ``eligible``."""
         shown = self.log.select(*PAIR).distinct().withColumn("_shown", F.lit(True))
@@ -56,6 +61,24 @@ class Eligibility:
         return self.mark(pairs).where("eligible").drop("stale", "eligible")
 
 
+def fresh_for_targets(kept: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Pairs that were kept without regard to freshness, less those that are stale."""
+    flagged = flag_matches(kept, fresh, "_fresh")
+    return flagged.where((F.col("cohort") != "test") | F.col("_fresh")).drop("_fresh")
+
+
+def rank_with_gaps(kept: DataFrame, source: str) -> DataFrame:
+    """Kept pairs with ``score_<source>``, and their ``position`` less 1 as ``rank_<source>``."""
+    own = f"score AS score_{source}", f"position - 1 AS rank_{source}"
+    return kept.selectExpr(*PAIR, "cohort", "target", *own)
+
+
+def rank_anew(kept: DataFrame, source: str) -> DataFrame:
+    """As ``rank_with_gaps``, but from 1 and without gaps, by ``score`` and then ``position``."""
+    rank = rank_within(["user_id"], [F.desc("score"), "position"]).alias(f"rank_{source}")
+    return kept.select(*PAIR, "cohort", "target", F.col("score").alias(f"score_{source}"), rank)
+
+
 def fresh_and_unseen(pairs: DataFrame, log: DataFrame, fresh: DataFrame) -> DataFrame:
     """The pairs whose article is fresh and was never shown to that user."""
     return keep_items(pairs.join(log.select(*PAIR).distinct(), PAIR, "left_anti"), fresh)
@@ -79,35 +102,27 @@ def shortlist(marked: DataFrame, score: str, size: int, rank: str) -> DataFrame:
 def shortlist_with_gaps(marked: DataFrame, score: str, size: int, rank: str) -> DataFrame:
     """As ``shortlist``, but ranked from 0 among all the user's pairs, ineligible ones included.
 
-    A user may have any number of pairs, so they are not sorted together. Each pair is matched
-    with the first kept pair that is not ahead of it, and only those counts are brought together.
+    A user may have any number of pairs, so they are not sorted together. Each pair finds by
+    bisection how many kept pairs are ahead of it, and only those counts are brought together.
     """
-    entry = F.struct("item_id", "cohort", "target", score).alias("entry")
-    lists = (
-        shortlist(marked, score, size, "position")
-        .select("user_id", "position", entry)
-        .groupBy("user_id")
-        .agg(ordered_list("entry").alias("entries"))
+    kept = materialize(shortlist(marked, score, size, "position"), "shortlist")
+    lists = kept.groupBy("user_id").agg(
+        ordered_list(score).alias("scores"), ordered_list("item_id").alias("items")
     )
 
-    def is_behind(kept: Column) -> Column:
-        tied = F.col(score) == kept[score]
-        return (F.col(score) < kept[score]) | (tied & (F.col("item_id") > kept["item_id"]))
-
-    pairs = marked.where(F.col(score).isNotNull()).select(*PAIR, score)
-    follows_previous = (F.col("slot") == 0) | is_behind(F.get("entries", F.col("slot") - 1))
-    pairs_so_far = F.sum("count").over(Window.partitionBy("user_id").orderBy("slot"))
-    return (
-        lookup(pairs, lists, "user_id")
-        .where(~is_behind(F.element_at("entries", -1)))
-        .select("*", F.posexplode_outer("entries").alias("slot", "kept"))
-        .where(~is_behind(F.col("kept")) & follows_previous)
-        .select("user_id", "kept.*", "slot")
-        .groupBy(*PAIR, "cohort", "target", score, "slot")
-        .count()
-        .withColumn(rank, (pairs_so_far - 1).cast("int"))
-        .drop("slot", "count")
-    )
+    def is_behind(position: Column) -> Column:
+        other, item = (F.try_element_at(name, position) for name in ("scores", "items"))
+        return (F.col(score) < other) | ((F.col(score) == other) & (F.col("item_id") > item))
+
+    pairs = lookup(marked.where(F.col(score).isNotNull()).select(*PAIR, score), lists, "user_id")
+    pairs, position = pairs.withColumn("position", F.lit(1)), F.col("position")
+    for step in (1 << bit for bit in reversed(range(size.bit_length()))):
+        moved = F.when(is_behind(position + (step - 1)), position + step).otherwise(position)
+        pairs = pairs.withColumn("position", moved)
+    counts = pairs.groupBy("user_id", "position").count()
+    pairs_so_far = F.sum("count").over(Window.partitionBy("user_id").orderBy("position"))
+    ranked = union_all([kept, counts]).withColumn(rank, (pairs_so_far - 1).cast("int"))
+    return ranked.where(F.col("count").isNull()).drop("position", "count")
 
 
 def blend(shortlists: Sequence[DataFrame]) -> DataFrame:

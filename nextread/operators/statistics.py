@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.engagement import reaction
-from nextread.operators.joins import keep_users
 
 USER_PREFIX = "us_"
 ITEM_PREFIX = "it_"
@@ -98,11 +97,9 @@ def entity_statistics(log: DataFrame, keys: Sequence[str], prefix: str = "") ->
     return statistics_from_counts(value_counts(log, keys), keys, prefix)
 
 
-def user_statistics(log: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """One row of statistics per user of the log, or only for those among ``users``."""
-    counts = value_counts(log, ["user_id"])
-    wanted = counts if users is None else keep_users(counts, users)
-    return statistics_from_counts(wanted, ["user_id"], USER_PREFIX)
+def user_statistics(log: DataFrame) -> DataFrame:
+    """The statistics of every user."""
+    return entity_statistics(log, ["user_id"], USER_PREFIX)
 
 
 def article_statistics(log: DataFrame) -> DataFrame:

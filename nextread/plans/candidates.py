@@ -23,7 +23,7 @@ from nextread.operators.statistics import user_statistics
 from nextread.session import run_together
 from nextread.settings import FULL, Settings
 from nextread.sources.inputs import Inputs
-from nextread.sources.scratch import materialize, output_folder
+from nextread.sources.scratch import materialize, materialize_result, output_folder, scratch_scope
 from nextread.sources.sinks import write_parts
 
 UPSTREAM = ("main", "extra")
@@ -46,15 +46,16 @@ class Upstream:
         tables = {name: f"{name}_candidates" for name in sources}
         inputs.check("impressions", "target_users", *tables.values())
         self._inputs, self._cohort = inputs, cohort
-        self._log = keep_users(inputs.log, inputs.targets) if cohort == "test" else inputs.log
         self.raw = {name: inputs.table(table) for name, table in tables.items()}
         if cohort:
             narrow = {"test": keep_users, "val": drop_users}[cohort]
             self.raw = {name: narrow(rows, inputs.targets) for name, rows in self.raw.items()}
+        self._users = materialize(distinct_users(union_all(self.raw.values())), "users")
+        self._log = keep_users(inputs.log, self._users)
 
     @property
     def rules(self) -> Eligibility:
-        """Which pairs may be recommended, without the inputs that the cohort has no use for."""
+        """Which of these pairs may be recommended, without the inputs that they don't need."""
         targets = self._inputs.targets
         holdout = last_engaged(self._log.where(F.lit(self._cohort != "test")), targets)
         fresh = None if self._cohort == "val" else self._inputs.fresh
@@ -73,12 +74,11 @@ class Upstream:
 
     def featured(self, settings: Settings) -> tuple[DataFrame, FeatureLayout]:
         """The blend with user statistics and article metadata, and the layout of its features."""
-        users = distinct_users(union_all(self.raw.values()))
         table = attach_features(
             *run_together(
                 self._inputs.spark,
-                lambda: materialize(self.blended(settings.shortlist), "shortlists"),
-                lambda: materialize(user_statistics(self._log, users), "user-features"),
+                lambda: materialize_result(lambda: self.blended(settings.shortlist), "shortlists"),
+                lambda: materialize(user_statistics(self._log), "user-features"),
                 lambda: self._inputs.items,
             )
         )
@@ -104,6 +104,7 @@ def blend_candidates(spark: SparkSession, input_dir: str, settings: Settings = F
     return Upstream(Inputs(spark, input_dir)).blended(settings.shortlist).drop("target")
 
 
+@scratch_scope()
 def ranking_table(
     spark: SparkSession,
     input_dir: str,

@@ -8,6 +8,8 @@ from nextread.operators.events import latest_events
 from nextread.operators.joins import id_columns, keep_items, keep_users, lookup
 from nextread.operators.metrics import positive_positions
 from nextread.operators.statistics import user_statistics
+from nextread.plans.candidates import labelled_candidates
+from nextread.sources.inputs import Inputs
 from tests.support import plan_of, session_options, tuples
 
 ROWS = 120_000
@@ -22,6 +24,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     with session_options(spark, options):
         yield
@@ -58,7 +61,16 @@ def test_ranks_with_gaps_are_exact_without_sorting_a_hot_user_together(rows):
     )
     kept = shortlist_with_gaps(marked, "score", 3, "rank").select("item_id", "rank")
     assert tuples(kept) == [(0, 0), (10_000, 5_000), (20_000, 10_000)]
-    assert "skew=true" in plan_of(kept)
+    assert "skew=true" in plan_of(kept) and "Generate" not in plan_of(kept)
+
+
+def test_only_the_log_of_the_candidates_users_is_shuffled_by_pair(spark, odd):
+    plan = plan_of(labelled_candidates(Inputs(spark, odd))).splitlines()
+    scans = [number for number, line in enumerate(plan) if "impressions" in line]
+    for scan in scans:
+        above = (line for line in reversed(plan[:scan]) if "Join" in line or "Aggregate" in line)
+        assert "LeftSemi" in next(above)
+    assert len(scans) == 2
 
 
 def test_a_deep_position_is_found_without_any_window(rows):
