@@ -1,35 +1,41 @@
 """Parquet tables that take each named batch exactly once.
 
-A batch is written to a new folder and becomes visible when a small commit file names that
-folder. So readers never see half a batch, and a stopped job can simply be run again. Nothing is
-ever deleted, and a table has one writer at a time.
+A batch writes new folders, and then a manifest that names all folders of the table. So readers
+never see half a batch, and a stopped job can simply be run again. Opening a table reads only its
+latest manifest. Nothing is ever deleted, and a table has one writer at a time.
 """
 
+import math
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from nextread.functions.clock import utc_period
+from nextread.functions.numbers import hash_bucket
 from nextread.operators.joins import lookup
 from nextread.sources import files
+from nextread.sources.scratch import materialize, scratch_scope
 
-# Rows are looked up by time in periods of this length, unless they are spread over too many.
-_PERIOD = timedelta(days=7)
-_MAX_PERIODS = 1_000
+# Times within one period of this length share a bucket.
+_PERIOD = timedelta(days=1)
 
 
-class _Commit(NamedTuple):
-    """A batch whose ``folder`` has the changes of all commits from ``since`` to its ``number``."""
-
-    number: int
-    batch: str
+class _Part(NamedTuple):
     folder: str
-    since: int
+    bucket: int = 0
+    rows: int = 0
+
+
+class _Manifest(NamedTuple):
+    batches: list[str]
+    parts: list[_Part]
+    buckets: int = 1
 
 
 class _BatchTable:
@@ -37,31 +43,69 @@ class _BatchTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._commits = [
-            _Commit(**files.read_json(spark, f"{path}/commits/{name}"))
-            for name in files.list_names(spark, f"{path}/commits")
-        ]
+        self._latest = self._manifest_after(self._count_commits())
 
     @property
     def batches(self) -> list[str]:
         """The batches applied so far, oldest first."""
-        return [commit.batch for commit in self._commits]
+        return self._latest.batches
+
+    def read(self) -> DataFrame:
+        """The table after all applied batches."""
+        return self._scan(self._latest.parts).drop("_commit")
+
+    def read_before(self, batch: str) -> DataFrame:
+        """The table just before a batch, whether or not that has been applied yet."""
+        commits = [*self.batches, batch].index(batch)
+        return self._scan(self._manifest_after(commits).parts).drop("_commit")
 
-    def _commit(self, batch: str, rows: DataFrame, since: int) -> None:
-        number = len(self._commits)
-        commit = _Commit(number, batch, f"data/{number:09d}-{uuid.uuid4().hex[:12]}", since)
-        rows.write.parquet(f"{self.path}/{commit.folder}")
-        files.publish_json(self.spark, f"{self.path}/commits/{number:09d}.json", commit._asdict())
-        self._commits.append(commit)
+    def superseded_folders(self) -> list[str]:
+        """Data folders that the current table no longer reads, for a retention job to remove."""
+        in_use = {part.folder.partition("/")[0] for part in self._latest.parts}
+        names = files.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
-    def _declared_columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:09d}.json"
 
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
+    def _count_commits(self) -> int:
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        limit = 0
+        while not is_unused(limit):
+            limit = 2 * limit + 1
+        return bisect_left(range(limit), True, key=is_unused)
+
+    def _manifest_after(self, commits: int) -> _Manifest:
         if not commits:
-            return self.spark.createDataFrame([], schema).limit(0)
-        folders = [f"{self.path}/{commit.folder}" for commit in commits]
-        return self.spark.read.schema(schema).parquet(*folders)
+            return _Manifest([], [])
+        manifest = _Manifest(**files.read_json(self.spark, self._manifest_path(commits - 1)))
+        return manifest._replace(parts=[_Part(*part) for part in manifest.parts])
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> _Part:
+        folder = f"{len(self.batches):09d}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
+        return _Part(folder)
+
+    def _commit(self, batch: str, parts: list[_Part], buckets: int = 1) -> None:
+        manifest = _Manifest([*self.batches, batch], parts, buckets)
+        files.publish_json(self.spark, self._manifest_path(len(self.batches)), manifest._asdict())
+        self._latest = manifest
+
+    def _declared(self, name: str) -> Column:
+        return F.col(name).cast(self.schema[name].dataType.simpleString())
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        """The declared columns, and as ``_commit`` the number of the batch being applied."""
+        commit = F.lit(len(self.batches)).alias("_commit")
+        return rows.select(*map(self._declared, self.schema.names), commit)
+
+    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
+        schema = StructType([*self.schema]).add("_commit", "integer")
+        if folders := [f"{self.path}/data/{part.folder}" for part in parts]:
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.createDataFrame([], schema).limit(0)
 
 
 class AppendTable(_BatchTable):
@@ -70,19 +114,24 @@ class AppendTable(_BatchTable):
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows of a batch, unless it has been applied."""
         if batch not in self.batches:
-            self._commit(batch, rows.select(*self._declared_columns()), len(self._commits))
+            self._commit(batch, [*self._latest.parts, self._write(self._stamped(rows))])
 
-    def read(self) -> DataFrame:
-        """The rows of all applied batches."""
-        return self._scan(self._commits, self.schema)
+
+class SnapshotTable(_BatchTable):
+    """A table that each batch replaces whole, such as state that is evicted as it ages."""
+
+    def replace(self, batch: str, rows: DataFrame) -> None:
+        """Make these the table's rows, unless the batch has been applied."""
+        if batch not in self.batches:
+            self._commit(batch, [self._write(self._stamped(rows))])
 
 
 class KeyedTable(_BatchTable):
     """A table with one row per key, which batches insert, replace or delete.
 
-    A batch writes the rows it changes, and reading takes each key's newest row. To keep that
-    cheap, every ``fan_in`` batches are combined into one folder, every ``fan_in`` of those into
-    one again, and so on. If a key column is a ``time``, a batch reads only its own periods.
+    Rows lie in one folder per hash bucket of the key column ``bucket_by``, by default the first; a
+    timestamp is hashed by its day. A batch reads and rewrites only the buckets that it touches.
+    Once the buckets average more than ``bucket_rows``, the next batch rewrites them into more.
     """
 
     def __init__(
@@ -91,108 +140,110 @@ class KeyedTable(_BatchTable):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        time: str | None = None,
-        fan_in: int = 16,
+        bucket_by: str | None = None,
+        bucket_rows: int = 4_000_000,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._time, self._fan_in = time, fan_in
-        own_columns = StructType.fromDDL("_deleted boolean, _commit int, _period bigint")
-        self._stored_schema = StructType([*self.schema, *own_columns])
+        self._bucket_by, self._bucket_rows = bucket_by or self.keys[0], bucket_rows
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows that agree with a row of ``matching``'s key columns."""
-        return self._read(len(self._commits), matching)
-
-    def read_before(self, batch: str) -> DataFrame:
-        """The table as it was just before a batch."""
-        return self._read(self.batches.index(batch))
+        """The table, or its rows that agree with ``matching``: ``bucket_by`` and any other keys."""
+        if matching is None:
+            return super().read()
+        rows = self._scan(self._parts_holding(matching)).drop("_commit")
+        wanted = matching.select(*map(self._declared, matching.columns)).distinct()
+        return lookup(rows, wanted, wanted.columns, "left_semi").select(rows.columns)
 
     def changed_keys(self, batch: str) -> DataFrame:
-        """The keys that a batch inserted, replaced or deleted."""
-        return self._changes(batch).select(*self.keys)
+        """The keys that a batch inserted or replaced."""
+        number = self.batches.index(batch)
+        parts = self._manifest_after(number + 1).parts
+        rewritten = self._scan(part for part in parts if part.folder.startswith(f"{number:09d}"))
+        return rewritten.where(F.col("_commit") == number).select(*self.keys)
+
+    @scratch_scope()
+    def load(self, batch: str, rows: DataFrame) -> None:
+        """``upsert`` a table's first rows into enough buckets from the start."""
+        if not self.batches:
+            rows = materialize(rows, "batch")
+            buckets = math.ceil(rows.count() / self._bucket_rows) or 1
+            self._latest = self._latest._replace(buckets=buckets)
+        self.upsert(batch, rows)
 
     def upsert(self, batch: str, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Store one row per key, or delete the key, unless the batch has been applied."""
-        if batch in self.batches:
-            return
-        number, combined = len(self._commits), 1
-        while (number + 1) % (combined * self._fan_in) == 0:
-            combined *= self._fan_in
-        since = number + 1 - combined
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        changes = rows.select(
-            *self._declared_columns(),
-            deleted.alias("_deleted"),
-            F.lit(number).alias("_commit"),
-            self._period().alias("_period"),
-        )
-        if since < number:
-            earlier = [commit for commit in self._live(number) if commit.since >= since]
-            changes = self._newest(changes.unionByName(self._scan(earlier, self._stored_schema)))
-        if self._time:
-            changes = changes.sortWithinPartitions("_period")
-        self._commit(batch, changes, since)
+
+        def newest(both: DataFrame) -> DataFrame:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
+            return both.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+        self._rewrite(batch, rows, newest if self._latest.parts else lambda new: new, delete_where)
 
     def merge(
         self, batch: str, rows: DataFrame, *combine: Column, delete_where: Column | None = None
     ) -> None:
         """Upsert the ``combine`` aggregates over each key's new rows and its stored row."""
-        if batch not in self.batches:
-            both = rows.select(*self.schema.names).unionByName(self.read(rows.select(*self.keys)))
-            self.upsert(batch, both.groupBy(*self.keys).agg(*combine), delete_where)
+
+        def combined(both: DataFrame) -> DataFrame:
+            return both.groupBy(*self.keys).agg(*combine, F.max("_commit").alias("_commit"))
+
+        self._rewrite(batch, rows, combined, delete_where)
 
     def audit(self, batch: str) -> DataFrame:
         """The table right after a batch, with the ``action`` that the batch took on each key.
 
-        That is ``inserted``, ``updated``, ``kept`` or ``deleted``. Deleted keys are listed with
-        the row that deleted them.
+        That is ``inserted``, ``updated``, ``kept`` or ``deleted``. A deleted key's values are null.
         """
-        before, changes = self.read_before(batch).alias("old"), self._changes(batch).alias("new")
-        values = [
-            f"if(_commit IS NULL, old.{name}, new.{name}) AS {name}"
-            for name in self.schema.names
-            if name not in self.keys
-        ]
+        number = self.batches.index(batch)
+        values = [name for name in self.schema.names if name not in self.keys]
+        before = self.read_before(batch).select(*self.keys, F.lit(True).alias("_existed"))
+        after = self._scan(self._manifest_after(number + 1).parts)
         action = f"""
-            CASE WHEN _commit IS NULL THEN 'kept' WHEN _deleted THEN 'deleted'
-                 WHEN old.{self.keys[0]} IS NULL THEN 'inserted' ELSE 'updated' END AS action
+            CASE WHEN _commit IS NULL THEN 'deleted' WHEN _commit < {number} THEN 'kept'
+                 WHEN _existed THEN 'updated' ELSE 'inserted' END AS action
         """
-        return before.join(changes, self.keys, "full").selectExpr(*self.keys, action, *values)
+        return before.join(after, self.keys, "full").selectExpr(*self.keys, action, *values)
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the current table no longer reads, for a retention job to remove."""
-        live = self._live(len(self._commits))
-        return [f"{self.path}/{commit.folder}" for commit in self._commits if commit not in live]
-
-    def _changes(self, batch: str) -> DataFrame:
-        commit = self._commits[self.batches.index(batch)]
-        return self._scan([commit], self._stored_schema).where(F.col("_commit") == commit.number)
-
-    def _read(self, commits: int, matching: DataFrame | None = None) -> DataFrame:
-        live = self._live(commits)
-        rows = self._scan(live, self._stored_schema)
-        if live and matching is not None:
-            if self._time in matching.columns:
-                periods = matching.select(self._period()).distinct().take(_MAX_PERIODS + 1)
-                if len(periods) <= _MAX_PERIODS:
-                    rows = rows.where(F.col("_period").isin([period for (period,) in periods]))
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if len(live) > 1:
-            rows = self._newest(rows)
-        return rows.where(~F.col("_deleted")).select(*self.schema.names)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-    def _period(self) -> Column:
-        return utc_period(self._time, _PERIOD) if self._time else F.lit(None).cast("bigint")
-
-    def _live(self, commits: int) -> list[_Commit]:
-        """The commits whose folders make up the table after that many commits."""
-        live = []
-        while commits:
-            live.append(self._commits[commits - 1])
-            commits = live[-1].since
-        return live
+    @scratch_scope()
+    def _rewrite(
+        self,
+        batch: str,
+        rows: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        delete_where: Column | None,
+    ) -> None:
+        """Replace the buckets that ``rows`` touch by what ``resolve`` makes of old and new rows."""
+        if batch in self.batches:
+            return
+        rows, (_, touched, buckets) = self._stamped(rows), self._latest
+        needed = math.ceil(sum(part.rows for part in touched) / self._bucket_rows)
+        if needed > buckets:
+            buckets = 2 * needed
+        elif touched and buckets > 1:
+            rows = materialize(rows, "batch")
+            touched = self._parts_holding(rows)
+        resolved = resolve(rows.unionByName(self._scan(touched)))
+        if delete_where is not None:
+            resolved = resolved.where(~delete_where.eqNullSafe(True))
+        placed = resolved.withColumn("_bucket", self._bucket(buckets))
+        if buckets > 1:
+            placed = placed.hint("rebalance", "_bucket")
+        folder = self._write(placed, "_bucket").folder
+        stored = self.spark.read.schema(placed.schema).parquet(f"{self.path}/data/{folder}")
+        written = [
+            _Part(f"{folder}/_bucket={bucket}", bucket, size)
+            for bucket, size in stored.groupBy("_bucket").count().collect()
+        ]
+        self._commit(batch, sorted({*self._latest.parts, *written} - {*touched}), buckets)
+
+    def _parts_holding(self, rows: DataFrame) -> list[_Part]:
+        if self._latest.buckets == 1:
+            return self._latest.parts
+        wanted = set(rows.agg(F.collect_set(self._bucket(self._latest.buckets))).first()[0])
+        return [part for part in self._latest.parts if part.bucket in wanted]
+
+    def _bucket(self, buckets: int) -> Column:
+        value = self._declared(self._bucket_by)
+        is_time = isinstance(self.schema[self._bucket_by].dataType, TimestampType)
+        return hash_bucket(utc_period(value, _PERIOD) if is_time else value, buckets)

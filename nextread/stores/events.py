@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.operators.feed import EVENT_KEY, invalid_rows, valid_events
-from nextread.operators.joins import union_all
+from nextread.operators.joins import lookup, union_all
 from nextread.session import run_together
 from nextread.sources import files
 from nextread.sources.batch_tables import AppendTable, KeyedTable
-from nextread.sources.inputs import SCHEMAS
+from nextread.sources.inputs import SCHEMAS, file_version
 
 _EVENT_SCHEMA = (
     "user_id bigint, item_id bigint, event string, event_time timestamp, first_received timestamp"
 )
 # ``raw_line`` is set only for lines of a delivery that could not be parsed.
 _LINE_SCHEMA = f"{SCHEMAS['feed_events']}, raw_line string"
+_FILE_SCHEMA = "file_path string, file_size bigint, file_modification_time timestamp"
 
 
 class EventStore:
@@ -26,6 +27,7 @@ class EventStore:
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", f"{_LINE_SCHEMA}, problem string"
         )
+        self._imported = AppendTable(spark, f"{folder}/imported_files", _FILE_SCHEMA)
 
     def add(self, batch: str, feed: DataFrame) -> None:
         """Merge a batch of feed rows; batches may come in any order."""
@@ -42,10 +44,18 @@ class EventStore:
         )
 
     def import_deliveries(self, folder: str) -> None:
-        """Add each JSON-lines file or subfolder of ``folder`` as a batch of that name."""
+        """Add each JSON-lines file or subfolder of ``folder`` as a batch.
+
+        A delivery that has changed since it was imported is a new batch of its changed files.
+        """
         options = {"columnNameOfCorruptRecord": "raw_line", "timeZone": "UTC"}
-        imported = set(self.events.batches) & set(self.quarantine.batches)
+        reader = self._spark.read.schema(_LINE_SCHEMA).options(**options)
+        file = self._imported.schema.names
         for name in files.list_names(self._spark, folder):
-            if name not in imported:
-                reader = self._spark.read.schema(_LINE_SCHEMA).options(**options)
-                self.add(name, reader.json(f"{folder}/{name}"))
+            batch = f"{name}@{file_version(self._spark, f'{folder}/{name}')}"
+            if batch not in self._imported.batches:
+                lines = reader.json(f"{folder}/{name}").select("*", "_metadata")
+                lines = lines.select("*", *[f"_metadata.{part}" for part in file])
+                new = lookup(lines, self._imported.read(), file, "left_anti")
+                self.add(batch, new)
+                self._imported.append(batch, new.select(file).distinct())

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.operators.joins import PAIR, keep_users
+from nextread.operators.joins import PAIR
 from nextread.operators.lists import top_lists
-from nextread.sources.batch_tables import AppendTable, KeyedTable
+from nextread.sources.batch_tables import KeyedTable
 
 _FIRST_LISTS = "first-lists"
 _PAIR_SCHEMA = "user_id bigint, item_id bigint"
@@ -20,13 +20,13 @@ class ListStore:
 
     def __init__(self, spark: SparkSession, folder: str, length: int, delete_empty: bool = False):
         self._length, self._delete_empty = length, delete_empty
-        self._scored = AppendTable(spark, f"{folder}/candidates", f"{_PAIR_SCHEMA}, score double")
+        self._scored = KeyedTable(spark, f"{folder}/scored", f"{_PAIR_SCHEMA}, score double", PAIR)
         self._retired = KeyedTable(spark, f"{folder}/retired", _PAIR_SCHEMA, PAIR)
         self.lists = KeyedTable(spark, f"{folder}/lists", _LIST_SCHEMA, ["user_id"])
 
     def publish(self, candidates: DataFrame) -> None:
         """Store distinct scored pairs and the first lists made of them, unless that is done."""
-        self._scored.append(_FIRST_LISTS, candidates)
+        self._scored.load(_FIRST_LISTS, candidates)
         lists = top_lists(self._scored.read(), self._length)
         self.lists.upsert(_FIRST_LISTS, lists.withColumn("retired", F.lit(0)))
 
@@ -34,12 +34,11 @@ class ListStore:
         """Withdraw these pairs, and move other candidates up for the users concerned."""
         if _FIRST_LISTS not in self.lists.batches:
             raise RuntimeError(f"no lists have been published at {self.lists.path}")
-        candidates = self._scored.read()
-        hit = pairs.select(*PAIR).distinct().join(candidates, PAIR, "left_semi")
-        self._retired.upsert(batch, hit)
-        retired = self._retired.read(matching=self._retired.changed_keys(batch).select("user_id"))
+        self._retired.upsert(batch, self._scored.read(matching=pairs.select(*PAIR)))
+        users = self._retired.changed_keys(batch).select("user_id")
+        retired = self._retired.read(matching=users)
         counts = retired.groupBy("user_id").agg(F.count("*").alias("retired"))
-        left = keep_users(candidates, counts).join(retired, PAIR, "left_anti")
+        left = self._scored.read(matching=users).join(retired, PAIR, "left_anti")
         lists = counts.join(top_lists(left, self._length), "user_id", "left")
         if self._delete_empty:
             self.lists.upsert(batch, lists, delete_where=F.col("item_id").isNull())

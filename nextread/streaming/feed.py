@@ -1,7 +1,7 @@
 """Streaming jobs on the live event feed.
 
-Events count however late they arrive, so there are no watermarks: a job that tells events from
-their redeliveries remembers every event that is relevant to it.
+In all but the sliding trends, events count however late they arrive, so there are no watermarks:
+a job that tells events from their redeliveries remembers every event that is relevant to it.
 """
 
 from datetime import datetime, timedelta
@@ -22,6 +22,7 @@ from nextread.sources.inputs import Inputs
 from nextread.sources.scratch import output_folder
 from nextread.stores.events import EventStore
 from nextread.stores.lists import ListStore
+from nextread.stores.trends import SlidingTrends
 from nextread.streaming.runner import Continuous, drop_repeats, for_each_batch, table_stream
 
 # An event that first arrives more than this long after it happened is reported as late.
@@ -66,24 +67,29 @@ def keep_indicator_counts(feed: DataFrame, folder: str) -> Continuous:
     """Keep exact counts of events, users and articles per day of event time and indicator.
 
     Streams can't count distinct values. So each event is repeated as a mark for itself, its user
-    and its article; marks seen before are dropped, and the new ones are counted.
+    and its article; marks seen before are dropped, and the new ones are counted. Marks are kept
+    in a table by day, so a batch reads only its own days and the stream itself has no state.
     """
     marks = F.expr(
         """stack(3,
-            'events', user_id, item_id, event_time,
-            'users', user_id, NULL, NULL,
-            'items', NULL, item_id, NULL) AS (counted, user_id, item_id, event_time)"""
+            'events', user_id, item_id, unix_micros(event_time),
+            'users', user_id, 0L, 0L,
+            'items', 0L, item_id, 0L) AS (counted, user_id, item_id, moment)"""
     )
     names = ("events", "users", "items")
     dated = valid_events(feed).withColumn("day", utc_day("event_time"))
-    marked = dated.select("day", "event", marks)
-    counts = (
-        drop_repeats(marked, marked.columns)
-        .groupBy("day", "event")
-        .agg(*[F.count_if(F.col("counted") == name).alias(name) for name in names])
-    )
-    table = KeyedTable(feed.sparkSession, f"{folder}/counts", counts.schema, ["day", "event"])
-    return Continuous(for_each_batch(counts, folder, table.upsert, "update"), table.read)
+    marked, spark = dated.select("day", "event", marks), feed.sparkSession
+    seen = KeyedTable(spark, f"{folder}/marks", marked.schema, marked.columns)
+    schema = "day date, event string, events bigint, users bigint, items bigint"
+    counts = KeyedTable(spark, f"{folder}/counts", schema, ["day", "event"])
+
+    def apply(batch: str, rows: DataFrame) -> None:
+        known = seen.read(matching=rows.select("day"))
+        seen.upsert(batch, rows.distinct().join(known, seen.keys, "left_anti"))
+        ones = [(F.col("counted") == name).cast("bigint").alias(name) for name in names]
+        counts.merge(batch, seen.changed_keys(batch).select(*counts.keys, *ones), *_totals(*names))
+
+    return Continuous(for_each_batch(marked, folder, apply), counts.read)
 
 
 def keep_hot_items(
@@ -99,6 +105,14 @@ def keep_hot_items(
     return Continuous(for_each_batch(scores, folder, table.upsert, "update"), table.read)
 
 
+def keep_sliding_hot_items(
+    feed: DataFrame, folder: str, settings: CooccurrenceSettings, lateness: timedelta = LATE_AFTER
+) -> Continuous:
+    """Keep trending scores as of the feed's latest arrival; its table is their history."""
+    trends = SlidingTrends(feed.sparkSession, folder, lateness, settings)
+    return Continuous(for_each_batch(feed, folder, trends.add), trends.history)
+
+
 def keep_recent_history(feed: DataFrame, folder: str, length: int) -> Continuous:
     """Keep each user's latest ``length`` events per indicator, and nothing older."""
     keys = ["user_id", "event"]
@@ -159,6 +173,15 @@ def stream_hot_items(
     return keep_hot_items(feed, folder, end, settings.cco).catch_up()
 
 
+def stream_sliding_hot_items(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = FULL
+) -> DataFrame:
+    """Replay the feed in order of arrival, and list each change of an article's trending score."""
+    folder = f"{output_folder(spark, output_dir)}/sliding_hot_items"
+    feed = table_stream(Inputs(spark, input_dir), "feed_events", folder, order_by="received_at")
+    return keep_sliding_hot_items(feed, folder, settings.cco).catch_up()
+
+
 def stream_recent_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = FULL
 ) -> DataFrame:

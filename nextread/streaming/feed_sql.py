@@ -59,3 +59,20 @@ SELECT user_id,
        count(*) FILTER (is_retired) AS retired
 FROM marked m GROUP BY user_id
 """
+
+STREAM_SLIDING_HOT_ITEMS_SQL = f"""
+WITH timely AS (
+    SELECT item_id, event_time::DATE AS happened FROM ({EVENT_STORE_SQL})
+    WHERE event = 'read-big' AND first_received <= event_time + INTERVAL 24 HOURS
+),
+days AS (
+    SELECT item_id, happened + age::INTEGER AS day,
+           count(*) FILTER (age // 60 = 2) AS oldest, count(*) FILTER (age // 60 = 1) AS middle,
+           count(*) FILTER (age // 60 = 0) AS newest
+    FROM timely, range(181) AS ages(age) GROUP BY ALL
+)
+SELECT *, newest - 2 * middle + oldest AS hot_score FROM days
+WHERE day <= (SELECT make_timestamp(epoch_us(max(received_at)))::DATE FROM feed_events)
+QUALIFY [oldest, middle, newest]
+        IS DISTINCT FROM lag([oldest, middle, newest]) OVER (PARTITION BY item_id ORDER BY day)
+"""

@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.functions.clock import MICROSECOND, utc_period
 from nextread.functions.engagement import LIKE, LONG_READ, SHORT_READ
 from nextread.models.features import FeatureLayout
 from nextread.models.trees import Ranker
 from nextread.operators.candidates import attach_features
 from nextread.operators.feed import EVENT_KEY, valid_events
-from nextread.operators.joins import PAIR, distinct_users, keep_items, keep_users, lookup
+from nextread.operators.hits import count_hits
+from nextread.operators.joins import PAIR, distinct_users, keep_items, lookup, union_all
 from nextread.operators.lists import top_lists
 from nextread.operators.ordering import best_first, rank_within
 from nextread.operators.replies import entry_rows, parse_replies
@@ -20,8 +20,8 @@ from nextread.session import run_together
 from nextread.settings import FULL, Settings
 from nextread.sources.batch_tables import AppendTable, KeyedTable
 from nextread.sources.inputs import SCHEMAS, Inputs
-from nextread.sources.scratch import materialize, output_folder
-from nextread.streaming.runner import Continuous, drop_repeats, for_each_batch, table_stream
+from nextread.sources.scratch import new_folder, output_folder
+from nextread.streaming.runner import Continuous, for_each_batch, table_stream
 
 # A served article counts as a hit if it gets one of these events within this time.
 HIT_EVENTS = (LONG_READ, SHORT_READ, LIKE)
@@ -73,17 +73,25 @@ def keep_reranking(
     sources = ("score_main", "rank_main", "score_extra", "rank_extra")
     scalars = (*sources, *statistic_names(USER_PREFIX), "source_id")
     layout = FeatureLayout(scalars, "embeddings", "e", settings.embedding_width)
+
+    def by_user(rows: DataFrame, keys: list[str]) -> KeyedTable:
+        table = KeyedTable(spark, new_folder(spark, "by-user"), rows.schema, keys)
+        table.load("log", rows)
+        return table
+
     ranker, users, seen = run_together(
         spark,
-        lambda: Ranker.from_table(trees, layout.names),
-        lambda: materialize(user_statistics(log), "user-features"),
-        lambda: materialize(log.select(*PAIR).distinct(), "seen"),
+        lambda: Ranker.from_table(trees, layout.names, settings.ranker),
+        lambda: by_user(user_statistics(log), ["user_id"]),
+        lambda: by_user(log.select(*PAIR).distinct(), PAIR),
     )
-    lists, reply = AppendTable(spark, f"{folder}/lists", _LIST_SCHEMA), ["response_id", "user_id"]
+    reply = ["response_id", "user_id"]
+    lists = KeyedTable(spark, f"{folder}/lists", _LIST_SCHEMA, reply)
 
     def apply(batch: str, entries: DataFrame) -> None:
         pairs = entries.groupBy(*reply, "item_id").agg(F.max("score").alias("score_extra"))
-        own_seen = keep_users(seen, distinct_users(entries))
+        askers = distinct_users(entries)
+        own_seen = seen.read(matching=askers)
         candidates = lookup(keep_items(pairs, items), own_seen, PAIR, "left_anti").withColumns(
             {
                 "rank_extra": rank_within(reply, best_first("score_extra")),
@@ -91,44 +99,44 @@ def keep_reranking(
                 "rank_main": F.lit(None),
             }
         )
-        table = attach_features(candidates, users, items)
+        table = attach_features(candidates, users.read(matching=askers), items)
         scored = table.withColumn("score", ranker.prediction(layout.values()))
-        lists.append(batch, top_lists(scored, settings.list_length, keys=reply))
+        lists.upsert(batch, top_lists(scored, settings.list_length, keys=reply))
 
-    parsed = parse_replies(drop_repeats(replies, ["response_id"]), settings.retrieved)
+    parsed = parse_replies(replies, settings.retrieved)
     return Continuous(for_each_batch(entry_rows(parsed, *reply), folder, apply), lists.read)
 
 
 def keep_served_hits(replies: DataFrame, feed: DataFrame, folder: str, length: int) -> Continuous:
     """Match served articles with the reads and likes that follow within ``HIT_WINDOW``.
 
-    The streams are joined on user, article and period of serving, so an event only meets the
-    replies of its own period and the one before, not all that ever offered that pair.
+    Either side may arrive last, however late. Both are kept in tables by user, where redeliveries
+    merge, and each batch recounts the pairs that it touches. The stream itself has no state.
     """
-    parsed = parse_replies(drop_repeats(replies, ["response_id"]), length)
-    served = (
-        parsed.selectExpr("response_id", "user_id", "served_at", "entries.item_id AS items")
+    spark = feed.sparkSession
+    offers = (
+        parse_replies(replies, length)
+        .selectExpr("response_id", "user_id", "served_at", "entries.item_id AS items")
         .select("*", F.posexplode("items").alias("position", "item_id"))
         .where(F.array_position("items", F.col("item_id")) == F.col("position") + 1)
-        .withColumn("period", utc_period("served_at", HIT_WINDOW))
         .drop("items")
     )
-    period = utc_period("event_time", HIT_WINDOW)
-    events = drop_repeats(valid_events(feed).where(F.col("event").isin(*HIT_EVENTS)), EVENT_KEY)
-    periods = F.explode(F.array(period - 1, period)).alias("period")
-    delay = F.unix_micros("event_time") - F.unix_micros("served_at")
-    matches = (
-        served.join(events.select(*PAIR, "event_time", periods), [*PAIR, "period"])
-        .where(delay.between(0, HIT_WINDOW // MICROSECOND - 1))
-        .selectExpr("response_id", *PAIR, "position", "1 AS hits", "event_time AS first_hit")
-    )
-    table = KeyedTable(feed.sparkSession, f"{folder}/hits", _HIT_SCHEMA, ["response_id", "item_id"])
-    lowest = [F.min(name).alias(name) for name in ("user_id", "position", "first_hit")]
+    reads = valid_events(feed).where(F.col("event").isin(*HIT_EVENTS)).select(*EVENT_KEY)
+    served = KeyedTable(spark, f"{folder}/served", offers.schema, [*PAIR, "response_id"])
+    events = KeyedTable(spark, f"{folder}/events", reads.schema, EVENT_KEY)
+    hits = KeyedTable(spark, f"{folder}/hits", _HIT_SCHEMA, served.keys)
+    lowest = [F.min(name).alias(name) for name in ("served_at", "position")]
 
     def apply(batch: str, rows: DataFrame) -> None:
-        table.merge(batch, rows, F.sum("hits").alias("hits"), *lowest)
+        run_together(
+            spark,
+            lambda: served.merge(batch, rows.where(F.col("event").isNull()), *lowest),
+            lambda: events.merge(batch, rows.where(F.col("event").isNotNull())),
+        )
+        touched = rows.select(*PAIR)
+        hits.upsert(batch, count_hits(served.read(touched), events.read(touched), HIT_WINDOW))
 
-    return Continuous(for_each_batch(matches, folder, apply), table.read)
+    return Continuous(for_each_batch(union_all([offers, reads]), folder, apply), hits.read)
 
 
 def stream_served_lists(

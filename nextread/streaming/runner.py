@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from nextread.sources import files
 from nextread.sources.inputs import SCHEMAS, Inputs, file_listing
-from nextread.sources.scratch import ScratchTable
+from nextread.sources.scratch import ScratchTable, scratch_scope
 from nextread.sources.stages import StageStore
 
 # Into how many micro-batches a stored table is divided when a job catches up on it.
@@ -32,22 +32,28 @@ class Continuous(NamedTuple):
 
 
 def table_stream(
-    inputs: Inputs, name: str, folder: str, batches: int = CATCH_UP_BATCHES
+    inputs: Inputs,
+    name: str,
+    folder: str,
+    batches: int = CATCH_UP_BATCHES,
+    order_by: str | None = None,
 ) -> DataFrame:
     """An input table as a stream of several micro-batches.
 
     A folder is read in place, and a later run picks up the files added since. Spark can't divide
-    a single file among batches, so that is first cut into pieces under ``folder``.
+    a single file among batches, so that is first cut into pieces under ``folder``. So is any table
+    that must arrive in the order of a column.
     """
     spark, table, path = inputs.spark, inputs.table(name), inputs.path(name)
-    if files.is_folder(spark, path):
+    if files.is_folder(spark, path) and not order_by:
         pieces = file_listing(spark, path).count()
     else:
 
         def cut(target: str) -> int:
             rows = max(math.ceil(table.count() / batches), 1)
-            table.write.option("maxRecordsPerFile", rows).parquet(target, mode="overwrite")
-            return len(files.list_names(spark, target))
+            writer = (table.orderBy(order_by) if order_by else table).write
+            writer.option("maxRecordsPerFile", rows).parquet(target, mode="overwrite")
+            return files.date_in_name_order(spark, target)
 
         inputs.claim(f"{folder}/arrivals/{name}", name)
         arrivals = StageStore(spark, f"{folder}/arrivals").run(name, [], cut)
@@ -88,7 +94,8 @@ def for_each_batch(
     def handle(rows: DataFrame, number: int) -> None:
         stored = ScratchTable(rows, "micro-batch", reader=stream.sparkSession)
         try:
-            apply(f"micro-batch-{number}", stored.rows)
+            with scratch_scope():
+                apply(f"micro-batch-{number}", stored.rows)
         finally:
             stored.drop()
 

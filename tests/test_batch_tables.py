@@ -1,14 +1,14 @@
 """Tables that take each batch exactly once."""
 
-import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from nextread.sources import files
 from nextread.sources.batch_tables import AppendTable, KeyedTable
-from tests.support import frame, plan_of, stop_at_commit, tuples
+from tests.support import frame, stop_at_commit, tuples
 
 SCHEMA = "key bigint, value bigint"
 
@@ -40,28 +40,52 @@ def test_a_stopped_batch_is_invisible_and_can_be_run_again(spark, tmp_path):
     assert tuples(reopened.read()) == [(1, 11)]
 
 
-def test_combining_folders_keeps_every_change_and_bounds_the_folders_read(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["key"], fan_in=2), Counter()
-    batches = [{1: 1, 2: 1, 3: 1}, {1: -1}, {1: 7}, {2: -1, 4: 1}, {3: -1}, {4: 2}]
+def folders_of(rows):
+    return {Path(path).parent for path in rows.inputFiles()}
+
+
+def test_a_growing_table_gets_more_buckets_and_keeps_every_change(spark, tmp_path):
+    table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["key"], bucket_rows=1), Counter()
+    batches = [{1: 1, 2: 1, 3: 1}, {1: -1}, {1: 7}, {2: -1, 4: 1}, {3: -1}, {}, {4: 2}]
     for number, rows in enumerate(batches):
         add(table, str(number), list(rows.items()))
         expected.update(rows)
     assert dict(table.read().collect()) == +expected
     actions = tuples(table.audit("3").select("key", "action"))
     assert actions == [(1, "kept"), (2, "deleted"), (3, "kept"), (4, "inserted")]
-    in_use = {Path(path).parent.name for path in table.read().inputFiles()}
+    in_use = {folder.parent.name for folder in folders_of(table.read())}
     unused = {path.name for path in (tmp_path / "data").iterdir()} - in_use
-    assert len(in_use) == 2
     assert {Path(path).name for path in table.superseded_folders()} == unused
 
 
-def test_a_lookup_by_time_pushes_its_periods_down_to_the_scan(spark, tmp_path):
-    days = spark.range(-50, 50).selectExpr("timestamp_seconds(86400 * id) AS time", "id AS value")
-    table = KeyedTable(spark, tmp_path, days.schema, ["time"], time="time")
-    table.upsert("all", days)
-    found = table.read(matching=days.where("value IN (-1, 30)").select("time")).select("value")
-    assert tuples(found) == [(-1,), (30,)]
-    assert re.search(r"PushedFilters: .*In\(_period, \[-1,4\]\)", plan_of(found))
+def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(spark, tmp_path, monkeypatch):
+    table, scanned = KeyedTable(spark, tmp_path, SCHEMA, ["key"], bucket_rows=25), set()
+    table.load("all", spark.range(200).selectExpr("id AS key", "1 AS value"))
+    before, scan = folders_of(table.read()), table._scan
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "_scan", lambda parts: scanned.update(parts) or scan(parts))
+        add(table, "one", [(7, 2)])
+    assert (len(before), len(scanned), len(folders_of(table.read()) - before)) == (8, 1, 1)
+    found = table.read(matching=spark.range(7, 8).selectExpr("int(id) AS key"))
+    assert tuples(found) == [(7, 3)] and len(folders_of(found)) == 1
+    assert tuples(table.changed_keys("one")) == [(7,)] and table.read().count() == 200
+
+
+def test_a_lookup_by_time_reads_the_bucket_of_its_day(spark, tmp_path):
+    hours = spark.range(-500, 500).selectExpr("timestamp_seconds(3600 * id) AS time", "id AS value")
+    table = KeyedTable(spark, tmp_path, hours.schema, ["time"], bucket_rows=100)
+    table.load("all", hours)
+    found = table.read(matching=hours.where("value IN (-24, -7, -1)").select("time"))
+    assert tuples(found.select("value")) == [(-24,), (-7,), (-1,)]
+    assert len(folders_of(found)) == 1
+
+
+def test_opening_a_table_reads_one_manifest(spark, tmp_path, monkeypatch):
+    for number in range(5):
+        AppendTable(spark, tmp_path, SCHEMA).append(str(number), frame(spark, [(1, 1)], SCHEMA))
+    opened, read = [], files.read_json
+    monkeypatch.setattr(files, "read_json", lambda *where: opened.append(where) or read(*where))
+    assert AppendTable(spark, tmp_path, SCHEMA).read().count() == 5 and len(opened) == 1
 
 
 def test_a_second_writer_is_refused_instead_of_overwriting_a_commit(spark, tmp_path):

@@ -8,13 +8,16 @@ from nextread.operators.confidence import interaction_matrix
 from nextread.operators.statistics import USER_PREFIX, user_statistics
 from nextread.plans.ingest import import_event_deliveries
 from nextread.plans.upserts import upsert_user_features
+from nextread.settings import FULL
 from nextread.sources.inputs import InvalidInput
 from nextread.stores.confidence import ConfidenceStore
 from nextread.stores.events import EventStore
 from nextread.stores.pair_counts import PairCountStore
 from nextread.stores.statistics import StatisticsStore
-from tests.made_up import SMALL_LOG
-from tests.support import assert_same_rows, frame, stop_at_commit, tuples, write_inputs
+from nextread.stores.trends import SlidingTrends
+from nextread.streaming.feed_sql import STREAM_SLIDING_HOT_ITEMS_SQL
+from tests.made_up import DAY, END, HOUR, SMALL_LOG, TICK, feed_row
+from tests.support import assert_same_rows, frame, run_sql, stop_at_commit, tuples, write_inputs
 
 
 @pytest.fixture
@@ -71,19 +74,62 @@ def test_pairs_leave_the_counts_with_the_article_that_is_pushed_out(spark, tmp_p
     assert tuples(store.counts.read()) == [(10, 11, 1), (11, 12, 2)]
 
 
-def test_an_import_merges_redeliveries_quarantines_and_resumes(spark, tmp_path):
-    def line(day, **changes):
-        event = {
-            "received_at": f"2023-03-{day}T00:00:00Z",
-            "event_time": "2023-03-01T00:00:00Z",
-            "entity_id": "1",
-            "target_entity_id": "2",
-            "event": "like",
-            "entity_type": "user",
-            "target_entity_type": "item",
-        }
-        return json.dumps(event | changes) + "\n"
+def test_sliding_trends_survive_a_stop_and_forget_what_has_aged(spark, tmp_path):
+    def read(user, item, day, delay=HOUR):
+        return feed_row(user, item, "read-big", END + day * DAY, delay)
+
+    batches = [
+        [read(1, 10, 0), read(2, 11, 100, -100 * DAY), read(3, 12, 0, DAY)],
+        [read(1, 10, 0, DAY), read(4, 10, 0, DAY), read(5, 10, 0, DAY + TICK)],
+        [read(2, 11, 100, -30 * DAY), read(6, 10, 60)],
+        [feed_row("guest", 10, "like", END + 200 * DAY)],
+    ]
 
+    def add(number):
+        store = SlidingTrends(spark, tmp_path, DAY, FULL.cco)
+        store.add(str(number), frame(spark, batches[number], "feed_events"))
+        return store
+
+    assert tuples(add(0).scores.read()) == [(10, 0, 0, 1, 1), (12, 0, 0, 1, 1)]
+    with stop_at_commit("counts", 1):
+        add(1)
+    add(1)
+    assert tuples(add(2).scores.read()) == [(10, 0, 2, 1, -3), (12, 0, 1, 0, -2)]
+    store = add(3)
+    assert tuples(store.scores.read()) == [(10, 1, 0, 0, 1), (11, 0, 1, 0, -2)]
+    assert (store.remembered.read().count(), store.counts.read().count()) == (0, 2)
+    assert json.loads((tmp_path / "_report.json").read_text()) == {"rows_too_late": 1}
+    folder = write_inputs(tmp_path / "in", feed_events=sum(batches, []))
+    assert_same_rows(store.history(), run_sql(STREAM_SLIDING_HOT_ITEMS_SQL, folder))
+
+
+def line(day, **changes):
+    event = {
+        "received_at": f"2023-03-{day}T00:00:00Z",
+        "event_time": "2023-03-01T00:00:00Z",
+        "entity_id": "1",
+        "target_entity_id": "2",
+        "event": "like",
+        "entity_type": "user",
+        "target_entity_type": "item",
+    }
+    return json.dumps(event | changes) + "\n"
+
+
+def test_files_added_to_an_imported_delivery_arrive_once(spark, tmp_path):
+    march = tmp_path / "deliveries" / "march"
+    march.mkdir(parents=True)
+    (march / "a.json").write_text(line(10) + line(10, event="share"))
+    import_event_deliveries(spark, march.parent, tmp_path)
+    (march / "b.json").write_text(line(11, entity_id="5"))
+    for _ in range(2):
+        events = import_event_deliveries(spark, march.parent, tmp_path)
+        assert tuples(events.select("user_id")) == [(1,), (5,)]
+    store = EventStore(spark, tmp_path / "event_store")
+    assert (store.quarantine.read().count(), len(store.events.batches)) == (1, 2)
+
+
+def test_an_import_merges_redeliveries_quarantines_and_resumes(spark, tmp_path):
     deliveries = tmp_path / "deliveries"
     deliveries.mkdir()
     # The cut-off line is made up for this test.

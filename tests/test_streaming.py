@@ -1,15 +1,20 @@
 """Streams lose and double nothing when they stop midway and more files arrive, in any order."""
 
+from datetime import timedelta
 from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from nextread.cli import find_jobs
+from nextread.operators.hits import count_hits
 from nextread.sources import files
 from nextread.sources.inputs import SCHEMAS, Inputs, InvalidInput
+from nextread.streaming.impressions import keep_exporting_events
+from nextread.streaming.impressions_sql import STREAM_EXPORT_EVENTS_SQL
 from nextread.streaming.runner import for_each_batch, table_stream
 from tests import made_up
 from tests.support import (
@@ -19,11 +24,11 @@ from tests.support import (
     run_sql,
     side_by_side,
     statement_of,
+    tuples,
     write_inputs,
 )
 
 STREAMED_TABLES = {
-    "stream_export_events": ["impressions"],
     "stream_item_statistics": ["impressions"],
     "stream_validate_feed": ["feed_events"],
     "stream_indicator_counts": ["feed_events"],
@@ -67,7 +72,7 @@ def interrupted(spark, tmp_path_factory):
     def publish_and_stop(session, path, content):
         publish(session, path, content)
         job = path.partition("/out/")[0]
-        if "/commits/" in path and content["batch"] == "micro-batch-1" and job not in stopped:
+        if "/commits/" in path and "micro-batch-1" in content["batches"] and job not in stopped:
             stopped.add(job)
             raise Stopped
 
@@ -85,7 +90,37 @@ def interrupted(spark, tmp_path_factory):
 def test_a_restarted_stream_ends_with_the_batch_result(interrupted, name):
     result, expected, stops = interrupted[name].result()
     assert_same_rows(result, expected)
-    assert stops == (0 if name == "stream_export_events" else 1)
+    assert stops == 1
+
+
+def test_an_export_that_fails_within_a_batch_doubles_nothing(spark, tmp_path):
+    def export(fails):
+        log = table_stream(inputs, "impressions", tmp_path / "out", batches=1)
+        is_fatal = F.lit(fails) & (F.col("seq") == made_up.SMALL_LOG[-1][0])
+        log = log.withColumn("seq", F.when(is_fatal, F.raise_error("Stopped")).otherwise(log.seq))
+        stream = keep_exporting_events(log.coalesce(1), inputs.items, tmp_path / "out")
+        stream.writer.option("maxRecordsPerFile", 2)
+        return stream.catch_up()
+
+    tables = made_up.odd_tables() | {"impressions": made_up.SMALL_LOG}
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", **tables))
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        export(fails=True)
+    assert (tmp_path / "out" / "checkpoint" / "offsets" / "0").exists()
+    assert_same_rows(export(fails=False), run_sql(STREAM_EXPORT_EVENTS_SQL, inputs.folder))
+
+
+def test_hits_of_a_pair_that_is_served_and_read_very_often(spark):
+    def minutes(name, step):
+        time = f"timestamp_seconds(60 * id) AS {name}"
+        return spark.range(0, 30_000, step).selectExpr("id", "1L user_id", "2L item_id", time)
+
+    hits = count_hits(minutes("served_at", 2), minutes("event_time", 3), timedelta(days=7))
+    first = {start: -(-start // 3) * 3 for start in range(0, 29_998, 2)}
+    assert tuples(hits.selectExpr("id", "hits", "unix_seconds(first_hit) DIV 60")) == [
+        (start, len(range(hit, min(start + 7 * 1440, 30_000), 3)), hit)
+        for start, hit in first.items()
+    ]
 
 
 def test_a_single_file_arrives_in_several_batches_and_must_not_change(spark, tmp_path):
