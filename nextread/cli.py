@@ -79,11 +79,14 @@ def _settings(quick: bool, config: Path | None, seed: int | None) -> Settings:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    flag = f"--{name.replace('_', '-')}"
+    if default is inspect.Parameter.empty:
+        command.add_argument(flag, required=True)
+        return
     if isinstance(default, tuple):
         parsing = {"type": type(default[0]), "nargs": "+"}
     elif isinstance(default, datetime):
         parsing = {"type": datetime.fromisoformat}
     else:
         parsing = {"type": str if default is None else type(default)}
-    flag = f"--{name.replace('_', '-')}"
     command.add_argument(flag, default=default, help="default: %(default)s", **parsing)
