@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextread.functions.matrices import places_in_runs
 from nextread.llm.alignment import Anchor, align_chain, chain_anchors, merge_seeds, split_at_gaps
 from nextread.llm.frames import (
     add_fields,
@@ -31,14 +32,7 @@ from nextread.llm.frames import (
     unused_name,
 )
 from nextread.llm.spans import SPANS, remove_spans
-from nextread.llm.words import (
-    WHITE_SPACE,
-    merge_ranges,
-    positions_within,
-    split_words,
-    text_chunks,
-    window_hashes,
-)
+from nextread.llm.words import WHITE_SPACE, merge_ranges, split_words, text_chunks, window_hashes
 from nextread.operators.joins import lookup
 from nextread.sources.scratch import ScratchTable, materialize
 
@@ -296,7 +290,7 @@ def _doubtful_starts(
         firsts, ends = merge_ranges(places, places + window)
         firsts = np.maximum(firsts - window + 1, firsts >> 32 << 32)
         counts = np.maximum(ends + size - settings.min_words - firsts, 0)
-        starts = np.repeat(firsts, counts) + positions_within(counts)
+        starts = np.repeat(firsts, counts) + places_in_runs(counts)
         return list_array(np.bincount(starts >> 32, minlength=len(seeds)), starts.astype(np.int32))
 
     def touches(cut: Column) -> Column:

@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextread.functions.matrices import places_in_runs
 from nextread.llm.fitting import minimize, sigmoid
 from nextread.llm.frames import add_fields, labelled_sample, list_array, per_text
-from nextread.llm.words import WHITE_SPACE, hash_ranges, positions_within, scramble, split_words
+from nextread.llm.words import WHITE_SPACE, hash_ranges, scramble, split_words
 
 # Classes of bytes whose shares of a line are features.
 _BYTE_CLASSES = {
@@ -79,7 +80,7 @@ class LineCrf(NamedTuple):
     def inputs(self, lines: Lines) -> np.ndarray:
         """Each line's standardised features, its neighbours', its place at an edge, and a 1."""
         own = np.clip((lines.features - self.center) / self.spread, -8, 8)
-        is_first = positions_within(lines.counts) == 0
+        is_first = places_in_runs(lines.counts) == 0
         is_last = np.roll(is_first, -1)
         before = np.roll(own, 1, axis=0) * ~is_first[:, None]
         after = np.roll(own, -1, axis=0) * ~is_last[:, None]
@@ -176,7 +177,7 @@ def chain_marginals(
     equal labels in all chains together.
     """
     log_odds = np.clip(log_odds, -30, 30)
-    place = positions_within(counts)
+    place = places_in_runs(counts)
     lines_left = np.repeat(counts, counts) - 1 - place
     forward = _filtered_log_odds(log_odds, coupling, place)
     backward = _filtered_log_odds(log_odds[::-1], coupling, lines_left[::-1])[::-1]

@@ -18,9 +18,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from nextread.functions.matrices import places_in_runs
 from nextread.llm.components import connected_components, lowest_connected
 from nextread.llm.frames import attach, broadcast_if_small, list_array, per_text, unused_name
-from nextread.llm.words import WHITE_SPACE, positions_within, split_words
+from nextread.llm.words import WHITE_SPACE, split_words
 from nextread.operators.joins import lookup, union_all
 from nextread.operators.ordering import top_k
 from nextread.sources.scratch import ScratchTable, materialize
@@ -142,7 +143,7 @@ def link_fingerprints(distinct: DataFrame, settings: SimHashSettings) -> DataFra
 def close_sets(groups: pa.ListArray, max_distance: int) -> pa.ListArray:
     """The sets of two or more fingerprints that links join within each group."""
     prints, sizes = groups.flatten().to_numpy().view(np.uint64), groups.value_lengths().to_numpy()
-    followers = np.repeat(sizes, sizes) - 1 - positions_within(sizes)
+    followers = np.repeat(sizes, sizes) - 1 - places_in_runs(sizes)
     roots = active = np.arange(len(prints))
     links, waiting = [], 0
     for offset in range(1, sizes.max(initial=0)):

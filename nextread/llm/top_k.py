@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from nextread.llm.words import positions_within
+from nextread.functions.matrices import places_in_runs
 from nextread.operators.ordering import top_k
 from nextread.operators.tasks import apply_to_tiles, block_count
 from nextread.sources.scratch import ScratchTable
@@ -197,7 +197,7 @@ def _with_floors(queries: DataFrame, best: DataFrame | None, k: int) -> DataFram
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     """The embeddings, cut or padded with zeros to ``width``."""
     sizes = pc.list_value_length(rows["embedding"]).to_numpy()
-    values, columns = pc.list_flatten(rows["embedding"]).to_numpy(), positions_within(sizes)
+    values, columns = pc.list_flatten(rows["embedding"]).to_numpy(), places_in_runs(sizes)
     matrix = np.zeros((len(rows), width), values.dtype)
     matrix[np.arange(width) < sizes[:, None]] = values[columns < width]
     return matrix

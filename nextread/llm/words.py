@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from nextread.functions.matrices import places_in_runs
+
 # Bytes that separate words: ASCII white space, or all of ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -98,17 +100,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def positions_within(sizes: np.ndarray) -> np.ndarray:
-    """0, 1, ... counted anew in each of consecutive groups of the given sizes."""
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-
-
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range, read eight bytes at a time. Empty ranges hash to 0."""
     padded = np.r_[data, np.zeros(8, np.uint8)]
     eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     counts = (ends - starts + 7) >> 3
-    places = np.repeat(starts, counts) + 8 * positions_within(counts)
+    places = np.repeat(starts, counts) + 8 * places_in_runs(counts)
     left = (np.repeat(ends, counts) - places).astype(np.uint64)
     pieces = eight_from[places] << (64 - 8 * np.minimum(left, 8))
     salted = scramble(pieces + left * np.uint64(_ODD_MULTIPLIER))
