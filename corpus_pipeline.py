@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextread.llm import decontamination, mixing, pii, simhash, toxicity
 from nextread.llm.frames import read_table
 from nextread.llm.jobs import SOURCE_WEIGHTS
-from nextread.sources.scratch import ScratchTable
+from nextread.sources.scratch import ScratchTable, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -18,8 +18,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts are scored as having no words. Without toxic labels all rows stay.
     """
-    chain = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.drop_toxic(docs, chain)
+    labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(*labelled))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written as Parquet and read back for the next."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        written = ScratchTable(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            written = ScratchTable(stage(spark, docs, sf_dir), name)
         if previous:
             previous.drop()
         docs, previous = written.rows, written
