@@ -46,9 +46,10 @@ class ColumnBlock:
     """Vectors in vertical layout: ``steps[s]`` has one row for each dimension of step s."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, step_dimensions: int):
-        self.ids = ids
-        self.steps = np.ascontiguousarray(vectors.T).reshape(-1, step_dimensions, len(ids))
-        self.masses = np.square(self.steps, dtype=float).sum(1)
+        order = np.argsort(ids)
+        self.ids = ids[order]
+        self.steps = np.ascontiguousarray(vectors[order].T).reshape(-1, step_dimensions, len(ids))
+        self.masses = _masses(self.steps)
         self.total_masses = self.masses.sum(0)
         self.values_read = 0
 
@@ -57,7 +58,7 @@ class ColumnBlock:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` vectors, without any that score below ``floor``."""
         parts = query.reshape(len(self.steps), -1)
-        query_masses = np.square(parts, dtype=float).sum(1)
+        query_masses = _masses(parts)
         order = np.argsort(-query_masses)
         alive = np.flatnonzero(self.ids != skipped_id)
         scores = np.zeros(len(alive), query.dtype)
@@ -75,7 +76,7 @@ class ColumnBlock:
             stays = reach >= floor - slack
             if not stays.all():
                 alive, scores, masses_left = alive[stays], scores[stays], masses_left[stays]
-        best = np.lexsort((self.ids[alive], -scores))[:k]
+        best = np.argsort(-scores, kind="stable")[:k]
         return self.ids[alive[best]], scores[best]
 
     def _partial_scores(self, part: np.ndarray, step: int, alive: np.ndarray) -> np.ndarray:
@@ -104,8 +105,8 @@ def search_top_k(
 
     Both tables have an integer ``vec_id`` and an array ``embedding``. With ``exclude_self`` a query
     doesn't match the vector of its own id. Ties go to the lower ``vec_id``, and with fewer than
-    ``k`` vectors all are listed. If both arrays hold integers, scores are exact longs and must
-    fit in one; otherwise they are doubles.
+    ``k`` vectors all are listed. If both arrays hold integers, scores are exact longs, or the
+    nearest long to a score beyond their range; otherwise they are doubles.
 
     Rows with a null id or a null, NaN or infinite component take no part. A shorter vector counts
     as padded with zeros. An id on several rows counts once, with the lowest of its vectors.
@@ -162,12 +163,11 @@ def search_tile(
     if not len(queries) or not len(vectors):
         return schema.empty_table()
     asked, offered = (_matrix(table, -(-width // step) * step) for table in (queries, vectors))
-    largest = np.sqrt(np.prod([np.square(m, dtype=float).sum(1).max() for m in (asked, offered)]))
-    if pa.types.is_integer(number) and largest >= 2.0**63:
-        raise OverflowError("the inner products of these integer vectors may not fit in a long")
-    # Doubles multiply faster than longs, and hold whole numbers exactly up to 2 ** 53.
-    if largest < 2.0**52:
-        asked, offered = asked.astype(float), offered.astype(float)
+    if pa.types.is_integer(number):
+        # The fastest kind of number that holds every possible score exactly.
+        largest = np.sqrt(_masses(asked).max() * _masses(offered).max())
+        exact = float if largest < 2**52 else np.int64 if largest < 2**62 else object
+        asked, offered = asked.astype(exact), offered.astype(exact)
     block, query_ids = ColumnBlock(vectors["vec_id"].to_numpy(), offered, step), queries["vec_id"]
     floors = queries["floor"].fill_null(-np.inf).to_numpy()
     found = [
@@ -175,10 +175,17 @@ def search_tile(
         for query_id, query, floor in zip(query_ids.to_pylist(), asked, floors, strict=True)
     ]
     ids, scores = (np.concatenate(column) for column in zip(*found, strict=True))
+    if scores.dtype == object:
+        scores = scores.clip(-(2**63), 2**63 - 1)
     owners = np.repeat(query_ids.to_numpy(), [len(best) for best, _ in found])
     return pa.table([owners, ids, scores.astype(number.to_pandas_dtype())], schema=schema)
 
 
+def _masses(values: np.ndarray) -> np.ndarray:
+    """The sums of squares along the second axis."""
+    return np.square(values.astype(float)).sum(1)
+
+
 def _store_usable(rows: DataFrame, number: str) -> ScratchTable:
     valid = rows.where(F.col("vec_id").isNotNull() & is_finite_vector(F.col("embedding")))
     vector = F.min(F.col("embedding").cast(f"array<{number}>")).alias("embedding")

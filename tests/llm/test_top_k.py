@@ -35,6 +35,13 @@ def test_waves_of_small_blocks_with_ties_equal_brute_force(spark, scale):
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
 
 
+def test_scores_stay_exact_beside_one_that_no_long_can_hold(spark):
+    vectors = {1: [2**62, 1], 2: [1, 3], 3: [-4, 0], 4: [1, 2], 5: [0, 0]}
+    found = search_top_k(table_of(spark, vectors), table_of(spark, vectors), 3)
+    expected = brute_force(vectors, vectors, 3, False)
+    assert tuples(found) == [(*row[:3], min(row[3], 2**63 - 1)) for row in expected]
+
+
 def test_odd_vectors(spark):
     usable = {1: [0.5, -2.0], 2: [1.0], 3: [], 4: [-1.0, 0.25, 8.0], 5: [0.5, -2.0]}
     others = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (None, [9.0])]
