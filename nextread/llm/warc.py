@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from nextread.llm.frames import arrow_schema, attach, broadcast_if_small
 from nextread.operators.joins import lookup
+from nextread.sources import files
 from nextread.sources.scratch import ScratchTable
 
 RECORDS = """
@@ -82,6 +83,7 @@ def write_archives(
     lines = rows.mapInArrow(compress, "line binary").select(F.col("line").cast("string"))
     lines.write.text(folder, compression="none", lineSep="\0")
     originals.drop()
+    _name_as_archives(pages.sparkSession, folder)
 
 
 def read_archives(
@@ -300,6 +302,15 @@ def _as_line(record: bytes) -> bytes:
     return (member + zlib.compress(b"", wbits=_GZIP_FORMAT) if member[-1] else member)[:-1]
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that Spark's text writer has just made the extension that tools expect."""
+    for name in files.list_names(spark, folder):
+        system, written = files.locate(spark, f"{folder}/{name}")
+        _, archive = files.locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+        if not system.rename(written, archive):
+            raise OSError(f"{folder}/{name} could not be renamed")
+
+
 def _in_batches(records: Iterable[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     batch, size = [], 0
     for record in records:

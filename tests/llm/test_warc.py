@@ -55,7 +55,7 @@ def test_each_record_is_one_gzip_member_and_odd_ids_have_a_place(spark, tmp_path
     found = warc.read_archives(spark, str(tmp_path / "out")).collect()
     assert [row.page_id for row in found] == [None, -5, -2, -2]
     assert [row.refers_to for row in found] == [-2, -2, None, None]
-    (archive,) = (path.read_bytes() for path in Path(tmp_path, "out").glob("part-*"))
+    (archive,) = (path.read_bytes() for path in Path(tmp_path, "out").glob("*.warc.gz"))
     members = [zlib.decompressobj(31).decompress(archive[row.offset :]) for row in found]
     assert b"".join(members) == gzip.decompress(archive)
     assert all(member.startswith(b"WARC/1.1\r\n") and DATE.encode() in member for member in members)
