@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nextread.llm.words import text_chunks
+from nextread.operators.ordering import top_k
+from nextread.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 32
@@ -88,21 +90,17 @@ def labelled_sample(
     """A repeatable sample of whole texts with their labels: ``draw``, ``text`` and ``names``.
 
     Labelled documents are taken in the order of their ``draw``, a hash, until either bound is
-    reached. Those with a null id or label are left out. An id labelled several times gets its
-    highest labels. Repeated rows count against the bounds one by one.
+    reached. Those with a null id or label, or larger than the whole bound, are left out. An id
+    labelled several times gets its highest labels, and of its texts the lowest is taken.
     """
     known = labels.groupBy("doc_id").agg(*(F.max(name).cast("int").alias(name) for name in names))
+    known = known.dropna().join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    first = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
-    sizes = texts.groupBy("doc_id", "draw").agg(
-        F.struct(F.count("*"), F.sum(F.octet_length("text"))).alias(size := unused_name())
-    )
-    first = sizes.join(known.dropna(), "doc_id").orderBy("draw").limit(max_rows)
-    chosen, rows_left, bytes_left = [], max_rows, max_bytes
-    for (rows, length), *row in first.select(size, "draw", *names).collect():
-        if rows <= rows_left and length <= bytes_left:
-            chosen.append(row)
-            rows_left, bytes_left = rows_left - rows, bytes_left - length
-    columns = np.array(chosen, np.int64).reshape(-1, len(names) + 1).T
-    table = docs.sparkSession.createDataFrame(pa.table(list(columns), ["draw", *names]))
-    return texts.join(F.broadcast(table), "draw").drop("doc_id")
+    texts = texts.where(F.octet_length("text") <= max_bytes)
+    texts = top_k(texts.join(F.broadcast(first), "doc_id"), ["draw"], ["text"], 1)
+    texts = materialize(texts.withColumn("bytes", F.octet_length("text")), "sample")
+    sizes = texts.select("draw", "bytes").toArrow().sort_by("draw")
+    beyond = sizes["draw"].filter(np.cumsum(sizes["bytes"], dtype=np.int64) > max_bytes)
+    within = texts.where(F.col("draw") < beyond[0].as_py()) if len(beyond) else texts
+    return within.select("draw", "text", *names)

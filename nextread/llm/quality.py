@@ -21,6 +21,7 @@ from nextread.functions.matrices import places_in_runs
 from nextread.llm.fitting import minimize, sigmoid
 from nextread.llm.frames import add_fields, labelled_sample, list_array, per_text
 from nextread.llm.words import WHITE_SPACE, hash_ranges, scramble, split_words
+from nextread.sources.scratch import scratch_scope
 
 # Classes of bytes whose shares of a line are features.
 _BYTE_CLASSES = {
@@ -91,6 +92,7 @@ class LineCrf(NamedTuple):
         return chain_marginals(self.inputs(lines) @ self.weights, self.coupling, lines.counts)[0]
 
 
+@scratch_scope()
 def fit_quality(
     docs: DataFrame, labels: DataFrame, settings: CrfSettings = CrfSettings()
 ) -> LineCrf:

@@ -7,7 +7,7 @@ how far to trust the earlier ones on texts that they have not seen.
 The chain is fitted on a bounded sample. Scoring is one scan of all texts, without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from nextread.llm.fitting import log_loss, minimize, sigmoid
 from nextread.llm.frames import add_fields, labelled_sample, list_array, per_text
 from nextread.llm.words import NOT_ALPHANUMERIC, split_words
+from nextread.operators.ordering import top_k
+from nextread.sources.scratch import scratch_scope
 
 # Words that tell which kind of abuse a text labelled toxic is. They never score a text.
 CATEGORY_TERMS = {
@@ -27,6 +29,8 @@ CATEGORY_TERMS = {
     "profanity": ("asshole", "bastard", "bitch", "fuck", "fucking", "shit"),
     "insult": ("dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid", "ugly"),
 }
+# Words are looked up this many at a time, which keeps working arrays small.
+_BLOCK_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -57,10 +61,13 @@ class WordBags(NamedTuple):
         """Only the words of a sorted vocabulary, coded by their place in it."""
         may_be_known = np.zeros(1 << 16, bool)
         may_be_known[vocabulary.astype(np.uint16)] = True
-        tried = np.flatnonzero(may_be_known[self.codes.astype(np.uint16)])
-        places = np.searchsorted(vocabulary, self.codes[tried])
-        is_known = vocabulary.take(places, mode="clip") == self.codes[tried]
-        return WordBags(self.size, self.rows[tried[is_known]], places[is_known])
+        kept, borders = [], range(_BLOCK_WORDS, len(self.codes), _BLOCK_WORDS)
+        for rows, codes in zip(np.split(self.rows, borders), np.split(self.codes, borders)):
+            tried = np.flatnonzero(may_be_known[codes.astype(np.uint16)])
+            places = np.searchsorted(vocabulary, codes[tried]).astype(np.int32)
+            is_known = vocabulary.take(places, mode="clip") == codes[tried]
+            kept.append((rows[tried[is_known]], places[is_known]))
+        return WordBags(self.size, *map(np.concatenate, zip(*kept, strict=True)))
 
 
 class Link(NamedTuple):
@@ -104,6 +111,7 @@ def word_bags(texts: pa.Array) -> WordBags:
     return WordBags(len(texts), keys >> 32, keys.astype(np.int32))
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -123,9 +131,11 @@ def fit_toxicity(
 
     targets = {name: is_toxic & mentions(words) for name, words in terms.items()}
     targets["implicit"] = is_toxic & ~mentions([word for words in terms.values() for word in words])
-    return _fit_sample(sample, {**targets, "toxic": is_toxic}, settings)
+    targets["toxic"] = is_toxic
+    return ClassifierChain(tuple(targets), fit_links(*_gather(sample, targets.values()), settings))
 
 
+@scratch_scope()
 def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -138,7 +148,8 @@ def fit_chain(
     probability 0, so without labels nothing is toxic.
     """
     sample = labelled_sample(docs, labels, categories, settings.sample_rows, settings.sample_bytes)
-    return _fit_sample(sample, {name: F.col(name) > 0 for name in categories}, settings)
+    targets = [F.col(name) > 0 for name in categories]
+    return ClassifierChain(tuple(categories), fit_links(*_gather(sample, targets), settings))
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
@@ -157,27 +168,28 @@ def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5)
     return docs.where(chain.probabilities("text")[chain.categories[-1]] <= threshold)
 
 
-def _fit_sample(
-    sample: DataFrame, targets: Mapping[str, Column], settings: ChainSettings
-) -> ClassifierChain:
+def _gather(sample: DataFrame, targets: Collection[Column]) -> tuple[WordBags, np.ndarray]:
+    """The words and the targets of the sample's distinct texts, in a repeatable order.
+
+    Copies of a text would pass for evidence about its words and leak across folds, so one stays.
+    """
+
     def word_codes(texts: pa.Array) -> pa.Array:
         bags = word_bags(texts)
         return list_array(np.bincount(bags.rows, minlength=bags.size), bags.codes)
 
-    table = sample.select(
+    coded = sample.select(
         F.xxhash64("text").alias("text_hash"),
         "draw",
-        F.array(*targets.values()).alias("targets"),
+        F.array(*targets).alias("targets"),
         per_text(word_codes, "array<int>")("text").alias("codes"),
-    ).toArrow()
-    # Copies of a text would pass for evidence about its words and leak across folds: one stays.
-    by_draw = np.argsort(table["draw"].to_numpy())
-    table = table.take(by_draw[np.unique(table["text_hash"].to_numpy()[by_draw], True)[1]])
+    )
+    table = top_k(coded, ["text_hash"], ["draw"], 1).toArrow()
+    order = np.argsort(table["draw"].to_numpy())
     sizes = pc.list_value_length(table["codes"]).to_numpy()
-    rows = np.repeat(np.arange(len(table), dtype=np.int32), sizes)
-    bags = WordBags(len(table), rows, pc.list_flatten(table["codes"]).to_numpy())
+    rows = np.repeat(np.argsort(order).astype(np.int32), sizes)
     truth = pc.list_flatten(table["targets"]).to_numpy().reshape(-1, len(targets))
-    return ClassifierChain(tuple(targets), fit_links(bags, truth, settings))
+    return WordBags(len(table), rows, pc.list_flatten(table["codes"]).to_numpy()), truth[order]
 
 
 def fit_links(bags: WordBags, truth: np.ndarray, settings: ChainSettings) -> tuple[Link, ...]:

@@ -100,8 +100,8 @@ def test_labelled_sample_is_bounded_repeatable_and_whole(spark):
         chosen = frames.labelled_sample(table, labels, ["toxic"], max_rows, max_bytes)
         return tuples(chosen.select("text", "toxic"))
 
-    assert len(sample(docs, 1000, 10**6)) == 39 + 50
+    assert len(sample(docs, 1000, 10**6)) == 39
     assert ("0000000002", 1) in sample(docs, 1000, 10**6)
     assert len(sample(docs, 1000, 55)) == 5
-    assert 9 <= len(sample(docs, 10, 10**6)) <= 10
+    assert len(sample(docs, 10, 10**6)) == 10
     assert sample(docs, 10, 10**6) == sample(docs.repartition(5), 10, 10**6)
