@@ -34,7 +34,7 @@ from nextread.llm.frames import (
 from nextread.llm.spans import SPANS, remove_spans
 from nextread.llm.words import WHITE_SPACE, merge_ranges, split_words, text_chunks, window_hashes
 from nextread.operators.joins import lookup
-from nextread.sources.scratch import ScratchTable, materialize
+from nextread.sources.scratch import ScratchTable, materialize, materialize_result
 
 PASSAGES = """
     doc_id long, text_hash long, start int, end int,
@@ -88,11 +88,12 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     doubts = _doubtful_starts(matches.rows, found, settings)
     matches.drop()
     if not doubts.rows.isEmpty():
-        doubtful = lookup(texts, broadcast_if_small(doubts.rows, 4 * F.size("starts")), "doc_id")
-        seeds = ScratchTable(_seeds(doubtful, settings.min_words), "seeds")
-        matches = _match_seeds(seeds.rows)
-        found = found.union(_chain_and_align(texts, matches.rows, settings.min_words, settings))
-        seeds.drop()
+        starts = broadcast_if_small(doubts.rows, 4 * F.size("starts"))
+        doubtful = ScratchTable(lookup(texts, starts, "doc_id"), "texts")
+        size, texts = settings.min_words, doubtful.rows
+        matches = _match_seeds(_seeds(texts, size))
+        found = found.union(_chain_and_align(texts, matches.rows, size, settings))
+        doubtful.drop()
         matches.drop()
     doubts.drop()
     return found
@@ -192,12 +193,22 @@ def _chain_and_align(
     texts: DataFrame, matches: DataFrame, seed_words: int, settings: PassageSettings
 ) -> DataFrame:
     """The passages that the matched seeds lead to, stored."""
-    shortest, reach, schema = settings.min_chain_words(), settings.max_gap, arrow_schema(PASSAGES)
+
+    def build() -> DataFrame:
+        chains = materialize(_chain(matches, seed_words, settings), "chains")
+        return _align(chains, materialize(_word_codes(texts, chains), "words"), settings)
+
+    return materialize_result(build, "passages")
+
+
+def _chain(matches: DataFrame, seed_words: int, settings: PassageSettings) -> DataFrame:
+    """``doc_id``, ``source_id`` and the ``anchors`` of each chain, as their numbers end to end."""
+    shortest = settings.min_chain_words()
 
     def chains_of(places: np.ndarray) -> list[list[int]]:
         anchors = merge_seeds(places >> 32, places & 0xFFFFFFFF, seed_words, settings.window)
-        whole = chain_anchors(anchors, settings.gap_cost)
-        parts = [part for chain in whole for part in split_at_gaps(chain, reach)]
+        whole = chain_anchors(anchors, settings.gap_cost) if len(anchors) > 1 else [anchors]
+        parts = [part for chain in whole for part in split_at_gaps(chain, settings.max_gap)]
         long_enough = [part for part in parts if _end_of(part) - part[0].ours >= shortest]
         return [np.ravel(part).tolist() for part in _without_covered(long_enough)]
 
@@ -206,8 +217,38 @@ def _chain_and_align(
         chains = [chains_of(places.values.to_numpy()) for places in pairs]
         return pa.array(chains, pa.list_(pa.list_(pa.int32())))
 
+    both_places = F.shiftleft(F.col("place").cast("long"), 32) + F.col("source_place")
+    extent = F.max("place") + seed_words - F.min("place")
+    return (
+        matches.where(F.col("doc_id") != F.col("source_id"))
+        .groupBy("doc_id", "source_id")
+        .agg(F.collect_set(both_places).alias("places"), extent.alias("extent"))
+        .where(F.col("extent") >= shortest)
+        .select("doc_id", "source_id", F.explode(chain("places")).alias("anchors"))
+    )
+
+
+def _word_codes(texts: DataFrame, chains: DataFrame) -> DataFrame:
+    """``doc_id``, a ``hash`` and the packed ``codes`` of all words, for the texts in a chain."""
+
+    def encode(some: pa.Array) -> pa.Array:
+        words = split_words(some, WHITE_SPACE)
+        offsets = pa.py_buffer((_CODE_BYTES * words.first_word).astype(np.int32))
+        packed = pa.py_buffer(words.hashes().astype(np.uint32))
+        return pa.Array.from_buffers(pa.binary(), len(some), [None, offsets, packed])
+
+    ids = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    needed = lookup(texts, broadcast_if_small(materialize(ids, "ids")), "doc_id", "left_semi")
+    codes = per_text(encode, "binary")("text").alias("codes")
+    return needed.select("doc_id", F.xxhash64("text").alias("hash"), codes).distinct()
+
+
+def _align(chains: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The passages along the chains. Each chain takes only the words around it from its texts."""
+    reach, schema = settings.max_gap, arrow_schema(PASSAGES)
+
     def passages_of(row: dict) -> Iterator[dict]:
-        ours, theirs = (np.frombuffer(row[side], np.uint32) for side in ("words", "source_words"))
+        ours, theirs = (np.frombuffer(row[side], np.uint32) for side in ("codes", "source_codes"))
         origin, source_origin = row["start"], row["source_start"]
         anchors = (np.reshape(row["anchors"], (-1, 3)) - [origin, source_origin, 0]).tolist()
         for found in align_chain(ours, theirs, anchors, settings.max_gap_edits, reach):
@@ -222,56 +263,21 @@ def _chain_and_align(
                 }
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [passage for row in batch.to_pylist() for passage in passages_of(row)]
+        for some in (batch[rows] for batch in batches for rows in text_chunks(batch["codes"])):
+            found = [passage for row in some.to_pylist() for passage in passages_of(row)]
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    both_places = F.shiftleft(F.col("place").cast("long"), 32) + F.col("source_place")
-    pairs = matches.where(F.col("doc_id") != F.col("source_id")).groupBy("doc_id", "source_id")
-    pairs = pairs.agg(
-        F.collect_set(both_places).alias("places"),
-        (F.max("place") + seed_words - F.min("place")).alias("extent"),
-    )
-    chains = pairs.where(F.col("extent") >= shortest).select(
-        "doc_id", "source_id", F.explode(chain("places")).alias("anchors")
-    )
-    chains = ScratchTable(chains, "chains")
-    ours = _with_words(chains.rows, chains.rows, texts, "doc_id", 0, reach)
-    both = _with_words(
-        ours.withColumnsRenamed({"hash": "text_hash", "first": "start", "codes": "words"}),
-        chains.rows,
-        texts,
-        "source_id",
-        1,
-        reach,
-    ).withColumnsRenamed({"hash": "source_hash", "first": "source_start", "codes": "source_words"})
-    passages = materialize(both.mapInArrow(align, PASSAGES), "passages")
-    chains.drop()
-    return passages
-
-
-def _with_words(
-    rows: DataFrame, chains: DataFrame, texts: DataFrame, key: str, side: int, reach: int
-) -> DataFrame:
-    """Add what lies around each row's ``anchors`` in the text of ``key``, their ``side`` 0 or 1.
-
-    That is the text's ``hash``, and the packed ``codes`` of its words from number ``first``.
-    """
-
-    def encode(some: pa.Array) -> pa.Array:
-        words = split_words(some, WHITE_SPACE)
-        offsets = pa.py_buffer((_CODE_BYTES * words.first_word).astype(np.int32))
-        packed = pa.py_buffer(words.hashes().astype(np.uint32))
-        return pa.Array.from_buffers(pa.binary(), len(some), [None, offsets, packed])
-
-    coded = texts.select(F.col("doc_id").alias(key), "text")
-    coded = lookup(coded, broadcast_if_small(chains.select(key)), key, "left_semi").select(
-        key, F.xxhash64("text").alias("hash"), per_text(encode, "binary")("text").alias("codes")
-    )
-    first = F.greatest(F.col("anchors")[side] - reach, F.lit(0))
-    end = F.element_at("anchors", side - 3) + F.element_at("anchors", -1) + reach
-    codes = F.substring("codes", _CODE_BYTES * first + 1, _CODE_BYTES * (end - first))
-    return lookup(rows, coded.distinct(), key).withColumns({"first": first, "codes": codes})
+    sides = [
+        ("doc_id", "text_hash", "codes", "start"),
+        ("source_id", "source_hash", "source_codes", "source_start"),
+    ]
+    for side, (key, text_hash, codes, start) in enumerate(sides):
+        first = F.greatest(F.col("anchors")[side] - reach, F.lit(0))
+        end = F.element_at("anchors", side - 3) + F.element_at("anchors", -1) + reach
+        around = F.substring(codes, _CODE_BYTES * first + 1, _CODE_BYTES * (end - first))
+        chains = lookup(chains, coded.toDF(key, text_hash, codes), key)
+        chains = chains.withColumns({start: first, codes: around})
+    return chains.mapInArrow(align, PASSAGES)
 
 
 def _doubtful_starts(
