@@ -101,7 +101,7 @@ _BEFORE = {
     "payment_cue": r"\b(?:card|visa|mastercard|amex|karte|carte|tarjeta)\b\D*\z",
     "identity_cue": r"\b(?:ssn|social security|tax id)\b\D*\z",
     "credential_cue": r"(?:pass(?:word|wort|wd)?|pwd|secret|token|[_ -]key|bearer)\W{1,5}\z",
-    "reference_cue": r"\b(?:order|invoice|isbn|sku|ref|tracking|serial|version|commit)\b\D{0,9}\z",
+    "ordering_cue": r"\b(?:order|invoice|isbn|sku|ref|tracking|serial|version|commit)\b\D{0,9}\z",
     "assigned": r"""(?:= ?["']?|: ?["'])\z""",
     "after_number": r"\d[.,:/-]\z",
     "after_country_code": r"\+\d{1,3} \z",

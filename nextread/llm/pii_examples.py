@@ -26,7 +26,7 @@ _PLACEHOLDERS = {
 
 # What may stand before and after a value. Alternatives are divided by "|", here and below.
 _NEUTRAL = "|it is |see |and then |was |here: |from (|und |de la "
-_REFERENCE = "order |invoice no. |ref: |tracking number |serial |SKU "
+_ORDERING = "order |invoice no. |ref: |tracking number |serial |SKU "
 _CONTACT = "call |call me on |phone: |Tel. |mobile |fax |Telefon |contact "
 _PAYMENT = "card |card number: |Visa |paid by card |carte "
 _IDENTITY = "SSN |ssn: |social security number |tax ID "
@@ -48,19 +48,19 @@ _SHAPES = (
     ("card", f"{_NEUTRAL}|{_PAYMENT}", "4### #### #### ###$|5###-####-####-###$|4###########$"),
     ("card", _PAYMENT, "4###############|5### #### #### ####|37## ###### #####"),
     (None, _NEUTRAL, "################|1############|978##########|19## 19## 20## 20##"),
-    (None, _REFERENCE, "4###############|####-####-####-####|##################"),
+    (None, _ORDERING, "4###############|####-####-####-####|##################"),
     ("phone", f"{_NEUTRAL}|{_CONTACT}", "(!##) !##-####|!##-!##-####|+1 (!##) !##-####"),
     ("phone", f"{_NEUTRAL}|{_CONTACT}", "0# ## ## ## ##|0## #### ####|!##.!##.####"),
     ("phone", _CONTACT, "!#########|!##-####|0###/#######|!## !## ####|!## ## ## ##|0#### ######"),
     (None, _NEUTRAL, "20##-0#-1#|1#.0#.19##|19##-20##|##.##|###.####|## ### ###|##########|##-##"),
     (None, _NEUTRAL, "!##-###|##/##|### ###|#### ####|## ## ##"),
-    (None, _REFERENCE, "###-###-####|##########|#########|###-##-####|####-######"),
+    (None, _ORDERING, "###-###-####|##########|#########|###-##-####|####-######"),
     ("national_id", f"{_NEUTRAL}|{_IDENTITY}", "###-##-####"),
     ("national_id", _IDENTITY, "#########|### ## ####"),
     (None, _NEUTRAL, "#########|0.#########"),
     ("bank_account", f"{_NEUTRAL}|IBAN ", "DE## #### #### #### #### ##|GB##^^^^##############"),
     ("bank_account", f"{_NEUTRAL}|IBAN ", "FR#########################|NL## ^^^^ #### #### ##"),
-    (None, f"{_NEUTRAL}|{_REFERENCE}", "X^##########|Q^## #### ####|Z^##&&&&&&&&&&&&&&"),
+    (None, f"{_NEUTRAL}|{_ORDERING}", "X^##########|Q^## #### ####|Z^##&&&&&&&&&&&&&&"),
     ("secret", f"{_NEUTRAL}|{_CREDENTIAL}", f"AKIA{'&' * 16}|AKIA{'^' * 16}|ghp_#{'*' * 35}"),
     ("secret", _CREDENTIAL, f"{'%' * 18}|{'%' * 32}|{'%' * 40}|#{'*' * 23}"),
     ("secret", f"{_ASSIGNED}|password: ", "^?????##|??????#|**#*****#***"),
