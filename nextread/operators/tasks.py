@@ -20,17 +20,19 @@ def block_count(spark: SparkSession, size: int, max_block: int, min_block: int =
     return max(math.ceil(size / max_block), to_fill_cores, 2)
 
 
+def task_limit(spark: SparkSession, waves: int = 4) -> int:
+    """The most tasks for a stage: the session's shuffle partitions, or ``waves`` per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, waves * spark.sparkContext.defaultParallelism)
+
+
 def by_tile(rows: DataFrame, tiles: int) -> GroupedData:
     """Rows grouped by their ``tile``, a number from 0.
 
     Tiles are small to move and slow to compute. They are dealt out to tasks by number, because
     hashing would put several in some tasks and adaptive execution would then merge those.
     """
-    spark = rows.sparkSession
-    limit = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        4 * spark.sparkContext.defaultParallelism,
-    )
+    limit = task_limit(rows.sparkSession)
     numbered = rows.withColumn("tile", rows["tile"].cast("int"))
     return numbered.repartitionById(min(tiles, limit), "tile").groupBy("tile")
 

@@ -40,6 +40,8 @@ logger = logging.getLogger(__name__)
 _GROWTH = 8
 # Bounds are widened by this share of the highest possible score, to cover rounding.
 _ROUNDING = 1e-9
+# Seeding k-means carefully takes time in the square of the cells, on a single machine.
+_MAX_SEEDED_CELLS = 512
 
 
 class _Cells(NamedTuple):
@@ -230,7 +232,9 @@ def _cluster(catalogue: _Cells, index: IndexSettings) -> tuple[np.ndarray, _Cell
     stride = max(catalogue.sizes[0] // (count * index.sample_per_cell), 1)
     sample = catalogue.items.where(hash_bucket("item_id", stride) == 0)
     points = sample.select(array_to_vector("vector").alias("features"))
-    centroids = np.array(KMeans(k=count, maxIter=6, seed=1).fit(points).clusterCenters())
+    start = "k-means||" if count <= _MAX_SEEDED_CELLS else "random"
+    model = KMeans(k=count, initMode=start, maxIter=6, seed=1).fit(points)
+    centroids = np.array(model.clusterCenters())
     nearest = _best_cells(centroids, 1, bonus=-0.5 * (centroids**2).sum(axis=1))[0]
     items = materialize(catalogue.items.withColumn("cell", nearest), "cells")
     return centroids, _Cells(items, _count_per_cell(items, len(centroids)))
