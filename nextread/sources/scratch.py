@@ -5,7 +5,6 @@ lie in one folder that it creates itself and that is removed when it exits. Most
 as the ``scratch_scope`` in which they were made ends.
 """
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
@@ -26,7 +25,7 @@ _scope: ContextVar[list["ScratchTable"] | None] = ContextVar("scratch_scope", de
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made Spark's checkpoint folder if none is.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then uses its warehouse folder.
     """
     context = spark.sparkContext
     with _lock:
@@ -34,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not in_use:
             if not named and not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="nextread-"))
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            context.setCheckpointDir(named or f"{warehouse}/nextread-checkpoints")
         return named or context.getCheckpointDir()
 
 
