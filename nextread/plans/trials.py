@@ -4,16 +4,20 @@ Each is the job of its name, except that ``settings`` default to ``QUICK`` inste
 """
 
 from collections.abc import Callable
-from functools import partial, update_wrapper
+from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nextread.plans import factors, features, handovers, ranking, recommender
 from nextread.settings import QUICK
 
 
 def _small(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    return update_wrapper(partial(job, settings=QUICK), job)
+    @wraps(job)
+    def trial(spark: SparkSession, input_dir: str, *folders: str, **options: object) -> DataFrame:
+        return job(spark, input_dir, *folders, **{"settings": QUICK} | options)
+
+    return trial
 
 
 als_factors = _small(factors.als_factors)
