@@ -31,7 +31,8 @@ def find_jobs() -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
     }
 
 
