@@ -1,8 +1,8 @@
 """Toxicity by a classifier chain (Read et al. 2011).
 
-One linear model per category reads a text's hashed words and the probabilities of all earlier
-categories. In training those probabilities are out-of-fold predictions, so a later model learns
-how far to trust the earlier ones on texts that they have not seen.
+One linear model per category reads a text's hashed words, its recurring stems and the probabilities
+of all earlier categories. In training those probabilities are out-of-fold predictions, so a later
+model learns how far to trust the earlier ones on texts that they have not seen.
 
 The chain is fitted on a bounded sample. Scoring is one scan of all texts, without a shuffle.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nextread.llm.fitting import log_loss, minimize, sigmoid
 from nextread.llm.frames import add_fields, labelled_sample, list_array, per_text
-from nextread.llm.words import NOT_ALPHANUMERIC, split_words
+from nextread.llm.words import NOT_ALPHANUMERIC, Words, hash_ranges, split_words
 from nextread.operators.ordering import top_k
 from nextread.sources.scratch import scratch_scope
 
@@ -29,6 +29,9 @@ CATEGORY_TERMS = {
     "profanity": ("asshole", "bastard", "bitch", "fuck", "fucking", "shit"),
     "insult": ("dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid", "ugly"),
 }
+# A stem is a word's first few bytes. It recurs if two words, and one in ``STEM_RARITY``, have it.
+STEM_BYTES = (4, 5, 6, 7)
+STEM_RARITY = 500
 # Words are looked up this many at a time, which keeps working arrays small.
 _BLOCK_WORDS = 1 << 18
 
@@ -104,9 +107,14 @@ class ClassifierChain(NamedTuple):
 
 
 def word_bags(texts: pa.Array) -> WordBags:
-    """The distinct words of each text as 31-bit hashes, ordered by text."""
+    """The distinct words and recurring stems of each text as 31-bit hashes, ordered by text.
+
+    Stems let the many forms of an inflected word share their evidence, and cover forms that no
+    labelled text has. They must recur, because harmless words begin the same way now and then.
+    """
     words = split_words(texts, NOT_ALPHANUMERIC)
-    keys = np.sort(words.owners() << 32 | (words.hashes() >> 33).astype(np.int64))
+    stems = [_recurring_stems(words, size) for size in STEM_BYTES]
+    keys = np.sort(np.concatenate([_keys(words.owners(), words.hashes()), *stems]))
     keys = keys[np.diff(keys, prepend=-1) != 0]
     return WordBags(len(texts), keys >> 32, keys.astype(np.int32))
 
@@ -168,6 +176,19 @@ def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5)
     return docs.where(chain.probabilities("text")[chain.categories[-1]] <= threshold)
 
 
+def _keys(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each text's number in the high half of a long, and a 31-bit code in the low half."""
+    return owners << 32 | (hashes >> 33).astype(np.int64)
+
+
+def _recurring_stems(words: Words, size: int) -> np.ndarray:
+    """The keys of recurring stems of ``size`` bytes, which differ from those of equal words."""
+    longer = np.flatnonzero(words.ends - words.starts > size)
+    hashes = ~hash_ranges(words.data, words.starts[longer], words.starts[longer] + size)
+    keys, counts = np.unique(_keys(words.owners()[longer], hashes), return_counts=True)
+    return keys[(counts > 1) & (counts * STEM_RARITY >= words.counts()[keys >> 32])]
+
+
 def _gather(sample: DataFrame, targets: Collection[Column]) -> tuple[WordBags, np.ndarray]:
     """The words and the targets of the sample's distinct texts, in a repeatable order.
 

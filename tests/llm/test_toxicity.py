@@ -47,6 +47,20 @@ def test_later_models_see_out_of_fold_predictions():
     assert second.earlier_weights[0] < 0
 
 
+def test_unseen_forms_of_a_stem_count_only_where_it_recurs(spark):
+    # No form occurs twice, so whole words teach nothing.
+    texts = [text_of(n, 30) + f" grunk{n}a grunk{n}b" * (n % 5 == 0) for n in range(200)]
+    labels = frame(spark, [(n, 0, 0, int(n % 5 == 0)) for n in range(200)], LABELS)
+    fitted = toxicity.fit_chain(docs_of(spark, texts), labels, CATEGORIES)
+    unseen = [
+        f"{text_of(900, 30)} Grunkish grunkery",
+        f"{text_of(901, 30)} grunkish",
+        f"grunkish {text_of(902, 5_000)} grunkery",
+    ]
+    found = by_id(toxicity.score_toxicity(docs_of(spark, unseen), fitted))
+    assert [row["rejected"] for row in found.values()] == [True, False, False]
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark):
     docs, labels = (read_table(spark, sample_folder("sf0.1"), n) for n in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
@@ -54,7 +68,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     judged = toxicity.score_toxicity(docs, fitted).join(labels.where(is_held_out), "doc_id")
     rates = dict(judged.groupBy("toxic").agg(F.avg(F.col("rejected").cast("int"))).collect())
     assert fitted.categories == ("threat", "profanity", "insult", "implicit", "toxic")
-    assert rates[1] > 0.8 and rates[0] < 0.01
+    assert rates[1] > 0.9 and rates[0] < 0.01
 
 
 def test_odd_rows_keep_their_columns_and_are_not_rejected(spark, chain):
