@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from nextread.llm.frames import attach, broadcast_if_small, unused_name
 from nextread.operators.joins import union_all
 from nextread.operators.ordering import number_rows
-from nextread.sources.scratch import ScratchTable, materialize
+from nextread.sources.scratch import ScratchTable, materialize, materialize_result
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -54,7 +54,7 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     The result has ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's
     ``target``, ``copies`` and the words so ``taken``. A source misses its target by at most half
     of one document. Null and blank texts have size 0 and are never taken. Each repeated row
-    counts, and equal rows are rounded together, as one document. No rows give no rows.
+    is a document of its own, so equal rows may differ by one copy. No rows give no rows.
     """
     sized, sources, raised = _round_copies(docs, weights, settings)
     decided = _add_copies(sized.rows, F.col("unit"), sources, raised, "share", "copies")
@@ -145,7 +145,10 @@ def _unit(settings: MixSettings) -> Column:
 def _round_copies(
     docs: DataFrame, weights: Weights, settings: MixSettings
 ) -> tuple[ScratchTable, DataFrame, DataFrame]:
-    """The rows' sizes, the sources' targets and rates, and the units that get an extra copy."""
+    """The rows' sizes, the sources' targets and rates, and the units that get an extra copy.
+
+    A ``unit`` stands for some equal ``rows``, of which ``raised`` are rounded up.
+    """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or settings.fan_in < 2:
         raise ValueError("mixing needs weights, none negative, and a fan_in of at least 2")
@@ -159,15 +162,25 @@ def _round_copies(
     widest = sources.agg(F.max("leaves")).first()[0] or 1
     sources = broadcast_if_small(sources, F.octet_length("source"))
 
-    units = sized.rows.where(F.col("size") > 0).groupBy("source", "unit")
-    units = attach(units.agg(F.sum("size").alias("size")), sources, "share", source=F.col("source"))
-    mass = F.col("share.rate") % 1 * F.col("size")
+    units = sized.rows.where(F.col("size") > 0).groupBy("source", "unit", "size")
+    units = attach(units.agg(F.count("*").alias("rows")), sources, "share", source=F.col("source"))
+    raised = materialize_result(lambda: _raise_units(units, widest, settings), "raised")
+    return sized, sources, broadcast_if_small(raised)
+
+
+def _raise_units(units: DataFrame, nodes: int, settings: MixSettings) -> DataFrame:
+    """Equal rows first pool their fractions, which leaves at most one of them for the tree."""
+    due = F.col("share.rate") % 1 * F.col("rows")
+    mass = due % 1 * F.col("size")
     undecided = units.where(mass > 0).select(
         "source",
         F.pmod("unit", "share.leaves").alias("node"),
         F.struct("unit", "size", mass).cast(_UNDECIDED).alias("open"),
     )
-    return sized, sources, broadcast_if_small(_reduce_tree(undecided, widest, settings))
+    pooled = units.where(F.col("rows") > 1).select("unit", "rows", F.floor(due).alias("raised"))
+    drawn = _reduce_tree(undecided, nodes, settings).select("unit", F.lit(1), F.lit(1))
+    totals = F.max("rows").alias("rows"), F.sum("raised").alias("raised")
+    return pooled.union(drawn).groupBy("unit").agg(*totals).where(F.col("raised") > 0)
 
 
 def _reduce_tree(undecided: DataFrame, nodes: int, settings: MixSettings) -> DataFrame:
@@ -178,25 +191,43 @@ def _reduce_tree(undecided: DataFrame, nodes: int, settings: MixSettings) -> Dat
         folded = groups.toDF("source", "node", "entries").select(
             "source", "node", pivot(F.col("entries"), settings.seed + len(levels)).alias("fold")
         )
-        levels.append(ScratchTable(folded, "pivots"))
+        levels.append(materialize(folded, "pivots"))
         if nodes == 1:
             break
         parent = F.floor(F.col("node") / settings.fan_in).alias("node")
-        undecided = levels[-1].rows.select("source", parent, "fold.open")
+        undecided = levels[-1].select("source", parent, "fold.open")
         nodes = -(-nodes // settings.fan_in)
-    last = levels[-1].rows.select("fold.open.*").where(2 * F.col("mass") >= F.col("size"))
-    raised = [level.rows.select(F.explode("fold.raised").alias("unit")) for level in levels]
-    raised = materialize(union_all([*raised, last.select("unit")]).distinct(), "raised")
-    for level in levels:
-        level.drop()
-    return raised
+    last = levels[-1].select("fold.open.*").where(2 * F.col("mass") >= F.col("size"))
+    raised = [level.select(F.explode("fold.raised").alias("unit")) for level in levels]
+    return union_all([*raised, last.select("unit")])
 
 
 def _add_copies(
     rows: DataFrame, unit: Column, sources: DataFrame, raised: DataFrame, share: str, copies: str
 ) -> DataFrame:
     """Add the row's source as a struct named ``share``, and its number of ``copies``."""
-    extra = unused_name()
-    rows = attach(attach(rows, sources, share, source=F.col("source")), raised, extra, unit=unit)
-    whole = F.floor(F.col(share)["rate"]).cast("int")
-    return rows.withColumn(copies, whole + F.col(extra).isNotNull().cast("int")).drop(extra)
+    extra, rate = unused_name(), F.col(share)["rate"]
+    rows = attach(rows, raised, extra, unit=unit)
+    if not raised.where(F.col("raised") < F.col("rows")).isEmpty():
+        rows = _divide_equal_rows(rows, extra)
+    rows = attach(rows, sources, share, source=F.col("source"))
+    rounded = F.when(F.col(extra).isNull(), F.floor(rate)).otherwise(F.ceil(rate))
+    return rows.withColumn(copies, rounded.cast("int")).drop(extra)
+
+
+def _divide_equal_rows(rows: DataFrame, extra: str) -> DataFrame:
+    """Keep the struct ``extra`` on only as many of a unit's rows as are raised.
+
+    The rows are numbered in sorted ranges, so a unit of any size is spread over tasks. Their
+    arrival orders only rows that agree in every column, and so never shows in the result.
+    """
+    is_divided = F.coalesce(F.col(extra)["raised"] < F.col(extra)["rows"], F.lit(False))
+    arrival = F.monotonically_increasing_id().alias("arrival")
+    divided = rows.where(is_divided).select(F.struct("*").alias("row"), arrival)
+    divided, row = ScratchTable(divided, "repeats"), F.col("row")
+    order = [row[extra]["unit"], F.xxhash64(row.cast("string")), "arrival"]
+    numbered = number_rows(divided.rows, order, "turn").rows
+    divided.drop()
+    kept = F.when(F.col("turn") % row[extra]["rows"] < row[extra]["raised"], row[extra])
+    settled = numbered.select(row.withField(extra, kept).alias("row")).select("row.*")
+    return rows.where(~is_divided).union(settled)

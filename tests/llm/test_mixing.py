@@ -72,6 +72,22 @@ def test_the_mix_repeats_odd_rows_as_planned(spark):
     assert all(has_extras(row, "size", "unit", "share", "copies") for row in mixed)
 
 
+@pytest.mark.parametrize("repeated_id", [0, None])
+def test_a_third_of_the_rows_being_equal_still_meets_the_targets(spark, repeated_id):
+    rows = [(repeated_id, "x", "a b c d", i) for i in range(1000)]
+    rows += [(i // 3, "y", "a b c d", i) for i in range(1000, 3000)]
+    docs = with_extras(frame(spark, rows, f"{DOCS}, turn int"), "row", "arrival", "_range")
+    plan = mixing.plan_mix(docs, [1, 2]).groupBy("source", "target")
+    totals = plan.agg(F.sum("taken"), F.count("*"), F.min("copies"), F.max("copies"))
+    assert tuples(totals) == [("x", 6000, 6000, 1000, 1, 2), ("y", 12_000, 12_000, 2000, 1, 2)]
+    mixed = mixing.mix_sources(docs, [1, 2])
+    assert tuples(mixed.groupBy("source").count()) == [("x", 1500), ("y", 3000)]
+    assert has_extras(mixed.where("source = 'x'").first().asDict(), "row", "arrival", "_range")
+    with session_options(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": "3"}):
+        again = mixing.mix_sources(docs.repartition(7), [1, 2])
+        assert tuples(again.select("turn", "copy")) == tuples(mixed.select("turn", "copy"))
+
+
 def test_job_meets_every_target_without_python(spark, sample):
     result = jobs.source_mix(spark, sample)
     plan = to_pandas(result)
