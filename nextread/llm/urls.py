@@ -1,7 +1,8 @@
 """Judging URLs by allow and block rules, and otherwise by a weighted vocabulary.
 
 An Aho-Corasick automaton finds all terms in one pass over a URL. One strict term blocks it, and so
-do several distinct soft terms whose weights add up. It all takes one scan, without a shuffle.
+do several distinct soft terms whose weights add up. Rules are looked up by host, so a long block
+list costs a URL no more than a short one. It all takes one scan, without a shuffle.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -54,6 +55,13 @@ SOFT_TERMS = {
     "webcam": 1.0,
 }
 
+_FINDINGS = """
+    strict_terms array<string>, soft_terms array<string>, soft_weight double,
+    rule string, verdict string
+"""
+_NON_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+_ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
+
 
 class Rule(NamedTuple):
     """A ``verdict``, allow or block, for a host and its subdomains, under a path prefix."""
@@ -73,6 +81,47 @@ class Vocabulary:
     min_soft_weight: float = 2.0
 
 
+class RuleIndex:
+    """Rules by their host."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self._by_host = {}
+        for verdict, host, path in rules:
+            self._by_host.setdefault(host.translate(_ASCII_LOWER), []).append((path, verdict))
+        self._most_labels = max((host.count(".") + 1 for host in self._by_host), default=0)
+
+    def decide(self, host: str, path: str) -> tuple[str | None, str | None]:
+        """The longest rule that fits, as its host and path, and its verdict."""
+        labels = host.rsplit(".", self._most_labels)
+        fitting = [
+            (len(domain + prefix), len(domain), domain + prefix, verdict)
+            for domain in (".".join(labels[first:]) for first in range(len(labels)))
+            for prefix, verdict in self._by_host.get(domain, ())
+            if path.startswith(prefix)
+        ]
+        return max(fitting)[2:] if fitting else (None, None)
+
+
+class TermFinder:
+    """An automaton over the terms of a vocabulary."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._strict, self._weights = set(vocabulary.strict), vocabulary.soft
+        self._automaton = ahocorasick.Automaton()
+        for term in [*vocabulary.soft, *vocabulary.strict]:
+            letters = _letters_of(term).strip()
+            self._automaton.add_word(letters, (len(letters), term))
+        self._automaton.make_automaton()
+
+    def describe(self, url: str) -> tuple[list[str], list[str], float]:
+        """The strict and the soft terms that stand between non-letters, and the soft weight."""
+        text = f" {_letters_of(unquote(url))} "
+        matches = self._automaton.iter(text) if len(self._automaton) else ()
+        found = {t for last, (size, t) in matches if text[last - size] == " " == text[last + 1]}
+        soft = sorted(found - self._strict)
+        return sorted(found & self._strict), soft, sum(self._weights[term] for term in soft)
+
+
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary = Vocabulary()
 ) -> DataFrame:
@@ -86,57 +135,35 @@ def judge_urls(
       in any case, and ``soft_weight`` is the latter's weight. A term counts only between
       non-letters, so "essex" doesn't hold "sex". Any non-letters may part the words of a term.
 
-    A null or empty URL has no terms and is allowed. Rows are judged one by one.
+    A null or empty URL has no terms and is allowed. Rows are judged one by one. Every task holds
+    all ``rules`` and the ``vocabulary`` in memory.
     """
     if unknown := {rule.verdict for rule in rules} - {"allow", "block"}:
         raise ValueError(f"a rule must allow or block, not {sorted(unknown)}")
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
-    judged = add_fields(pages, _find_terms(url, vocabulary))
-    judged = judged.withColumns({"host": host, "path": path})
-    judged = add_fields(judged, _longest_rule(F.col("host"), F.col("path"), rules))
+    judged = pages.withColumns({"host": host, "path": path})
+    judged = add_fields(judged, _inspect(url, RuleIndex(rules), vocabulary))
     has_soft = F.size("soft_terms") >= vocabulary.min_soft_terms
     is_heavy = F.col("soft_weight") >= vocabulary.min_soft_weight
     by_terms = F.when((F.size("strict_terms") > 0) | (has_soft & is_heavy), "block")
     return judged.withColumn("verdict", F.coalesce("verdict", by_terms, F.lit("allow")))
 
 
-def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """A struct of the ``rule`` that decides and its ``verdict``; null if no rule fits."""
-    choices = []
-    for rule in sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict))[::-1]:
-        name = rule.host.lower()
-        fits = ((host == name) | host.endswith(f".{name}")) & path.startswith(rule.path)
-        choices.append(F.when(fits, F.struct(F.lit(name + rule.path), F.lit(rule.verdict))))
-    return F.coalesce(*choices, F.lit(None)).cast("struct<rule: string, verdict: string>")
-
+def _inspect(url: Column, rules: RuleIndex, vocabulary: Vocabulary) -> Column:
+    """A struct of the ``_FINDINGS`` for a URL, whose ``host`` and ``path`` are columns."""
+    fields = pa.struct(arrow_schema(_FINDINGS))
 
-def _find_terms(url: Column, vocabulary: Vocabulary) -> Column:
-    """A struct of ``strict_terms``, ``soft_terms`` and ``soft_weight``."""
+    def scan(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        terms = TermFinder(vocabulary)
+        for columns in batches:
+            rows = zip(*(column.to_pylist() for column in columns), strict=True)
+            found = [terms.describe(whole) + rules.decide(host, path) for whole, host, path in rows]
+            yield pa.array(found, fields)
 
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        non_letters = regex.compile(r"[^\p{L}\p{M}]+")
+    return F.arrow_udf(scan, _FINDINGS).asNondeterministic()(url, "host", "path")
 
-        def normalize(text: str) -> str:
-            return non_letters.sub(" ", text.casefold())
 
-        automaton, strict = ahocorasick.Automaton(), set(vocabulary.strict)
-        for term in [*vocabulary.soft, *vocabulary.strict]:
-            letters = normalize(term).strip()
-            automaton.add_word(letters, (len(letters), term))
-        automaton.make_automaton()
-
-        def describe(address: str) -> tuple[list[str], list[str], float]:
-            text = f" {normalize(unquote(address))} "
-            matches = automaton.iter(text) if len(automaton) else ()
-            found = {t for last, (size, t) in matches if text[last - size] == " " == text[last + 1]}
-            soft = sorted(found - strict)
-            return sorted(found & strict), soft, sum(vocabulary.soft[term] for term in soft)
-
-        for urls in batches:
-            yield pa.array(map(describe, urls.to_pylist()), fields)
-
-    returns = "strict_terms array<string>, soft_terms array<string>, soft_weight double"
-    fields = pa.struct(arrow_schema(returns))
-    return F.arrow_udf(scan, returns).asNondeterministic()(url)
+def _letters_of(text: str) -> str:
+    return _NON_LETTERS.sub(" ", text.casefold())
