@@ -32,6 +32,7 @@ RECORDS = """
     payload_bytes long, payload_digest string, error string
 """
 MIN_REVISIT_BYTES = 1000
+ARCHIVE_RECORDS = 10_000
 MAX_RECORD_BYTES = 1 << 30
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -51,6 +52,8 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     captured_at: datetime | None = None,
+    archive_records: int = ARCHIVE_RECORDS,
+    rename: bool = True,
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new ``folder``.
 
@@ -58,6 +61,10 @@ def write_archives(
     more, that with the largest ``page_id`` is a response and the others are revisits of it, which
     leave the payload out. Rows that tie for the largest id are all responses, and a null id is the
     smallest. A null URL is written as ``about:blank``. Page ids travel in extension fields.
+
+    A task begins a new archive after ``archive_records`` records, so an archive doesn't grow with
+    its partition. With ``rename`` the files then get the extension ``.warc.gz``, one by one. Leave
+    that out on an object store, where renaming copies a file; ``read_archives`` takes any name.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
@@ -81,9 +88,11 @@ def write_archives(
                 yield pa.record_batch({"line": pa.array(lines, pa.binary())})
 
     lines = rows.mapInArrow(compress, "line binary").select(F.col("line").cast("string"))
-    lines.write.text(folder, compression="none", lineSep="\0")
+    writer = lines.write.option("maxRecordsPerFile", archive_records)
+    writer.text(folder, compression="none", lineSep="\0")
     originals.drop()
-    _name_as_archives(pages.sparkSession, folder)
+    if rename:
+        _name_as_archives(pages.sparkSession, folder)
 
 
 def read_archives(

@@ -100,3 +100,14 @@ def test_records_of_other_writers():
     (found,) = read_bytes(gzip.compress(f"{header}content-length: 3\r\n\r\nabc\r\n\r\n".encode()))
     assert (found["record_type"], found["payload"]) == ("resource", b"abc")
     assert (found["payload_digest"], found["page_id"]) == (digest, None)
+
+
+@pytest.mark.parametrize("rename", [True, False])
+def test_one_large_partition_is_cut_into_several_archives(spark, tmp_path, rename):
+    rows = [(page_id, None, f"<p>{page_id}</p>") for page_id in range(25)]
+    pages, folder = frame(spark, rows, "page_id long, url string, html string"), tmp_path / "out"
+    warc.write_archives(pages.coalesce(1), str(folder), archive_records=10, rename=rename)
+    records = warc.read_archives(spark, str(folder))
+    assert sorted(size for _, size in records.groupBy("archive").count().collect()) == [5, 10, 10]
+    assert sorted((row.page_id, None, row.payload.decode()) for row in records.collect()) == rows
+    assert len(list(folder.glob("*.warc.gz"))) == (3 if rename else 0)
