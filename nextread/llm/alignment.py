@@ -6,10 +6,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Words that an extension may skip in either text, cheapest first.
-_JUMPS = sorted(((ours, theirs) for ours in range(4) for theirs in range(4)), key=max)[1:]
-# An extension takes a jump only if this many equal words follow for each edit that it costs.
-_MATCHES_PER_EDIT = 4
+# Keeps an identity that is exactly at its bound from being rounded below it.
+ROUNDING = 1e-6
+
+# A place in our text, the place in theirs, and the edits up to there.
+_Point = tuple[int, int, int]
 
 
 class Anchor(NamedTuple):
@@ -34,6 +35,20 @@ class Alignment(NamedTuple):
         return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start)
 
 
+class Rule(NamedTuple):
+    """An alignment counts with ``min_words`` of our text and ``min_identity``."""
+
+    min_words: int
+    min_identity: float
+    max_edits: int
+    reach: int
+
+    def accepts(self, words: np.ndarray, source_words: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """Whether ranges of these sizes with so many edits count."""
+        longer = np.maximum(words, source_words)
+        return (words >= self.min_words) & (longer - edits >= self.min_identity * longer - ROUNDING)
+
+
 class PrefixMaximum:
     """A Fenwick tree: the largest entry in any first few slots, in logarithmic time."""
 
@@ -112,28 +127,33 @@ def split_at_gaps(chain: Sequence[Anchor], max_gap: int) -> Iterator[Sequence[An
 
 
 def align_chain(
-    ours: np.ndarray, theirs: np.ndarray, chain: Sequence[Anchor], max_edits: int, reach: int
-) -> list[Alignment]:
-    """Align two arrays of word codes along a chain.
+    ours: np.ndarray, theirs: np.ndarray, chain: Sequence[Anchor], rule: Rule
+) -> Iterator[Alignment]:
+    """The alignments of two arrays of word codes along a chain that ``rule`` accepts.
 
     The words of every anchor are compared, and the gaps between anchors are aligned exactly. A gap
     that needs more than ``max_edits`` ends one alignment and begins another, so that text of its
     own is not taken for part of a repeat. Each is extended by up to ``reach`` words on both sides.
     """
-    pieces = []
+    if not _share_enough_words(ours, theirs, rule):
+        return
+    path, edits = [], 0
     for start, source_start, size in chain:
         end, source_end = start + size, source_start + size
         if end > len(ours) or source_end > len(theirs):
             break
-        edits = int(np.count_nonzero(ours[start:end] != theirs[source_start:source_end]))
-        if pieces:
-            last = pieces[-1]
-            gaps = ours[last.end : start].tolist(), theirs[last.source_end : source_start].tolist()
-            if (cost := edit_distance(*gaps)) <= max_edits:
-                start, source_start = last.start, last.source_start
-                edits += cost + pieces.pop().edits
-        pieces.append(Alignment(start, end, source_start, source_end, edits))
-    return [_extend(piece, ours, theirs, reach) for piece in pieces]
+        if path:
+            here, there, _ = path[-1]
+            cost = edit_distance(ours[here:start].tolist(), theirs[there:source_start].tolist())
+            edits += cost
+            if cost > rule.max_edits:
+                yield from _extend(path, ours, theirs, rule)
+                path, edits = [], 0
+        path.append((start, source_start, edits))
+        edits += int(np.count_nonzero(ours[start:end] != theirs[source_start:source_end]))
+        path.append((end, source_end, edits))
+    if path:
+        yield from _extend(path, ours, theirs, rule)
 
 
 def edit_distance(ours: Sequence[int], theirs: Sequence[int]) -> int:
@@ -151,30 +171,66 @@ def edit_distance(ours: Sequence[int], theirs: Sequence[int]) -> int:
     return len(theirs) + rises.bit_count() - falls.bit_count()
 
 
-def _extend(piece: Alignment, ours: np.ndarray, theirs: np.ndarray, reach: int) -> Alignment:
-    before = _walk(ours[: piece.start][::-1][:reach], theirs[: piece.source_start][::-1][:reach])
-    after = _walk(ours[piece.end :][:reach], theirs[piece.source_end :][:reach])
-    return Alignment(
-        piece.start - before[0],
-        piece.end + after[0],
-        piece.source_start - before[1],
-        piece.source_end + after[1],
-        piece.edits + before[2] + after[2],
-    )
-
-
-def _walk(our_words: np.ndarray, their_words: np.ndarray) -> tuple[int, int, int]:
-    """How far two sequences keep agreeing but for small edits: in each, and with how many."""
-    ours, theirs = our_words.tolist(), their_words.tolist()
-    here = there = edits = 0
-    while True:
-        while here < len(ours) and there < len(theirs) and ours[here] == theirs[there]:
-            here, there = here + 1, there + 1
-        for jump in _JUMPS:
-            needed, ahead, beyond = _MATCHES_PER_EDIT * max(jump), here + jump[0], there + jump[1]
-            following = ours[ahead : ahead + needed]
-            if len(following) == needed and following == theirs[beyond : beyond + needed]:
-                here, there, edits = ahead, beyond, edits + max(jump)
-                break
-        else:
-            return here, there, edits
+def _share_enough_words(ours: np.ndarray, theirs: np.ndarray, rule: Rule) -> bool:
+    """Whether some range of ours could count, if the order of their words didn't matter."""
+    if len(ours) < rule.min_words or not len(theirs):
+        return False
+    known = np.sort(theirs)
+    is_shared = known.take(known.searchsorted(ours), mode="clip") == ours
+    surplus = np.cumulative_sum(is_shared - rule.min_identity, include_initial=True)
+    best = (surplus[rule.min_words :] - np.minimum.accumulate(surplus[: -rule.min_words])).max()
+    return best >= -ROUNDING
+
+
+def _extend(
+    path: list[_Point], ours: np.ndarray, theirs: np.ndarray, rule: Rule
+) -> Iterator[Alignment]:
+    """A path of anchors' starts and ends, extended; or if that doesn't count, its parts that do."""
+
+    def walk(our_words: np.ndarray, their_words: np.ndarray) -> tuple[list[_Point], int]:
+        sides = our_words[: rule.reach].tolist(), their_words[: rule.reach].tolist()
+        return _walk(*sides, rule.max_edits)
+
+    def between(start: np.ndarray, end: np.ndarray) -> Alignment:
+        return Alignment(*map(int, (start[0], end[0], start[1], end[1], end[2] - start[2])))
+
+    first, last, points = path[0], path[-1], np.array(path)
+    before, best_start = walk(ours[: first[0]][::-1], theirs[: first[1]][::-1])
+    after, best_end = walk(ours[last[0] :], theirs[last[1] :])
+    starts, ends = points[0] - before, points[-1] + after
+    if rule.accepts(*ends[best_end] - starts[best_start]):
+        yield between(starts[best_start], ends[best_end])
+        return
+    ends = np.concatenate([points[1::2], ends])
+    for start in np.concatenate([starts[::-1], points[::2]]):
+        accepted = np.flatnonzero(rule.accepts(*(ends - start).T))
+        if len(accepted):
+            yield between(start, ends[accepted[-1]])
+            ends = ends[ends[:, 0] > ends[accepted[-1], 0]]
+
+
+def _walk(ours: list[int], theirs: list[int], max_drop: int) -> tuple[list[_Point], int]:
+    """Where an alignment from the start of two sequences may end, and which of those is best.
+
+    It scores its equal words less its edits, and may end where no score so far was higher. Each
+    further edit advances every diagonal as far as it goes, until its score is more than
+    ``max_drop`` below the best (Zhang et al. 2000).
+    """
+    stops, best, top, edits = [], 0, 0, 0
+    front, our_size, their_size = {0: (0, 0)}, len(ours), len(theirs)
+    while front:
+        following = {}
+        for shift, (begin, score) in front.items():
+            here, end = begin, min(our_size, their_size - shift)
+            while here < end and ours[here] == theirs[here + shift]:
+                here += 1
+            score += here - begin
+            if score >= top:
+                best, top = len(stops) if score > top else best, score
+                stops.append((here, here + shift, edits))
+            if score > top - max_drop and score + end - here > top:
+                for diagonal, place in (shift, here + 1), (shift - 1, here + 1), (shift + 1, here):
+                    if (place, score - 1) > following.get(diagonal, ()):
+                        following[diagonal] = place, score - 1
+        front, edits = following, edits + 1
+    return stops, best

@@ -1,6 +1,6 @@
 """Removing passages that repeat across documents, verbatim or lightly edited.
 
-1. **Seed.** Each text emits the winnowed hashes of its word k-mers (Schleimer et al. 2003).
+1. **Seed.** Each text emits the hashes of its word k-mers, so short that edits can't hit them all.
 2. **Join.** Each seed is matched with its first occurrence in the corpus. A passage that a million
    documents share so gives a million matches per seed, not their square.
 3. **Chain.** The matches of two documents are chained in order, with gap costs.
@@ -9,7 +9,7 @@
 The seeds of a passage can all occur first in other documents that hold only bits of it. So where
 shared seeds still lie close together after these steps, they run once more, with every k-mer of a
 whole passage's length as a seed. Then no run of ``min_words`` words is left intact in two
-documents. An edited repeat is found if at least two of its seeds escape the edits.
+documents.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.matrices import places_in_runs
-from nextread.llm.alignment import Anchor, align_chain, chain_anchors, merge_seeds, split_at_gaps
+from nextread.llm.alignment import (
+    ROUNDING,
+    Anchor,
+    Rule,
+    align_chain,
+    chain_anchors,
+    merge_seeds,
+    split_at_gaps,
+)
 from nextread.llm.frames import (
     add_fields,
     arrow_schema,
@@ -51,14 +59,17 @@ class PassageSettings:
     """A passage has ``min_words`` or more, and ``min_identity`` of them need no edit.
 
     A seed is ``seed_words`` long, and of any ``window`` consecutive k-mers at least one is a seed.
-    A chain pays ``gap_cost`` per skipped word and skips at most ``max_gap`` at once, which is also
-    how far it is extended. A gap that needs over ``max_gap_edits`` edits divides two passages.
+    The defaults leave every passage some seeds without an edit. Longer seeds, or winnowing with a
+    wider window (Schleimer et al. 2003), cost less and miss edited passages.
+
+    A chain pays ``gap_cost`` per skipped word and skips at most ``max_gap`` at once. A gap that
+    needs over ``max_gap_edits`` edits divides two passages.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 16
+    seed_words: int = 4
+    window: int = 1
     gap_cost: float = 0.05
     max_gap: int = 64
     max_gap_edits: int = 8
@@ -67,9 +78,16 @@ class PassageSettings:
         if self.seed_words + self.window - 1 > self.min_words:
             raise ValueError("a passage must be long enough to hold a whole window of seeds")
 
-    def min_chain_words(self) -> int:
-        """Shorter chains are common phrases and aren't aligned."""
-        return min(2 * self.seed_words, self.min_words - 2 * (self.window - 1))
+    def min_seeds(self) -> int:
+        """How many seeds any passage shares with its source: an edit spoils ``seed_words``."""
+        size, edit_share = self.seed_words, 1 - self.min_identity
+        intact = self.min_words * (1 - size * edit_share) - size + 1
+        return max(int(intact + ROUNDING), 1) if self.window == 1 else 1
+
+    def rule(self) -> Rule:
+        """What the alignment accepts. A passage beyond its reach has a half that is one too."""
+        reach = max(self.max_gap, 2 * self.min_words)
+        return Rule(self.min_words, self.min_identity, self.max_gap_edits, reach)
 
 
 def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -203,14 +221,14 @@ def _chain_and_align(
 
 def _chain(matches: DataFrame, seed_words: int, settings: PassageSettings) -> DataFrame:
     """``doc_id``, ``source_id`` and the ``anchors`` of each chain, as their numbers end to end."""
-    shortest = settings.min_chain_words()
+    min_seeds = settings.min_seeds() if seed_words == settings.seed_words else 1
+    spacing = max(settings.window, seed_words + 1)
 
     def chains_of(places: np.ndarray) -> list[list[int]]:
-        anchors = merge_seeds(places >> 32, places & 0xFFFFFFFF, seed_words, settings.window)
+        anchors = merge_seeds(places >> 32, places & 0xFFFFFFFF, seed_words, spacing)
         whole = chain_anchors(anchors, settings.gap_cost) if len(anchors) > 1 else [anchors]
         parts = [part for chain in whole for part in split_at_gaps(chain, settings.max_gap)]
-        long_enough = [part for part in parts if _end_of(part) - part[0].ours >= shortest]
-        return [np.ravel(part).tolist() for part in _without_covered(long_enough)]
+        return [np.ravel(part).tolist() for part in _without_covered(parts)]
 
     @F.arrow_udf("array<array<int>>")
     def chain(pairs: pa.Array) -> pa.Array:
@@ -218,12 +236,11 @@ def _chain(matches: DataFrame, seed_words: int, settings: PassageSettings) -> Da
         return pa.array(chains, pa.list_(pa.list_(pa.int32())))
 
     both_places = F.shiftleft(F.col("place").cast("long"), 32) + F.col("source_place")
-    extent = F.max("place") + seed_words - F.min("place")
     return (
         matches.where(F.col("doc_id") != F.col("source_id"))
         .groupBy("doc_id", "source_id")
-        .agg(F.collect_set(both_places).alias("places"), extent.alias("extent"))
-        .where(F.col("extent") >= shortest)
+        .agg(F.collect_set(both_places).alias("places"))
+        .where(F.size("places") >= min_seeds)
         .select("doc_id", "source_id", F.explode(chain("places")).alias("anchors"))
     )
 
@@ -245,22 +262,20 @@ def _word_codes(texts: DataFrame, chains: DataFrame) -> DataFrame:
 
 def _align(chains: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
     """The passages along the chains. Each chain takes only the words around it from its texts."""
-    reach, schema = settings.max_gap, arrow_schema(PASSAGES)
+    rule, schema = settings.rule(), arrow_schema(PASSAGES)
 
     def passages_of(row: dict) -> Iterator[dict]:
         ours, theirs = (np.frombuffer(row[side], np.uint32) for side in ("codes", "source_codes"))
         origin, source_origin = row["start"], row["source_start"]
         anchors = (np.reshape(row["anchors"], (-1, 3)) - [origin, source_origin, 0]).tolist()
-        for found in align_chain(ours, theirs, anchors, settings.max_gap_edits, reach):
-            is_long = found.end - found.start >= settings.min_words
-            if is_long and found.identity() >= settings.min_identity:
-                yield row | {
-                    "start": origin + found.start,
-                    "end": origin + found.end,
-                    "source_start": source_origin + found.source_start,
-                    "source_end": source_origin + found.source_end,
-                    "identity": found.identity(),
-                }
+        for found in align_chain(ours, theirs, anchors, rule):
+            yield row | {
+                "start": origin + found.start,
+                "end": origin + found.end,
+                "source_start": source_origin + found.source_start,
+                "source_end": source_origin + found.source_end,
+                "identity": found.identity(),
+            }
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in text_chunks(batch["codes"])):
@@ -272,8 +287,8 @@ def _align(chains: DataFrame, coded: DataFrame, settings: PassageSettings) -> Da
         ("source_id", "source_hash", "source_codes", "source_start"),
     ]
     for side, (key, text_hash, codes, start) in enumerate(sides):
-        first = F.greatest(F.col("anchors")[side] - reach, F.lit(0))
-        end = F.element_at("anchors", side - 3) + F.element_at("anchors", -1) + reach
+        first = F.greatest(F.col("anchors")[side] - rule.reach, F.lit(0))
+        end = F.element_at("anchors", side - 3) + F.element_at("anchors", -1) + rule.reach
         around = F.substring(codes, _CODE_BYTES * first + 1, _CODE_BYTES * (end - first))
         chains = lookup(chains, coded.toDF(key, text_hash, codes), key)
         chains = chains.withColumns({start: first, codes: around})

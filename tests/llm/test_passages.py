@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -120,6 +121,27 @@ def test_a_passage_of_many_documents_links_each_once_and_edits_are_tolerated(spa
         assert 0.8 <= row.identity <= true_identity + 1e-9
 
 
+def test_short_passages_with_many_edits_are_found(spark):
+    """The texts and their corruptions are made up for the test."""
+    draw, texts, sizes = random.Random(0), [], []
+    for size, share, kind, _ in product((50, 60, 100), (0.1, 0.15, 0.2), range(3), range(8)):
+        passage, count = prose(100 + len(texts), size), int(size * share)
+        evenly = range(2, size, size // count)[:count]
+        edited = [[word] for word in passage]
+        for number, place in enumerate(draw.sample(range(4, size - 4), count) if kind else evenly):
+            inserted_or_dropped = [] if number % 2 else ["added", passage[place]]
+            edited[place] = inserted_or_dropped if kind == 2 else ["changed"]
+        sizes.append(sum(map(len, edited)))
+        for middle in passage, sum(edited, []):
+            own = prose(1000 + len(texts), 60)
+            texts.append(" ".join([*own[:30], *middle, *own[30:]]))
+    found = by_id(passages.remove_repeats(docs_of(spark, texts)))
+    for pair, size in enumerate(sizes):
+        assert found[2 * pair]["n_removed"] == 0
+        assert found[2 * pair + 1]["source_ids"] == [2 * pair]
+        assert found[2 * pair + 1]["n_removed"] == pytest.approx(size, rel=0.1)
+
+
 def test_odd_rows(spark):
     a, b = text_of(1, 90), text_of(2, 60)
     rows = [*enumerate(ODD_TEXTS), (20, "same " * 3000), (21, a), (21, a), (22, a), (22, a)]
