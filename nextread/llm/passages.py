@@ -7,9 +7,10 @@
 4. **Align.** The words along each chain are fetched as hashes, aligned and extended.
 
 The seeds of a passage can all occur first in other documents that hold only bits of it. So where
-shared seeds still lie close together after these steps, they run once more, with every k-mer of a
-whole passage's length as a seed. Then no run of ``min_words`` words is left intact in two
-documents.
+shared seeds still lie close together after these steps, they run again on brackets, the pairs of
+seeds that span a passage's length. A bracket is aligned with its first occurrence of equal width,
+and if that doesn't explain it, with all earlier ones. Then no run of ``min_words`` words is left
+intact in two documents.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextread.functions.matrices import places_in_runs
 from nextread.llm.alignment import (
     ROUNDING,
     Anchor,
@@ -30,19 +30,19 @@ from nextread.llm.alignment import (
     merge_seeds,
     split_at_gaps,
 )
+from nextread.llm.brackets import BRACKETS, pairs, seed_lists
 from nextread.llm.frames import (
     add_fields,
     arrow_schema,
     attach,
     broadcast_if_small,
-    list_array,
     per_text,
     unused_name,
 )
 from nextread.llm.spans import SPANS, remove_spans
 from nextread.llm.words import WHITE_SPACE, merge_ranges, split_words, text_chunks, window_hashes
 from nextread.operators.joins import lookup
-from nextread.sources.scratch import ScratchTable, materialize, materialize_result
+from nextread.sources.scratch import ScratchTable, materialize, materialize_result, scratch_scope
 
 PASSAGES = """
     doc_id long, text_hash long, start int, end int,
@@ -84,6 +84,15 @@ class PassageSettings:
         intact = self.min_words * (1 - size * edit_share) - size + 1
         return max(int(intact + ROUNDING), 1) if self.window == 1 else 1
 
+    def max_step(self) -> int:
+        """How far apart two neighbouring seeds of one passage can start."""
+        return self.seed_words * self.max_gap_edits + 2 * self.window - 1
+
+    def bracket_widths(self) -> range:
+        """How far apart the two seeds of a bracket start; wider ones hold one of these."""
+        least = max(self.min_words - self.seed_words - 2 * (self.window - 1), 0)
+        return range(least, least + self.max_step())
+
     def rule(self) -> Rule:
         """What the alignment accepts. A passage beyond its reach has a half that is one too."""
         reach = max(self.max_gap, 2 * self.min_words)
@@ -102,19 +111,20 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     matches = _match_seeds(_seeds(texts, settings.seed_words, settings.window))
-    found = _chain_and_align(texts, matches.rows, settings.seed_words, settings)
-    doubts = _doubtful_starts(matches.rows, found, settings)
+    found = _chain_and_align(texts, matches.rows, settings.min_seeds(), settings)
+    for first_only in True, False:
+        doubts = ScratchTable(_doubtful_brackets(matches.rows, found, settings), "doubts")
+        if doubts.rows.isEmpty():
+            doubts.drop()
+            break
+        with scratch_scope():
+            linked = _match_brackets(matches.rows, doubts.rows, first_only, settings)
+            links = ScratchTable(linked, "links")
+        found = found.union(_chain_and_align(texts, links.rows, 1, settings))
+        links.drop()
+        doubts.drop()
     matches.drop()
-    if not doubts.rows.isEmpty():
-        starts = broadcast_if_small(doubts.rows, 4 * F.size("starts"))
-        doubtful = ScratchTable(lookup(texts, starts, "doc_id"), "texts")
-        size, texts = settings.min_words, doubtful.rows
-        matches = _match_seeds(_seeds(texts, size))
-        found = found.union(_chain_and_align(texts, matches.rows, size, settings))
-        doubtful.drop()
-        matches.drop()
-    doubts.drop()
-    return found
+    return found.distinct()
 
 
 def remove_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -167,19 +177,14 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     return hashes == over_windows(lowest, np.maximum)
 
 
-def _seeds(texts: DataFrame, size: int, window: int | None = None) -> DataFrame:
-    """``seed``, ``doc_id`` and ``place`` of k-mers: winnowed, or at each row's ``starts``."""
+def _seeds(texts: DataFrame, size: int, window: int) -> DataFrame:
+    """``seed``, ``doc_id`` and ``place`` of the k-mers that winnowing keeps."""
 
     def of_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(rows["text"], WHITE_SPACE)
         hashes, fits = window_hashes(words.hashes(), size), words.remaining() >= size
-        if window:
-            # A window that leaves its text holds a 0, and so selects no real k-mer.
-            firsts = np.flatnonzero(winnow(hashes * fits, window) & fits)
-        else:
-            sizes = rows["starts"].value_lengths().to_numpy()
-            firsts = np.repeat(words.first_word[:-1], sizes) + rows["starts"].flatten().to_numpy()
-            firsts = firsts[firsts + size <= np.repeat(words.first_word[1:], sizes)]
+        # A window that leaves its text holds a 0, and so selects no real k-mer.
+        firsts = np.flatnonzero(winnow(hashes * fits, window) & fits)
         owners = words.owners()[firsts]
         places = (firsts - words.first_word[owners]).astype(np.int32)
         columns = [hashes[firsts].view(np.int64), rows["doc_id"].take(owners), places]
@@ -208,20 +213,20 @@ def _match_seeds(seeds: DataFrame) -> ScratchTable:
 
 
 def _chain_and_align(
-    texts: DataFrame, matches: DataFrame, seed_words: int, settings: PassageSettings
+    texts: DataFrame, matches: DataFrame, min_seeds: int, settings: PassageSettings
 ) -> DataFrame:
     """The passages that the matched seeds lead to, stored."""
 
     def build() -> DataFrame:
-        chains = materialize(_chain(matches, seed_words, settings), "chains")
+        chains = materialize(_chain(matches, min_seeds, settings), "chains")
         return _align(chains, materialize(_word_codes(texts, chains), "words"), settings)
 
     return materialize_result(build, "passages")
 
 
-def _chain(matches: DataFrame, seed_words: int, settings: PassageSettings) -> DataFrame:
+def _chain(matches: DataFrame, min_seeds: int, settings: PassageSettings) -> DataFrame:
     """``doc_id``, ``source_id`` and the ``anchors`` of each chain, as their numbers end to end."""
-    min_seeds = settings.min_seeds() if seed_words == settings.seed_words else 1
+    seed_words = settings.seed_words
     spacing = max(settings.window, seed_words + 1)
 
     def chains_of(places: np.ndarray) -> list[list[int]]:
@@ -295,36 +300,69 @@ def _align(chains: DataFrame, coded: DataFrame, settings: PassageSettings) -> Da
     return chains.mapInArrow(align, PASSAGES)
 
 
-def _doubtful_starts(
+def _doubtful_brackets(
     matches: DataFrame, passages: DataFrame, settings: PassageSettings
-) -> ScratchTable:
-    """``doc_id`` and the ``starts`` at which a verbatim repeat may have been overlooked.
+) -> DataFrame:
+    """The brackets around seeds that all occur earlier and could make up an overlooked passage."""
+    size, widths = settings.seed_words, settings.bracket_widths()
 
-    Each window of such a repeat has a seed that lies outside all passages in several documents.
-    """
-    size, window = settings.seed_words, settings.window
-
-    @F.arrow_udf("array<int>")
-    def possible_starts(seeds: pa.Array) -> pa.Array:
-        rows = np.repeat(np.arange(len(seeds)), seeds.value_lengths().to_numpy())
-        places = np.sort(rows << 32 | seeds.flatten().to_numpy())
-        firsts, ends = merge_ranges(places, places + window)
-        firsts = np.maximum(firsts - window + 1, firsts >> 32 << 32)
-        counts = np.maximum(ends + size - settings.min_words - firsts, 0)
-        starts = np.repeat(firsts, counts) + places_in_runs(counts)
-        return list_array(np.bincount(starts >> 32, minlength=len(seeds)), starts.astype(np.int32))
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lists in seed_lists(batches):
+            enough = np.arange(len(lists.seeds)) + settings.min_seeds() - 1
+            starts = np.maximum(lists.beyond(widths.start), enough)
+            ends = np.minimum(lists.beyond(widths.stop), lists.stretch_ends(settings.max_step()))
+            yield from (lists.brackets(*some) for some in pairs(starts, ends))
 
     def touches(cut: Column) -> Column:
         return (cut["start"] < F.col("place") + size) & (F.col("place") < cut["end"])
 
     cuts = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-    intact = lookup(matches.select("seed", "doc_id", "place"), cuts, "doc_id", "left")
-    intact = intact.where(F.col("cuts").isNull() | ~F.exists("cuts", touches))
-    holders = intact.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    shared = lookup(intact, holders.where("several").select("seed"), "seed", "left_semi")
-    by_doc = shared.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    doubts = by_doc.select("doc_id", possible_starts.asNondeterministic()("places").alias("starts"))
-    return ScratchTable(doubts.where(F.size("starts") > 0), "doubts")
+    later = lookup(matches.where(F.col("doc_id") != F.col("source_id")), cuts, "doc_id", "left")
+    intact = later.where(F.col("cuts").isNull() | ~F.exists("cuts", touches))
+    return _by_document(intact).mapInArrow(of_batches, BRACKETS)
+
+
+def _match_brackets(
+    matches: DataFrame, doubts: DataFrame, first_only: bool, settings: PassageSettings
+) -> DataFrame:
+    """Both seeds of each doubtful bracket, matched with its first or all earlier occurrences."""
+    size, widths, identity = settings.seed_words, settings.bracket_widths(), settings.min_identity
+    # Words may have been inserted or dropped between the two seeds.
+    least = max(int((widths.start + size) * identity) - size, 0)
+    beyond = int((widths.stop + size) / identity) - size + 1
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lists in seed_lists(batches):
+            is_pivot = np.asarray(lists.rows["seeds"].flatten().field("is_pivot"))
+            for firsts, lasts in pairs(lists.beyond(least), lists.beyond(beyond)):
+                is_wanted = is_pivot[firsts] | is_pivot[lasts]
+                yield lists.brackets(firsts[is_wanted], lasts[is_wanted])
+
+    ends = doubts.select(F.posexplode(F.array("seed", "last_seed")).alias("side", "seed"))
+    wanted = ends.groupBy("seed").agg(F.bool_or(F.col("side") == 0).alias("is_pivot"))
+    holders = lookup(matches, broadcast_if_small(materialize(wanted, "wanted")), "seed")
+    held = _by_document(holders, "is_pivot").mapInArrow(of_batches, BRACKETS)
+    keys = broadcast_if_small(materialize(doubts.select("bracket").distinct(), "brackets"))
+    on = ["bracket", "side", "width"] if first_only else ["bracket", "side"]
+
+    def both_seeds(brackets: DataFrame) -> DataFrame:
+        width = (F.col("last_place") - F.col("place")).alias("width")
+        sides = F.posexplode(F.array("place", "last_place")).alias("side", "place")
+        return brackets.select("bracket", "doc_id", width, sides).select(*on, "doc_id", "place")
+
+    sources = both_seeds(lookup(held, keys, "bracket", "left_semi"))
+    if first_only:
+        first = F.min(F.struct("doc_id", "place"))
+        sources = sources.groupBy(on).agg(first["doc_id"], first["place"])
+    sources = materialize(sources.toDF(*on, "source_id", "source_place").distinct(), "sources")
+    links = lookup(sources, both_seeds(doubts).distinct(), on).drop(*on)
+    return links.where(F.col("source_id") < F.col("doc_id")).distinct()
+
+
+def _by_document(matches: DataFrame, *fields: str) -> DataFrame:
+    """``doc_id`` and its ``seeds`` in order, each with ``place``, ``seed`` and ``fields``."""
+    seeds = F.sort_array(F.collect_list(F.struct("place", "seed", *fields)))
+    return matches.repartition("doc_id").groupBy("doc_id").agg(seeds.alias("seeds"))
 
 
 def _end_of(chain: list[Anchor]) -> int:

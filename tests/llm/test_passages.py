@@ -105,6 +105,19 @@ def test_a_repeat_whose_bits_all_occur_earlier_elsewhere_is_found(spark):
     assert [tuple(row) for row in columns.collect()] == [(len(bits) + 1, 40, 95, len(bits), 40, 1)]
 
 
+@pytest.mark.parametrize("decoys", [0, 2])
+def test_an_edited_repeat_whose_bits_all_occur_earlier_elsewhere_is_found(spark, decoys):
+    """The edits are made up for the test. A decoy has just the two ends of the passage."""
+    passage = prose(1, 55)
+    earlier = [passage[first : first + 12] for first in range(0, 50, 4)]
+    earlier += [[*passage[:12], *prose(30 + i, 31), *passage[-12:]] for i in range(decoys)]
+    edited = [*passage[:18], "added", *passage[18:27], "changed", *passage[28:]]
+    wholes = [[*prose(2, 40), *passage, *prose(4, 9)], [*prose(3, 40), *edited, *prose(5, 9)]]
+    docs = docs_of(spark, [" ".join(words) for words in earlier + wholes])
+    found = passages.find_passages(docs).select("doc_id", "start", "end", "source_id")
+    assert [tuple(row) for row in found.collect()] == [(len(earlier) + 1, 40, 96, len(earlier))]
+
+
 def test_a_passage_of_many_documents_links_each_once_and_edits_are_tolerated(spark):
     draw, passage = random.Random(0), prose(1, 150)
     texts = [passage] + [
