@@ -11,11 +11,9 @@ import numpy as np
 import pyarrow as pa
 
 from nextread.functions.matrices import places_in_runs
-from nextread.llm.words import scramble
+from nextread.llm.words import merge_ranges, scramble
 
-BRACKETS = """
-    bracket long, doc_id long, place int, last_place int, seed long, last_seed long
-"""
+BRACKETS = "bracket long, doc_id long, place int, last_place int, pivot long, other_seed long"
 _CHUNK_ENTRIES = 1 << 17
 
 
@@ -40,8 +38,16 @@ class SeedLists:
         """For each seed, the first that steps of ``max_step`` words from seed to seed miss."""
         return self.next_among(np.diff(self.places, append=np.iinfo(np.int64).max) > max_step) + 1
 
-    def brackets(self, firsts: np.ndarray, lasts: np.ndarray) -> pa.RecordBatch:
-        """The given pairs of seeds as ``BRACKETS``."""
+    def uncut(self, size: int) -> np.ndarray:
+        """Whether any of each seed's ``size`` words lies outside its row's ``cuts``."""
+        cuts, rows = self.rows["cuts"].flatten(), _owners(self.rows["cuts"]) << 32
+        starts, ends = merge_ranges(*(rows | side.to_numpy() for side in cuts.flatten()))
+        return np.r_[0, ends][np.searchsorted(starts, self.places, "right")] < self.places + size
+
+    def brackets(
+        self, firsts: np.ndarray, lasts: np.ndarray, is_pivot: np.ndarray
+    ) -> pa.RecordBatch:
+        """Pairs of seeds as ``BRACKETS``. Each is looked up by one of the two, its ``pivot``."""
         seeds, last_seeds = self.seeds[firsts], self.seeds[lasts]
         return pa.record_batch(
             {
@@ -49,8 +55,8 @@ class SeedLists:
                 "doc_id": self.rows["doc_id"].take(self.places[firsts] >> 32),
                 "place": self.places[firsts].astype(np.int32),
                 "last_place": self.places[lasts].astype(np.int32),
-                "seed": seeds,
-                "last_seed": last_seeds,
+                "pivot": np.where(is_pivot[firsts], seeds, last_seeds),
+                "other_seed": np.where(is_pivot[firsts], last_seeds, seeds),
             }
         )
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.llm.alignment import (
@@ -303,23 +303,23 @@ def _align(chains: DataFrame, coded: DataFrame, settings: PassageSettings) -> Da
 def _doubtful_brackets(
     matches: DataFrame, passages: DataFrame, settings: PassageSettings
 ) -> DataFrame:
-    """The brackets around seeds that all occur earlier and could make up an overlooked passage."""
+    """The brackets around seeds that all occur earlier and could make up an overlooked passage.
+
+    It may overlap those already found, so one uncut word in a bracket's seeds is enough.
+    """
     size, widths = settings.seed_words, settings.bracket_widths()
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lists in seed_lists(batches):
             enough = np.arange(len(lists.seeds)) + settings.min_seeds() - 1
-            starts = np.maximum(lists.beyond(widths.start), enough)
+            is_uncut = lists.uncut(size)
+            starts = np.max([lists.beyond(widths.start), enough, lists.next_among(is_uncut)], 0)
             ends = np.minimum(lists.beyond(widths.stop), lists.stretch_ends(settings.max_step()))
-            yield from (lists.brackets(*some) for some in pairs(starts, ends))
-
-    def touches(cut: Column) -> Column:
-        return (cut["start"] < F.col("place") + size) & (F.col("place") < cut["end"])
+            yield from (lists.brackets(*some, is_uncut) for some in pairs(starts, ends))
 
     cuts = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-    later = lookup(matches.where(F.col("doc_id") != F.col("source_id")), cuts, "doc_id", "left")
-    intact = later.where(F.col("cuts").isNull() | ~F.exists("cuts", touches))
-    return _by_document(intact).mapInArrow(of_batches, BRACKETS)
+    later = _by_document(matches.where(F.col("doc_id") != F.col("source_id")))
+    return later.join(cuts, "doc_id", "left").mapInArrow(of_batches, BRACKETS)
 
 
 def _match_brackets(
@@ -336,9 +336,9 @@ def _match_brackets(
             is_pivot = np.asarray(lists.rows["seeds"].flatten().field("is_pivot"))
             for firsts, lasts in pairs(lists.beyond(least), lists.beyond(beyond)):
                 is_wanted = is_pivot[firsts] | is_pivot[lasts]
-                yield lists.brackets(firsts[is_wanted], lasts[is_wanted])
+                yield lists.brackets(firsts[is_wanted], lasts[is_wanted], is_pivot)
 
-    ends = doubts.select(F.posexplode(F.array("seed", "last_seed")).alias("side", "seed"))
+    ends = doubts.select(F.posexplode(F.array("pivot", "other_seed")).alias("side", "seed"))
     wanted = ends.groupBy("seed").agg(F.bool_or(F.col("side") == 0).alias("is_pivot"))
     holders = lookup(matches, broadcast_if_small(materialize(wanted, "wanted")), "seed")
     held = _by_document(holders, "is_pivot").mapInArrow(of_batches, BRACKETS)

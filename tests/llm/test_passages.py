@@ -118,6 +118,16 @@ def test_an_edited_repeat_whose_bits_all_occur_earlier_elsewhere_is_found(spark,
     assert [tuple(row) for row in found.collect()] == [(len(earlier) + 1, 40, 96, len(earlier))]
 
 
+def test_a_repeat_across_the_edge_of_a_cut_is_found(spark):
+    texts, shapes = [], [(45, 10), (48, 3), (60, 3)]
+    for seed, (inside, outside) in enumerate(shapes):
+        passage, own = prose(seed, 80), prose(10 + seed, 30)
+        texts += [passage, passage + own, passage[-inside:] + own[:outside]]
+    found = by_id(passages.remove_repeats(docs_of(spark, [" ".join(words) for words in texts])))
+    removed = [found[doc_id]["n_removed"] for doc_id in range(len(texts))]
+    assert removed == [0, 80, 55, 0, 80, 51, 0, 80, 63]
+
+
 def test_a_passage_of_many_documents_links_each_once_and_edits_are_tolerated(spark):
     draw, passage = random.Random(0), prose(1, 150)
     texts = [passage] + [
