@@ -66,9 +66,9 @@ LOOSE_GENERATORS = (
         "[0-9]",
         r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
     ),
-    Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[!#-&(-9<>-~]{5,199}[!#-&*+/-9?-Za-z]"""),
-    Generator("secret", "[0-9]", r"(?<![\w-])(?=[A-Za-z_-]{0,199}+\d)[\w-]{16,200}+(?![\w-])"),
-    Generator("secret", "[A-Z]{16}", r"(?<![\w-])[A-Z]{16,200}+(?![\w-])"),
+    Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[!#-&(-9<>-~]{5,}[!#-&*+/-9?-Za-z]"""),
+    Generator("secret", "[0-9]", r"(?<![\w-])(?=[A-Za-z_-]*+\d)[\w-]{16,}+"),
+    Generator("secret", "[A-Z]{16}", r"(?<![\w-])[A-Z]{16,}+(?![\w-])"),
 )
 
 # Features that count a pattern's matches in a candidate.
@@ -94,7 +94,7 @@ _COUNTS = {
     "bank_country": r"\A(?:AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|NL|NO|PL|PT|SE)\d\d",
 }
 # Features that measure a pattern's first match in a candidate.
-_LENGTHS = {"length": ".+", "first_group": r"\d+", "last_group": r"\d+\z"}
+_LENGTHS = {"length": ".+", "first_group": r"\d+", "last_group": r"(?<!\d)\d++\z"}
 # Features that look for a pattern in the lower-cased text just before a candidate.
 _BEFORE = {
     "contact_cue": r"\b(?:call|phone|tel|mobile|fax|contact|telefon|téléphone|teléfono)\b\D*\z",
