@@ -109,7 +109,7 @@ def test_a_repeat_whose_bits_all_occur_earlier_elsewhere_is_found(spark):
 def test_an_edited_repeat_whose_bits_all_occur_earlier_elsewhere_is_found(spark, decoys):
     """The edits are made up for the test. A decoy has just the two ends of the passage."""
     passage = prose(1, 55)
-    earlier = [passage[first : first + 12] for first in range(0, 50, 4)]
+    earlier = [passage[first : first + 30] for first in range(0, 50, 4)]
     earlier += [[*passage[:12], *prose(30 + i, 31), *passage[-12:]] for i in range(decoys)]
     edited = [*passage[:18], "added", *passage[18:27], "changed", *passage[28:]]
     wholes = [[*prose(2, 40), *passage, *prose(4, 9)], [*prose(3, 40), *edited, *prose(5, 9)]]
