@@ -48,6 +48,12 @@ class Words(NamedTuple):
         """A 64-bit hash of each word."""
         return hash_ranges(self.data, self.starts, self.ends)
 
+    def strings(self) -> pa.StringArray:
+        """Each word as a string."""
+        borders = np.r_[np.c_[self.starts, self.ends].ravel(), len(self.data)].astype(np.int32)
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.string(), len(borders) - 1, buffers)[::2]
+
     def spaced(self) -> tuple[bytes, np.ndarray]:
         """All words with one space after each, and where each begins; one more entry ends them."""
         sizes = self.ends - self.starts + 1
@@ -68,9 +74,13 @@ class Words(NamedTuple):
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive row ranges of about ``limit`` bytes. A longer text stays whole."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    return size_chunks(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+
+
+def size_chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive ranges whose ``sizes`` add up to about ``limit``; at least one."""
     borders = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
-    return map(slice, [0, *borders], [*borders, len(texts)])
+    return map(slice, [0, *borders], [*borders, len(sizes)])
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
