@@ -18,6 +18,7 @@ TABLES = {
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 DOCS = "doc_id long, text string"
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
