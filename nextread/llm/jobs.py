@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from nextread.llm import (
     decontamination,
+    jaccard,
     mixing,
     passages,
+    periodic_runs,
     pii,
+    prefix_trie,
     quality,
     simhash,
     top_k,
@@ -28,6 +31,7 @@ URL_RULES = (
 )
 # Dealt out in turn to the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+CLOSE_COPIES = jaccard.JaccardSettings(shingle_words=4, min_similarity=0.85)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,3 +144,22 @@ def source_mix(
     """Decide how often a mix of the sources at their target weights takes every document."""
     plan = mixing.plan_mix(read_table(spark, sf_dir, "documents"), weights)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def similar_documents(
+    spark: SparkSession, sf_dir: str, settings: jaccard.JaccardSettings = CLOSE_COPIES
+) -> DataFrame:
+    """Give every document the lowest id among those that exact Jaccard similarity links it to."""
+    return jaccard.similarity_classes(read_table(spark, sf_dir, "documents"), settings)
+
+
+def shared_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Describe every distinct beginning of a conversation, and the words saved by sharing it."""
+    conversations = prefix_trie.gather_turns(read_table(spark, sf_dir, "conversations"))
+    return prefix_trie.with_ending_digests(prefix_trie.build_trie(conversations))
+
+
+def repetition_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the stretches in which every document repeats itself, and its text without them."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return periodic_runs.find_runs(docs).drop("text")

@@ -61,3 +61,70 @@ SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(found,
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)
 """
+
+_SPACED_WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
+
+SIMILAR_DOCUMENTS_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, {_SPACED_WORDS.format(_LOWER_ASCII.format("coalesce(text, '')"))} AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, list_sort(list_distinct(list_transform(
+               generate_series(1, greatest(len(words) - 3, least(len(words), 1))),
+               lambda i: array_to_string(words[i : i + 3], ' ')))) AS shingles
+    FROM texts
+), held AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM held a JOIN held b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM sets
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
+), classes AS (
+    SELECT doc_id, min(other) AS component_id, count(*) AS component_size FROM reached GROUP BY ALL
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id,
+       if(len(shingles) = 0, 1, count(*) OVER (PARTITION BY shingles)) AS n_copies,
+       component_size
+FROM sets JOIN classes USING (doc_id)
+"""
+
+# The trie of a relation ``chats`` of ``conv_id`` and ``turns``.
+PREFIX_TRIE_OF_CHATS = f"""
+WITH prefixes AS (
+    SELECT conv_id, turns[1 : depth] AS prefix, depth = len(turns) AS has_ended
+    FROM (SELECT *, unnest(generate_series(0, len(turns))) AS depth FROM chats)
+), nodes AS MATERIALIZED (
+    SELECT prefix, min(conv_id) AS conv_id, len(prefix) AS depth, count(*) AS n_convs,
+           coalesce(len({_SPACED_WORDS.format("prefix[-1].text")}), 0) AS n_words,
+           string_agg(conv_id::VARCHAR, ',' ORDER BY conv_id) FILTER (has_ended) AS ended
+    FROM prefixes GROUP BY prefix
+), linked AS (
+    SELECT node.*, parent.conv_id AS parent_conv_id, coalesce(children, 0) AS n_children
+    FROM nodes node
+    LEFT JOIN nodes parent ON parent.depth = node.depth - 1 AND parent.prefix = node.prefix[: -2]
+    LEFT JOIN (SELECT prefix[: -2] AS stem, count(*) AS children
+               FROM nodes WHERE depth > 0 GROUP BY stem) ON stem = node.prefix
+), subtrees AS (
+    SELECT prefix[1 : top] AS prefix, count(*) FILTER (n_children = 0) AS n_leaves,
+           sum((n_convs - 1) * n_words)::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(generate_series(0, depth)) AS top FROM linked)
+    GROUP BY 1
+)
+SELECT conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens,
+       sha256(coalesce(ended, '')) AS ends_sha256, n_words
+FROM linked JOIN subtrees USING (prefix)
+"""
+
+GATHERED_TURNS = """
+SELECT conv_id, list({'role': role, 'text': text} ORDER BY turn NULLS FIRST, role, text) AS turns
+FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+      FROM conversations WHERE conv_id IS NOT NULL)
+GROUP BY conv_id
+"""
+
+SHARED_PREFIXES_SQL = f"WITH chats AS ({GATHERED_TURNS}) FROM ({PREFIX_TRIE_OF_CHATS})"
