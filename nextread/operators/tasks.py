@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
+from nextread.functions.matrices import to_matrix
+
 # The most partial sums that meet in one place.
 FAN_IN = 64
 
@@ -55,24 +57,44 @@ def sum_over_tasks(
     shape: Sequence[int],
     fan_in: int = FAN_IN,
 ) -> np.ndarray:
-    """Add up a fixed-size array computed from each batch of a stored table.
+    """Add up a fixed-size array computed from each batch of a stored table."""
+    totals = _task_totals(rows, partial_sum, shape)
+    return add_totals(totals, rows.rdd.getNumPartitions(), shape, fan_in)
+
 
-    Task totals are merged in a tree, so no more than ``fan_in`` arrays are collected.
+def add_totals(
+    totals: DataFrame, count: int, shape: Sequence[int], fan_in: int = FAN_IN
+) -> np.ndarray:
+    """The sum of about ``count`` arrays, each given by the bytes of its doubles as ``total``.
+
+    They are merged in a tree, so no more than ``fan_in`` are collected.
     """
 
-    def add_totals(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
-        arrays = (np.frombuffer(total.as_buffer()).reshape(shape) for total in totals["total"])
+    def add(some: pa.RecordBatch | pa.Table) -> np.ndarray:
+        arrays = (np.frombuffer(total.as_buffer()).reshape(shape) for total in some["total"])
         return sum(arrays, np.zeros(shape))
 
-    def per_task(table: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-        def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum((term(batch) for batch in batches if batch.num_rows), np.zeros(shape))
-            yield pa.record_batch({"total": [total.tobytes()]})
+    while count > fan_in:
+        count = math.ceil(count / fan_in)
+        totals = _task_totals(totals.repartition(count), add, shape)
+    return add(totals.toArrow())
+
 
-        return table.mapInArrow(add_batches, "total binary")
+def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
+    """The sum of the outer products of a stored table's vectors."""
+
+    def outer_products(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = to_matrix(batch["vector"])
+        return matrix.T @ matrix
+
+    return sum_over_tasks(vectors.select("vector"), outer_products, (width, width))
+
+
+def _task_totals(
+    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: Sequence[int]
+) -> DataFrame:
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((term(batch) for batch in batches if batch.num_rows), np.zeros(shape))
+        yield pa.record_batch({"total": [total.tobytes()]})
 
-    totals, tasks = per_task(rows, partial_sum), rows.rdd.getNumPartitions()
-    while tasks > fan_in:
-        tasks = math.ceil(tasks / fan_in)
-        totals = per_task(totals.repartition(tasks), add_totals)
-    return add_totals(totals.toArrow())
+    return rows.mapInArrow(add_batches, "total binary")

@@ -11,6 +11,7 @@ from nextread.models.als import fit_factors
 from nextread.models.alternation import Alternation, Schedule
 from nextread.models.factors import Factors
 from nextread.models.least_squares import Ridge
+from nextread.operators.tasks import apply_to_tiles
 from nextread.plans import factors as jobs
 from nextread.plans import trials
 from nextread.plans.factors_sql import CONFIDENCE_MATRIX_SQL, PAIR_CONFIDENCE_SQL
@@ -215,6 +216,37 @@ def test_factors_depend_on_neither_parallelism_nor_the_cutting_of_hot_rows(lopsi
         np.testing.assert_allclose(vectors_by_id(ours), vectors_by_id(theirs), atol=1e-6)
 
 
+def test_single_precision_gives_the_same_factors_to_rounding(spark, lopsided):
+    confidence, matrix = lopsided
+    start, ridge = np.random.default_rng(1).normal(size=(25, 6)), Ridge(per_pair=0.01)
+    vectors = frame(spark, list(enumerate(start.tolist())), "item_id long, vector array<double>")
+    factors, losses = Alternation(matrix, 6, ridge, 8, "float").run(vectors, Schedule(3, None, 3))
+    found = [vectors_by_id(factors.users), vectors_by_id(factors.items), losses]
+    assert factors.items.dtypes[1] == ("vector", "array<float>")
+    for ours, theirs in zip(found, alternate(confidence, start, ridge, 3), strict=True):
+        np.testing.assert_allclose(ours, theirs, rtol=1e-6, atol=1e-5)
+
+
+def test_a_half_step_sends_a_tile_each_vector_once_and_needs_no_pass_for_the_gram_matrix(
+    spark, lopsided, monkeypatch
+):
+    def recording(pairs, blocks, *how):
+        sent.append((to_pandas(pairs), to_pandas(blocks)))
+        return apply_to_tiles(pairs, blocks, *how)
+
+    start = list(enumerate(np.random.default_rng(1).normal(size=(25, 700)).tolist()))
+    solver, sent = least_squares.side_solvers(lopsided[1], 700, 8, "float")[0], []
+    fixed = solver.address(frame(spark, start, "item_id long, vector array<double>"))
+    monkeypatch.setattr(least_squares, "apply_to_tiles", recording)
+    monkeypatch.delattr(least_squares, "gram_matrix")
+    solved = solver.solve(fixed, Ridge(per_pair=0.01))
+    [(pairs, blocks)] = sent
+    needed = {row.tile: len(set(row.other)) * (8 + 4 * 700) for row in pairs.itertuples()}
+    assert blocks.block.map(len).groupby(blocks.tile).sum().to_dict() == needed
+    users = vectors_by_id(solved.vectors().select("id", "vector")).to_numpy()
+    np.testing.assert_allclose(solved.gram, users.T @ users, atol=1e-15)
+
+
 def test_the_production_width_follows_the_dense_computation(spark, sample):
     confidence, ridge = dense(CONFIDENCE_MATRIX_SQL, sample).to_numpy(), Ridge(per_pair=0.01)
     matrix = materialize(jobs.confidence_matrix(spark, sample), "matrix")
