@@ -14,22 +14,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextread.functions.arrays import vector_norm
-from nextread.functions.matrices import to_matrix, to_vectors
-from nextread.functions.numbers import hash_bucket
 from nextread.operators.joins import lookup, union_all
 from nextread.operators.ordering import best_first, top_k
 from nextread.operators.tasks import block_count
-from nextread.operators.vector_tiles import SCORES_IN_MEMORY, Grid
+from nextread.operators.vector_cells import (
+    Cells,
+    best_cells,
+    cluster,
+    count_per_cell,
+    sort_into_cones,
+)
+from nextread.operators.vector_tiles import Grid
 from nextread.session import run_together
 from nextread.settings import IndexSettings
 from nextread.sources.scratch import materialize
@@ -38,53 +38,6 @@ logger = logging.getLogger(__name__)
 
 # Each pass searches up to this many times as much as all passes before it.
 _GROWTH = 8
-# Bounds are widened by this share of the highest possible score, to cover rounding.
-_ROUNDING = 1e-9
-# Seeding k-means carefully takes time in the square of the cells, on a single machine.
-_MAX_SEEDED_CELLS = 512
-
-
-class _Cells(NamedTuple):
-    """Stored items with their ``cell`` from 0, and the number of items in each cell."""
-
-    items: DataFrame
-    sizes: list[int]
-
-
-class _Balls(NamedTuple):
-    """Each cell's centroid, the distance of its farthest item, and its longest item's length."""
-
-    centroids: np.ndarray
-    radii: np.ndarray
-    longest: np.ndarray
-
-    def promising(self, first: int, last: int, slack: float) -> Column:
-        """Of a query's cells from its ``first`` best to before its ``last``, those worth a visit.
-
-        A cell is worth one unless its bound is below the query's ``floor``. The result is null
-        if no later cell is worth one either.
-        """
-
-        def of_chunk(queries: np.ndarray, floors: np.ndarray) -> pa.Array:
-            along = queries @ self.centroids.T
-            norms = np.linalg.norm(queries, axis=1, keepdims=True)
-            bounds = np.minimum(along + norms * self.radii, norms * self.longest)
-            is_open = bounds + _ROUNDING * norms * self.longest + slack >= floors[:, None]
-            # One product per query, so that its order is the same in every pass and batch.
-            order = np.argsort(-(queries[:, None] @ self.centroids.T)[:, 0], axis=1, kind="stable")
-            is_open = np.take_along_axis(is_open, order[:, first:], axis=1)
-            is_due = is_open[:, : last - first]
-            offsets = np.r_[0, np.cumsum(is_due.sum(axis=1))].astype(np.int32)
-            cells = order[:, first:last][is_due].astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, cells, mask=pa.array(~is_open.any(axis=1)))
-
-        @F.arrow_udf("array<int>")
-        def listed(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            cuts = _chunk_borders(len(vectors), len(self.centroids))
-            chunks = (np.split(part, cuts) for part in (to_matrix(vectors), floors.to_numpy()))
-            return pa.concat_arrays(list(map(of_chunk, *chunks)))
-
-        return listed.asNondeterministic()("vector", "floor")
 
 
 @dataclass(frozen=True)
@@ -100,18 +53,16 @@ class VectorSearch:
     def exact(self, queries: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
         """The true best items.
 
-        Cells are k-means clusters, which a query visits from the centroid that it scores highest.
-        No item of a cell scores above ``query . centroid + |query| * radius``, nor above the
-        product of the lengths, so a cell whose bound is below the k-th score so far is skipped
-        (Koenigstein, Ram and Shavitt, 2012).
+        Cells are cones of items of similar length and direction. No item of one scores above
+        ``|query| * longest * cos(angle from the query to the cone)``. A query visits its most
+        promising cells first, and skips those whose bound is below its k-th score so far.
         """
         queries, catalogue = self._store(queries, items, excluded)
         if catalogue.sizes[0] <= self.tile_items:
             return self._search(queries, [F.array(F.lit(0))], catalogue, excluded)
-        centroids, cells = _cluster(catalogue, self.index)
-        balls = _enclose(centroids, cells)
+        cones, cells = sort_into_cones(queries, catalogue.items, catalogue.sizes[0], self.index)
         slack = 0.0 if self.decimals is None else 10.0**-self.decimals
-        passes = [balls.promising(*span, slack) for span in _growing_spans(len(centroids))]
+        passes = [cones.promising(*span, slack) for span in _growing_spans(len(cells.sizes))]
         return self._search(queries, passes, cells, excluded)
 
     def approximate(self, queries: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -128,28 +79,27 @@ class VectorSearch:
         sample = sample.limit(self.index.calibration_queries)
         (centroids, cells), answers = run_together(
             items.sparkSession,
-            lambda: _cluster(catalogue, self.index),
+            lambda: cluster(catalogue.items, catalogue.sizes[0], self.index),
             lambda: materialize(self._search(sample, everything, catalogue, excluded), "answers"),
         )
         visits, recall = _calibrate(sample, answers, cells.items, centroids, self.index.recall)
         logger.info("visiting %d of %d cells, for recall %.3f", visits, len(centroids), recall)
-        routed = materialize(queries.withColumn("route", _best_cells(centroids, visits)), "routes")
+        routed = materialize(queries.withColumn("route", best_cells(centroids, visits)), "routes")
         spans = _growing_spans(visits)
         passes = [F.slice("route", first + 1, last - first) for first, last in spans]
         return self._search(routed, passes, cells, excluded)
 
     def _store(
         self, queries: DataFrame, items: DataFrame, excluded: DataFrame
-    ) -> tuple[DataFrame, _Cells]:
+    ) -> tuple[DataFrame, Cells]:
         """The queries, and as one cell the items that can be among anyone's best.
 
         Equal vectors tie, so their lowest ids win. Beyond the first ``k`` copies, plus as many
         as any one query excludes, none can appear in a result.
         """
-        measured = queries.select("query_id", "vector", vector_norm("vector").alias("norm"))
         queries, items = run_together(
             items.sparkSession,
-            lambda: materialize(measured, "queries"),
+            lambda: materialize(queries.select("query_id", "vector"), "queries"),
             lambda: materialize(items.select("item_id", "vector"), "items"),
         )
         digest = F.struct(F.xxhash64("vector"), F.hash("vector")).alias("digest")
@@ -161,10 +111,10 @@ class VectorSearch:
             firsts = top_k(items.select("*", digest), ["digest"], ["item_id"], needed)
             items = materialize(firsts.select("item_id", "vector"), "items")
             size = items.count()
-        return queries, _Cells(items.withColumn("cell", F.lit(0)), [size or 0])
+        return queries, Cells(items.withColumn("cell", F.lit(0)), [size or 0])
 
     def _search(
-        self, queries: DataFrame, passes: Sequence[Column], cells: _Cells, excluded: DataFrame
+        self, queries: DataFrame, passes: Sequence[Column], cells: Cells, excluded: DataFrame
     ) -> DataFrame:
         """Visit the cells that each pass lists for a query, given its k-th score so far.
 
@@ -193,11 +143,11 @@ class VectorSearch:
         return union_all([*finished, found])
 
     def _visit(
-        self, queries: DataFrame, cells: _Cells, excluded: DataFrame, *earlier: DataFrame
+        self, queries: DataFrame, cells: Cells, excluded: DataFrame, *earlier: DataFrame
     ) -> DataFrame:
         """The best of the ``earlier`` results and of the items in each query's ``cells``."""
         visitors = queries.withColumn("cell", F.explode("cells"))
-        visits = _count_per_cell(visitors, len(cells.sizes))
+        visits = count_per_cell(visitors, len(cells.sizes))
         logger.info("scoring %d pairs", math.sumprod(visits, cells.sizes))
         blocks = block_count(queries.sparkSession, sum(visits), self.tile_queries, min_block=32)
         grid = Grid(
@@ -213,11 +163,6 @@ class VectorSearch:
         return top_k(union_all([*earlier, found]), ["query_id"], best_first(), self.k)
 
 
-def _count_per_cell(rows: DataFrame, cells: int) -> list[int]:
-    counts = dict(rows.groupBy("cell").count().collect())
-    return [counts.get(cell, 0) for cell in range(cells)]
-
-
 def _growing_spans(count: int) -> list[tuple[int, int]]:
     """The places from 0 to ``count``, cut into one span per pass. The first has one place."""
     ends = [0, 1]
@@ -226,62 +171,15 @@ def _growing_spans(count: int) -> list[tuple[int, int]]:
     return list(pairwise(ends))
 
 
-def _cluster(catalogue: _Cells, index: IndexSettings) -> tuple[np.ndarray, _Cells]:
-    """Some centroids, and the items in the cell of their nearest one."""
-    count = max(min(math.isqrt(catalogue.sizes[0]) // 4, index.max_cells), 2)
-    stride = max(catalogue.sizes[0] // (count * index.sample_per_cell), 1)
-    sample = catalogue.items.where(hash_bucket("item_id", stride) == 0)
-    points = sample.select(array_to_vector("vector").alias("features"))
-    start = "k-means||" if count <= _MAX_SEEDED_CELLS else "random"
-    model = KMeans(k=count, initMode=start, maxIter=6, seed=1).fit(points)
-    centroids = np.array(model.clusterCenters())
-    nearest = _best_cells(centroids, 1, bonus=-0.5 * (centroids**2).sum(axis=1))[0]
-    items = materialize(catalogue.items.withColumn("cell", nearest), "cells")
-    return centroids, _Cells(items, _count_per_cell(items, len(centroids)))
-
-
-def _enclose(centroids: np.ndarray, cells: _Cells) -> _Balls:
-    @F.arrow_udf("double")
-    def distance(vectors: pa.Array, own: pa.Array) -> pa.Array:
-        return pa.array(np.linalg.norm(to_matrix(vectors) - centroids[own.to_numpy()], axis=1))
-
-    extents, by_cell = np.zeros((len(centroids), 2)), cells.items.groupBy("cell")
-    farthest, longest = F.max(distance("vector", "cell")), F.max(vector_norm("vector"))
-    for cell, *extent in by_cell.agg(farthest, longest).collect():
-        extents[cell] = extent
-    return _Balls(centroids, *extents.T)
-
-
 def _calibrate(
     sample: DataFrame, answers: DataFrame, items: DataFrame, centroids: np.ndarray, recall: float
 ) -> tuple[int, float]:
     """The fewest cells in which a sample finds ``recall`` of its answers, and the share found."""
-    routes = sample.select("query_id", _best_cells(centroids, len(centroids)).alias("route"))
+    routes = sample.select("query_id", best_cells(centroids, len(centroids)).alias("route"))
     found = answers.join(items.select("item_id", "cell"), "item_id").join(routes, "query_id")
     places = found.select((F.array_position("route", F.col("cell")) - 1).alias("cell"))
-    reached = np.cumsum(_count_per_cell(places, len(centroids)))
+    reached = np.cumsum(count_per_cell(places, len(centroids)))
     if not reached[-1]:
         return len(centroids), 1.0
     last = int(np.searchsorted(reached, recall * reached[-1]))
     return last + 1, reached[last] / reached[-1]
-
-
-def _chunk_borders(rows: int, cells: int) -> range:
-    """Where to cut a batch so that a chunk's scores for all cells fit in memory."""
-    step = max(SCORES_IN_MEMORY // cells, 1)
-    return range(step, rows, step)
-
-
-def _best_cells(centroids: np.ndarray, count: int, bonus: np.ndarray | float = 0.0) -> Column:
-    """The ``count`` cells whose centroids have the highest dot product, plus ``bonus``."""
-
-    @F.arrow_udf("array<int>")
-    def best(vectors: pa.Array) -> pa.Array:
-        chunks = np.split(to_matrix(vectors), _chunk_borders(len(vectors), len(centroids)))
-        cells = [
-            np.argsort(-(chunk @ centroids.T + bonus), axis=1)[:, :count].astype(np.int32)
-            for chunk in chunks
-        ]
-        return to_vectors(np.concatenate(cells))
-
-    return best("vector")

@@ -3,20 +3,41 @@
 import numpy as np
 import pytest
 
+from nextread.models.als import fit_factors
+from nextread.operators.joins import keep_users
+from nextread.operators.vector_cells import sort_into_cones
 from nextread.operators.vector_search import VectorSearch
+from nextread.plans.factors import confidence_matrix
 from nextread.plans.similarity import approx_similar_items, approx_top_items_by_vector
-from tests.support import clean_vectors, frame, read_input, tuples
+from nextread.settings import QUICK, IndexSettings
+from nextread.sources.scratch import materialize
+from tests.support import (
+    clean_vectors,
+    frame,
+    pair_set,
+    read_input,
+    sample_folder,
+    to_pandas,
+    tuples,
+    vectors_by_id,
+)
+
+VECTORS = "item_id long, vector array<double>"
 
 
 def search(spark, method, queries, items, excluded):
     found = method(
         frame(spark, list(enumerate(queries.tolist())), "query_id long, vector array<double>"),
-        frame(spark, list(enumerate(items.tolist())), "item_id long, vector array<double>"),
+        frame(spark, list(enumerate(items.tolist())), VECTORS),
         frame(spark, np.argwhere(excluded).tolist(), "query_id long, item_id long"),
     )
     return tuples(found.select("query_id", "position", "item_id", "score"))
 
 
+def scored_pairs(caplog):
+    return sum(record.args[0] for record in caplog.records if record.msg.startswith("scoring"))
+
+
 def brute_force(queries, items, excluded, k, decimals):
     rows = []
     for query, scores in enumerate((queries @ items.T).round(decimals)):
@@ -53,8 +74,31 @@ def test_exact_search_never_scores_most_pairs_of_clustered_unit_vectors(spark, c
     with caplog.at_level("INFO", "nextread.operators.vector_search"):
         found = search(spark, VectorSearch(5, 9, tile_items=1000).exact, queries, items, excluded)
     assert found == brute_force(queries, items, excluded, k=5, decimals=9)
-    scored = sum(record.args[0] for record in caplog.records if record.msg.startswith("scoring"))
-    assert 0 < scored < 0.2 * excluded.size
+    assert 0 < scored_pairs(caplog) < 0.2 * excluded.size
+
+
+def test_exact_search_skips_most_pairs_of_learned_factors(spark, caplog):
+    matrix = materialize(confidence_matrix(spark, sample_folder("sf0.1")), "matrix")
+    factors, askers = fit_factors(matrix, QUICK.als), matrix.where("pmod(hash(user_id), 40) = 0")
+    with caplog.at_level("INFO", "nextread.operators.vector_search"):
+        found = to_pandas(factors.recommend(askers, matrix, VectorSearch(250, tile_items=2048)))
+    scores = vectors_by_id(keep_users(factors.users, askers)) @ vectors_by_id(factors.items).T
+    for user, item in pair_set(to_pandas(askers)):
+        scores.loc[user, item] = -np.inf
+    found = found.sort_values(["user_id", "position"])
+    places = scores.index.get_indexer(found.user_id), scores.columns.get_indexer(found.item_id)
+    np.testing.assert_allclose(found.score, -np.sort(-scores.to_numpy())[:, :250].ravel())
+    np.testing.assert_allclose(found.score, scores.to_numpy()[places])
+    assert len(pair_set(found)) == len(found) and 0 < scored_pairs(caplog) < 0.45 * scores.size
+
+
+def test_a_cone_bounds_the_scores_of_all_its_items(spark, awkward):
+    queries, items, _ = awkward
+    tables = [frame(spark, list(enumerate(side.tolist())), VECTORS) for side in (queries, items)]
+    cones, cells = sort_into_cones(*tables, len(items), IndexSettings())
+    own = [cell for _, cell in tuples(cells.items.select("item_id", "cell"))]
+    assert (queries @ items.T <= cones.bounds(queries)[0][:, own]).all()
+    assert np.bincount(own, minlength=len(cells.sizes)).tolist() == cells.sizes
 
 
 def test_approximate_search_copes_with_a_cell_full_of_copies(spark, awkward):
