@@ -24,7 +24,7 @@ def lookup(
     always be split and what follows still reduces them map-side.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys)
+    route = F.expr(f"hash({', '.join(f'`{key}`' for key in keys)})")
     left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
