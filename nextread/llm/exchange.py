@@ -15,11 +15,12 @@ from nextread.llm.words import text_chunks
 from nextread.operators.tasks import task_limit
 
 BLOCKS = "tile int, records binary"
-BUFFER_RECORDS = 1 << 20
-TILE_RECORDS = 1 << 21
+# About how many records a task holds at a time, when it sends and when it receives.
+BUFFER_RECORDS = 1 << 18
+TILE_RECORDS = 1 << 19
 
 # Beyond this many tasks per core, a task takes several tiles in turn.
-_MAX_WAVES = 64
+_MAX_WAVES = 16
 
 
 def records_of(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:

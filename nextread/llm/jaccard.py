@@ -43,7 +43,7 @@ class JaccardSettings:
     shingle_words: int = 5
     min_similarity: float = 0.8
     pivots: int = 16
-    task_shingles: int = 1_000_000
+    task_shingles: int = 300_000
 
     def __post_init__(self) -> None:
         if not 0 < self.min_similarity <= 1:
