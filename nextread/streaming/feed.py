@@ -67,8 +67,7 @@ def keep_indicator_counts(feed: DataFrame, folder: str) -> Continuous:
     """Keep exact counts of events, users and articles per day of event time and indicator.
 
     Streams can't count distinct values. So each event is repeated as a mark for itself, its user
-    and its article; marks seen before are dropped, and the new ones are counted. Marks are kept
-    in a table by day, so a batch reads only its own days and the stream itself has no state.
+    and its article; the stream's state drops the marks seen before, and the new ones are counted.
     """
     marks = F.expr(
         """stack(3,
@@ -78,18 +77,11 @@ def keep_indicator_counts(feed: DataFrame, folder: str) -> Continuous:
     )
     names = ("events", "users", "items")
     dated = valid_events(feed).withColumn("day", utc_day("event_time"))
-    marked, spark = dated.select("day", "event", marks), feed.sparkSession
-    seen = KeyedTable(spark, f"{folder}/marks", marked.schema, marked.columns)
-    schema = "day date, event string, events bigint, users bigint, items bigint"
-    counts = KeyedTable(spark, f"{folder}/counts", schema, ["day", "event"])
-
-    def apply(batch: str, rows: DataFrame) -> None:
-        known = seen.read(matching=rows.select("day"))
-        seen.upsert(batch, rows.distinct().join(known, seen.keys, "left_anti"))
-        ones = [(F.col("counted") == name).cast("bigint").alias(name) for name in names]
-        counts.merge(batch, seen.changed_keys(batch).select(*counts.keys, *ones), *_totals(*names))
-
-    return Continuous(for_each_batch(marked, folder, apply), counts.read)
+    marked = dated.select("day", "event", marks)
+    per_day = drop_repeats(marked, marked.columns).groupBy("day", "event")
+    counts = per_day.agg(*[F.count_if(F.col("counted") == name).alias(name) for name in names])
+    table = KeyedTable(feed.sparkSession, f"{folder}/counts", counts.schema, ["day", "event"])
+    return Continuous(for_each_batch(counts, folder, table.upsert, "update"), table.read)
 
 
 def keep_hot_items(

@@ -10,7 +10,6 @@ from nextread.models.features import FeatureLayout
 from nextread.models.trees import Ranker
 from nextread.operators.candidates import attach_features
 from nextread.operators.feed import EVENT_KEY, valid_events
-from nextread.operators.hits import count_hits
 from nextread.operators.joins import PAIR, distinct_users, keep_items, lookup, union_all
 from nextread.operators.lists import top_lists
 from nextread.operators.ordering import best_first, rank_within
@@ -21,6 +20,7 @@ from nextread.settings import FULL, Settings
 from nextread.sources.batch_tables import AppendTable, KeyedTable
 from nextread.sources.inputs import SCHEMAS, Inputs
 from nextread.sources.scratch import new_folder, output_folder
+from nextread.stores.hits import HitStore
 from nextread.streaming.runner import Continuous, for_each_batch, table_stream
 
 # A served article counts as a hit if it gets one of these events within this time.
@@ -28,10 +28,6 @@ HIT_EVENTS = (LONG_READ, SHORT_READ, LIKE)
 HIT_WINDOW = timedelta(days=7)
 
 _LIST_SCHEMA = "response_id bigint, user_id bigint, item_id array<bigint>"
-_HIT_SCHEMA = (
-    "response_id bigint, item_id bigint, user_id bigint, position int, hits bigint,"
-    " first_hit timestamp"
-)
 
 
 def keep_served_lists(replies: DataFrame, folder: str, length: int) -> Continuous:
@@ -108,12 +104,7 @@ def keep_reranking(
 
 
 def keep_served_hits(replies: DataFrame, feed: DataFrame, folder: str, length: int) -> Continuous:
-    """Match served articles with the reads and likes that follow within ``HIT_WINDOW``.
-
-    Either side may arrive last, however late. Both are kept in tables by user, where redeliveries
-    merge, and each batch recounts the pairs that it touches. The stream itself has no state.
-    """
-    spark = feed.sparkSession
+    """Match served articles with the reads and likes that follow within ``HIT_WINDOW``."""
     offers = (
         parse_replies(replies, length)
         .selectExpr("response_id", "user_id", "served_at", "entries.item_id AS items")
@@ -122,21 +113,13 @@ def keep_served_hits(replies: DataFrame, feed: DataFrame, folder: str, length: i
         .drop("items")
     )
     reads = valid_events(feed).where(F.col("event").isin(*HIT_EVENTS)).select(*EVENT_KEY)
-    served = KeyedTable(spark, f"{folder}/served", offers.schema, [*PAIR, "response_id"])
-    events = KeyedTable(spark, f"{folder}/events", reads.schema, EVENT_KEY)
-    hits = KeyedTable(spark, f"{folder}/hits", _HIT_SCHEMA, served.keys)
-    lowest = [F.min(name).alias(name) for name in ("served_at", "position")]
+    store = HitStore(feed.sparkSession, folder, HIT_WINDOW)
 
     def apply(batch: str, rows: DataFrame) -> None:
-        run_together(
-            spark,
-            lambda: served.merge(batch, rows.where(F.col("event").isNull()), *lowest),
-            lambda: events.merge(batch, rows.where(F.col("event").isNotNull())),
-        )
-        touched = rows.select(*PAIR)
-        hits.upsert(batch, count_hits(served.read(touched), events.read(touched), HIT_WINDOW))
+        offered, read = rows.where("event IS NULL"), rows.where("event IS NOT NULL")
+        store.add(batch, offered.select(offers.columns), read.select(reads.columns))
 
-    return Continuous(for_each_batch(union_all([offers, reads]), folder, apply), hits.read)
+    return Continuous(for_each_batch(union_all([offers, reads]), folder, apply), store.hits)
 
 
 def stream_served_lists(

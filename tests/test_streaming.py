@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from nextread.cli import find_jobs
 from nextread.operators.hits import count_hits
 from nextread.sources import files
+from nextread.sources.daily import DailyRows
 from nextread.sources.inputs import SCHEMAS, Inputs, InvalidInput
+from nextread.stores.hits import HitStore
+from nextread.streaming.feed import keep_indicator_counts
 from nextread.streaming.impressions import keep_exporting_events
 from nextread.streaming.impressions_sql import STREAM_EXPORT_EVENTS_SQL
 from nextread.streaming.runner import for_each_batch, table_stream
@@ -123,6 +126,49 @@ def test_hits_of_a_pair_that_is_served_and_read_very_often(spark):
     ]
 
 
+def test_a_batch_of_hits_costs_the_same_however_long_the_history_is(spark, tmp_path, monkeypatch):
+    def rows(first_day, days, hour, *columns):
+        time = f"timestamp_seconds(id DIV 50 * 86400 + {hour * 3600}) AS {columns[0]}"
+        ids = spark.range(50 * first_day, 50 * (first_day + days), numPartitions=1)
+        return ids.selectExpr("id % 50 AS user_id", "1L AS item_id", time, *columns[1:])
+
+    def add(batch, offer_days, event_days, hour=1):
+        offers = rows(*offer_days, 0, "served_at", "id AS response_id", "0 AS position")
+        before, _ = set(tmp_path.rglob("*.parquet")), opened.clear()
+        store.add(batch, offers, rows(*event_days, hour, "event_time", "'like' AS event"))
+        new = set(tmp_path.rglob("*.parquet")) - before
+        return sum(pq.read_metadata(path).num_rows for path in new), len(opened)
+
+    def reading(table, days):
+        opened.update((found := read(table, days)).inputFiles())
+        return found
+
+    store, read, opened = HitStore(spark, tmp_path, timedelta(days=7)), DailyRows.read, set()
+    monkeypatch.setattr(DailyRows, "read", reading)
+    add("short history", (0, 10), (0, 10))
+    cost = add("early day", (10, 1), (10, 1))
+    add("long history", (11, 60), (11, 60))
+    assert add("later day", (71, 1), (71, 1)) == cost == (50 + 50 + 8 * 50, 16)
+    add("late events and a redelivery", (3, 1), (0, 1), hour=2)
+    hits = dict(store.hits().select("response_id", "hits").collect())
+    assert hits == {offer: min(7, 72 - offer // 50) + (offer < 50) for offer in range(72 * 50)}
+
+
+def test_a_batch_of_counts_writes_only_its_own_state(spark, tmp_path):
+    def deliver(name, users):
+        rows = [made_up.feed_row(user, user, "like", made_up.END) for user in users]
+        pq.write_table(arrow_table(rows, SCHEMAS["feed_events"]), arrivals / f"{name}.parquet")
+        feed = spark.readStream.schema(SCHEMAS["feed_events"]).parquet(str(arrivals))
+        counts = keep_indicator_counts(feed, tmp_path / "out")
+        (query := counts.writer.trigger(availableNow=True).start()).awaitTermination()
+        written = sum(state["numRowsUpdated"] for state in query.lastProgress["stateOperators"])
+        return written, counts.read().first().users
+
+    (arrivals := tmp_path / "in").mkdir()
+    assert deliver("history", range(2000)) == (3 * 2000 + 1, 2000)
+    assert deliver("batch", range(1995, 2010)) == (3 * 10 + 1, 2010)
+
+
 def test_a_single_file_arrives_in_several_batches_and_must_not_change(spark, tmp_path):
     folder, sizes = write_inputs(tmp_path / "in", impressions=made_up.SMALL_LOG), []
     log = table_stream(Inputs(spark, folder), "impressions", tmp_path)
