@@ -35,4 +35,5 @@ recommend_with_remote_replies = _small(recommender.recommend_with_remote_replies
 backtest_recommender = _small(recommender.backtest_recommender)
 retrain_on_new_impressions = _small(recommender.retrain_on_new_impressions)
 publish_with_own_ranker = _small(handovers.publish_with_own_ranker)
+publish_from_copied_run = _small(handovers.publish_from_copied_run)
 refresh_item_features = _small(handovers.refresh_item_features)

@@ -1,15 +1,21 @@
 """Saved models are used by later jobs as they are, without training."""
 
 import inspect
+import shutil
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from nextread.cli import find_jobs
 from nextread.models.factors import Factors
+from nextread.models.trees import Ranker, Tree
 from nextread.plans import cooccurrence, features, trials
+from nextread.plans.cooccurrence_sql import CCO_CANDIDATES_SQL
 from nextread.plans.features_sql import ITEM_PROFILE_SQL
+from nextread.plans.recommender import FinishedRun, copy_saved_run, publish_saved_run
+from nextread.plans.splits_sql import PREPARE_SPLITS_SQL
 from nextread.settings import FULL, QUICK, override
 from nextread.sources.inputs import InvalidInput
 from tests.support import (
@@ -28,7 +34,11 @@ def runs(spark, sample, tmp_path_factory):
     def run(job, folder):
         return to_pandas(job(spark, sample, folder)), folder
 
-    cases = {"published": trials.publish_with_own_ranker, "refreshed": trials.refresh_item_features}
+    cases = {
+        "copied": trials.publish_from_copied_run,
+        "published": trials.publish_with_own_ranker,
+        "refreshed": trials.refresh_item_features,
+    }
     return side_by_side(
         {name: partial(run, job, tmp_path_factory.mktemp(name)) for name, job in cases.items()}
     )
@@ -53,6 +63,44 @@ def test_publishing_adds_newly_fresh_articles_at_unchanged_scores(runs, sample):
             assert item in before or item not in older or score <= min(before.values())
 
 
+def test_a_copied_run_renumbers_the_second_source_and_keeps_all_else(runs, sample):
+    found = runs["copied"].result()[0]
+    users = run_sql(f"FROM ({PREPARE_SPLITS_SQL}) WHERE split = 'test'", sample)["user_id"]
+    ranked = run_sql(f"FROM ({CCO_CANDIDATES_SQL}) ORDER BY rank_cco", sample).to_pandas()
+    eligible = {"publish": ranked, "train": ranked[ranked.item_id.isin(older_items(sample))]}
+    for run, rows in found.groupby("run"):
+        expected = eligible[run].groupby("user_id").item_id.agg(list)
+        assert sorted(rows.user_id) == sorted(set(users.to_pylist()))
+        for row in rows.itertuples():
+            assert list(row.cco_items) == expected.get(row.user_id, [])[:50]
+            places = {item: place for place, item in enumerate(row.cco_items, 1)}
+            assert np.nan_to_num(row.cco_ranks).tolist() == [places.get(i, 0) for i in row.item_id]
+            assert not (np.isnan(row.als_ranks) & np.isnan(row.cco_ranks)).any()
+            assert len(row.item_id) <= 20 and (np.diff(row.scores) <= 0).all()
+    pairs = found.explode(["item_id", "scores", "als_ranks", "cco_ranks"]).dropna(subset="item_id")
+    pairs[["als_ranks", "cco_ranks"]] = pairs[["als_ranks", "cco_ranks"]].astype(float).fillna(-1)
+    both = pd.merge(*(rows for _, rows in pairs.groupby("run")), on=["user_id", "item_id"])
+    is_same = (both.als_ranks_x == both.als_ranks_y) & (both.cco_ranks_x == both.cco_ranks_y)
+    assert 0 < is_same.sum() < len(both) and (both.scores_x == both.scores_y)[is_same].all()
+    kept = both[(both.als_ranks_x >= 0) & (both.als_ranks_y >= 0)]
+    assert (kept.als_ranks_x == kept.als_ranks_y).all()
+
+
+@pytest.mark.parametrize("copied_by", ["hand", "job"])
+def test_a_run_in_another_folder_reads_only_that_one(spark, runs, sample, tmp_path, copied_by):
+    folder, moved = runs["copied"].result()[1], tmp_path / "moved"
+    copy = shutil.copytree if copied_by == "hand" else partial(copy_saved_run, spark)
+    copy(folder / "train", moved)
+    stages = FinishedRun.published_in(spark, moved).stages
+    assert all(stage.path.startswith(str(moved)) for stage in stages.values())
+    lists = publish_saved_run(spark, sample, moved)
+    assert_same_rows(lists, spark.read.parquet(f"{folder}/publish/lists"))
+    tree = Tree(0, ["unheard_of"], [0.0], [True], [-1], [-2], [0.0, 1.0])
+    Ranker(("unheard_of",), (tree,)).save(spark, stages["ranker"].path)
+    with pytest.raises(InvalidInput, match="unheard_of"):
+        publish_saved_run(spark, sample, moved)
+
+
 def test_refreshed_features_are_the_components_of_profiles_and_saved_factors(spark, runs, sample):
     found, folder = runs["refreshed"].result()
     found = found.set_index("item_id").sort_index()
