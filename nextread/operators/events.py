@@ -34,14 +34,13 @@ def attach_author(log: DataFrame, items: DataFrame) -> DataFrame:
 def to_indicator_events(log: DataFrame, items: DataFrame) -> DataFrame:
     """One event per impression of a known article, and one on its author per long read."""
     named = log.withColumn("event", event_name()).where(F.col("event").isNotNull())
-    author = F.when(F.col("event") == LONG_READ, F.col("source_id"))
-    both = F.stack(F.lit(2), "event", "item_id", F.lit(AUTHOR), author)
-    return (
-        attach_author(named, items)
-        .select("seq", "user_id", both.alias("indicator", "target_id"))
-        .where(F.col("target_id").isNotNull())
-        .select("seq", "indicator", "user_id", "target_id")
-    )
+    return _with_author_events(attach_author(named, items))
+
+
+def posted_indicator_events(events: DataFrame, items: DataFrame) -> DataFrame:
+    """The same for stored events, whose articles need no metadata; ``seq`` is in microseconds."""
+    authored = lookup(events, id_columns(items, "item_id", "source_id"), "item_id", "left")
+    return _with_author_events(authored.withColumn("seq", F.unix_micros("event_time")))
 
 
 def latest_targets(
@@ -50,11 +49,21 @@ def latest_targets(
     keys: Sequence[str] = ("user_id", "indicator"),
     target: str = "target_id",
 ) -> DataFrame:
-    """Each group's ``count`` most recent distinct targets, with their ``last_seq``."""
+    """Each group's ``count`` most recent distinct targets, with ``last_seq``; ties to the lower."""
     distinct = events.groupBy(*keys, target).agg(F.max("seq").alias("last_seq"))
-    return top_k(distinct, keys, [F.desc("last_seq")], count).drop("position")
+    return top_k(distinct, keys, [F.desc("last_seq"), target], count).drop("position")
 
 
 def latest_events(events: DataFrame, count: int) -> DataFrame:
     """Each user's ``count`` most recent events per indicator, the newest at ``position`` 1."""
-    return top_k(events, ["user_id", "indicator"], [F.desc("seq")], count)
+    return top_k(events, ["user_id", "indicator"], [F.desc("seq"), "target_id"], count)
+
+
+def _with_author_events(named: DataFrame) -> DataFrame:
+    author = F.when(F.col("event") == LONG_READ, F.col("source_id"))
+    both = F.stack(F.lit(2), "event", "item_id", F.lit(AUTHOR), author)
+    return (
+        named.select("seq", "user_id", both.alias("indicator", "target_id"))
+        .where(F.col("target_id").isNotNull())
+        .select("seq", "indicator", "user_id", "target_id")
+    )

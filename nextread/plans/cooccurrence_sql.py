@@ -3,9 +3,9 @@
 from nextread.plans.events_sql import (
     HOT_ITEMS_OF_LOG,
     INDICATOR_EVENTS_OF_LOG,
-    LATEST_TARGETS_OF_LOG,
-    RECENT_HISTORY_OF_LOG,
     WHOLE_LOG,
+    latest_targets_of,
+    recent_history_of,
 )
 from nextread.plans.splits_sql import HISTORY_SQL, HOLDOUT_SQL, PREPARE_SPLITS_SQL
 
@@ -19,10 +19,13 @@ _G_STATISTIC = " + ".join(
     ]
 )
 
-CORRELATORS_OF_LOG = f"""
+
+def correlators_of(events: str) -> str:
+    """The correlators that are learned from some indicator events."""
+    return f"""
 WITH capped AS (
     SELECT *, count(*) OVER (PARTITION BY indicator, target_id) AS audience
-    FROM ({LATEST_TARGETS_OF_LOG})
+    FROM ({latest_targets_of(events)})
 ),
 counts AS (
     SELECT x.target_id AS item_id, y.indicator, y.target_id, x.audience AS a, y.audience AS b,
@@ -42,32 +45,36 @@ QUALIFY rank <= if(indicator IN ('read-big', 'read-small', 'like'), 512, 256)
 """
 
 
-def _matches(correlators: str) -> str:
+CORRELATORS_OF_LOG = correlators_of(INDICATOR_EVENTS_OF_LOG)
+
+
+def _matches(correlators: str, events: str = INDICATOR_EVENTS_OF_LOG) -> str:
     return f"""
 SELECT user_id, indicator, item_id, llr::DECIMAL(24, 6) AS llr
 FROM (
-    SELECT DISTINCT user_id, indicator, unnest(targets) AS target_id FROM ({RECENT_HISTORY_OF_LOG})
+    SELECT DISTINCT user_id, indicator, unnest(targets) AS target_id
+    FROM ({recent_history_of(events)})
 )
 SEMI JOIN askers USING (user_id)
 JOIN ({correlators}) USING (indicator, target_id)
 """
 
 
-def lists_by(correlators: str, hot_items: str) -> str:
-    """The lists that a model gives the users in ``askers`` for their events in ``log``."""
+def lists_by(correlators: str, hot_items: str, events: str = INDICATOR_EVENTS_OF_LOG) -> str:
+    """The lists that a model gives the users in ``askers`` for their ``events``."""
     return f"""
 WITH hot AS ({hot_items}),
 scores AS (
     SELECT user_id, item_id, sum(llr) AS score
     FROM (
-        SELECT user_id, item_id, llr FROM ({_matches(correlators)})
+        SELECT user_id, item_id, llr FROM ({_matches(correlators, events)})
         UNION ALL
         SELECT user_id, unnest((SELECT list(item_id) FROM hot)), 0 FROM askers
     )
     GROUP BY ALL
 ),
 blacklist AS (
-    SELECT user_id, target_id AS item_id FROM ({INDICATOR_EVENTS_OF_LOG})
+    SELECT user_id, target_id AS item_id FROM ({events})
     WHERE indicator IN ('read-big', 'read-small', 'like', 'dislike')
 )
 SELECT user_id, item_id, score::DOUBLE AS score, row_number() OVER (

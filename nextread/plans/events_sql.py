@@ -23,16 +23,23 @@ SELECT seq, 'author', user_id, source_id FROM ({_NAMED_EVENTS_OF_LOG})
 WHERE event = 'read-big' AND source_id IS NOT NULL
 """
 
-LATEST_TARGETS_OF_LOG = f"""
+
+def latest_targets_of(events: str) -> str:
+    """Each user's 512 latest distinct targets per indicator, among some indicator events."""
+    return f"""
 SELECT user_id, indicator, target_id, max(seq) AS last_seq
-FROM ({INDICATOR_EVENTS_OF_LOG})
+FROM ({events})
 GROUP BY user_id, indicator, target_id
-QUALIFY row_number() OVER (PARTITION BY user_id, indicator ORDER BY last_seq DESC) <= 512
+QUALIFY row_number() OVER (PARTITION BY user_id, indicator ORDER BY last_seq DESC, target_id) <= 512
 """
 
-RECENT_HISTORY_OF_LOG = f"""
-SELECT user_id, indicator, list(target_id ORDER BY seq DESC)[:100] AS targets, max(seq) AS last_seq
-FROM ({INDICATOR_EVENTS_OF_LOG}) GROUP BY ALL
+
+def recent_history_of(events: str) -> str:
+    """The targets of each user's 100 latest events per indicator."""
+    return f"""
+SELECT user_id, indicator, list(target_id ORDER BY seq DESC, target_id)[:100] AS targets,
+       max(seq) AS last_seq
+FROM ({events}) GROUP BY ALL
 """
 
 
@@ -70,6 +77,6 @@ FROM ({ENVELOPES_OF_LOG})
 """
 
 INDICATOR_EVENTS_SQL = f"{WHOLE_LOG} {INDICATOR_EVENTS_OF_LOG}"
-CAP_INDICATOR_EVENTS_SQL = f"{WHOLE_LOG} {LATEST_TARGETS_OF_LOG}"
-RECENT_HISTORY_SQL = f"{WHOLE_LOG} {RECENT_HISTORY_OF_LOG}"
+CAP_INDICATOR_EVENTS_SQL = f"{WHOLE_LOG} {latest_targets_of(INDICATOR_EVENTS_OF_LOG)}"
+RECENT_HISTORY_SQL = f"{WHOLE_LOG} {recent_history_of(INDICATOR_EVENTS_OF_LOG)}"
 HOT_ITEMS_SQL = f"{WHOLE_LOG} {HOT_ITEMS_OF_LOG}"

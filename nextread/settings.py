@@ -51,13 +51,18 @@ class CooccurrenceSettings:
     training_targets: int = 512
     query_events: int = 100
     trending_days: int = 180
+    trending_indicators: tuple[str, ...] = ()
+
+    def trending_events(self) -> tuple[str, ...]:
+        """The indicators by which articles trend: the primary one, unless others are named."""
+        return self.trending_indicators or (self.primary,)
 
 
 @dataclass(frozen=True)
 class RankerSettings:
     """Boosted trees with the LambdaRank objective.
 
-    Retraining starts from no trees if it could otherwise end with more than ``max_trees``.
+    Retraining starts from no trees, and says so, if it could end with more than ``max_trees``.
     Jobs stop, rather than overload a task, at a user with more than ``max_group_size`` labelled
     candidates or a saved model with more than ``max_model_leaves``, which are some 50 MB.
     """

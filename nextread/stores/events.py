@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nextread.operators.feed import EVENT_KEY, invalid_rows, valid_events
 from nextread.operators.joins import lookup, union_all
@@ -15,6 +16,14 @@ _EVENT_SCHEMA = (
 )
 # ``raw_line`` is set only for lines of a delivery that could not be parsed.
 _LINE_SCHEMA = f"{SCHEMAS['feed_events']}, raw_line string"
+# What an exported event calls the fields of the feed.
+_EXPORTED_NAMES = {
+    "event_time": "eventTime",
+    "entity_id": "entityId",
+    "target_entity_id": "targetEntityId",
+    "entity_type": "entityType",
+    "target_entity_type": "targetEntityType",
+}
 _FILE_SCHEMA = "file_path string, file_size bigint, file_modification_time timestamp"
 
 
@@ -44,18 +53,30 @@ class EventStore:
         )
 
     def import_deliveries(self, folder: str) -> None:
-        """Add each JSON-lines file or subfolder of ``folder`` as a batch.
+        """Add each JSON-lines file or subfolder of ``folder`` as a batch."""
+        for name in files.list_names(self._spark, folder):
+            self.import_delivery(f"{folder}/{name}")
+
+    def import_delivery(self, path: str) -> None:
+        """Add a JSON-lines file, or all files under a folder, as one batch.
 
-        A delivery that has changed since it was imported is a new batch of its changed files.
+        A line has the feed's fields or those of an export; an exported event counts as received
+        when its file was written. Of a delivery that has changed, only the changed files are added.
         """
+        batch = f"{path.rstrip('/').rpartition('/')[2]}@{file_version(self._spark, path)}"
+        if batch in self._imported.batches:
+            return
         options = {"columnNameOfCorruptRecord": "raw_line", "timeZone": "UTC"}
-        reader = self._spark.read.schema(_LINE_SCHEMA).options(**options)
-        file = self._imported.schema.names
-        for name in files.list_names(self._spark, folder):
-            batch = f"{name}@{file_version(self._spark, f'{folder}/{name}')}"
-            if batch not in self._imported.batches:
-                lines = reader.json(f"{folder}/{name}").select("*", "_metadata")
-                lines = lines.select("*", *[f"_metadata.{part}" for part in file])
-                new = lookup(lines, self._imported.read(), file, "left_anti")
-                self.add(batch, new)
-                self._imported.append(batch, new.select(file).distinct())
+        reader = self._spark.read.options(recursiveFileLookup=True, **options)
+        schema, file = StructType.fromDDL(_LINE_SCHEMA), self._imported.schema.names
+        columns = {name: F.col(name) for name in schema.names}
+        for name, exported in _EXPORTED_NAMES.items():
+            schema.add(exported, schema[name].dataType)
+            columns[name] = F.coalesce(name, exported)
+        written = F.when(F.col("eventTime").isNotNull(), F.col("_metadata.file_modification_time"))
+        columns["received_at"] = F.coalesce("received_at", written)
+        columns |= {part: F.col(f"_metadata.{part}") for part in file}
+        lines = reader.json(path, schema).select(*[columns[name].alias(name) for name in columns])
+        new = lookup(lines, self._imported.read(), file, "left_anti")
+        self.add(batch, new)
+        self._imported.append(batch, new.select(file).distinct())

@@ -47,6 +47,7 @@ RESULT_TYPES = {
         f"bigint bigint string int double int double int {_STATISTICS} bigint array<float>"
     ),
     "recent_history": "bigint string array<bigint> bigint",
+    "recommend_from_event_feed": "bigint bigint double int",
     "rerank_lift": "string bigint bigint double double",
     "response_candidates": "bigint bigint string double int",
     "retriever_top_lists": "bigint array<bigint> array<double>",
