@@ -3,26 +3,83 @@
 Records are NumPy structured arrays. A task gathers a bounded buffer of them and sends each tile
 its share as a single binary value. Within it, all first bytes come first, then all second bytes,
 and so on, so the shuffle's compression removes the high bytes that ids and places have in common.
+
+With very many tiles a buffer's shares would be tiny. So it is never cut into more than ``FAN_OUT``
+blocks: records go first to some tile in the right range, and on from there in further hops.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from nextread.llm.words import text_chunks
-from nextread.operators.tasks import task_limit
+from nextread.operators.tasks import block_count, task_limit
 
 BLOCKS = "tile int, records binary"
+FAN_OUT = 512
 # About how many records a task holds at a time, when it sends and when it receives.
 BUFFER_RECORDS = 1 << 18
 TILE_RECORDS = 1 << 19
 
+_LEAST_TILE_RECORDS = 100_000
 # Beyond this many tasks per core, a task takes several tiles in turn.
 _MAX_WAVES = 16
 
 
+class Exchange:
+    """Brings about ``total`` records with the given NumPy ``fields`` to their ``tile``."""
+
+    def __init__(self, spark: SparkSession, total: int, **fields: str):
+        self.tiles = block_count(spark, total, TILE_RECORDS, _LEAST_TILE_RECORDS)
+        self.layout = np.dtype([("tile", np.min_scalar_type(self.tiles)), *fields.items()])
+        self._tasks, self._strides = min(self.tiles, task_limit(spark, _MAX_WAVES)), [1]
+        while self._strides[0] * FAN_OUT < self.tiles:
+            self._strides.insert(0, self._strides[0] * FAN_OUT)
+
+    def tile_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The tile of each 64-bit hash. It is set by the high half, so the low one may travel."""
+        return (hashes >> 32) * np.uint64(self.tiles) >> 32
+
+    def pack(self, tiles: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """Records as ``BLOCKS``; each column is cut down to the width of its field."""
+        records = records_of(self.layout, tiles, *columns)
+        return self._pack(records, self._strides[0], TaskContext.get().partitionId())
+
+    def unpack(self, blocks: pa.Table) -> np.ndarray:
+        """The records of some ``BLOCKS``."""
+        packed, width = [b"", *blocks["records"].to_pylist()], self.layout.itemsize
+        parts = [np.frombuffer(block, np.uint8).reshape(width, -1).T for block in packed]
+        return np.ascontiguousarray(np.concatenate(parts)).view(self.layout).ravel()
+
+    def deliver(self, blocks: DataFrame) -> GroupedData:
+        """Packed records, grouped by the tile that they are meant for."""
+
+        def forward(stride: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda at: pa.table(self._pack(self.unpack(at), stride, at["tile"][0].as_py()))
+
+        for stride in self._strides[1:]:
+            blocks = self.at_tiles(blocks).applyInArrow(forward(stride), BLOCKS)
+        return self.at_tiles(blocks)
+
+    def at_tiles(self, rows: DataFrame) -> GroupedData:
+        """Rows grouped by their ``tile``, with the tiles dealt out evenly to tasks."""
+        return rows.repartitionById(self._tasks, "tile").groupBy("tile")
+
+    def _pack(self, records: np.ndarray, stride: int, origin: int) -> pa.RecordBatch:
+        """One block for each range of ``stride`` tiles, sent to the one that ``origin`` picks."""
+        ranges = records["tile"] // stride
+        ordered = records.take(np.argsort(ranges, kind="stable"))
+        planes, sizes = ordered.view(np.uint8).reshape(-1, records.itemsize), np.bincount(ranges)
+        used, ends = np.flatnonzero(sizes), np.cumsum(sizes)
+        blocks = [planes[ends[place] - sizes[place] : ends[place]].T.tobytes() for place in used]
+        stops = used * stride + origin % np.minimum(stride, self.tiles - used * stride)
+        columns = {"tile": stops.astype(np.int32), "records": pa.array(blocks, pa.binary())}
+        return pa.record_batch(columns)
+
+
 def records_of(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
     """Columns as records of ``layout``; each is cut down to the width of its field."""
     records = np.empty(len(columns[0]), layout)
@@ -31,44 +88,19 @@ def records_of(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
     return records
 
 
-def buffers(
-    batches: Iterable[pa.RecordBatch], emit: Callable[[pa.RecordBatch], np.ndarray]
-) -> Iterator[np.ndarray]:
-    """What ``emit`` makes of a few whole texts at a time, gathered into non-empty buffers."""
+def few_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, with a bounded amount of whole ``text`` at a time."""
+    return (batch[rows] for batch in batches for rows in text_chunks(batch["text"]))
+
+
+def buffers(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Arrays of records, gathered whole into non-empty buffers."""
     waiting, size = [], 0
-    for batch in batches:
-        for rows in text_chunks(batch["text"]):
-            waiting.append(emit(batch[rows]))
-            size += len(waiting[-1])
-            if size >= BUFFER_RECORDS:
-                yield np.concatenate(waiting)
-                waiting, size = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        size += len(piece)
+        if size >= BUFFER_RECORDS:
+            yield np.concatenate(waiting)
+            waiting, size = [], 0
     if size:
         yield np.concatenate(waiting)
-
-
-def tile_of(hashes: np.ndarray, tiles: int) -> np.ndarray:
-    """The tile of each 64-bit hash. It is set by the high half, so just the low one travels."""
-    return ((hashes >> 32) * np.uint64(tiles) >> 32).astype(np.min_scalar_type(tiles))
-
-
-def pack(records: np.ndarray, tiles: np.ndarray) -> pa.RecordBatch:
-    """``BLOCKS`` that hold the records by their tiles, each in their present order."""
-    ordered = records.take(np.argsort(tiles, kind="stable"))
-    planes, sizes = ordered.view(np.uint8).reshape(-1, records.itemsize), np.bincount(tiles)
-    used, ends = np.flatnonzero(sizes), np.cumsum(sizes)
-    blocks = [planes[ends[tile] - sizes[tile] : ends[tile]].T.tobytes() for tile in used]
-    return pa.record_batch({"tile": used.astype(np.int32), "records": pa.array(blocks, "binary")})
-
-
-def unpack(blocks: pa.Table, layout: np.dtype) -> np.ndarray:
-    """The records of some ``BLOCKS``."""
-    packed = [b"", *blocks["records"].to_pylist()]
-    parts = [np.frombuffer(block, np.uint8).reshape(layout.itemsize, -1).T for block in packed]
-    return np.ascontiguousarray(np.concatenate(parts)).view(layout).ravel()
-
-
-def at_tiles(blocks: DataFrame, tiles: int) -> GroupedData:
-    """Rows grouped by their ``tile``, with the tiles dealt out evenly to tasks."""
-    tasks = min(tiles, task_limit(blocks.sparkSession, _MAX_WAVES))
-    return blocks.repartitionById(tasks, "tile").groupBy("tile")

@@ -17,16 +17,13 @@ from pyspark.sql import functions as F
 
 from nextread.functions.matrices import places_in_runs
 from nextread.functions.numbers import whole_quotient
-from nextread.llm import exchange
+from nextread.llm.exchange import BLOCKS, Exchange, buffers, few_texts, records_of
 from nextread.llm.frames import list_array, per_text
-from nextread.llm.words import WHITE_SPACE, split_words, window_hashes
+from nextread.llm.words import WHITE_SPACE, scramble, split_words, window_hashes
 from nextread.operators.joins import lookup
-from nextread.operators.tasks import block_count
 from nextread.sources.scratch import materialize
 
 _HELD = np.dtype([("shingle", "u8"), ("doc_id", "i8"), ("is_shared", "?")])
-# Shingles that agree in their tile and their low half pass for shared, which only keeps more sets.
-_SENT = np.dtype([("shingle", "u4"), ("doc_id", "i8"), ("is_shared", "?")])
 
 
 def shingle_sets(texts: pa.Array, size: int) -> pa.ListArray:
@@ -69,25 +66,31 @@ def own_shingles(docs: DataFrame, size: int, total: int) -> DataFrame:
     ``total`` is the number of shingles in all rows. A buffer sends a shingle once, however many
     of its rows hold it, so frequent ones don't crowd a tile.
     """
-    tiles = block_count(docs.sparkSession, total, exchange.TILE_RECORDS, 100_000)
+    # Shingles that agree in their tile and low half pass for shared, which only keeps more sets.
+    outward = Exchange(docs.sparkSession, total, shingle="u4", doc_id="i8", is_shared="?")
+    homeward = Exchange(docs.sparkSession, total, doc_id="i8", own="u4")
 
     def held(rows: pa.RecordBatch) -> np.ndarray:
         sets = shingle_sets(rows["text"], size)
         ids = rows["doc_id"].take(sets.value_parent_indices())
-        return exchange.records_of(_HELD, sets.values, ids.fill_null(0), ids.is_null())
+        return records_of(_HELD, sets.values, ids.fill_null(0), ids.is_null())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for buffer in exchange.buffers(batches, held):
-            once = _one_per_shingle(buffer)
-            yield exchange.pack(once.astype(_SENT), exchange.tile_of(once["shingle"], tiles))
+        for once in map(_one_per_shingle, buffers(map(held, few_texts(batches)))):
+            yield outward.pack(outward.tile_of(once["shingle"]), *(once[n] for n in _HELD.names))
 
     def count(blocks: pa.Table) -> pa.Table:
-        once = _one_per_shingle(exchange.unpack(blocks, _SENT))
-        return pa.table(np.unique_counts(once["doc_id"][~once["is_shared"]]), ["doc_id", "own"])
+        once = _one_per_shingle(outward.unpack(blocks))
+        ids, own = np.unique_counts(once["doc_id"][~once["is_shared"]])
+        return pa.table(homeward.pack(homeward.tile_of(scramble(ids.view(np.uint64))), ids, own))
 
-    blocks = exchange.at_tiles(docs.mapInArrow(send, exchange.BLOCKS), tiles)
-    counts = blocks.applyInArrow(count, "doc_id long, own long")
-    return counts.groupBy("doc_id").agg(F.sum("own").alias("own"))
+    def add(blocks: pa.Table) -> pa.Table:
+        counts = homeward.unpack(blocks)
+        ids, places = np.unique_inverse(counts["doc_id"])
+        return pa.table({"doc_id": ids, "own": np.bincount(places, counts["own"]).astype(np.int64)})
+
+    counts = outward.deliver(docs.mapInArrow(send, BLOCKS)).applyInArrow(count, BLOCKS)
+    return homeward.deliver(counts).applyInArrow(add, "doc_id long, own long")
 
 
 def spare_shingles(similarity: Fraction) -> Column:
