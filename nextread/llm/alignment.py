@@ -9,6 +9,9 @@ import numpy as np
 # Keeps an identity that is exactly at its bound from being rounded below it.
 ROUNDING = 1e-6
 
+# An alignment may end this far below its best score, if that makes it long enough to count.
+_END_SLACK = 2
+
 # A place in our text, the place in theirs, and the edits up to there.
 _Point = tuple[int, int, int]
 
@@ -71,13 +74,19 @@ class PrefixMaximum:
         return found
 
 
-def merge_seeds(ours: np.ndarray, theirs: np.ndarray, size: int, spacing: int) -> list[Anchor]:
-    """Seeds of one diagonal that start at most ``spacing`` words apart, as sorted anchors."""
-    order = np.lexsort((ours, ours - theirs))
-    ours, theirs = ours[order], theirs[order]
-    is_first = np.r_[True, (np.diff(ours - theirs) != 0) | (np.diff(ours) > spacing)]
+def merge_seeds(
+    groups: np.ndarray, ours: np.ndarray, theirs: np.ndarray, size: int
+) -> Iterator[list[Anchor]]:
+    """Each group's sorted anchors: seeds of one diagonal with at most a word between them."""
+    order = np.lexsort((ours, ours - theirs, groups))
+    groups, ours, theirs = groups[order], ours[order], theirs[order]
+    is_new = np.diff(groups, prepend=-1) != 0
+    is_first = is_new.copy()
+    is_first[1:] |= (np.diff(ours - theirs) != 0) | (np.diff(ours) > size + 1)
     sizes = ours[np.roll(is_first, -1)] + size - ours[is_first]
-    return sorted(map(Anchor, ours[is_first].tolist(), theirs[is_first].tolist(), sizes.tolist()))
+    anchors = list(map(Anchor, ours[is_first].tolist(), theirs[is_first].tolist(), sizes.tolist()))
+    borders = [*np.flatnonzero(is_new[is_first]).tolist(), len(anchors)]
+    return (sorted(anchors[first:last]) for first, last in pairwise(borders))
 
 
 def chain_anchors(anchors: Sequence[Anchor], gap_cost: float) -> list[list[Anchor]]:
@@ -128,16 +137,17 @@ def split_at_gaps(chain: Sequence[Anchor], max_gap: int) -> Iterator[Sequence[An
 
 def align_chain(
     ours: np.ndarray, theirs: np.ndarray, chain: Sequence[Anchor], rule: Rule
-) -> Iterator[Alignment]:
+) -> list[Alignment]:
     """The alignments of two arrays of word codes along a chain that ``rule`` accepts.
 
-    The words of every anchor are compared, and the gaps between anchors are aligned exactly. A gap
-    that needs more than ``max_edits`` ends one alignment and begins another, so that text of its
-    own is not taken for part of a repeat. Each is extended by up to ``reach`` words on both sides.
+    The words of every anchor are compared, and the gaps between anchors are aligned exactly. The
+    chain is cut at gaps that need more than ``max_edits``, so that text of its own is not taken for
+    part of a repeat, but only if every part then counts. Otherwise it is judged whole. Alignments
+    are extended by up to ``reach`` words on both sides.
     """
     if not _share_enough_words(ours, theirs, rule):
-        return
-    path, edits = [], 0
+        return []
+    path, cuts, edits = [], [], 0
     for start, source_start, size in chain:
         end, source_end = start + size, source_start + size
         if end > len(ours) or source_end > len(theirs):
@@ -147,13 +157,16 @@ def align_chain(
             cost = edit_distance(ours[here:start].tolist(), theirs[there:source_start].tolist())
             edits += cost
             if cost > rule.max_edits:
-                yield from _extend(path, ours, theirs, rule)
-                path, edits = [], 0
+                cuts.append(len(path))
         path.append((start, source_start, edits))
         edits += int(np.count_nonzero(ours[start:end] != theirs[source_start:source_end]))
         path.append((end, source_end, edits))
-    if path:
-        yield from _extend(path, ours, theirs, rule)
+    if cuts:
+        borders = pairwise([0, *cuts, len(path)])
+        parts = [list(_extend(path[first:last], ours, theirs, rule)) for first, last in borders]
+        if all(parts):
+            return [alignment for part in parts for alignment in part]
+    return list(_extend(path, ours, theirs, rule)) if path else []
 
 
 def edit_distance(ours: Sequence[int], theirs: Sequence[int]) -> int:
@@ -212,7 +225,7 @@ def _extend(
 def _walk(ours: list[int], theirs: list[int], max_drop: int) -> tuple[list[_Point], int]:
     """Where an alignment from the start of two sequences may end, and which of those is best.
 
-    It scores its equal words less its edits, and may end where no score so far was higher. Each
+    It scores its equal words less its edits, and may end at an equal word near its best score. Each
     further edit advances every diagonal as far as it goes, until its score is more than
     ``max_drop`` below the best (Zhang et al. 2000).
     """
@@ -225,7 +238,7 @@ def _walk(ours: list[int], theirs: list[int], max_drop: int) -> tuple[list[_Poin
             while here < end and ours[here] == theirs[here + shift]:
                 here += 1
             score += here - begin
-            if score >= top:
+            if score >= top - _END_SLACK * (here > begin):
                 best, top = len(stops) if score > top else best, score
                 stops.append((here, here + shift, edits))
             if score > top - max_drop and score + end - here > top:

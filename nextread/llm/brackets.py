@@ -1,85 +1,128 @@
-"""Brackets: two seeds of a text that lie a passage's length apart.
+"""Brackets: two seeds of a text that lie within a passage's length, but first occur far apart.
 
-Texts that hold only bits of a passage share its seeds, but not its brackets. Unlike a hash of the
-whole passage, a bracket survives edits between its two seeds.
+Texts that hold only bits of a passage share its seeds, but not the brackets that join the bits.
+Unlike a hash of the whole passage, a bracket survives edits between its two seeds.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from nextread.functions.matrices import places_in_runs
-from nextread.llm.words import merge_ranges, scramble
-
-BRACKETS = "bracket long, doc_id long, place int, last_place int, pivot long, other_seed long"
+from nextread.llm.exchange import records_of
+from nextread.llm.occurrences import OCCURRENCES
+from nextread.llm.words import scramble, size_chunks, text_bytes, window_hashes
+
+# ``size`` consecutive seeds whose first occurrences are consecutive too.
+_RUNS = np.dtype(
+    [("place", "i4"), ("source_id", "i8"), ("source_place", "i4"), ("size", "i4"), ("chained", "?")]
+)
 _CHUNK_ENTRIES = 1 << 17
 
 
-class SeedLists:
-    """Rows of ``doc_id`` and its sorted ``seeds``, end to end; a place has its row above bit 32."""
-
-    def __init__(self, rows: pa.RecordBatch):
-        entries = rows["seeds"].flatten()
-        self.rows, self.seeds = rows, entries.field("seed").to_numpy()
-        self.places = _owners(rows["seeds"]) << 32 | entries.field("place").to_numpy()
-
-    def beyond(self, distance: int) -> np.ndarray:
-        """For each seed, the first that starts ``distance`` or more words after it."""
-        return np.searchsorted(self.places, self.places + distance)
-
-    def next_among(self, is_chosen: np.ndarray) -> np.ndarray:
-        """For each seed, the first chosen one from it on; past the last seed if there is none."""
-        chosen = np.r_[np.flatnonzero(is_chosen), len(self.places)]
-        return chosen[np.searchsorted(chosen, np.arange(len(self.places)))]
-
-    def stretch_ends(self, max_step: int) -> np.ndarray:
-        """For each seed, the first that steps of ``max_step`` words from seed to seed miss."""
-        return self.next_among(np.diff(self.places, append=np.iinfo(np.int64).max) > max_step) + 1
-
-    def uncut(self, size: int) -> np.ndarray:
-        """Whether any of each seed's ``size`` words lies outside its row's ``cuts``."""
-        cuts, rows = self.rows["cuts"].flatten(), _owners(self.rows["cuts"]) << 32
-        starts, ends = merge_ranges(*(rows | side.to_numpy() for side in cuts.flatten()))
-        return np.r_[0, ends][np.searchsorted(starts, self.places, "right")] < self.places + size
-
-    def brackets(
-        self, firsts: np.ndarray, lasts: np.ndarray, is_pivot: np.ndarray
-    ) -> pa.RecordBatch:
-        """Pairs of seeds as ``BRACKETS``. Each is looked up by one of the two, its ``pivot``."""
-        seeds, last_seeds = self.seeds[firsts], self.seeds[lasts]
-        return pa.record_batch(
-            {
-                "bracket": scramble(seeds.view(np.uint64)).view(np.int64) ^ last_seeds,
-                "doc_id": self.rows["doc_id"].take(self.places[firsts] >> 32),
-                "place": self.places[firsts].astype(np.int32),
-                "last_place": self.places[lasts].astype(np.int32),
-                "pivot": np.where(is_pivot[firsts], seeds, last_seeds),
-                "other_seed": np.where(is_pivot[firsts], last_seeds, seeds),
-            }
-        )
-
-
-def seed_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[SeedLists]:
+def may_be_in_passage(spots: np.ndarray, window: int, edits: int, size: int) -> np.ndarray:
+    """Whether each of the sorted spots of shared seeds lies in a window that could be a repeat.
+
+    That is ``window`` consecutive seeds, where ``edits`` can spoil all that aren't shared; each
+    spoils ``size`` neighbours. The fewest edits needed are found greedily from the left.
+    """
+    places = np.cumsum(np.minimum(np.diff(spots, prepend=-window), window))
+    end = places[-1] + window
+    unshared = np.minimum(np.arange(end + size + 1, dtype=np.int32), end)
+    unshared[places] = end
+    following = np.minimum.accumulate(unshared[::-1])[::-1].copy()
+    unexplained = following[: places[-1] + 1]
+    for _ in range(edits):
+        unexplained = following[size:].take(unexplained)
+    windows = np.cumsum(unexplained - np.arange(len(unexplained)) >= window)
+    return windows[places] > windows[places - window]
+
+
+def pack_runs(matches: np.ndarray, is_chained: np.ndarray) -> dict[str, pa.Array]:
+    """Seed matches, sorted by text and place, as each ``doc_id``'s ``seeds`` and their ``runs``."""
+    goes_on = (np.diff(matches["place"]) == 1) & (np.diff(matches["source_place"]) == 1)
+    for name in "doc_id", "source_id":
+        goes_on &= matches[name][1:] == matches[name][:-1]
+    firsts = np.flatnonzero(np.r_[len(matches) > 0, ~goes_on])
+    heads, sizes = matches.take(firsts), np.diff(firsts, append=len(matches))
+    runs = records_of(_RUNS, *(heads[name] for name in _RUNS.names[:3]), sizes, is_chained[firsts])
+    ids, borders = np.unique(heads["doc_id"], return_index=True)
+    return {
+        "doc_id": pa.array(ids),
+        "seeds": pa.array(np.add.reduceat(sizes, borders)),
+        "runs": pa.array([part.tobytes() for part in np.split(runs, borders)[1:]], pa.binary()),
+    }
+
+
+class SharedSeeds:
+    """The seeds in rows of ``pack_runs`` that also have the ``cuts`` found so far, end to end.
+
+    A seed is ``size`` words long and is named after its first occurrence. A spot is a place with
+    the number of its row above bit 32. Seeds of one passage start at most ``span`` words apart.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, size: int, span: int):
+        packed, borders = text_bytes(rows["runs"])
+        runs, self._ids, self._span = np.frombuffer(packed, _RUNS), rows["doc_id"].to_numpy(), span
+        owners = np.repeat(np.arange(len(rows)), np.diff(borders) // _RUNS.itemsize)
+        owners, seeds = np.repeat(owners, runs["size"]), np.repeat(runs, runs["size"])
+        steps = places_in_runs(runs["size"])
+        self._spots = (owners << 32 | seeds["place"]) + steps
+        self._sources = scramble(seeds["source_id"].astype(np.uint64)).view(np.int64)
+        self._sources += seeds["source_place"] + steps
+        self._is_own, self._is_chained = seeds["source_id"] == self._ids[owners], seeds["chained"]
+        self._uncut_from = _cut_ends(rows["cuts"], self._spots) - size + 1
+        chained = self._spots[self._is_chained]
+        nearby = np.searchsorted(chained, [self._spots - span, self._spots + span + 1])
+        self._paired = np.flatnonzero(~self._is_own | (nearby[0] < nearby[1]))
+        beyond = np.maximum(self._spots - steps + seeds["size"], self._uncut_from)[self._paired]
+        spots = self._spots[self._paired]
+        self._partners = np.searchsorted(spots, beyond)
+        self._counts = (np.searchsorted(spots, spots + span + 1) - self._partners).clip(0)
+
+    def most_keys(self) -> int:
+        """An upper bound on the number of ``keys``."""
+        return int(self._counts.sum()) + len(self._solid_windows())
+
+    def keys(self) -> Iterator[np.ndarray]:
+        """``OCCURRENCES`` of the brackets, and of the windows in which every seed is shared.
+
+        Nothing that lies within one cut counts. Nor does a pair with a seed that is first seen
+        here, unless the other is in a chain: a later text shares enough such seeds to make one.
+        """
+        names, solid = scramble(self._sources.view(np.uint64)), self._solid_windows()
+        yield self._records(window_hashes(names, self._span + 1)[solid], solid, solid + self._span)
+        shifts = self._sources - self._spots
+        for some in size_chunks(self._counts, _CHUNK_ENTRIES):
+            lefts = np.repeat(np.arange(some.start, some.stop), self._counts[some])
+            rights = self._partners[lefts] + places_in_runs(self._counts[some])
+            lefts, rights = self._paired[lefts], self._paired[rights]
+            is_wanted = np.abs(shifts[lefts] - shifts[rights]) > self._span
+            for one, other in (lefts, rights), (rights, lefts):
+                is_wanted &= ~self._is_own[one] | self._is_chained[other]
+            lefts, rights = lefts[is_wanted], rights[is_wanted]
+            yield self._records(scramble(names[lefts]) ^ names[rights], lefts, rights)
+
+    def _solid_windows(self) -> np.ndarray:
+        ends = self._spots + self._span
+        is_solid = np.roll(self._spots, -self._span) == ends
+        return np.flatnonzero(is_solid & (ends >= self._uncut_from))
+
+    def _records(self, keys: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        spots, widths = self._spots[lefts], self._spots[rights] - self._spots[lefts]
+        return records_of(OCCURRENCES, keys, self._ids[spots >> 32], spots, widths)
+
+
+def shared_seeds(batches: Iterator[pa.RecordBatch], size: int, span: int) -> Iterator[SharedSeeds]:
     """The rows of all batches, a few at a time."""
     for batch in batches:
-        for rows in _chunks(batch["seeds"].value_lengths().to_numpy()):
-            yield SeedLists(batch[rows])
-
-
-def pairs(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every i with every j from ``starts[i]`` up to ``ends[i]``, in chunks."""
-    counts = np.maximum(ends - starts, 0)
-    for some in _chunks(counts):
-        firsts = np.repeat(np.arange(some.start, some.stop), counts[some])
-        yield firsts, starts[firsts] + places_in_runs(counts[some])
-
-
-def _chunks(sizes: np.ndarray) -> Iterator[slice]:
-    borders = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_ENTRIES)) + 1
-    return (slice(*ends) for ends in pairwise([0, *borders, len(sizes)]))
+        for rows in size_chunks(batch["seeds"].to_numpy(), _CHUNK_ENTRIES):
+            yield SharedSeeds(batch[rows], size, span)
 
 
-def _owners(lists: pa.ListArray) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+def _cut_ends(cuts: pa.ListArray, spots: np.ndarray) -> np.ndarray:
+    """For each spot, the furthest end of the sorted cuts that start at or before it."""
+    rows = np.repeat(np.arange(len(cuts)), cuts.value_lengths().fill_null(0)) << 32
+    starts, ends = (rows | side.to_numpy() for side in cuts.flatten().flatten())
+    return np.r_[0, np.maximum.accumulate(ends)][np.searchsorted(starts, spots, "right")]

@@ -73,6 +73,11 @@ def broadcast_if_small(stored: DataFrame, varying_bytes: Column | int = 0) -> Da
     return F.broadcast(stored) if total <= MAX_BROADCAST_BYTES else stored
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of finished jobs now, and not at its next collection."""
+    spark._jvm.System.gc()
+
+
 def attach(rows: DataFrame, table: DataFrame, name: str, **keys: Column) -> DataFrame:
     """Add the row of ``table`` that has the given ``keys`` as a struct ``name``; null if none.
 

@@ -1,20 +1,22 @@
 """Removing passages that repeat across documents, verbatim or lightly edited.
 
-1. **Seed.** Each text emits the hashes of its word k-mers, so short that edits can't hit them all.
+1. **Seed.** Each text emits the hashes of all its word k-mers, so short that edits leave some.
 2. **Join.** Each seed is matched with its first occurrence in the corpus. A passage that a million
    documents share so gives a million matches per seed, not their square.
 3. **Chain.** The matches of two documents are chained in order, with gap costs.
 4. **Align.** The words along each chain are fetched as hashes, aligned and extended.
 
 The seeds of a passage can all occur first in other documents that hold only bits of it. So where
-shared seeds still lie close together after these steps, they run again on brackets, the pairs of
-seeds that span a passage's length. A bracket is aligned with its first occurrence of equal width,
-and if that doesn't explain it, with all earlier ones. Then no run of ``min_words`` words is left
-intact in two documents.
+shared seeds still lie close together, these steps run again on two longer kinds of key. One is
+every window of ``min_words`` words, so that none is left intact in two documents. The other is
+every bracket of two seeds, which leads to the first document that has both. No step pairs the
+holders of a key with each other, so the work stays linear whatever templates the texts follow.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +32,31 @@ from nextread.llm.alignment import (
     merge_seeds,
     split_at_gaps,
 )
-from nextread.llm.brackets import BRACKETS, pairs, seed_lists
+from nextread.llm.brackets import may_be_in_passage, pack_runs, shared_seeds
+from nextread.llm.exchange import buffers, few_texts, records_of
 from nextread.llm.frames import (
     add_fields,
     arrow_schema,
     attach,
     broadcast_if_small,
     per_text,
+    release_shuffles,
     unused_name,
 )
+from nextread.llm.occurrences import OCCURRENCES, match_with_first
 from nextread.llm.spans import SPANS, remove_spans
-from nextread.llm.words import WHITE_SPACE, merge_ranges, split_words, text_chunks, window_hashes
+from nextread.llm.words import (
+    WHITE_SPACE,
+    merge_ranges,
+    scramble,
+    split_words,
+    text_chunks,
+    window_hashes,
+)
 from nextread.operators.joins import lookup
-from nextread.sources.scratch import ScratchTable, materialize, materialize_result, scratch_scope
+from nextread.sources.scratch import materialize, materialize_result
+
+logger = logging.getLogger(__name__)
 
 PASSAGES = """
     doc_id long, text_hash long, start int, end int,
@@ -51,51 +65,48 @@ PASSAGES = """
 _REMOVALS = (
     f"n_words long, n_repeated long, n_removed long, source_ids array<long>, removed {SPANS}"
 )
+_CHAINS = "doc_id long, source_id long, anchors array<int>"
 _CODE_BYTES = 4
+# Only used to guess the number of seeds, and so of tiles.
+_BYTES_PER_WORD = 6
 
 
 @dataclass(frozen=True)
 class PassageSettings:
     """A passage has ``min_words`` or more, and ``min_identity`` of them need no edit.
 
-    A seed is ``seed_words`` long, and of any ``window`` consecutive k-mers at least one is a seed.
-    The defaults leave every passage some seeds without an edit. Longer seeds, or winnowing with a
-    wider window (Schleimer et al. 2003), cost less and miss edited passages.
+    A seed is ``seed_words`` long. The defaults leave every passage some seeds without an edit.
 
     A chain pays ``gap_cost`` per skipped word and skips at most ``max_gap`` at once. A gap that
-    needs over ``max_gap_edits`` edits divides two passages.
+    needs over ``max_gap_edits`` edits is left in the text if passages stand on both its sides.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 4
-    window: int = 1
     gap_cost: float = 0.05
     max_gap: int = 64
     max_gap_edits: int = 8
 
     def __post_init__(self) -> None:
-        if self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("a passage must be long enough to hold a whole window of seeds")
+        if not 0 <= self.seed_span() <= np.iinfo(OCCURRENCES["width"]).max:
+            raise ValueError("a passage must hold a seed, and the shortest at most 32,768")
 
-    def min_seeds(self) -> int:
-        """How many seeds any passage shares with its source: an edit spoils ``seed_words``."""
-        size, edit_share = self.seed_words, 1 - self.min_identity
-        intact = self.min_words * (1 - size * edit_share) - size + 1
-        return max(int(intact + ROUNDING), 1) if self.window == 1 else 1
+    def seed_span(self) -> int:
+        """How far apart the first and the last seed of a shortest passage start."""
+        return self.min_words - self.seed_words
 
-    def max_step(self) -> int:
-        """How far apart two neighbouring seeds of one passage can start."""
-        return self.seed_words * self.max_gap_edits + 2 * self.window - 1
+    def max_edits(self) -> int:
+        """How many words of a shortest passage may be edited."""
+        return int(self.min_words * (1 - self.min_identity) + ROUNDING)
 
-    def bracket_widths(self) -> range:
-        """How far apart the two seeds of a bracket start; wider ones hold one of these."""
-        least = max(self.min_words - self.seed_words - 2 * (self.window - 1), 0)
-        return range(least, least + self.max_step())
+    def min_seeds(self) -> int:
+        """How many seeds any passage shares with its source: an edit spoils ``seed_words``."""
+        return max(self.seed_span() + 1 - self.seed_words * self.max_edits(), 1)
 
     def rule(self) -> Rule:
-        """What the alignment accepts. A passage beyond its reach has a half that is one too."""
-        reach = max(self.max_gap, 2 * self.min_words)
+        """What the alignment accepts, and how far it reaches beyond a chain."""
+        reach = max(self.max_gap, self.min_words + self.max_edits())
         return Rule(self.min_words, self.min_identity, self.max_gap_edits, reach)
 
 
@@ -106,25 +117,24 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     as ``source_id``, ``source_hash``, ``source_start`` and ``source_end``, and ``identity``. Words
     are split at ASCII white space, with A-Z lower-cased. Passages may overlap.
 
-    Rows with a null id or text take no part. Rows with the same id count as one document, and what
-    repeats only within a document is not a passage.
+    A passage begins and ends with equal words. Every verbatim one is found. An edited one is found
+    if its source is the first document with half of ``min_seeds`` of its seeds, or with some two
+    of them together. It is missed if earlier documents that lack it hold every such pair.
+
+    Rows with a null id or text take no part, and no rows give none. Rows with the same id count as
+    one document, and what repeats only within a document is not a passage. A text is seeded
+    whole, which takes about 300 bytes of memory a word.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    matches = _match_seeds(_seeds(texts, settings.seed_words, settings.window))
-    found = _chain_and_align(texts, matches.rows, settings.min_seeds(), settings)
-    for first_only in True, False:
-        doubts = ScratchTable(_doubtful_brackets(matches.rows, found, settings), "doubts")
-        if doubts.rows.isEmpty():
-            doubts.drop()
-            break
-        with scratch_scope():
-            linked = _match_brackets(matches.rows, doubts.rows, first_only, settings)
-            links = ScratchTable(linked, "links")
-        found = found.union(_chain_and_align(texts, links.rows, 1, settings))
-        links.drop()
-        doubts.drop()
-    matches.drop()
-    return found.distinct()
+
+    def both_passes() -> DataFrame:
+        seeded = materialize(_match_seeds(texts, settings), "seeds")
+        found = _align(texts, seeded.where("anchors IS NOT NULL").drop("seeds", "runs"), settings)
+        runs = seeded.where("runs IS NOT NULL").drop("source_id", "anchors")
+        chains = materialize(_match_brackets(runs, found, settings), "chains")
+        return found.union(_align(texts, chains, settings)).distinct()
+
+    return materialize_result(both_passes, "passages")
 
 
 def remove_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -136,7 +146,8 @@ def remove_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings(
     - ``n_repeated``: words that are removed here or that a later document repeats;
     - ``source_ids``: the documents that hold what was removed.
 
-    Rows that take no part or have no passage keep their text, and null has no words.
+    Rows that take no part or have no passage keep their text, null has no words, and no rows
+    give none.
     """
     passages = find_passages(docs, settings)
     later = passages.select("doc_id", "text_hash", "start", "end", "source_id")
@@ -163,95 +174,97 @@ def remove_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings(
     return measured.withColumn("text", remove_spans(F.col("text"), F.col("removed"))).drop(held)
 
 
-def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Whether each hash is the lowest of some ``window`` consecutive ones."""
-
-    def over_windows(values: np.ndarray, combine: np.ufunc) -> np.ndarray:
-        width = 1
-        while width < window:
-            step = min(width, window - width)
-            values, width = combine(values[:-step], values[step:]), width + step
-        return values
+def _match_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Rows of ``_CHAINS``, and rows with the ``runs`` of the seeds that could be in a passage."""
+    size, half = settings.seed_words, (settings.min_seeds() + 1) // 2
 
-    lowest = over_windows(np.pad(hashes, window - 1), np.minimum)
-    return hashes == over_windows(lowest, np.maximum)
-
-
-def _seeds(texts: DataFrame, size: int, window: int) -> DataFrame:
-    """``seed``, ``doc_id`` and ``place`` of the k-mers that winnowing keeps."""
-
-    def of_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
+    def seeds_of(rows: pa.RecordBatch) -> np.ndarray:
         words = split_words(rows["text"], WHITE_SPACE)
-        hashes, fits = window_hashes(words.hashes(), size), words.remaining() >= size
-        # A window that leaves its text holds a 0, and so selects no real k-mer.
-        firsts = np.flatnonzero(winnow(hashes * fits, window) & fits)
-        owners = words.owners()[firsts]
-        places = (firsts - words.first_word[owners]).astype(np.int32)
-        columns = [hashes[firsts].view(np.int64), rows["doc_id"].take(owners), places]
-        return pa.record_batch(columns, ["seed", "doc_id", "place"])
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (of_rows(batch[rows]) for batch in batches for rows in text_chunks(batch["text"]))
-
-    return texts.mapInArrow(of_batches, "seed long, doc_id long, place int")
-
-
-def _match_seeds(seeds: DataFrame) -> ScratchTable:
-    """The seeds of several documents, with their first ``source_id`` and ``source_place``."""
-    repeated = seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed")
-    shared = ScratchTable(lookup(seeds, repeated, "seed", "left_semi"), "seeds")
-    first = F.min(F.struct("doc_id", "place"))
-    firsts = shared.rows.groupBy("seed").agg(
-        first["doc_id"].alias("source_id"),
-        first["place"].alias("source_place"),
-        F.max("doc_id").alias("last_id"),
-    )
-    firsts = firsts.where(F.col("source_id") < F.col("last_id")).drop("last_id")
-    matches = ScratchTable(lookup(shared.rows, firsts, "seed"), "matches")
-    shared.drop()
-    return matches
-
-
-def _chain_and_align(
-    texts: DataFrame, matches: DataFrame, min_seeds: int, settings: PassageSettings
-) -> DataFrame:
-    """The passages that the matched seeds lead to, stored."""
-
-    def build() -> DataFrame:
-        chains = materialize(_chain(matches, min_seeds, settings), "chains")
-        return _align(chains, materialize(_word_codes(texts, chains), "words"), settings)
-
-    return materialize_result(build, "passages")
-
-
-def _chain(matches: DataFrame, min_seeds: int, settings: PassageSettings) -> DataFrame:
-    """``doc_id``, ``source_id`` and the ``anchors`` of each chain, as their numbers end to end."""
-    seed_words = settings.seed_words
-    spacing = max(settings.window, seed_words + 1)
-
-    def chains_of(places: np.ndarray) -> list[list[int]]:
-        anchors = merge_seeds(places >> 32, places & 0xFFFFFFFF, seed_words, spacing)
+        firsts = np.flatnonzero(words.remaining() >= size)
+        keys, owners = window_hashes(words.hashes(), size)[firsts], words.owners()[firsts]
+        ids, places = rows["doc_id"].to_numpy()[owners], firsts - words.first_word[owners]
+        return records_of(OCCURRENCES, keys, ids, places, 0)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return buffers(map(seeds_of, few_texts(batches)))
+
+    def settle(matches: np.ndarray) -> pa.Table:
+        spots = np.unique_inverse(matches["doc_id"])[1] << 32 | matches["place"]
+        order = np.argsort(spots)
+        order = order[np.r_[True, (np.diff(spots[order]) | np.diff(matches["key"][order])) != 0]]
+        matches, is_chained = matches.take(order), np.zeros(len(order), bool)
+        is_dense = may_be_in_passage(spots[order], settings.seed_span() + 1, edits, size)
+        members, labels = _clusters(matches, half, settings.max_gap)
+        # Half the seeds will do where the others might have their first occurrence elsewhere.
+        counts = np.bincount(labels, 1 + is_dense[members])[labels] >= settings.min_seeds()
+        is_chained[members[counts]] = True
+        chains = _chain(matches.take(members[counts]), labels[counts], settings)
+        runs = pa.table(pack_runs(matches.compress(is_dense), is_chained[is_dense]))
+        return pa.concat_tables([chains, runs], promote_options="default")
+
+    edits, total = settings.max_edits(), texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    returns = f"{_CHAINS}, seeds long, runs binary"
+    return match_with_first(texts, emit, total // _BYTES_PER_WORD, settle, returns)
+
+
+def _match_brackets(runs: DataFrame, passages: DataFrame, settings: PassageSettings) -> DataFrame:
+    """``_CHAINS`` of the seeds at both ends of the keys that ``passages`` don't explain."""
+    seeds_in = partial(shared_seeds, size=settings.seed_words, span=settings.seed_span())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"keys": [sum(seeds.most_keys() for seeds in seeds_in(batches))]})
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return buffers(keys for seeds in seeds_in(batches) for keys in seeds.keys())
+
+    def settle(matches: np.ndarray) -> pa.Table:
+        is_alike = np.abs(matches["width"] - matches["source_width"]) <= settings.max_edits()
+        lefts = matches.compress(is_alike)
+        rights = lefts.copy()
+        rights["place"] += lefts["width"]
+        rights["source_place"] += lefts["source_width"]
+        ends = np.concatenate([lefts, rights])
+        members, labels = _clusters(ends, 1, settings.max_gap)
+        return _chain(ends.take(members), labels, settings)
+
+    cuts = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts")
+    cuts = materialize(passages.groupBy("doc_id").agg(cuts), "cuts")
+    rows = runs.join(broadcast_if_small(cuts, 32 * F.size("cuts")), "doc_id", "left")
+    total = rows.mapInArrow(count, "keys long").agg(F.sum("keys")).first()[0] or 0
+    logger.info("matching up to %d brackets and windows", total)
+    return match_with_first(rows, emit, total, settle, _CHAINS)
+
+
+def _clusters(matches: np.ndarray, least: int, max_gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """The matches in groups of ``least`` or more that lie close in two texts, and their groups."""
+    members = np.flatnonzero(matches["source_id"] < matches["doc_id"])
+    labels = scramble(matches["doc_id"][members].view(np.uint64)).view(np.int64)
+    labels ^= matches["source_id"][members]
+    for measure in matches["place"] - matches["source_place"], matches["place"]:
+        keys = (np.unique_inverse(labels)[1] << 33) + measure[members]
+        order = np.argsort(keys)
+        labels = np.cumsum(np.diff(keys[order], prepend=0) > max_gap)
+        is_large = np.bincount(labels)[labels] >= least
+        members, labels = members[order[is_large]], labels[is_large]
+    return members, labels
+
+
+def _chain(matches: np.ndarray, labels: np.ndarray, settings: PassageSettings) -> pa.Table:
+    """The ``_CHAINS`` of matches in sorted groups; ``anchors`` has their numbers end to end."""
+    groups = merge_seeds(labels, matches["place"], matches["source_place"], settings.seed_words)
+    heads, chains = [], []
+    for head, anchors in zip(np.flatnonzero(np.diff(labels, prepend=-1)), groups, strict=True):
         whole = chain_anchors(anchors, settings.gap_cost) if len(anchors) > 1 else [anchors]
         parts = [part for chain in whole for part in split_at_gaps(chain, settings.max_gap)]
-        return [np.ravel(part).tolist() for part in _without_covered(parts)]
-
-    @F.arrow_udf("array<array<int>>")
-    def chain(pairs: pa.Array) -> pa.Array:
-        chains = [chains_of(places.values.to_numpy()) for places in pairs]
-        return pa.array(chains, pa.list_(pa.list_(pa.int32())))
-
-    both_places = F.shiftleft(F.col("place").cast("long"), 32) + F.col("source_place")
-    return (
-        matches.where(F.col("doc_id") != F.col("source_id"))
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_set(both_places).alias("places"))
-        .where(F.size("places") >= min_seeds)
-        .select("doc_id", "source_id", F.explode(chain("places")).alias("anchors"))
-    )
+        for part in _without_covered(parts):
+            heads.append(head)
+            chains.append([number for anchor in part for number in anchor])
+    pairs = {name: matches[name][heads] for name in ("doc_id", "source_id")}
+    return pa.table(pairs | {"anchors": pa.array(chains, pa.list_(pa.int32()))})
 
 
-def _word_codes(texts: DataFrame, chains: DataFrame) -> DataFrame:
-    """``doc_id``, a ``hash`` and the packed ``codes`` of all words, for the texts in a chain."""
+def _word_codes(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id``, a hash and the packed codes of all words, for the texts with these ids."""
 
     def encode(some: pa.Array) -> pa.Array:
         words = split_words(some, WHITE_SPACE)
@@ -259,14 +272,13 @@ def _word_codes(texts: DataFrame, chains: DataFrame) -> DataFrame:
         packed = pa.py_buffer(words.hashes().astype(np.uint32))
         return pa.Array.from_buffers(pa.binary(), len(some), [None, offsets, packed])
 
-    ids = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-    needed = lookup(texts, broadcast_if_small(materialize(ids, "ids")), "doc_id", "left_semi")
-    codes = per_text(encode, "binary")("text").alias("codes")
-    return needed.select("doc_id", F.xxhash64("text").alias("hash"), codes).distinct()
+    wanted = broadcast_if_small(materialize(ids.toDF("doc_id").distinct(), "ids"))
+    needed = lookup(texts, wanted, "doc_id", "left_semi")
+    return needed.select("doc_id", F.xxhash64("text"), per_text(encode, "binary")("text"))
 
 
-def _align(chains: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The passages along the chains. Each chain takes only the words around it from its texts."""
+def _align(texts: DataFrame, chains: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The passages along stored chains, stored. A chain takes only the words around it."""
     rule, schema = settings.rule(), arrow_schema(PASSAGES)
 
     def passages_of(row: dict) -> Iterator[dict]:
@@ -287,82 +299,22 @@ def _align(chains: DataFrame, coded: DataFrame, settings: PassageSettings) -> Da
             found = [passage for row in some.to_pylist() for passage in passages_of(row)]
             yield pa.RecordBatch.from_pylist(found, schema)
 
+    release_shuffles(texts.sparkSession)
+    logger.info("aligning %d chains", chains.count())
     sides = [
         ("doc_id", "text_hash", "codes", "start"),
         ("source_id", "source_hash", "source_codes", "source_start"),
     ]
+    filled = broadcast_if_small(chains, _CODE_BYTES * F.size("anchors"))
     for side, (key, text_hash, codes, start) in enumerate(sides):
         first = F.greatest(F.col("anchors")[side] - rule.reach, F.lit(0))
         end = F.element_at("anchors", side - 3) + F.element_at("anchors", -1) + rule.reach
         around = F.substring(codes, _CODE_BYTES * first + 1, _CODE_BYTES * (end - first))
-        chains = lookup(chains, coded.toDF(key, text_hash, codes), key)
-        chains = chains.withColumns({start: first, codes: around})
-    return chains.mapInArrow(align, PASSAGES)
-
-
-def _doubtful_brackets(
-    matches: DataFrame, passages: DataFrame, settings: PassageSettings
-) -> DataFrame:
-    """The brackets around seeds that all occur earlier and could make up an overlooked passage.
-
-    It may overlap those already found, so one uncut word in a bracket's seeds is enough.
-    """
-    size, widths = settings.seed_words, settings.bracket_widths()
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lists in seed_lists(batches):
-            enough = np.arange(len(lists.seeds)) + settings.min_seeds() - 1
-            is_uncut = lists.uncut(size)
-            starts = np.max([lists.beyond(widths.start), enough, lists.next_among(is_uncut)], 0)
-            ends = np.minimum(lists.beyond(widths.stop), lists.stretch_ends(settings.max_step()))
-            yield from (lists.brackets(*some, is_uncut) for some in pairs(starts, ends))
-
-    cuts = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-    later = _by_document(matches.where(F.col("doc_id") != F.col("source_id")))
-    return later.join(cuts, "doc_id", "left").mapInArrow(of_batches, BRACKETS)
-
-
-def _match_brackets(
-    matches: DataFrame, doubts: DataFrame, first_only: bool, settings: PassageSettings
-) -> DataFrame:
-    """Both seeds of each doubtful bracket, matched with its first or all earlier occurrences."""
-    size, widths, identity = settings.seed_words, settings.bracket_widths(), settings.min_identity
-    # Words may have been inserted or dropped between the two seeds.
-    least = max(int((widths.start + size) * identity) - size, 0)
-    beyond = int((widths.stop + size) / identity) - size + 1
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lists in seed_lists(batches):
-            is_pivot = np.asarray(lists.rows["seeds"].flatten().field("is_pivot"))
-            for firsts, lasts in pairs(lists.beyond(least), lists.beyond(beyond)):
-                is_wanted = is_pivot[firsts] | is_pivot[lasts]
-                yield lists.brackets(firsts[is_wanted], lasts[is_wanted], is_pivot)
-
-    ends = doubts.select(F.posexplode(F.array("pivot", "other_seed")).alias("side", "seed"))
-    wanted = ends.groupBy("seed").agg(F.bool_or(F.col("side") == 0).alias("is_pivot"))
-    holders = lookup(matches, broadcast_if_small(materialize(wanted, "wanted")), "seed")
-    held = _by_document(holders, "is_pivot").mapInArrow(of_batches, BRACKETS)
-    keys = broadcast_if_small(materialize(doubts.select("bracket").distinct(), "brackets"))
-    on = ["bracket", "side", "width"] if first_only else ["bracket", "side"]
-
-    def both_seeds(brackets: DataFrame) -> DataFrame:
-        width = (F.col("last_place") - F.col("place")).alias("width")
-        sides = F.posexplode(F.array("place", "last_place")).alias("side", "place")
-        return brackets.select("bracket", "doc_id", width, sides).select(*on, "doc_id", "place")
-
-    sources = both_seeds(lookup(held, keys, "bracket", "left_semi"))
-    if first_only:
-        first = F.min(F.struct("doc_id", "place"))
-        sources = sources.groupBy(on).agg(first["doc_id"], first["place"])
-    sources = materialize(sources.toDF(*on, "source_id", "source_place").distinct(), "sources")
-    links = lookup(sources, both_seeds(doubts).distinct(), on).drop(*on)
-    return links.where(F.col("source_id") < F.col("doc_id")).distinct()
-
-
-def _by_document(matches: DataFrame, *fields: str) -> DataFrame:
-    """``doc_id`` and its ``seeds`` in order, each with ``place``, ``seed`` and ``fields``."""
-    seeds = F.sort_array(F.collect_list(F.struct("place", "seed", *fields)))
-    return matches.repartition("doc_id").groupBy("doc_id").agg(seeds.alias("seeds"))
+        coded = _word_codes(texts, chains.select(key)).toDF(key, text_hash, codes)
+        # Repeated rows on both sides would multiply.
+        filled = lookup(filled, coded.distinct() if side else coded, key)
+        filled = filled.withColumns({start: first, codes: around})
+    return materialize(filled.mapInArrow(align, PASSAGES), "passages")
 
 
 def _end_of(chain: list[Anchor]) -> int:

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 
 from nextread.llm import jobs, passages
 from nextread.llm.alignment import Anchor, chain_anchors, edit_distance
+from nextread.llm.brackets import may_be_in_passage
+from nextread.llm.occurrences import first_holders
 from tests.llm.support import (
     DOCS,
     NO_BROADCASTS,
@@ -37,6 +39,25 @@ def plain_distance(ours, theirs) -> int:
     return row[-1]
 
 
+def fewest_edits(ours: list, earlier: list) -> int:
+    """The least edit distance of any 50 of our words from any range of the earlier ones."""
+    codes = np.unique_inverse(np.array(ours + earlier))[1]
+    windows = np.lib.stride_tricks.sliding_window_view(codes[: len(ours)], 50)
+    theirs, steps = codes[len(ours) :], np.arange(len(earlier) + 1, dtype=np.int16)
+    row = np.zeros((len(windows), len(steps)), np.int16)
+    for words in windows.T:
+        above, row = row, row + 1
+        np.minimum(row[:, 1:], above[:, :-1] + (words[:, None] != theirs), out=row[:, 1:])
+        row = np.minimum.accumulate(row - steps, axis=1) + steps
+    return row.min()
+
+
+def changed(passage: list, places, seed: int) -> list:
+    """A passage with made-up edits, between words of its own."""
+    edited = [f"edit{seed}-{i}" if i in places else word for i, word in enumerate(passage)]
+    return [*prose(f"before {seed}", 15), *edited, *prose(f"after {seed}", 15)]
+
+
 def runs_of(words: list, size: int) -> set[int]:
     return {hash(tuple(words[i : i + size])) for i in range(len(words) - size + 1)}
 
@@ -47,12 +68,25 @@ def test_edit_distance_equals_the_table(ours, theirs):
     assert edit_distance(ours, theirs) == plain_distance(ours, theirs)
 
 
-@pytest.mark.parametrize("window", [1, 5, 16])
-def test_winnowing_selects_every_window_s_lowest(window):
-    hashes = np.random.default_rng(window).integers(1, 40, 300).astype(np.uint64)
-    windows = [range(first, first + window) for first in range(300 - window + 1)]
-    expected = {i for some in windows for i in some if hashes[i] == hashes[some].min()}
-    assert set(np.flatnonzero(passages.winnow(hashes, window))) == expected
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(-3, 3), st.integers(0, 5)), min_size=1))
+def test_every_repeated_key_gets_its_first_holder(entries):
+    shared, firsts = first_holders(*np.array(entries).T)
+    counts = Counter(key for key, *_ in entries)
+    assert sorted(shared) == [i for i, (key, *_) in enumerate(entries) if counts[key] > 1]
+    for entry, first in zip(shared, firsts, strict=True):
+        assert entries[first] == min(other for other in entries if other[0] == entries[entry][0])
+
+
+@settings(deadline=None)
+@given(st.sets(st.integers(0, 60), min_size=1))
+def test_a_window_is_dense_if_few_edits_explain_its_new_seeds(shared):
+    dense = set()
+    for start in range(-11, 61):
+        window = set(range(start, start + 11))
+        edits = ({a, a + 1, a + 2, b, b + 1, b + 2} for a, b in product(window, window))
+        dense |= window if any(window <= shared | spoiled for spoiled in edits) else set()
+    found = may_be_in_passage(np.array(sorted(shared)), window=11, edits=2, size=3)
+    assert found.tolist() == [place in dense for place in sorted(shared)]
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -165,6 +199,56 @@ def test_short_passages_with_many_edits_are_found(spark):
         assert found[2 * pair + 1]["n_removed"] == pytest.approx(size, rel=0.1)
 
 
+def test_runs_of_edits_and_scattered_seeds_hide_few_passages(spark):
+    """Each passage has a run of changed words, or comes after bits of itself in other texts."""
+    draw, texts, copies = random.Random(0), [], {}
+    runs = [(size, edits, 0) for size, edits in [(50, 9), (60, 10), (80, 12), (100, 12)]]
+    scattered = product([(50, 1), (50, 5), (50, 10), (55, 8), (60, 12)], (12, 24))
+    for case, _ in product(runs + [(*shape, bit) for shape, bit in scattered], range(50)):
+        (size, edits, bit), seed = case, len(texts)
+        passage, start = prose(seed, size), draw.randrange(4, size - edits - 4)
+        places = draw.sample(range(1, size - 1), edits) if bit else range(start, start + edits)
+        texts += [passage[first : first + bit] for first in range(0, size, 4) if bit]
+        texts += draw.sample([changed(passage, (), seed), changed(passage, places, seed + 1)], 2)
+        copies.setdefault(case, []).append(len(texts) - 1)
+    found = passages.find_passages(docs_of(spark, [" ".join(words) for words in texts])).collect()
+    cut = {row.doc_id for row in found}
+    assert all(row.source_id == row.doc_id - 1 for row in found)
+    recalls = {case: np.isin(ids, list(cut)).mean() for case, ids in copies.items()}
+    assert min(recalls.values()) >= 0.9, recalls
+
+
+def test_the_documents_with_repeats_are_those_that_aligning_all_pairs_finds(spark):
+    draw, texts = random.Random(1), []
+    for seed in range(48):
+        size, passage = draw.choice([25, 30, 60, 70, 80]), prose(draw.randrange(5), 80)
+        start, edits = draw.randint(0, 80 - size), draw.choice([0, 2, 4, size // 2])
+        places = draw.sample(range(1, size - 1), edits)
+        texts.append(changed(passage[start : start + size], places, seed))
+    found = passages.find_passages(docs_of(spark, [" ".join(words) for words in texts])).collect()
+    true = {i for i in range(1, len(texts)) if fewest_edits(texts[i], sum(texts[:i], [])) <= 10}
+    assert len(true) > 10 and {row.doc_id for row in found} == true
+    for row in found:
+        ours = texts[row.doc_id][row.start : row.end]
+        theirs = texts[row.source_id][row.source_start : row.source_end]
+        assert len(ours) >= 50 and plain_distance(ours, theirs) <= 0.2 * max(len(ours), len(theirs))
+
+
+def test_twice_the_templated_documents_give_twice_the_chains(spark, caplog):
+    """Head and tail first occur apart. Only the last two pages share a middle, with edits."""
+    head, tail, chains = prose("head", 14), prose("tail", 14), []
+    for count in 400, 800:
+        middles = [prose(number, 24) for number in range(count)]
+        middles.append(["changed" if i % 6 == 0 else word for i, word in enumerate(middles[-1])])
+        texts = [head, tail, *([*head, *middle, *tail] for middle in middles)]
+        caplog.clear()
+        with caplog.at_level("INFO", "nextread.llm.passages"):
+            found = passages.find_passages(docs_of(spark, [" ".join(words) for words in texts]))
+        assert [(row.doc_id, row.source_id) for row in found.collect()] == [(count + 2, count + 1)]
+        chains.append(sum(log.args[0] for log in caplog.records if log.msg.startswith("aligning")))
+    assert 400 < chains[0] < 6 * 400 and chains[1] < 2.1 * chains[0]
+
+
 def test_odd_rows(spark):
     a, b = text_of(1, 90), text_of(2, 60)
     rows = [*enumerate(ODD_TEXTS), (20, "same " * 3000), (21, a), (21, a), (22, a), (22, a)]
