@@ -21,6 +21,7 @@ from nextread.llm import (
     warc,
 )
 from nextread.llm.frames import read_table
+from nextread.sources import files
 from nextread.sources.scratch import output_folder
 
 URL_RULES = (
@@ -126,8 +127,10 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(
     spark: SparkSession, sf_dir: str, rules: Sequence[urls.Rule] = URL_RULES
 ) -> DataFrame:
-    """Allow or block every page by its URL."""
-    return urls.judge_urls(read_table(spark, sf_dir, "pages"), rules).select(
+    """Allow or block every page by its URL, with the table ``url_terms`` if the folder has one."""
+    has_terms = files.exists(spark, f"{sf_dir}/url_terms.parquet")
+    own = urls.Vocabulary.from_table(read_table(spark, sf_dir, "url_terms")) if has_terms else None
+    return urls.judge_urls(read_table(spark, sf_dir, "pages"), rules, own).select(
         "page_id",
         "host",
         "path",

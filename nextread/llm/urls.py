@@ -1,12 +1,15 @@
 """Judging URLs by allow and block rules, and otherwise by a weighted vocabulary.
 
 An Aho-Corasick automaton finds all terms in one pass over a URL. One strict term blocks it, and so
-do several distinct soft terms whose weights add up. Rules are looked up by host, so a long block
-list costs a URL no more than a short one. It all takes one scan, without a shuffle.
+do several distinct soft terms whose weights add up. Hosts run words together, so their labels are
+first cut into known words. Rules are looked up by host, so a long block list costs a URL no more
+than a short one. It all takes one scan, without a shuffle.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+import csv
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from importlib.resources import files
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,47 +22,16 @@ from pyspark.sql import functions as F
 
 from nextread.llm.frames import add_fields, arrow_schema
 
-# Terms of adult, gambling, piracy and spam sites that have no innocent use in a URL.
-STRICT_TERMS = (
-    "camgirl",
-    "hentai",
-    "keygen",
-    "online casino",
-    "payday loan",
-    "porn",
-    "porno",
-    "sexcam",
-    "warez",
-    "xxx",
-)
-# Terms of such sites that also have innocent uses, with how telling each is.
-SOFT_TERMS = {
-    "adult": 1.0,
-    "bet": 1.0,
-    "betting": 1.0,
-    "bonus": 0.5,
-    "casino": 1.5,
-    "cheap": 0.5,
-    "crack": 1.0,
-    "dating": 1.0,
-    "escort": 1.5,
-    "free": 0.5,
-    "jackpot": 1.0,
-    "nude": 1.5,
-    "pills": 1.0,
-    "poker": 1.0,
-    "sex": 1.0,
-    "slots": 1.0,
-    "torrent": 1.0,
-    "viagra": 1.5,
-    "webcam": 1.0,
-}
+MAX_TERMS = 1_000_000
 
 _FINDINGS = """
     strict_terms array<string>, soft_terms array<string>, soft_weight double,
     rule string, verdict string
 """
 _NON_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+# No real host has a longer label, and fewer letters beside a term are taken for its ending.
+_LONGEST_LABEL = 63
+_SHORTEST_WORD = 3
 _ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
@@ -73,13 +45,46 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Soft terms block if at least ``min_soft_terms`` distinct ones weigh ``min_soft_weight``."""
+    """Terms that block alone, terms with weights, and ``plain`` words that only help to cut hosts.
 
-    strict: Sequence[str] = STRICT_TERMS
-    soft: Mapping[str, float] = field(default_factory=lambda: SOFT_TERMS)
+    Soft terms block if at least ``min_soft_terms`` distinct ones weigh ``min_soft_weight``.
+    """
+
+    strict: Sequence[str]
+    soft: Mapping[str, float]
+    plain: Sequence[str] = ()
     min_soft_terms: int = 2
     min_soft_weight: float = 2.0
 
+    @classmethod
+    def from_rows(cls, rows: Iterable[tuple[str, str, float | None]]) -> "Vocabulary":
+        """From each term with its kind and weight. A soft term without a weight has 1."""
+        kinds = {"strict": {}, "soft": {}, "plain": {}}
+        for term, kind, weight in rows:
+            if kind not in kinds:
+                raise ValueError(f"the kind of {term!r} must be one of {list(kinds)}")
+            weight = 1.0 if weight is None else float(weight)
+            kinds[kind][term] = max(weight, kinds[kind].get(term, weight))
+        return cls(sorted(kinds["strict"]), kinds["soft"], sorted(kinds["plain"]))
+
+    @classmethod
+    def from_table(cls, table: DataFrame, max_terms: int = MAX_TERMS) -> "Vocabulary":
+        """From ``term``, ``kind`` and ``weight``. Every task holds it, so its size is checked."""
+        rows = table.select("term", "kind", "weight").dropna(subset="term")
+        if rows.count() > max_terms:
+            raise ValueError(f"a vocabulary may have at most {max_terms} terms")
+        return cls.from_rows(rows.collect())
+
+    @classmethod
+    def standard(cls) -> "Vocabulary":
+        """The terms of adult, gambling, piracy and spam sites in ``url_terms.csv``."""
+        lines = files(__package__).joinpath("url_terms.csv").read_text("utf-8").splitlines()
+        return cls.from_rows(
+            (term, group["kind"], group["weight"] or None)
+            for group in csv.DictReader(lines)
+            for term in group["terms"].split("|")
+        )
+
 
 class RuleIndex:
     """Rules by their host."""
@@ -108,22 +113,40 @@ class TermFinder:
     def __init__(self, vocabulary: Vocabulary):
         self._strict, self._weights = set(vocabulary.strict), vocabulary.soft
         self._automaton = ahocorasick.Automaton()
-        for term in [*vocabulary.soft, *vocabulary.strict]:
+        for term in [*vocabulary.plain, *vocabulary.soft, *vocabulary.strict]:
             letters = _letters_of(term).strip()
-            self._automaton.add_word(letters, (len(letters), term))
+            for spelling in letters, letters.replace(" ", ""):
+                self._automaton.add_word(spelling, (len(spelling), term))
         self._automaton.make_automaton()
 
-    def describe(self, url: str) -> tuple[list[str], list[str], float]:
-        """The strict and the soft terms that stand between non-letters, and the soft weight."""
-        text = f" {_letters_of(unquote(url))} "
-        matches = self._automaton.iter(text) if len(self._automaton) else ()
-        found = {t for last, (size, t) in matches if text[last - size] == " " == text[last + 1]}
-        soft = sorted(found - self._strict)
+    def describe(self, url: str, host: str) -> tuple[list[str], list[str], float]:
+        """The strict and the soft terms that stand between word borders, and the soft weight."""
+        cut = (" ".join(self._cut(label)) for label in _letters_of(host).split())
+        text = f" {_letters_of(unquote(url))} / {' '.join(cut)} "
+        found = {t for start, end, t in self._matches(text) if text[start - 1] == " " == text[end]}
+        soft = sorted(term for term in found - self._strict if term in self._weights)
         return sorted(found & self._strict), soft, sum(self._weights[term] for term in soft)
 
+    def _matches(self, text: str) -> Iterator[tuple[int, int, str]]:
+        found = self._automaton.iter(text) if len(self._automaton) else ()
+        return ((last + 1 - size, last + 1, term) for last, (size, term) in found)
+
+    def _cut(self, label: str) -> list[str]:
+        """A label as the fewest known words, or else as a strict term and some other word."""
+        if len(label) > _LONGEST_LABEL:
+            return [label]
+        words, halves = {0: []}, [label]
+        for start, end, term in self._matches(label):
+            if start in words and (end not in words or len(words[start]) + 1 < len(words[end])):
+                words[end] = [*words[start], label[start:end]]
+            others = label[:start], label[end:]
+            if term in self._strict and not all(others) and len(max(others)) >= _SHORTEST_WORD:
+                halves = [label[: start or end], label[start or end :]]
+        return words.get(len(label), halves)
+
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary = Vocabulary()
+    pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary | None = None
 ) -> DataFrame:
     """Add a ``verdict`` on each row's ``url``, allow or block, and the reasons for it.
 
@@ -133,11 +156,14 @@ def judge_urls(
       one. Of equally long rules, that with the longer host wins, and then one that blocks.
     - ``strict_terms`` and ``soft_terms`` are the distinct terms in the whole percent-decoded URL,
       in any case, and ``soft_weight`` is the latter's weight. A term counts only between
-      non-letters, so "essex" doesn't hold "sex". Any non-letters may part the words of a term.
+      non-letters or between the words of a host's label, so "freesex" holds "sex" and "essex"
+      doesn't. The words of a term may be parted by any non-letters or run together.
 
-    A null or empty URL has no terms and is allowed. Rows are judged one by one. Every task holds
-    all ``rules`` and the ``vocabulary`` in memory.
+    A null or empty URL has no terms and is allowed. Rows are judged one by one, whatever their
+    length, and no rows give none. Every task holds all ``rules`` and the ``vocabulary``, by default
+    the standard one, in memory.
     """
+    vocabulary = vocabulary or Vocabulary.standard()
     if unknown := {rule.verdict for rule in rules} - {"allow", "block"}:
         raise ValueError(f"a rule must allow or block, not {sorted(unknown)}")
     url = F.coalesce("url", F.lit(""))
@@ -159,7 +185,7 @@ def _inspect(url: Column, rules: RuleIndex, vocabulary: Vocabulary) -> Column:
         terms = TermFinder(vocabulary)
         for columns in batches:
             rows = zip(*(column.to_pylist() for column in columns), strict=True)
-            found = [terms.describe(whole) + rules.decide(host, path) for whole, host, path in rows]
+            found = [terms.describe(u, host) + rules.decide(host, path) for u, host, path in rows]
             yield pa.array(found, fields)
 
     return F.arrow_udf(scan, _FINDINGS).asNondeterministic()(url, "host", "path")
