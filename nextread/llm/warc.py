@@ -8,6 +8,7 @@ partial or double file, on any file system that Spark can reach.
 
 import base64
 import hashlib
+import logging
 import re
 import uuid
 import zlib
@@ -22,10 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.llm.frames import arrow_schema, attach, broadcast_if_small
+from nextread.llm.words import text_chunks
 from nextread.operators.joins import lookup
 from nextread.sources import files
 from nextread.sources.scratch import ScratchTable
 
+logger = logging.getLogger(__name__)
+
 RECORDS = """
     archive string, offset long, record_type string, record_id string, date string, url string,
     page_id long, refers_to_record string, refers_to long, http_status int, payload binary,
@@ -33,6 +37,7 @@ RECORDS = """
 """
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_RECORDS = 10_000
+ARCHIVE_BYTES = 128 << 20
 MAX_RECORD_BYTES = 1 << 30
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -54,6 +59,7 @@ def write_archives(
     captured_at: datetime | None = None,
     archive_records: int = ARCHIVE_RECORDS,
     rename: bool = True,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new ``folder``.
 
@@ -62,9 +68,11 @@ def write_archives(
     leave the payload out. Rows that tie for the largest id are all responses, and a null id is the
     smallest. A null URL is written as ``about:blank``. Page ids travel in extension fields.
 
-    A task begins a new archive after ``archive_records`` records, so an archive doesn't grow with
-    its partition. With ``rename`` the files then get the extension ``.warc.gz``, one by one. Leave
-    that out on an object store, where renaming copies a file; ``read_archives`` takes any name.
+    A task begins a new archive after ``archive_records`` records, and before one that would take
+    it beyond ``archive_bytes``; a larger record gets an archive of its own. No rows give no record.
+
+    With ``rename``, tasks then give the files the extension ``.warc.gz``, if PyArrow can reach
+    them. Leave that out on an object store, where it copies them; any name can be read.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
@@ -81,18 +89,23 @@ def write_archives(
     rows = rows.withColumn("original", F.when(is_revisit, F.col("original")))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                some = batch.slice(first, 256).to_pylist()
-                lines = [_as_line(format_record(**page, date=date)) for page in some]
-                yield pa.record_batch({"line": pa.array(lines, pa.binary())})
-
-    lines = rows.mapInArrow(compress, "line binary").select(F.col("line").cast("string"))
-    writer = lines.write.option("maxRecordsPerFile", archive_records)
-    writer.text(folder, compression="none", lineSep="\0")
+        volume = filled = 0
+        for some in (batch[part] for batch in batches for part in text_chunks(batch["payload"])):
+            lines = [_as_line(format_record(**page, date=date)) for page in some.to_pylist()]
+            volumes = []
+            for size in (len(line) + 1 for line in lines):
+                if filled and filled + size > archive_bytes:
+                    volume, filled = volume + 1, 0
+                filled += size
+                volumes.append(volume)
+            yield pa.record_batch({"volume": volumes, "line": lines})
+
+    lines = rows.mapInArrow(compress, "volume long, line binary")
+    writer = lines.withColumn("line", F.col("line").cast("string")).write.partitionBy("volume")
+    writer.option("maxRecordsPerFile", archive_records).text(folder, "none", lineSep="\0")
     originals.drop()
-    if rename:
-        _name_as_archives(pages.sparkSession, folder)
+    if rename and _arrow_reaches(pages.sparkSession, folder):
+        _name_as_archives(_list_archives(pages.sparkSession, folder))
 
 
 def read_archives(
@@ -100,7 +113,7 @@ def read_archives(
     path: str,
     strict: bool = True,
     payloads: bool = True,
-    stream: bool = False,
+    stream: bool = True,
     max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """One row of ``RECORDS`` for each record in the archives at ``path``; none if there are none.
@@ -112,16 +125,15 @@ def read_archives(
     A damaged record, or one that inflates beyond ``max_record_bytes``, stops a ``strict`` read.
     Otherwise it gives a row with an ``error``, and reading goes on at the next member.
 
-    Spark hands a task its archive as one value, which suits those up to some hundred megabytes.
-    For larger ones set ``stream``: tasks then open the file themselves, through PyArrow.
+    Tasks ``stream`` their archives through PyArrow, and so hold one record at a time. On a file
+    system that only Spark reaches, each is handed over whole, which suits some hundred megabytes.
     """
-    schema = arrow_schema(RECORDS)
+    schema, stream = arrow_schema(RECORDS), stream and _arrow_reaches(spark, path)
 
     def open_archive(batch: pa.RecordBatch, index: int) -> pa.NativeFile:
         if not stream:
             return pa.BufferReader(batch["content"][index].as_buffer())
-        address = re.sub("^s3[an]:", "s3:", quote(batch["path"][index].as_py(), safe="/:@"))
-        system, location = pyarrow.fs.FileSystem.from_uri(address)
+        system, location = _locate(batch["path"][index].as_py())
         return system.open_input_file(location)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
@@ -134,7 +146,7 @@ def read_archives(
                         payload = record.get("payload") if payloads else None
                         yield record | {"archive": archive, "payload": payload}
 
-    archives = spark.read.format("binaryFile").load(path)
+    archives = _list_archives(spark, path)
     archives = archives.select("path") if stream else archives.select("path", "content")
     return archives.mapInArrow(lambda batches: _in_batches(read(batches), schema), RECORDS)
 
@@ -311,13 +323,39 @@ def _as_line(record: bytes) -> bytes:
     return (member + zlib.compress(b"", wbits=_GZIP_FORMAT) if member[-1] else member)[:-1]
 
 
-def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that Spark's text writer has just made the extension that tools expect."""
-    for name in files.list_names(spark, folder):
-        system, written = files.locate(spark, f"{folder}/{name}")
-        _, archive = files.locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-        if not system.rename(written, archive):
-            raise OSError(f"{folder}/{name} could not be renamed")
+def _list_archives(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
+def _locate(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """PyArrow's file system for an address as Spark spells it, and the path in its terms."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(address, safe="/:@")))
+
+
+def _arrow_reaches(spark: SparkSession, path: str) -> bool:
+    system, location = files.locate(spark, path)
+    try:
+        _locate(system.makeQualified(location).toString())
+    except (OSError, pa.ArrowException) as problem:
+        logger.warning("archives at %s can be neither streamed nor renamed: %s", path, problem)
+        return False
+    return True
+
+
+def _name_as_archives(written: DataFrame) -> None:
+    """Have tasks move new files out of their volumes' folders, under names that tools expect."""
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for system, path in map(_locate, batch["path"].to_pylist()):
+                target = re.sub(r"volume=(\d+)/([^/]+)\.txt$", r"\2-\1.warc.gz", path)
+                # An earlier attempt of this task may have moved it already.
+                if not system.get_file_info(target).is_file:
+                    system.move(path, target)
+            yield batch
+
+    renamed = written.select("path").mapInArrow(rename, "path string")
+    renamed.write.save(format="noop", mode="append")
 
 
 def _in_batches(records: Iterable[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

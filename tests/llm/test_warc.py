@@ -13,7 +13,7 @@ from pyspark.errors import PythonException
 
 from nextread.llm import warc
 from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, TABLES, by_id, with_extras
-from tests.support import frame, session_options
+from tests.support import frame, plan_of, session_options
 
 DATE = "2024-01-01T00:00:00Z"
 LOOKALIKE = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n"
@@ -111,3 +111,19 @@ def test_one_large_partition_is_cut_into_several_archives(spark, tmp_path, renam
     assert sorted(size for _, size in records.groupBy("archive").count().collect()) == [5, 10, 10]
     assert sorted((row.page_id, None, row.payload.decode()) for row in records.collect()) == rows
     assert len(list(folder.glob("*.warc.gz"))) == (3 if rename else 0)
+
+
+def test_archives_of_small_and_huge_pages_are_bounded_in_bytes_and_streamed(spark, tmp_path):
+    draw, bound = random.Random(0), 4 << 20
+    sizes = [{500: 5_000_000}.get(i, 100 if i % 300 else 1_500_000) for i in range(2000)]
+    rows = [(i, None, draw.randbytes(size).hex()) for i, size in enumerate(sizes)]
+    pages = frame(spark, rows, TABLES["pages"]).coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "out"), archive_bytes=bound)
+    records = warc.read_archives(spark, str(tmp_path / "out"), payloads=False)
+    assert "content" not in plan_of(records)
+    found = by_id(records, "page_id")
+    digests = [hashlib.sha1(html.encode()).hexdigest() for *_, html in rows]
+    assert [found[i]["payload_digest"] for i in range(2000)] == digests
+    too_large = {path.name for path in tmp_path.rglob("*.warc.gz") if path.stat().st_size > bound}
+    assert [i for i, row in found.items() if Path(row["archive"]).name in too_large] == [500]
+    assert 4 <= len({row["archive"] for row in found.values()}) <= 6
