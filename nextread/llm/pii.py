@@ -70,7 +70,10 @@ def personal_spans(text: Column, model: SpanModel) -> Column:
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """Add the ``personal_spans`` of each row's ``text`` as ``spans``. Repeated rows agree."""
+    """Add the ``personal_spans`` of each row's ``text`` as ``spans``.
+
+    Repeated rows agree, and no rows give none. A text of any length is searched whole.
+    """
     return docs.withColumn("spans", personal_spans(F.col("text"), model))
 
 

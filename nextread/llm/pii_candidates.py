@@ -18,6 +18,7 @@ _CONTEXT_CHARACTERS = 32
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
 _AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(]dot[\])] ?)"
+_KEY_MARK = "eyJ|-----BEGIN"
 
 
 class Generator(NamedTuple):
@@ -69,6 +70,14 @@ LOOSE_GENERATORS = (
     Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[!#-&(-9<>-~]{5,}[!#-&*+/-9?-Za-z]"""),
     Generator("secret", "[0-9]", r"(?<![\w-])(?=[A-Za-z_-]*+\d)[\w-]{16,}+"),
     Generator("secret", "[A-Z]{16}", r"(?<![\w-])[A-Z]{16,}+(?![\w-])"),
+    # A JSON web token with all its parts, and a private key up to its last line or its end mark.
+    Generator("secret", _KEY_MARK, r"(?<![\w-])eyJ[\w-]++(?:\.\.?[\w-]++){1,4}"),
+    Generator(
+        "secret",
+        _KEY_MARK,
+        r"-----BEGIN [A-Z\d ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z\d ]{1,48}-----|(?:\s++[A-Za-z\d+/=]{16,}+)++)",
+    ),
 )
 
 # Features that count a pattern's matches in a candidate.
@@ -91,6 +100,7 @@ _COUNTS = {
     "date": r"\A(?:(?:19|20)\d\d[./-]\d\d|\d\d[./-]\d\d[./-](?:19|20)\d\d)",
     "top_level_domain": rf"{_DOT}(?!png|jpe?g|gif|svg|js|css)\p{{L}}{{2,}}\z",
     "key_prefix": r"\A(?:A[KS]IA|AIza|gh[pousr]_|[sr]k[_-]|xox[abp]-|eyJ)",
+    "whole_key": r"\A(?:eyJ[\w-]++\.|-----BEGIN )",
     "bank_country": r"\A(?:AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|NL|NO|PL|PT|SE)\d\d",
 }
 # Features that measure a pattern's first match in a candidate.

@@ -21,6 +21,8 @@ _PLACEHOLDERS = {
     "%": digits + "abcdef",
     "&": ascii_uppercase + "234567",
     "*": ascii_letters + digits,
+    "`": ascii_letters + digits + "+/",
+    ";": ascii_letters + digits + "-_",
     "~": [str(octet) for octet in range(256)],
 }
 
@@ -35,6 +37,12 @@ _CREDENTIAL = f"{_ASSIGNED}|password: |token: |API key: |Bearer "
 _SETTING = "name=|color: |mode = \"|lang=|Note: |id=|title: '"
 _ENDINGS = "| and so on|. Next|, then|\n|) or| for now|\" in"
 
+_WEB_TOKENS = "|".join(f"eyJ{';' * size}.eyJ{';' * 2 * size}.{';' * 43}" for size in (17, 33, 70))
+_PRIVATE_KEYS = "|".join(
+    f"-----BEGIN {kind}PRIVATE KEY-----\n{('`' * 64 + '\n') * lines}-----END {kind}PRIVATE KEY-----"
+    for kind, lines in (("", 1), ("EC ", 3), ("RSA ", 6))
+)
+
 # The kind of data, or None if it is harmless, with its contexts and its formats.
 _SHAPES = (
     ("email", _NEUTRAL, "????.##@?????.com|??é??@????.fr|?????@??ü??.de|??? @ ?????.org"),
@@ -62,6 +70,8 @@ _SHAPES = (
     ("bank_account", f"{_NEUTRAL}|IBAN ", "FR#########################|NL## ^^^^ #### #### ##"),
     (None, f"{_NEUTRAL}|{_ORDERING}", "X^##########|Q^## #### ####|Z^##&&&&&&&&&&&&&&"),
     ("secret", f"{_NEUTRAL}|{_CREDENTIAL}", f"AKIA{'&' * 16}|AKIA{'^' * 16}|ghp_#{'*' * 35}"),
+    ("secret", f"{_NEUTRAL}|{_CREDENTIAL}", _WEB_TOKENS),
+    ("secret", f"{_NEUTRAL}|{_ASSIGNED}", _PRIVATE_KEYS),
     ("secret", _CREDENTIAL, f"{'%' * 18}|{'%' * 32}|{'%' * 40}|#{'*' * 23}"),
     ("secret", f"{_ASSIGNED}|password: ", "^?????##|??????#|**#*****#***"),
     ("secret", _ASSIGNED, "????????|^?????^????"),
