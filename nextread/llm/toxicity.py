@@ -7,6 +7,7 @@ model learns how far to trust the earlier ones on texts that they have not seen.
 The chain is fitted on a bounded sample. Scoring is one scan of all texts, without a shuffle.
 """
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,15 +24,16 @@ from nextread.llm.words import NOT_ALPHANUMERIC, Words, hash_ranges, split_words
 from nextread.operators.ordering import top_k
 from nextread.sources.scratch import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 # Words that tell which kind of abuse a text labelled toxic is. They never score a text.
 CATEGORY_TERMS = {
     "threat": ("kill", "murder", "shoot", "stab", "strangle"),
     "profanity": ("asshole", "bastard", "bitch", "fuck", "fucking", "shit"),
     "insult": ("dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid", "ugly"),
 }
-# A stem is a word's first few bytes. It recurs if two words, and one in ``STEM_RARITY``, have it.
+# A stem is a word's first few bytes.
 STEM_BYTES = (4, 5, 6, 7)
-STEM_RARITY = 500
 # Words are looked up this many at a time, which keeps working arrays small.
 _BLOCK_WORDS = 1 << 18
 
@@ -43,6 +45,8 @@ class ChainSettings:
     Each model keeps up to ``vocabulary`` words: those most over-represented in its category, if
     their G statistic reaches ``min_evidence``. Without that test, chance weights on the many rare
     words of a long text would add up to a verdict.
+
+    A stem recurs if two words that are at most ``stem_window`` words apart have it.
     """
 
     sample_rows: int = 20_000
@@ -51,6 +55,7 @@ class ChainSettings:
     vocabulary: int = 20_000
     min_evidence: float = 15.0
     l2: float = 1.0
+    stem_window: int = 100
 
 
 class WordBags(NamedTuple):
@@ -93,12 +98,17 @@ class ClassifierChain(NamedTuple):
 
     categories: tuple[str, ...]
     links: tuple[Link, ...]
+    stem_window: int
+
+    def without_examples(self) -> list[str]:
+        """The categories that no labelled text had, and whose probability is therefore 0."""
+        return [name for name, link in zip(self.categories, self.links) if link.bias == -np.inf]
 
     def probabilities(self, text: Column | str) -> Column:
         """A struct of each category's probability."""
 
         def predict(texts: pa.Array) -> pa.Array:
-            bags, found = word_bags(texts), np.empty((len(texts), 0))
+            bags, found = word_bags(texts, self.stem_window), np.empty((len(texts), 0))
             for link in self.links:
                 found = np.c_[found, link.predict(bags, found)]
             return pa.StructArray.from_arrays(list(found.T), self.categories)
@@ -106,14 +116,14 @@ class ClassifierChain(NamedTuple):
         return per_text(predict, ", ".join(f"`{name}` double" for name in self.categories))(text)
 
 
-def word_bags(texts: pa.Array) -> WordBags:
+def word_bags(texts: pa.Array, stem_window: int = ChainSettings.stem_window) -> WordBags:
     """The distinct words and recurring stems of each text as 31-bit hashes, ordered by text.
 
     Stems let the many forms of an inflected word share their evidence, and cover forms that no
     labelled text has. They must recur, because harmless words begin the same way now and then.
     """
     words = split_words(texts, NOT_ALPHANUMERIC)
-    stems = [_recurring_stems(words, size) for size in STEM_BYTES]
+    stems = [_recurring_stems(words, size, stem_window) for size in STEM_BYTES]
     keys = np.sort(np.concatenate([_keys(words.owners(), words.hashes()), *stems]))
     keys = keys[np.diff(keys, prepend=-1) != 0]
     return WordBags(len(texts), keys >> 32, keys.astype(np.int32))
@@ -140,7 +150,7 @@ def fit_toxicity(
     targets = {name: is_toxic & mentions(words) for name, words in terms.items()}
     targets["implicit"] = is_toxic & ~mentions([word for words in terms.values() for word in words])
     targets["toxic"] = is_toxic
-    return ClassifierChain(tuple(targets), fit_links(*_gather(sample, targets.values()), settings))
+    return _fit(sample, targets, settings)
 
 
 @scratch_scope()
@@ -156,15 +166,14 @@ def fit_chain(
     probability 0, so without labels nothing is toxic.
     """
     sample = labelled_sample(docs, labels, categories, settings.sample_rows, settings.sample_bytes)
-    targets = [F.col(name) > 0 for name in categories]
-    return ClassifierChain(tuple(categories), fit_links(*_gather(sample, targets), settings))
+    return _fit(sample, {name: F.col(name) > 0 for name in categories}, settings)
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
     """Add ``p_<category>`` for each category, and ``rejected``: the last is above ``threshold``.
 
     Every row is scored by its whole ``text`` alone, so repeated rows agree. Null and empty texts
-    have no words and get the models' base rates.
+    have no words and get the models' base rates. No rows give none.
     """
     names = [f"p_{name}" for name in chain.categories]
     scored = add_fields(docs, chain._replace(categories=tuple(names)).probabilities("text"))
@@ -181,22 +190,35 @@ def _keys(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return owners << 32 | (hashes >> 33).astype(np.int64)
 
 
-def _recurring_stems(words: Words, size: int) -> np.ndarray:
+def _recurring_stems(words: Words, size: int, window: int) -> np.ndarray:
     """The keys of recurring stems of ``size`` bytes, which differ from those of equal words."""
     longer = np.flatnonzero(words.ends - words.starts > size)
     hashes = ~hash_ranges(words.data, words.starts[longer], words.starts[longer] + size)
-    keys, counts = np.unique(_keys(words.owners()[longer], hashes), return_counts=True)
-    return keys[(counts > 1) & (counts * STEM_RARITY >= words.counts()[keys >> 32])]
+    by_stem = np.sort((hashes >> 33 << 33) | longer.astype(np.uint64))
+    again = by_stem[1:][np.diff(by_stem) <= window]
+    return _keys(words.owners()[again % (1 << 33)], again)
+
+
+def _fit(
+    sample: DataFrame, targets: Mapping[str, Column], settings: ChainSettings
+) -> ClassifierChain:
+    bags, truth = _gather(sample, targets.values(), settings.stem_window)
+    chain = ClassifierChain(tuple(targets), fit_links(bags, truth, settings), settings.stem_window)
+    if untaught := chain.without_examples():
+        logger.warning("no labelled text is %s, so that is never predicted", " or ".join(untaught))
+    return chain
 
 
-def _gather(sample: DataFrame, targets: Collection[Column]) -> tuple[WordBags, np.ndarray]:
+def _gather(
+    sample: DataFrame, targets: Collection[Column], stem_window: int
+) -> tuple[WordBags, np.ndarray]:
     """The words and the targets of the sample's distinct texts, in a repeatable order.
 
     Copies of a text would pass for evidence about its words and leak across folds, so one stays.
     """
 
     def word_codes(texts: pa.Array) -> pa.Array:
-        bags = word_bags(texts)
+        bags = word_bags(texts, stem_window)
         return list_array(np.bincount(bags.rows, minlength=bags.size), bags.codes)
 
     coded = sample.select(

@@ -1,13 +1,17 @@
 """The classifier chain. All abusive texts here are made up for the test."""
 
+import re
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nextread.llm import toxicity
+from nextread.llm import jobs, toxicity
 from nextread.llm.frames import read_table
-from tests.llm.support import ODD_TEXTS, by_id, docs_of, has_extras, text_of, with_extras
+from nextread.llm.words import hash_ranges
+from tests.llm.support import ODD_TEXTS, by_id, docs_of, has_extras, read_rows, text_of, with_extras
 from tests.support import frame, plan_of, sample_folder
 
 LABELS = "doc_id long, insult int, threat int, toxic int"
@@ -56,9 +60,10 @@ def test_unseen_forms_of_a_stem_count_only_where_it_recurs(spark):
         f"{text_of(900, 30)} Grunkish grunkery",
         f"{text_of(901, 30)} grunkish",
         f"grunkish {text_of(902, 5_000)} grunkery",
+        f"{text_of(900, 30)} Grunkish grunkery {text_of(903, 5_000)}",
     ]
     found = by_id(toxicity.score_toxicity(docs_of(spark, unseen), fitted))
-    assert [row["rejected"] for row in found.values()] == [True, False, False]
+    assert [row["rejected"] for row in found.values()] == [True, False, False, True]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):
@@ -68,9 +73,34 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     judged = toxicity.score_toxicity(docs, fitted).join(labels.where(is_held_out), "doc_id")
     rates = dict(judged.groupBy("toxic").agg(F.avg(F.col("rejected").cast("int"))).collect())
     assert fitted.categories == ("threat", "profanity", "insult", "implicit", "toxic")
+    assert fitted.without_examples() == ["threat", "profanity"]
     assert rates[1] > 0.9 and rates[0] < 0.01
 
 
+def test_job_equals_applying_the_chain_word_by_word(spark, sample):
+    @cache
+    def code(letters: bytes, is_stem: bool) -> int:
+        hashes = hash_ranges(np.frombuffer(letters, np.uint8), *np.array([[0], [len(letters)]]))
+        return int((~hashes if is_stem else hashes)[0]) >> 33
+
+    fitted = toxicity.fit_toxicity(*(read_table(spark, sample, n) for n in ("documents", "labels")))
+    found = by_id(jobs.toxicity_scores(spark, sample))
+    for doc in read_rows(sample, "documents"):
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", doc["text"].encode().lower())
+        codes, last_seen, earlier = {code(word, False) for word in words}, {}, []
+        for place, word in enumerate(words):
+            for stem in (word[:size] for size in toxicity.STEM_BYTES if len(word) > size):
+                if place - last_seen.get(stem, -np.inf) <= fitted.stem_window:
+                    codes.add(code(stem, True))
+                last_seen[stem] = place
+        for link in fitted.links:
+            margin = sum(w for word, w in zip(link.vocabulary, link.word_weights) if word in codes)
+            margin += link.bias + link.earlier_weights @ earlier
+            earlier.append(1 / (1 + np.exp(-margin)))
+        expected = [doc["doc_id"], *earlier, bool(earlier[-1] > 0.5)]
+        assert list(found[doc["doc_id"]].values()) == pytest.approx(expected)
+
+
 def test_odd_rows_keep_their_columns_and_are_not_rejected(spark, chain):
     docs = with_extras(docs_of(spark, [*ODD_TEXTS, "nitwit"]), "toxic", "draw", "rejected")
     scored = toxicity.score_toxicity(docs.union(docs), chain).toArrow().to_pylist()
