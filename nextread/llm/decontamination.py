@@ -84,7 +84,8 @@ def find_contamination(
     - ``contaminated``.
 
     A null text has no words. An item with a null id hits words but isn't listed. An empty
-    benchmark hits nothing. Rows are judged one by one, so repeated rows agree.
+    benchmark hits nothing. Rows are judged one by one, so repeated rows agree and no rows give
+    none. A text is scanned whole, which takes about 150 bytes of memory a word.
     """
     found, name = _scan(docs, benchmark, settings)
     verdict = _is_contaminated(F.col(name), settings)

@@ -55,6 +55,7 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     ``target``, ``copies`` and the words so ``taken``. A source misses its target by at most half
     of one document. Null and blank texts have size 0 and are never taken. Each repeated row
     is a document of its own, so equal rows may differ by one copy. No rows give no rows.
+    Only sizes are kept of the texts, so their length sets no limit.
     """
     sized, sources, raised = _round_copies(docs, weights, settings)
     decided = _add_copies(sized.rows, F.col("unit"), sources, raised, "share", "copies")
@@ -71,16 +72,24 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()
+    docs: DataFrame,
+    weights: Weights,
+    settings: MixSettings = MixSettings(),
+    copy_column: str = "copy",
 ) -> DataFrame:
-    """Each row as often as ``plan_mix`` takes it, with the number of its ``copy`` from 1."""
+    """Each row as often as ``plan_mix`` takes it, its copies numbered from 1 in ``copy_column``.
+
+    All columns of ``docs`` stay. If that name is taken, underscores are added to it.
+    """
+    while copy_column.lower() in map(str.lower, docs.columns):
+        copy_column += "_"
     sized, sources, raised = _round_copies(docs, weights, settings)
     sized.drop()
     share, copies = unused_name(), unused_name()
     worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     decided = _add_copies(worded, _unit(settings), sources, raised, share, copies)
     numbers = F.explode(F.sequence(F.lit(1), F.col(copies)))
-    return decided.where(F.col(copies) > 0).withColumn("copy", numbers).drop(share, copies)
+    return decided.where(F.col(copies) > 0).withColumn(copy_column, numbers).drop(share, copies)
 
 
 def source_targets(sizes: DataFrame, weights: Weights, settings: MixSettings) -> DataFrame:

@@ -120,7 +120,9 @@ def score_quality(docs: DataFrame, model: LineCrf, threshold: float = 0.7) -> Da
     """Add ``line_scores``, ``score`` and ``predicted``: 1 if the score reaches ``threshold``.
 
     ``line_scores`` has one probability for each line of ``text`` that isn't blank. A null, empty
-    or blank text has no good line and scores 0. Nothing but its text decides a row's result.
+    or blank text has no good line and scores 0. Nothing but its text decides a row's result, so
+    repeated rows agree and no rows give none. A text is scored whole, which takes about 100 bytes
+    of memory a word and 1,000 a line.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

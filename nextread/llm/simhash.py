@@ -70,7 +70,8 @@ def near_duplicate_classes(
 
     There is one row for each row of ``docs``, repeats included. Null and blank texts have the
     fingerprint 0 and are linked like any other. A row with a null id links others as usual; a
-    class with only null ids has a null ``component_id``.
+    class with only null ids has a null ``component_id``. No rows give none. A text is hashed whole,
+    which takes about 300 bytes of memory a word.
     """
     prints, classes = _classify(docs, settings)
     lowest = classes.select("fingerprint", "component_id")

@@ -1,6 +1,7 @@
 """Source targets and pivotal rounding."""
 
 import random
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,24 @@ def test_job_meets_every_target_without_python(spark, sample):
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_job_has_the_targets_of_resharing_step_by_step(spark, sample):
+    plan = to_pandas(jobs.source_mix(spark, sample))
+    sizes = plan.groupby("source")["size"].sum().to_dict()
+    weights, expected = dict(zip(sorted(sizes), cycle((5, 2, 1)))), dict.fromkeys(sizes, 0.0)
+    excess = 1.5 * sum(sizes.values())
+    while excess > 1e-6:
+        unfilled = {name: weights[name] for name in sizes if expected[name] < 2 * sizes[name]}
+        share, excess = excess / sum(unfilled.values()), 0
+        for name, weight in unfilled.items():
+            offered = expected[name] + share * weight
+            expected[name] = min(offered, 2 * sizes[name])
+            excess += offered - expected[name]
+    assert plan.source_size.tolist() == plan.source.map(sizes).tolist()
+    assert plan.target.tolist() == pytest.approx(plan.source.map(expected).tolist())
+    assert ((plan.copies - plan.target / plan.source_size).abs() < 1)[plan["size"] > 0].all()
+    assert (plan.taken == plan.copies * plan["size"]).all()
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="weights"):
         mixing.plan_mix(frame(spark, [], DOCS), [1, -1])

@@ -1,5 +1,6 @@
 """The conditional random field over lines. The junk lines are made up for the test."""
 
+import zlib
 from itertools import product
 
 import numpy as np
@@ -98,6 +99,8 @@ def test_odd_rows_get_scores(spark, model):
     rows = list(by_id(scored).values())
     assert [(row["score"], row["predicted"]) for row in rows[:3]] == [(0, 0)] * 3
     assert all(0 <= row["score"] <= 1 and has_extras(row, "lines", "quality") for row in rows)
+    twice = quality.score_quality(docs.union(docs), model).select("score").collect()
+    assert [row.score for row in twice] == [row["score"] for row in rows] * 2
     assert len(rows[-1]["line_scores"]) == 100_000 and "Exchange" not in plan_of(scored)
 
 
@@ -107,6 +110,24 @@ def test_without_labels_every_line_is_a_toss_up(spark):
     assert quality.score_quality(docs, model).first().score == pytest.approx(0.5)
 
 
+def test_job_equals_forward_backward_line_by_line(spark, sample):
+    docs, labels = (read_table(spark, sample, name) for name in ("documents", "labels"))
+    crf = quality.fit_quality(docs, labels.where("crc32(string(doc_id)) % 4 != 2"))
+    found, steps = by_id(jobs.quality_scores(spark, sample)), np.exp(crf.coupling * np.eye(2))
+    for doc in read_rows(sample, "documents"):
+        lines = quality.describe_lines(pa.array([doc["text"]]))
+        own = [np.exp([0, odds]) for odds in np.clip(crf.inputs(lines) @ crf.weights, -30, 30)]
+        before, after = [np.ones(2)], [np.ones(2)]
+        for messages, potentials in (before, own[:-1]), (after, own[:0:-1]):
+            for potential in potentials:
+                messages.append((passed := messages[-1] * potential @ steps) / passed.sum())
+        beliefs = np.array(before) * own * after[::-1]
+        score = np.average(beliefs[:, 1] / beliefs.sum(axis=1), weights=lines.lengths)
+        is_held_out = zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2
+        expected = [doc["doc_id"], is_held_out, score, int(score >= 0.7)]
+        assert list(found[doc["doc_id"]].values()) == pytest.approx(expected, abs=1e-9)
+
+
 def test_job_is_accurate_on_held_out_labels_and_never_reads_them(spark, sample, tmp_path):
     scored = jobs.quality_scores(spark, sample)
     judged = scored.where("held_out").join(read_table(spark, sample, "labels"), "doc_id")
