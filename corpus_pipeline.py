@@ -2,7 +2,7 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. ``docs`` has ``doc_id``, ``text`` and
 ``source``, and other columns pass through. ``sf_dir`` is the folder of the tables ``documents``,
-``labels`` and ``benchmark``. No rows in give no rows out.
+``labels`` and ``benchmark``. No rows in give no rows out, and texts of any length are read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier chain, fitted on the labelled documents, rejects.
 
     Null and empty texts are scored as having no words. Without toxic labels all rows stay.
+    Repeated rows all stay or all go.
     """
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(*labelled))
@@ -31,7 +32,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text. Null and empty ones stay."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Null and empty ones stay. Repeated rows all stay or all go.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -39,6 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Replace personal data by placeholders. All rows stay, and so do null texts.
 
     If there is a column ``n_chars``, it is set to the new length of each text that changed.
+    Repeated rows are redacted alike.
     """
     length = "n_chars" if "n_chars" in docs.columns else None
     return pii.redact(docs, pii.fit_on_invented_examples(spark), length)
@@ -47,7 +52,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents to meet the source weights, and number each one's ``copy``.
 
-    Null is a source of its own. Null and blank texts add nothing and are left out.
+    Null is a source of its own. Null and blank texts add nothing and are left out. Each repeated
+    row is a document of its own. If a column is already called ``copy``, the new one is ``copy_``.
     """
     return mixing.mix_sources(docs, SOURCE_WEIGHTS)
 
