@@ -5,12 +5,17 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from nextread.llm.words import text_bytes
+
+WORD_CODE = np.dtype(np.uint32)
 # Keeps an identity that is exactly at its bound from being rounded below it.
 ROUNDING = 1e-6
 
 # An alignment may end this far below its best score, if that makes it long enough to count.
 _END_SLACK = 2
+_WORD_SLOTS = 1 << 22
 
 # A place in our text, the place in theirs, and the edits up to there.
 _Point = tuple[int, int, int]
@@ -24,6 +29,14 @@ class Anchor(NamedTuple):
     size: int
 
 
+class WordPair(NamedTuple):
+    """The word codes of two texts, and which of ours may be among theirs."""
+
+    ours: np.ndarray
+    theirs: np.ndarray
+    is_shared: np.ndarray
+
+
 class Alignment(NamedTuple):
     """Word ranges of two texts, and a number of edits that suffices to make them equal."""
 
@@ -135,9 +148,42 @@ def split_at_gaps(chain: Sequence[Anchor], max_gap: int) -> Iterator[Sequence[An
     return (chain[first:last] for first, last in pairwise([0, *cuts, len(chain)]))
 
 
-def align_chain(
-    ours: np.ndarray, theirs: np.ndarray, chain: Sequence[Anchor], rule: Rule
-) -> list[Alignment]:
+def promising_pairs(ours: pa.Array, theirs: pa.Array, rule: Rule) -> dict[int, WordPair]:
+    """The rows of packed word codes that could count, if the order of their words didn't matter."""
+
+    def unpacked(packed: pa.Array) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
+        data, borders = text_bytes(packed)
+        codes, borders = np.frombuffer(data, WORD_CODE), borders // WORD_CODE.itemsize
+        rows = np.repeat(np.arange(len(packed), dtype=WORD_CODE), np.diff(borders))
+        return codes, borders.tolist(), rows, (codes + rows) % _WORD_SLOTS
+
+    def is_among(slots: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Words that merely fall into the same slot pass for equal, which only keeps more rows."""
+        is_known = np.zeros(_WORD_SLOTS, bool)
+        is_known[others] = True
+        return is_known[slots]
+
+    codes, borders, rows, slots = unpacked(ours)
+    their_codes, their_borders, their_rows, their_slots = unpacked(theirs)
+    is_shared = is_among(slots, their_slots)
+    offered = np.bincount(their_rows[is_among(their_slots, slots)], minlength=len(ours))
+    steps = is_shared - rule.min_identity
+    after = np.cumsum(steps) - float(len(steps)) * rows
+    lowest, after = np.minimum.accumulate(after - steps), after[rule.min_words - 1 :]
+    is_enough = after - lowest[: len(after)] >= -ROUNDING
+    has_range = np.bincount(rows[: len(after)][is_enough], minlength=len(ours)) > 0
+    is_promising = has_range & (offered >= rule.min_identity * rule.min_words - ROUNDING)
+    return {
+        row: WordPair(
+            codes[borders[row] : borders[row + 1]],
+            their_codes[their_borders[row] : their_borders[row + 1]],
+            is_shared[borders[row] : borders[row + 1]],
+        )
+        for row in np.flatnonzero(is_promising).tolist()
+    }
+
+
+def align_chain(pair: WordPair, chain: Sequence[Anchor], rule: Rule) -> list[Alignment]:
     """The alignments of two arrays of word codes along a chain that ``rule`` accepts.
 
     The words of every anchor are compared, and the gaps between anchors are aligned exactly. The
@@ -145,9 +191,7 @@ def align_chain(
     part of a repeat, but only if every part then counts. Otherwise it is judged whole. Alignments
     are extended by up to ``reach`` words on both sides.
     """
-    if not _share_enough_words(ours, theirs, rule):
-        return []
-    path, cuts, edits = [], [], 0
+    (ours, theirs, _), path, cuts, edits = pair, [], [], 0
     for start, source_start, size in chain:
         end, source_end = start + size, source_start + size
         if end > len(ours) or source_end > len(theirs):
@@ -163,14 +207,16 @@ def align_chain(
         path.append((end, source_end, edits))
     if cuts:
         borders = pairwise([0, *cuts, len(path)])
-        parts = [list(_extend(path[first:last], ours, theirs, rule)) for first, last in borders]
+        parts = [list(_extend(path[first:last], pair, rule)) for first, last in borders]
         if all(parts):
             return [alignment for part in parts for alignment in part]
-    return list(_extend(path, ours, theirs, rule)) if path else []
+    return list(_extend(path, pair, rule)) if path else []
 
 
 def edit_distance(ours: Sequence[int], theirs: Sequence[int]) -> int:
     """The Levenshtein distance, with a column of the table held as bit vectors (Myers 1999)."""
+    if ours == theirs:
+        return 0
     places = {}
     for place, word in enumerate(ours):
         places[word] = places.get(word, 0) | 1 << place
@@ -184,66 +230,64 @@ def edit_distance(ours: Sequence[int], theirs: Sequence[int]) -> int:
     return len(theirs) + rises.bit_count() - falls.bit_count()
 
 
-def _share_enough_words(ours: np.ndarray, theirs: np.ndarray, rule: Rule) -> bool:
-    """Whether some range of ours could count, if the order of their words didn't matter."""
-    if len(ours) < rule.min_words or not len(theirs):
-        return False
-    known = np.sort(theirs)
-    is_shared = known.take(known.searchsorted(ours), mode="clip") == ours
-    surplus = np.cumulative_sum(is_shared - rule.min_identity, include_initial=True)
-    best = (surplus[rule.min_words :] - np.minimum.accumulate(surplus[: -rule.min_words])).max()
-    return best >= -ROUNDING
-
-
-def _extend(
-    path: list[_Point], ours: np.ndarray, theirs: np.ndarray, rule: Rule
-) -> Iterator[Alignment]:
+def _extend(path: list[_Point], pair: WordPair, rule: Rule) -> Iterator[Alignment]:
     """A path of anchors' starts and ends, extended; or if that doesn't count, its parts that do."""
 
-    def walk(our_words: np.ndarray, their_words: np.ndarray) -> tuple[list[_Point], int]:
-        sides = our_words[: rule.reach].tolist(), their_words[: rule.reach].tolist()
-        return _walk(*sides, rule.max_edits)
+    def walk(origin: _Point, step: int, slack: int) -> list[_Point]:
+        def outward(values: np.ndarray, place: int) -> np.ndarray:
+            return (values[place:] if step > 0 else values[:place][::-1])[: rule.reach]
 
-    def between(start: np.ndarray, end: np.ndarray) -> Alignment:
+        here, there, edits = origin
+        ahead = WordPair(*map(outward, pair, (here, there, here)))
+        stops = _walk(ahead, rule.max_edits, slack)
+        return [(here + step * i, there + step * j, edits + step * more) for i, j, more in stops]
+
+    def between(start: _Point, end: _Point) -> Alignment:
         return Alignment(*map(int, (start[0], end[0], start[1], end[1], end[2] - start[2])))
 
-    first, last, points = path[0], path[-1], np.array(path)
-    before, best_start = walk(ours[: first[0]][::-1], theirs[: first[1]][::-1])
-    after, best_end = walk(ours[last[0] :], theirs[last[1] :])
-    starts, ends = points[0] - before, points[-1] + after
-    if rule.accepts(*ends[best_end] - starts[best_start]):
-        yield between(starts[best_start], ends[best_end])
+    best = between(walk(path[0], -1, slack=-1)[-1], walk(path[-1], 1, slack=-1)[-1])
+    if rule.accepts(best.end - best.start, best.source_end - best.source_start, best.edits):
+        yield best
+        return
+    starts, ends = walk(path[0], -1, _END_SLACK), walk(path[-1], 1, _END_SLACK)
+    if max(ends)[0] - min(starts)[0] < rule.min_words:
         return
-    ends = np.concatenate([points[1::2], ends])
-    for start in np.concatenate([starts[::-1], points[::2]]):
+    ends = np.array(path[1::2] + ends)
+    for start in starts[::-1] + path[::2]:
         accepted = np.flatnonzero(rule.accepts(*(ends - start).T))
         if len(accepted):
             yield between(start, ends[accepted[-1]])
             ends = ends[ends[:, 0] > ends[accepted[-1], 0]]
 
 
-def _walk(ours: list[int], theirs: list[int], max_drop: int) -> tuple[list[_Point], int]:
-    """Where an alignment from the start of two sequences may end, and which of those is best.
+def _walk(pair: WordPair, max_drop: int, slack: int) -> list[_Point]:
+    """Where an alignment from the start of two sequences may end, by rising number of edits.
 
-    It scores its equal words less its edits, and may end at an equal word near its best score. Each
-    further edit advances every diagonal as far as it goes, until its score is more than
-    ``max_drop`` below the best (Zhang et al. 2000).
+    It scores its equal words less its edits, and may end at an equal word that is at most ``slack``
+    below the best score so far. Each further edit advances every diagonal as far as it goes, until
+    its score is more than ``max_drop`` below the best (Zhang et al. 2000), or the shared words
+    ahead can't make up for it.
     """
-    stops, best, top, edits = [], 0, 0, 0
-    front, our_size, their_size = {0: (0, 0)}, len(ours), len(theirs)
+    ours, theirs = pair.ours.tolist(), pair.theirs.tolist()
+    hopes = [0, 0]
+    for is_shared in reversed(pair.is_shared.tolist()):
+        hopes.append(hopes[-1] + 1 if is_shared else hopes[-1] and hopes[-1] - 1)
+    hopes.reverse()
+    stops, top, edits, front = [], 0, 0, {0: (0, 0)}
     while front:
         following = {}
         for shift, (begin, score) in front.items():
-            here, end = begin, min(our_size, their_size - shift)
+            here, end = begin, min(len(ours), len(theirs) - shift)
             while here < end and ours[here] == theirs[here + shift]:
                 here += 1
             score += here - begin
-            if score >= top - _END_SLACK * (here > begin):
-                best, top = len(stops) if score > top else best, score
+            if not edits or (here > begin and score >= top - slack):
+                top = max(top, score)
                 stops.append((here, here + shift, edits))
-            if score > top - max_drop and score + end - here > top:
+            if score > top - max_drop and here < end:
                 for diagonal, place in (shift, here + 1), (shift - 1, here + 1), (shift + 1, here):
-                    if (place, score - 1) > following.get(diagonal, ()):
+                    has_hope = score - 1 + hopes[place] >= top - slack
+                    if has_hope and (place, score - 1) > following.get(diagonal, ()):
                         following[diagonal] = place, score - 1
         front, edits = following, edits + 1
-    return stops, best
+    return stops

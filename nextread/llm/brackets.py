@@ -75,8 +75,9 @@ class SharedSeeds:
         self._uncut_from = _cut_ends(rows["cuts"], self._spots) - size + 1
         chained = self._spots[self._is_chained]
         nearby = np.searchsorted(chained, [self._spots - span, self._spots + span + 1])
-        self._paired = np.flatnonzero(~self._is_own | (nearby[0] < nearby[1]))
-        beyond = np.maximum(self._spots - steps + seeds["size"], self._uncut_from)[self._paired]
+        is_uncut = self._spots >= self._uncut_from
+        self._paired = np.flatnonzero(is_uncut & (~self._is_own | (nearby[0] < nearby[1])))
+        beyond = (self._spots - steps + seeds["size"])[self._paired]
         spots = self._spots[self._paired]
         self._partners = np.searchsorted(spots, beyond)
         self._counts = (np.searchsorted(spots, spots + span + 1) - self._partners).clip(0)
@@ -88,8 +89,8 @@ class SharedSeeds:
     def keys(self) -> Iterator[np.ndarray]:
         """``OCCURRENCES`` of the brackets, and of the windows in which every seed is shared.
 
-        Nothing that lies within one cut counts. Nor does a pair with a seed that is first seen
-        here, unless the other is in a chain: a later text shares enough such seeds to make one.
+        No seed or window that lies within a cut counts. Nor does a pair with a seed that is first
+        seen here, unless the other is in a chain: a later text shares enough of those to make one.
         """
         names, solid = scramble(self._sources.view(np.uint64)), self._solid_windows()
         yield self._records(window_hashes(names, self._span + 1)[solid], solid, solid + self._span)

@@ -15,8 +15,9 @@ holders of a key with each other, so the work stays linear whatever templates th
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,14 @@ from pyspark.sql import functions as F
 
 from nextread.llm.alignment import (
     ROUNDING,
+    WORD_CODE,
     Anchor,
     Rule,
+    WordPair,
     align_chain,
     chain_anchors,
     merge_seeds,
+    promising_pairs,
     split_at_gaps,
 )
 from nextread.llm.brackets import may_be_in_passage, pack_runs, shared_seeds
@@ -43,7 +47,7 @@ from nextread.llm.frames import (
     release_shuffles,
     unused_name,
 )
-from nextread.llm.occurrences import OCCURRENCES, match_with_first
+from nextread.llm.occurrences import OCCURRENCES, first_holders, match_with_first
 from nextread.llm.spans import SPANS, remove_spans
 from nextread.llm.words import (
     WHITE_SPACE,
@@ -66,7 +70,7 @@ _REMOVALS = (
     f"n_words long, n_repeated long, n_removed long, source_ids array<long>, removed {SPANS}"
 )
 _CHAINS = "doc_id long, source_id long, anchors array<int>"
-_CODE_BYTES = 4
+_CODE_BYTES = WORD_CODE.itemsize
 # Only used to guess the number of seeds, and so of tiles.
 _BYTES_PER_WORD = 6
 
@@ -194,7 +198,7 @@ def _match_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         order = order[np.r_[True, (np.diff(spots[order]) | np.diff(matches["key"][order])) != 0]]
         matches, is_chained = matches.take(order), np.zeros(len(order), bool)
         is_dense = may_be_in_passage(spots[order], settings.seed_span() + 1, edits, size)
-        members, labels = _clusters(matches, half, settings.max_gap)
+        members, labels = _clusters(matches, half, settings)
         # Half the seeds will do where the others might have their first occurrence elsewhere.
         counts = np.bincount(labels, 1 + is_dense[members])[labels] >= settings.min_seeds()
         is_chained[members[counts]] = True
@@ -224,8 +228,9 @@ def _match_brackets(runs: DataFrame, passages: DataFrame, settings: PassageSetti
         rights["place"] += lefts["width"]
         rights["source_place"] += lefts["source_width"]
         ends = np.concatenate([lefts, rights])
-        members, labels = _clusters(ends, 1, settings.max_gap)
-        return _chain(ends.take(members), labels, settings)
+        members, labels = _clusters(ends, 1, settings)
+        # Both ends of a key belong in one chain, so the gap between them is free.
+        return _chain(ends.take(members), labels, replace(settings, gap_cost=0.0))
 
     cuts = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts")
     cuts = materialize(passages.groupBy("doc_id").agg(cuts), "cuts")
@@ -235,28 +240,44 @@ def _match_brackets(runs: DataFrame, passages: DataFrame, settings: PassageSetti
     return match_with_first(rows, emit, total, settle, _CHAINS)
 
 
-def _clusters(matches: np.ndarray, least: int, max_gap: int) -> tuple[np.ndarray, np.ndarray]:
+def _clusters(
+    matches: np.ndarray, least: int, settings: PassageSettings
+) -> tuple[np.ndarray, np.ndarray]:
     """The matches in groups of ``least`` or more that lie close in two texts, and their groups."""
     members = np.flatnonzero(matches["source_id"] < matches["doc_id"])
+    members = members[~_is_flanked(matches.take(members), settings.min_words)]
     labels = scramble(matches["doc_id"][members].view(np.uint64)).view(np.int64)
     labels ^= matches["source_id"][members]
     for measure in matches["place"] - matches["source_place"], matches["place"]:
         keys = (np.unique_inverse(labels)[1] << 33) + measure[members]
         order = np.argsort(keys)
-        labels = np.cumsum(np.diff(keys[order], prepend=0) > max_gap)
+        labels = np.cumsum(np.diff(keys[order], prepend=0) > settings.max_gap)
         is_large = np.bincount(labels)[labels] >= least
         members, labels = members[order[is_large]], labels[is_large]
     return members, labels
 
 
+def _is_flanked(matches: np.ndarray, block: int) -> np.ndarray:
+    """Whether a match has the same source as an earlier and a later one in its block of words.
+
+    Periodic text has one at every word. Extending the outer two covers the words between.
+    """
+    ids, places, keys = matches["doc_id"], matches["place"], np.zeros(len(matches), np.uint64)
+    for part in ids, places // block, matches["source_id"], matches["source_place"]:
+        keys = scramble(keys + part.astype(np.uint64))
+    shared, firsts = first_holders(keys, ids, places)
+    order, lasts = first_holders(keys[shared], ids[shared], -places[shared])
+    is_flanked = np.zeros(len(matches), bool)
+    is_flanked[shared[order[order != lasts]]], is_flanked[firsts] = True, False
+    return is_flanked
+
+
 def _chain(matches: np.ndarray, labels: np.ndarray, settings: PassageSettings) -> pa.Table:
     """The ``_CHAINS`` of matches in sorted groups; ``anchors`` has their numbers end to end."""
     groups = merge_seeds(labels, matches["place"], matches["source_place"], settings.seed_words)
     heads, chains = [], []
     for head, anchors in zip(np.flatnonzero(np.diff(labels, prepend=-1)), groups, strict=True):
-        whole = chain_anchors(anchors, settings.gap_cost) if len(anchors) > 1 else [anchors]
-        parts = [part for chain in whole for part in split_at_gaps(chain, settings.max_gap)]
-        for part in _without_covered(parts):
+        for part in _chains_among(anchors, settings) if len(anchors) > 1 else [anchors]:
             heads.append(head)
             chains.append([number for anchor in part for number in anchor])
     pairs = {name: matches[name][heads] for name in ("doc_id", "source_id")}
@@ -269,7 +290,7 @@ def _word_codes(texts: DataFrame, ids: DataFrame) -> DataFrame:
     def encode(some: pa.Array) -> pa.Array:
         words = split_words(some, WHITE_SPACE)
         offsets = pa.py_buffer((_CODE_BYTES * words.first_word).astype(np.int32))
-        packed = pa.py_buffer(words.hashes().astype(np.uint32))
+        packed = pa.py_buffer(words.hashes().astype(WORD_CODE))
         return pa.Array.from_buffers(pa.binary(), len(some), [None, offsets, packed])
 
     wanted = broadcast_if_small(materialize(ids.toDF("doc_id").distinct(), "ids"))
@@ -281,11 +302,11 @@ def _align(texts: DataFrame, chains: DataFrame, settings: PassageSettings) -> Da
     """The passages along stored chains, stored. A chain takes only the words around it."""
     rule, schema = settings.rule(), arrow_schema(PASSAGES)
 
-    def passages_of(row: dict) -> Iterator[dict]:
-        ours, theirs = (np.frombuffer(row[side], np.uint32) for side in ("codes", "source_codes"))
+    def passages_of(row: dict, pair: WordPair) -> Iterator[dict]:
         origin, source_origin = row["start"], row["source_start"]
-        anchors = (np.reshape(row["anchors"], (-1, 3)) - [origin, source_origin, 0]).tolist()
-        for found in align_chain(ours, theirs, anchors, rule):
+        triples = batched(row["anchors"], 3)
+        anchors = [Anchor(ours - origin, theirs - source_origin, n) for ours, theirs, n in triples]
+        for found in align_chain(pair, anchors, rule):
             yield row | {
                 "start": origin + found.start,
                 "end": origin + found.end,
@@ -296,8 +317,10 @@ def _align(texts: DataFrame, chains: DataFrame, settings: PassageSettings) -> Da
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in text_chunks(batch["codes"])):
-            found = [passage for row in some.to_pylist() for passage in passages_of(row)]
-            yield pa.RecordBatch.from_pylist(found, schema)
+            if pairs := promising_pairs(some["codes"], some["source_codes"], rule):
+                rows = some.drop_columns(["codes", "source_codes"]).take(list(pairs)).to_pylist()
+                found = [one for few in map(passages_of, rows, pairs.values()) for one in few]
+                yield pa.RecordBatch.from_pylist(found, schema)
 
     release_shuffles(texts.sparkSession)
     logger.info("aligning %d chains", chains.count())
@@ -317,19 +340,6 @@ def _align(texts: DataFrame, chains: DataFrame, settings: PassageSettings) -> Da
     return materialize(filled.mapInArrow(align, PASSAGES), "passages")
 
 
-def _end_of(chain: list[Anchor]) -> int:
-    return chain[-1].ours + chain[-1].size
-
-
-def _without_covered(chains: list[list[Anchor]]) -> list[list[Anchor]]:
-    """Leave out the single anchors whose words other single anchors cover.
-
-    Periodic text has one at every word, all paired with the same first occurrence.
-    """
-    kept = []
-    for chain in sorted(chain for chain in chains if len(chain) == 1):
-        if not kept or _end_of(chain) > _end_of(kept[-1]):
-            if len(kept) > 1 and chain[0].ours <= _end_of(kept[-2]):
-                kept.pop()
-            kept.append(chain)
-    return kept + [chain for chain in chains if len(chain) > 1]
+def _chains_among(anchors: list[Anchor], settings: PassageSettings) -> list[list[Anchor]]:
+    whole = chain_anchors(anchors, settings.gap_cost)
+    return [part for chain in whole for part in split_at_gaps(chain, settings.max_gap)]
