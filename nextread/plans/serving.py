@@ -53,10 +53,10 @@ def recommend_from_event_feed(
     _, queries = run_together(
         spark,
         lambda: store_cco_model(events, trends, f"{folder}/cco_model", cco),
-        lambda: queries_of(events, inputs.targets, cco),
+        lambda: queries_of(events, inputs.targets, settings.retrieved, cco),
     )
     correlators, trends, cco = load_cco_model(spark, f"{folder}/cco_model")
-    lists = answer(correlators, queries, inputs.targets, trends, settings.retrieved, cco)
+    lists = answer(correlators, trends, queries, cco)
     served_at = F.timestamp_micros(F.lit(epoch_micros(present))).alias("served_at")
     replies = format_replies(lists, inputs.targets)
     replies = replies.select(F.col("user_id").alias("response_id"), "user_id", served_at, "body")
