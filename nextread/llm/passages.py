@@ -21,7 +21,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.llm.alignment import (
@@ -130,13 +130,15 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     whole, which takes about 300 bytes of memory a word.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    repeated_ids = docs.groupBy("doc_id").count().where("count > 1").dropna()
+    align = partial(_align, texts, settings=settings, ids_repeat=not repeated_ids.isEmpty())
 
     def both_passes() -> DataFrame:
         seeded = materialize(_match_seeds(texts, settings), "seeds")
-        found = _align(texts, seeded.where("anchors IS NOT NULL").drop("seeds", "runs"), settings)
+        found = align(seeded.where("anchors IS NOT NULL").drop("seeds", "runs"))
         runs = seeded.where("runs IS NOT NULL").drop("source_id", "anchors")
         chains = materialize(_match_brackets(runs, found, settings), "chains")
-        return found.union(_align(texts, chains, settings)).distinct()
+        return found.union(align(chains)).distinct()
 
     return materialize_result(both_passes, "passages")
 
@@ -284,8 +286,8 @@ def _chain(matches: np.ndarray, labels: np.ndarray, settings: PassageSettings) -
     return pa.table(pairs | {"anchors": pa.array(chains, pa.list_(pa.int32()))})
 
 
-def _word_codes(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """``doc_id``, a hash and the packed codes of all words, for the texts with these ids."""
+def _word_codes(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each text's id and hash, and the origin and packed codes of what its ``ranges`` span."""
 
     def encode(some: pa.Array) -> pa.Array:
         words = split_words(some, WHITE_SPACE)
@@ -293,12 +295,19 @@ def _word_codes(texts: DataFrame, ids: DataFrame) -> DataFrame:
         packed = pa.py_buffer(words.hashes().astype(WORD_CODE))
         return pa.Array.from_buffers(pa.binary(), len(some), [None, offsets, packed])
 
-    wanted = broadcast_if_small(materialize(ids.toDF("doc_id").distinct(), "ids"))
-    needed = lookup(texts, wanted, "doc_id", "left_semi")
-    return needed.select("doc_id", F.xxhash64("text"), per_text(encode, "binary")("text"))
+    spans = ranges.groupBy("doc_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    needed = lookup(texts, broadcast_if_small(materialize(spans, "spans")), "doc_id")
+    codes = _between(per_text(encode, "binary")("text"), F.col("start"), F.col("end"))
+    return needed.select("doc_id", F.xxhash64("text"), "start", codes)
 
 
-def _align(texts: DataFrame, chains: DataFrame, settings: PassageSettings) -> DataFrame:
+def _between(codes: Column, start: Column, end: Column) -> Column:
+    return F.substring(codes, _CODE_BYTES * start + 1, _CODE_BYTES * (end - start))
+
+
+def _align(
+    texts: DataFrame, chains: DataFrame, settings: PassageSettings, ids_repeat: bool
+) -> DataFrame:
     """The passages along stored chains, stored. A chain takes only the words around it."""
     rule, schema = settings.rule(), arrow_schema(PASSAGES)
 
@@ -332,10 +341,11 @@ def _align(texts: DataFrame, chains: DataFrame, settings: PassageSettings) -> Da
     for side, (key, text_hash, codes, start) in enumerate(sides):
         first = F.greatest(F.col("anchors")[side] - rule.reach, F.lit(0))
         end = F.element_at("anchors", side - 3) + F.element_at("anchors", -1) + rule.reach
-        around = F.substring(codes, _CODE_BYTES * first + 1, _CODE_BYTES * (end - first))
-        coded = _word_codes(texts, chains.select(key)).toDF(key, text_hash, codes)
+        ranges = chains.select(key, first, end).toDF("doc_id", "start", "end")
+        coded = _word_codes(texts, ranges).toDF(key, text_hash, start, codes)
+        around = _between(F.col(codes), first - F.col(start), end - F.col(start))
         # Repeated rows on both sides would multiply.
-        filled = lookup(filled, coded.distinct() if side else coded, key)
+        filled = lookup(filled, coded.distinct() if ids_repeat else coded, key)
         filled = filled.withColumns({start: first, codes: around})
     return materialize(filled.mapInArrow(align, PASSAGES), "passages")
 
