@@ -57,6 +57,15 @@ class Cones(NamedTuple):
         highest = lengths[:, None] * self.longest
         return highest * (closest + _ROUNDING), highest * along
 
+    def open_share(self, queries: DataFrame, sizes: list[int]) -> float:
+        """The mean share of items in the cells whose bound reaches a query's ``floor``."""
+
+        def share(vectors: np.ndarray, floors: np.ndarray) -> pa.Array:
+            return pa.array((self.bounds(vectors)[0] >= floors[:, None]) @ sizes / sum(sizes))
+
+        shares = queries.select(_per_chunk(share, len(sizes), "double", "floor").alias("share"))
+        return shares.agg(F.avg("share")).first()[0] or 0.0
+
     def promising(self, first: int, last: int, slack: float) -> Column:
         """Of a query's cells from its ``first`` best to before its ``last``, those worth a visit.
 
@@ -82,6 +91,12 @@ def count_per_cell(rows: DataFrame, cells: int) -> list[int]:
     return [counts.get(cell, 0) for cell in range(cells)]
 
 
+def deal_evenly(items: DataFrame, count: int) -> Cells:
+    """Stored items in ``count`` cells of about equal size, whatever their vectors."""
+    items = items.withColumn("cell", hash_bucket(F.hash("item_id"), count))
+    return Cells(items, count_per_cell(items, count))
+
+
 def cluster(items: DataFrame, size: int, index: IndexSettings) -> tuple[np.ndarray, Cells]:
     """Some centroids of ``size`` stored items, and the items in the cell of their nearest one."""
     centroids = _centroids(items, F.col("vector"), size, _cell_count(size, index), index)

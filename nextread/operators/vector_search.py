@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextread.functions.numbers import hash_bucket
 from nextread.operators.joins import lookup, union_all
 from nextread.operators.ordering import best_first, top_k
 from nextread.operators.tasks import block_count
@@ -27,6 +28,7 @@ from nextread.operators.vector_cells import (
     best_cells,
     cluster,
     count_per_cell,
+    deal_evenly,
     sort_into_cones,
 )
 from nextread.operators.vector_tiles import Grid
@@ -38,6 +40,10 @@ logger = logging.getLogger(__name__)
 
 # Each pass searches up to this many times as much as all passes before it.
 _GROWTH = 8
+# One query in this many tries the bounds out, up to this many in all.
+_TRIAL_QUERIES = 64
+# Small cells copy a query more often than tiles do, which doesn't pay beyond this share of pairs.
+_MAX_OPEN_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -56,13 +62,30 @@ class VectorSearch:
         Cells are cones of items of similar length and direction. No item of one scores above
         ``|query| * longest * cos(angle from the query to the cone)``. A query visits its most
         promising cells first, and skips those whose bound is below its k-th score so far.
+
+        In very many dimensions no bound rules out much. If a few queries that are answered in
+        full show that, the cones are left aside and all items are scored in full-sized tiles.
         """
         queries, catalogue = self._store(queries, items, excluded)
-        if catalogue.sizes[0] <= self.tile_items:
-            return self._search(queries, [F.array(F.lit(0))], catalogue, excluded)
-        cones, cells = sort_into_cones(queries, catalogue.items, catalogue.sizes[0], self.index)
-        slack = 0.0 if self.decimals is None else 10.0**-self.decimals
-        passes = [cones.promising(*span, slack) for span in _growing_spans(len(cells.sizes))]
+        everything, [size] = [F.array(F.lit(0))], catalogue.sizes
+        if size <= self.tile_items:
+            return self._search(queries, everything, catalogue, excluded)
+        sample = queries.where(hash_bucket("query_id", _TRIAL_QUERIES) == 0)
+        sample = sample.orderBy("query_id").limit(_TRIAL_QUERIES)
+        (cones, cells), answers = run_together(
+            items.sparkSession,
+            lambda: sort_into_cones(queries, catalogue.items, size, self.index),
+            lambda: materialize(self._search(sample, everything, catalogue, excluded), "answers"),
+        )
+        share = cones.open_share(self._with_floors(sample, answers), cells.sizes)
+        logger.info("bounds leave %.3f of the trial queries' pairs", share)
+        if share > _MAX_OPEN_SHARE:
+            cells = deal_evenly(catalogue.items, math.ceil(size / self.tile_items))
+            spans = _growing_spans(len(cells.sizes))
+            passes = [F.sequence(F.lit(first), F.lit(last - 1)) for first, last in spans]
+        else:
+            slack = 0.0 if self.decimals is None else 10.0**-self.decimals
+            passes = [cones.promising(*span, slack) for span in _growing_spans(len(cells.sizes))]
         return self._search(queries, passes, cells, excluded)
 
     def approximate(self, queries: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -97,13 +120,13 @@ class VectorSearch:
         Equal vectors tie, so their lowest ids win. Beyond the first ``k`` copies, plus as many
         as any one query excludes, none can appear in a result.
         """
-        queries, items = run_together(
+        digest = F.struct(F.xxhash64("vector"), F.hash("vector")).alias("digest")
+        queries, items, (size, copies) = run_together(
             items.sparkSession,
             lambda: materialize(queries.select("query_id", "vector"), "queries"),
             lambda: materialize(items.select("item_id", "vector"), "items"),
+            items.groupBy(digest).count().agg(F.sum("count"), F.max("count")).first,
         )
-        digest = F.struct(F.xxhash64("vector"), F.hash("vector")).alias("digest")
-        size, copies = items.groupBy(digest).count().agg(F.sum("count"), F.max("count")).first()
         if size and copies > 4 * self.k:
             barred = lookup(excluded, items.select("item_id", digest), "item_id")
             spare = barred.groupBy("query_id", "digest").count().agg(F.max("count")).first()[0]
@@ -127,13 +150,7 @@ class VectorSearch:
         finished = []
         for listed in passes[1:]:
             found = materialize(found, "found")
-            floors = found.where(F.col("position") == self.k).select("query_id", "score")
-            queries = (
-                queries.join(floors, "query_id", "left")
-                .withColumn("floor", F.coalesce("score", F.lit(-math.inf)))
-                .withColumn("cells", listed)
-                .drop("score")
-            )
+            queries = self._with_floors(queries, found).withColumn("cells", listed)
             queries = materialize(queries.where(F.col("cells").isNotNull()), "queries")
             if queries.isEmpty():
                 break
@@ -142,6 +159,11 @@ class VectorSearch:
             found = self._visit(queries, cells, excluded, so_far)
         return union_all([*finished, found])
 
+    def _with_floors(self, queries: DataFrame, found: DataFrame) -> DataFrame:
+        floors = found.where(F.col("position") == self.k).select("query_id", "score")
+        floor = F.coalesce("score", F.lit(-math.inf))
+        return queries.join(floors, "query_id", "left").withColumn("floor", floor).drop("score")
+
     def _visit(
         self, queries: DataFrame, cells: Cells, excluded: DataFrame, *earlier: DataFrame
     ) -> DataFrame:

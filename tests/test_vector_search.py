@@ -5,7 +5,7 @@ import pytest
 
 from nextread.models.als import fit_factors
 from nextread.operators.joins import keep_users
-from nextread.operators.vector_cells import sort_into_cones
+from nextread.operators.vector_cells import Cones, sort_into_cones
 from nextread.operators.vector_search import VectorSearch
 from nextread.plans.factors import confidence_matrix
 from nextread.plans.similarity import approx_similar_items, approx_top_items_by_vector
@@ -92,6 +92,15 @@ def test_exact_search_skips_most_pairs_of_learned_factors(spark, caplog):
     assert len(pair_set(found)) == len(found) and 0 < scored_pairs(caplog) < 0.45 * scores.size
 
 
+def test_exact_search_leaves_the_cones_aside_where_they_rule_nothing_out(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    queries, items = random.normal(size=(300, 100)), random.normal(size=(1200, 100))
+    excluded = random.random((300, 1200)) < 0.01
+    monkeypatch.delattr(Cones, "promising")
+    found = search(spark, VectorSearch(5, 6, tile_items=100).exact, queries, items, excluded)
+    assert found == brute_force(queries, items, excluded, k=5, decimals=6)
+
+
 def test_a_cone_bounds_the_scores_of_all_its_items(spark, awkward):
     queries, items, _ = awkward
     tables = [frame(spark, list(enumerate(side.tolist())), VECTORS) for side in (queries, items)]
