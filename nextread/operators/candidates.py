@@ -1,6 +1,6 @@
 """From retrievers' raw pairs to the labelled candidates that the ranker sees."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +34,17 @@ class Eligibility:
     targets: DataFrame
     holdout: DataFrame
     fresh: DataFrame | None = None
+    is_stored: bool = False
+
+    def users(self) -> DataFrame:
+        """The target users and the validation users."""
+        return self.targets.union(self.holdout.select("user_id"))
+
+    def stored(self, store: Callable[[DataFrame, str], DataFrame] = materialize) -> "Eligibility":
+        """These rules worked out for their ``users``, which can be done while a model trains."""
+        shown = store(self.among(self.users())._shown(), "shown")
+        targets, fresh = store(self.targets, "targets"), self.fresh and store(self.fresh, "fresh")
+        return Eligibility(shown, targets, self.holdout, fresh, is_stored=True)
 
     def among(self, users: DataFrame) -> "Eligibility":
         """These rules for pairs of ``users`` only, so that no one else's log is shuffled."""
@@ -41,7 +52,7 @@ class Eligibility:
 
     def mark(self, pairs: DataFrame) -> DataFrame:
         """Add ``cohort``, ``target`` (1 for a held-out pair), ``stale`` and ``eligible``."""
-        shown = self.log.select(*PAIR).distinct().withColumn("_shown", F.lit(True))
+        shown = self._shown().withColumn("_shown", F.lit(True))
         rows = with_roles(pairs.join(shown, PAIR, "left"), self.targets, self.holdout.select(*PAIR))
         stale = F.lit(False)
         if self.fresh is not None:
@@ -60,6 +71,9 @@ class Eligibility:
         """The eligible pairs, with ``cohort`` and ``target``."""
         return self.mark(pairs).where("eligible").drop("stale", "eligible")
 
+    def _shown(self) -> DataFrame:
+        return self.log if self.is_stored else self.log.select(*PAIR).distinct()
+
 
 def fresh_for_targets(kept: DataFrame, fresh: DataFrame) -> DataFrame:
     """Pairs that were kept without regard to freshness, less those that are stale."""

@@ -84,12 +84,19 @@ def als_candidates(
     """Learn factors and retrieve unseen candidates for validation and target users."""
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     holdout, matrix = holdout_and_matrix(inputs, settings)
-    factors = train_factors(matrix, settings.als, folder)
-    users = inputs.targets.union(holdout.select("user_id"))
-    rules = Eligibility(inputs.log, inputs.targets, holdout, inputs.fresh).among(users)
-    retrieved = factors.recommend(users, matrix, vector_search(settings.retrieved, settings))
-    candidates = rank_with_gaps(rules.keep(retrieved), "als").drop("target")
-    return write_parts(candidates, f"{folder}/als_candidates", "cohort", COHORTS)
+    factors, rules = run_together(
+        spark,
+        lambda: fit_factors(matrix, settings.als),
+        lambda: Eligibility(inputs.log, inputs.targets, holdout, inputs.fresh).stored(),
+    )
+
+    def retrieve() -> DataFrame:
+        search = vector_search(settings.retrieved, settings)
+        retrieved = factors.recommend(rules.users(), matrix, search)
+        candidates = rank_with_gaps(rules.keep(retrieved), "als").drop("target")
+        return write_parts(candidates, f"{folder}/als_candidates", "cohort", COHORTS)
+
+    return run_together(spark, retrieve, partial(save_factors, factors, settings.als, folder))[0]
 
 
 @scratch_scope()
