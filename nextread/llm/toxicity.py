@@ -195,8 +195,8 @@ def _recurring_stems(words: Words, size: int, window: int) -> np.ndarray:
     longer = np.flatnonzero(words.ends - words.starts > size)
     hashes = ~hash_ranges(words.data, words.starts[longer], words.starts[longer] + size)
     by_stem = np.sort((hashes >> 33 << 33) | longer.astype(np.uint64))
-    again = by_stem[1:][np.diff(by_stem) <= window]
-    return _keys(words.owners()[again % (1 << 33)], again)
+    keys = _keys(words.owners()[by_stem % (1 << 33)], by_stem)
+    return keys[1:][(np.diff(keys) == 0) & (np.diff(by_stem) <= window)]
 
 
 def _fit(

@@ -66,6 +66,10 @@ def test_unseen_forms_of_a_stem_count_only_where_it_recurs(spark):
     assert [row["rejected"] for row in found.values()] == [True, False, False, True]
 
 
+def test_a_stem_does_not_recur_across_neighbouring_texts():
+    assert toxicity.word_bags(pa.array(["grunkish", "grunkery"])).rows.tolist() == [0, 1]
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark):
     docs, labels = (read_table(spark, sample_folder("sf0.1"), n) for n in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
