@@ -54,9 +54,9 @@ def latest_targets(
     return top_k(distinct, keys, [F.desc("last_seq"), target], count).drop("position")
 
 
-def latest_events(events: DataFrame, count: int) -> DataFrame:
+def latest_events(events: DataFrame, count: int, *ties: str) -> DataFrame:
     """Each user's ``count`` most recent events per indicator, the newest at ``position`` 1."""
-    return top_k(events, ["user_id", "indicator"], [F.desc("seq"), "target_id"], count)
+    return top_k(events, ["user_id", "indicator"], [F.desc("seq"), *ties], count)
 
 
 def _with_author_events(named: DataFrame) -> DataFrame:
