@@ -1,5 +1,6 @@
 """Which columns of a ranking table are the ranker's input, and in what order."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,12 +36,16 @@ class FeatureLayout:
 
     def values(self) -> Column:
         """The ``features`` of a row as doubles, null where a value is absent."""
-        scalars = F.expr(f"array({', '.join(f'double(`{name}`)' for name in self.scalars)})")
-        if self.vector is None:
-            return scalars.alias("features")
-        entries = padded(F.col(self.vector).cast("array<double>"), self.width)
-        return F.concat(scalars, entries).alias("features")
+        return self._gather("double({0})", lambda entries: entries)
 
     def finite_values(self) -> Column:
         """As ``values``, with null for NaN and the infinities too."""
-        return finite_or_null(self.values()).alias("features")
+        finite = "if(abs(double({0})) < double('inf'), double({0}), NULL)"
+        return self._gather(finite, finite_or_null)
+
+    def _gather(self, scalar: str, clean: Callable[[Column], Column]) -> Column:
+        scalars = F.expr(f"array({', '.join(scalar.format(f'`{name}`') for name in self.scalars)})")
+        if self.vector is None:
+            return scalars.alias("features")
+        entries = padded(clean(F.col(self.vector).cast("array<double>")), self.width)
+        return F.concat(scalars, entries).alias("features")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.functions.clock import LOG_END, epoch_micros
-from nextread.models.cooccurrence import answer, queries_of
+from nextread.models.cooccurrence import answer, catalogue_of, queries_of
 from nextread.operators.events import posted_indicator_events
 from nextread.operators.replies import entry_rows, format_replies, parse_replies
 from nextread.operators.trending import posted_trends
@@ -56,7 +56,7 @@ def recommend_from_event_feed(
         lambda: queries_of(events, inputs.targets, settings.retrieved, cco),
     )
     correlators, trends, cco = load_cco_model(spark, f"{folder}/cco_model")
-    lists = answer(correlators, trends, queries, cco)
+    lists = answer(correlators, catalogue_of(correlators, trends), queries, cco)
     served_at = F.timestamp_micros(F.lit(epoch_micros(present))).alias("served_at")
     replies = format_replies(lists, inputs.targets)
     replies = replies.select(F.col("user_id").alias("response_id"), "user_id", served_at, "body")
