@@ -1,14 +1,16 @@
 """Parquet tables that take each named batch exactly once.
 
-A batch writes new folders, and then a manifest that names all folders of the table. So readers
+A batch writes new folders, and then a manifest that makes them part of the table. So readers
 never see half a batch, and a stopped job can simply be run again. Opening a table reads only its
-latest manifest. Nothing is ever deleted, and a table has one writer at a time.
+latest manifest, which names only the latest batches; each earlier one has a small file of its own.
+Nothing is ever deleted, and a table has one writer at a time.
 """
 
+import hashlib
 import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -24,18 +26,25 @@ from nextread.sources.scratch import materialize, scratch_scope
 
 # Times within one period of this length share a bucket.
 _PERIOD = timedelta(days=1)
+_BATCHES_PER_MANIFEST = 256
 
 
 class _Part(NamedTuple):
     folder: str
     bucket: int = 0
     rows: int = 0
+    is_patch: bool = False
 
 
 class _Manifest(NamedTuple):
     batches: list[str]
     parts: list[_Part]
     buckets: int = 1
+    earlier_batches: int = 0
+
+    @property
+    def commits(self) -> int:
+        return self.earlier_batches + len(self.batches)
 
 
 class _BatchTable:
@@ -48,26 +57,47 @@ class _BatchTable:
     @property
     def batches(self) -> list[str]:
         """The batches applied so far, oldest first."""
-        return self._latest.batches
+        return [batch for manifest in self._history(self._latest) for batch in manifest.batches]
+
+    @property
+    def last_batch(self) -> str | None:
+        """The batch that was applied last, if any."""
+        return self._latest.batches[-1] if self._latest.batches else None
+
+    def has(self, batch: str) -> bool:
+        """Whether a batch has been applied. This reads one small file at most."""
+        return self._commits_before(batch) < self._latest.commits
 
     def read(self) -> DataFrame:
         """The table after all applied batches."""
-        return self._scan(self._latest.parts).drop("_commit")
+        return self._current(self._parts(self._latest)).drop("_commit")
 
     def read_before(self, batch: str) -> DataFrame:
         """The table just before a batch, whether or not that has been applied yet."""
-        commits = [*self.batches, batch].index(batch)
-        return self._scan(self._manifest_after(commits).parts).drop("_commit")
+        manifest = self._manifest_after(self._commits_before(batch))
+        return self._current(self._parts(manifest)).drop("_commit")
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current table no longer reads, for a retention job to remove."""
-        in_use = {part.folder.partition("/")[0] for part in self._latest.parts}
+        in_use = {part.folder.partition("/")[0] for part in self._parts(self._latest)}
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:09d}.json"
 
+    def _number_path(self, batch: str) -> str:
+        return f"{self.path}/batches/{hashlib.sha256(batch.encode()).hexdigest()}.json"
+
+    def _commits_before(self, batch: str) -> int:
+        """The number that a batch has, or would get if it were applied now."""
+        latest, path = self._latest, self._number_path(batch)
+        if batch in latest.batches:
+            return latest.earlier_batches + latest.batches.index(batch)
+        if latest.earlier_batches and files.exists(self.spark, path):
+            return files.read_json(self.spark, path)
+        return latest.commits
+
     def _count_commits(self) -> int:
         def is_unused(number: int) -> bool:
             return not files.exists(self.spark, self._manifest_path(number))
@@ -83,14 +113,35 @@ class _BatchTable:
         manifest = _Manifest(**files.read_json(self.spark, self._manifest_path(commits - 1)))
         return manifest._replace(parts=[_Part(*part) for part in manifest.parts])
 
+    def _manifest_of(self, batch: str) -> _Manifest:
+        if not self.has(batch):
+            raise ValueError(f"batch {batch} has not been applied to {self.path}")
+        return self._manifest_after(self._commits_before(batch) + 1)
+
+    def _history(self, last: _Manifest) -> list[_Manifest]:
+        """Manifests that together name each batch up to ``last`` once, oldest first."""
+        manifests = [last]
+        while earlier := manifests[-1].earlier_batches:
+            manifests.append(self._manifest_after(earlier))
+        return manifests[::-1]
+
+    def _parts(self, manifest: _Manifest) -> list[_Part]:
+        return manifest.parts
+
     def _write(self, rows: DataFrame, *partition_by: str) -> _Part:
-        folder = f"{len(self.batches):09d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self._latest.commits:09d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
         return _Part(folder)
 
     def _commit(self, batch: str, parts: list[_Part], buckets: int = 1) -> None:
-        manifest = _Manifest([*self.batches, batch], parts, buckets)
-        files.publish_json(self.spark, self._manifest_path(len(self.batches)), manifest._asdict())
+        names, earlier = [*self._latest.batches, batch], self._latest.earlier_batches
+        for name in names[:-_BATCHES_PER_MANIFEST]:
+            if not files.exists(self.spark, self._number_path(name)):
+                files.publish_json(self.spark, self._number_path(name), earlier)
+            earlier += 1
+        manifest = _Manifest(names[-_BATCHES_PER_MANIFEST:], parts, buckets, earlier)
+        path = self._manifest_path(self._latest.commits)
+        files.publish_json(self.spark, path, manifest._asdict())
         self._latest = manifest
 
     def _declared(self, name: str) -> Column:
@@ -98,11 +149,15 @@ class _BatchTable:
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         """The declared columns, and as ``_commit`` the number of the batch being applied."""
-        commit = F.lit(len(self.batches)).alias("_commit")
+        commit = F.lit(self._latest.commits).alias("_commit")
         return rows.select(*map(self._declared, self.schema.names), commit)
 
+    def _current(self, parts: Sequence[_Part]) -> DataFrame:
+        """The rows that these parts amount to, each with the ``_commit`` that last changed it."""
+        return self._scan(parts).drop("_deleted")
+
     def _scan(self, parts: Iterable[_Part]) -> DataFrame:
-        schema = StructType([*self.schema]).add("_commit", "integer")
+        schema = StructType([*self.schema]).add("_commit", "integer").add("_deleted", "boolean")
         if folders := [f"{self.path}/data/{part.folder}" for part in parts]:
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.createDataFrame([], schema).limit(0)
@@ -113,8 +168,12 @@ class AppendTable(_BatchTable):
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows of a batch, unless it has been applied."""
-        if batch not in self.batches:
-            self._commit(batch, [*self._latest.parts, self._write(self._stamped(rows))])
+        if not self.has(batch):
+            parts = [*self._latest.parts, self._write(self._stamped(rows))]
+            self._commit(batch, parts[-_BATCHES_PER_MANIFEST:])
+
+    def _parts(self, manifest: _Manifest) -> list[_Part]:
+        return [part for earlier in self._history(manifest) for part in earlier.parts]
 
 
 class SnapshotTable(_BatchTable):
@@ -122,15 +181,19 @@ class SnapshotTable(_BatchTable):
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make these the table's rows, unless the batch has been applied."""
-        if batch not in self.batches:
+        if not self.has(batch):
             self._commit(batch, [self._write(self._stamped(rows))])
 
 
 class KeyedTable(_BatchTable):
     """A table with one row per key, which batches insert, replace or delete.
 
-    Rows lie in one folder per hash bucket of the key column ``bucket_by``, by default the first; a
-    timestamp is hashed by its day. A batch reads and rewrites only the buckets that it touches.
+    Rows lie in folders by hash bucket of the key column ``bucket_by``, by default the first; a
+    timestamp is hashed by its day. A batch reads only the buckets that it touches. If they hold up
+    to ``rewrite_rows`` in all, it rewrites them. Otherwise it adds just its changes, as a patch
+    that takes in a bucket's latest folders while they are at most twice its size. A bucket of n
+    rows so has about log n folders, and a row is written about log n times.
+
     Once the buckets average more than ``bucket_rows``, the next batch rewrites them into more.
     """
 
@@ -142,30 +205,32 @@ class KeyedTable(_BatchTable):
         keys: Sequence[str],
         bucket_by: str | None = None,
         bucket_rows: int = 4_000_000,
+        rewrite_rows: int = 200_000,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._bucket_by, self._bucket_rows = bucket_by or self.keys[0], bucket_rows
+        self._rewrite_rows = rewrite_rows
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or its rows that agree with ``matching``: ``bucket_by`` and any other keys."""
         if matching is None:
             return super().read()
-        rows = self._scan(self._parts_holding(matching)).drop("_commit")
+        rows = self._current(self._parts_holding(matching)).drop("_commit")
         wanted = matching.select(*map(self._declared, matching.columns)).distinct()
         return lookup(rows, wanted, wanted.columns, "left_semi").select(rows.columns)
 
     def changed_keys(self, batch: str) -> DataFrame:
         """The keys that a batch inserted or replaced."""
-        number = self.batches.index(batch)
-        parts = self._manifest_after(number + 1).parts
-        rewritten = self._scan(part for part in parts if part.folder.startswith(f"{number:09d}"))
-        return rewritten.where(F.col("_commit") == number).select(*self.keys)
+        manifest = self._manifest_of(batch)
+        number = manifest.commits - 1
+        written = self._scan(p for p in manifest.parts if p.folder.startswith(f"{number:09d}"))
+        return written.where(f"_commit = {number} AND _deleted IS NOT TRUE").select(*self.keys)
 
     @scratch_scope()
     def load(self, batch: str, rows: DataFrame) -> None:
         """``upsert`` a table's first rows into enough buckets from the start."""
-        if not self.batches:
+        if not self._latest.commits:
             rows = materialize(rows, "batch")
             buckets = math.ceil(rows.count() / self._bucket_rows) or 1
             self._latest = self._latest._replace(buckets=buckets)
@@ -173,12 +238,7 @@ class KeyedTable(_BatchTable):
 
     def upsert(self, batch: str, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Store one row per key, or delete the key, unless the batch has been applied."""
-
-        def newest(both: DataFrame) -> DataFrame:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
-            return both.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-        self._rewrite(batch, rows, newest if self._latest.parts else lambda new: new, delete_where)
+        self._apply(batch, rows, None, delete_where)
 
     def merge(
         self, batch: str, rows: DataFrame, *combine: Column, delete_where: Column | None = None
@@ -188,17 +248,18 @@ class KeyedTable(_BatchTable):
         def combined(both: DataFrame) -> DataFrame:
             return both.groupBy(*self.keys).agg(*combine, F.max("_commit").alias("_commit"))
 
-        self._rewrite(batch, rows, combined, delete_where)
+        self._apply(batch, rows, combined, delete_where)
 
     def audit(self, batch: str) -> DataFrame:
         """The table right after a batch, with the ``action`` that the batch took on each key.
 
         That is ``inserted``, ``updated``, ``kept`` or ``deleted``. A deleted key's values are null.
         """
-        number = self.batches.index(batch)
+        manifest = self._manifest_of(batch)
+        number = manifest.commits - 1
         values = [name for name in self.schema.names if name not in self.keys]
         before = self.read_before(batch).select(*self.keys, F.lit(True).alias("_existed"))
-        after = self._scan(self._manifest_after(number + 1).parts)
+        after = self._current(manifest.parts)
         action = f"""
             CASE WHEN _commit IS NULL THEN 'deleted' WHEN _commit < {number} THEN 'kept'
                  WHEN _existed THEN 'updated' ELSE 'inserted' END AS action
@@ -206,36 +267,72 @@ class KeyedTable(_BatchTable):
         return before.join(after, self.keys, "full").selectExpr(*self.keys, action, *values)
 
     @scratch_scope()
-    def _rewrite(
+    def _apply(
         self,
         batch: str,
         rows: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
+        combined: Callable[[DataFrame], DataFrame] | None,
         delete_where: Column | None,
     ) -> None:
-        """Replace the buckets that ``rows`` touch by what ``resolve`` makes of old and new rows."""
-        if batch in self.batches:
+        """Store ``rows``, or what ``combined`` makes of them and their keys' stored rows."""
+        if self.has(batch):
             return
-        rows, (_, touched, buckets) = self._stamped(rows), self._latest
-        needed = math.ceil(sum(part.rows for part in touched) / self._bucket_rows)
+        rows, touched, buckets = self._stamped(rows), self._latest.parts, self._latest.buckets
+        needed, kept = math.ceil(_size(touched) / self._bucket_rows), []
         if needed > buckets:
             buckets = 2 * needed
-        elif touched and buckets > 1:
+        elif touched and (buckets > 1 or _size(touched) > self._rewrite_rows):
             rows = materialize(rows, "batch")
-            touched = self._parts_holding(rows)
-        resolved = resolve(rows.unionByName(self._scan(touched)))
-        if delete_where is not None:
-            resolved = resolved.where(~delete_where.eqNullSafe(True))
-        placed = resolved.withColumn("_bucket", self._bucket(buckets))
+            arriving = dict(rows.groupBy(self._bucket(buckets)).count().collect())
+            touched = [part for part in touched if part.bucket in arriving]
+            if _size(touched) > self._rewrite_rows:
+                kept = _parts_to_keep(touched, arriving)
+        replaced, patched = sorted({*touched} - {*kept}), {part.bucket for part in kept}
+
+        is_deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        if kept:
+            if combined:
+                stored = self._with_keys(self._current(touched), rows, "left_semi")
+                rows = combined(rows.unionByName(stored))
+            changes = rows.withColumn("_deleted", is_deleted)
+            rows = self._newest(changes.unionByName(self._scan(replaced)))
+        else:
+            resolve = combined or (self._newest if self._latest.parts else lambda new: new)
+            rows = resolve(rows.unionByName(self._current(touched)))
+            rows = rows.withColumn("_deleted", is_deleted)
+        written = self._write_buckets(rows, buckets, patched)
+        self._commit(batch, sorted({*self._latest.parts, *written} - {*replaced}), buckets)
+
+    def _write_buckets(self, rows: DataFrame, buckets: int, patched: set[int]) -> list[_Part]:
+        """One new folder per bucket. Only a patch has to remember the keys that are deleted."""
+        placed = rows.withColumn("_bucket", self._bucket(buckets))
+        placed = placed.where(F.expr("_deleted IS NOT TRUE") | F.col("_bucket").isin(*patched))
         if buckets > 1:
             placed = placed.hint("rebalance", "_bucket")
         folder = self._write(placed, "_bucket").folder
         stored = self.spark.read.schema(placed.schema).parquet(f"{self.path}/data/{folder}")
-        written = [
-            _Part(f"{folder}/_bucket={bucket}", bucket, size)
+        return [
+            _Part(f"{folder}/_bucket={bucket}", bucket, size, bucket in patched)
             for bucket, size in stored.groupBy("_bucket").count().collect()
         ]
-        self._commit(batch, sorted({*self._latest.parts, *written} - {*touched}), buckets)
+
+    def _current(self, parts: Sequence[_Part]) -> DataFrame:
+        whole = super()._current([part for part in parts if not part.is_patch])
+        if not any(part.is_patch for part in parts):
+            return whole
+        patches = self._scan([part for part in parts if part.is_patch])
+        changed = self._newest(patches).where("_deleted IS NOT TRUE").drop("_deleted")
+        return self._with_keys(whole, patches, "left_anti").unionByName(changed)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _with_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the keys, in which nulls match each other."""
+        keys = others.select([F.col(key).alias(f"_other_{key}") for key in self.keys]).distinct()
+        same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
+        return rows.join(keys, same, how)
 
     def _parts_holding(self, rows: DataFrame) -> list[_Part]:
         if self._latest.buckets == 1:
@@ -247,3 +344,19 @@ class KeyedTable(_BatchTable):
         value = self._declared(self._bucket_by)
         is_time = isinstance(self.schema[self._bucket_by].dataType, TimestampType)
         return hash_bucket(utc_period(value, _PERIOD) if is_time else value, buckets)
+
+
+def _size(parts: Iterable[_Part]) -> int:
+    return sum(part.rows for part in parts)
+
+
+def _parts_to_keep(parts: Iterable[_Part], arriving: Mapping[int, int]) -> list[_Part]:
+    """Each bucket's parts up to the last that has over twice as many rows as come after it."""
+    after, kept = dict(arriving), []
+    for part in sorted(parts, reverse=True):
+        if part.rows <= 2 * after[part.bucket]:
+            after[part.bucket] += part.rows
+        else:
+            after[part.bucket] = 0
+            kept.append(part)
+    return kept

@@ -64,7 +64,7 @@ class EventStore:
         when its file was written. Of a delivery that has changed, only the changed files are added.
         """
         batch = f"{path.rstrip('/').rpartition('/')[2]}@{file_version(self._spark, path)}"
-        if batch in self._imported.batches:
+        if self._imported.has(batch):
             return
         options = {"columnNameOfCorruptRecord": "raw_line", "timeZone": "UTC"}
         reader = self._spark.read.options(recursiveFileLookup=True, **options)

@@ -41,7 +41,7 @@ class HitStore:
     @scratch_scope()
     def add(self, batch: str, offers: DataFrame, events: DataFrame) -> None:
         """Take a batch's stored offers and events, unless it has been applied."""
-        if batch in self._counts.batches:
+        if self._counts.has(batch):
             return
         offers = offers.withColumn("day", utc_period("served_at", _DAY))
         events = events.withColumn("day", utc_period("event_time", _DAY))

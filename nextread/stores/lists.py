@@ -32,7 +32,7 @@ class ListStore:
 
     def retire(self, batch: str, pairs: DataFrame) -> None:
         """Withdraw these pairs, and move other candidates up for the users concerned."""
-        if _FIRST_LISTS not in self.lists.batches:
+        if not self.lists.has(_FIRST_LISTS):
             raise RuntimeError(f"no lists have been published at {self.lists.path}")
         self._retired.upsert(batch, self._scored.read(matching=pairs.select(*PAIR)))
         users = self._retired.changed_keys(batch).select("user_id")

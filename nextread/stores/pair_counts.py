@@ -30,10 +30,11 @@ class PairCountStore:
 
     def add(self, batch: str, log: DataFrame) -> None:
         """Merge a batch of impressions. A batch that was stopped must be run again first."""
-        if batch in self._histories.batches:
+        if self._histories.has(batch):
             return
-        if unfinished := set(self.counts.batches) - {*self._histories.batches, batch}:
-            raise RuntimeError(f"finish batch {unfinished.pop()} before adding another")
+        last = self.counts.last_batch
+        if last not in (None, batch) and not self._histories.has(last):
+            raise RuntimeError(f"finish batch {last} before adding another")
         touched = ScratchTable(self._histories_after(log), "histories")
         self.counts.merge(
             batch,

@@ -1,12 +1,14 @@
 """Tables that take each batch exactly once."""
 
+import json
+import random
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from nextread.sources import files
+from nextread.sources import batch_tables, files
 from nextread.sources.batch_tables import AppendTable, KeyedTable
 from tests.support import frame, stop_at_commit, tuples
 
@@ -71,6 +73,67 @@ def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(spark, tmp_path, monke
     assert tuples(table.changed_keys("one")) == [(7,)] and table.read().count() == 200
 
 
+def rows_written(table, number):
+    (folder,) = Path(table.path, "data").glob(f"{number:09d}-*")
+    return table.spark.read.parquet(str(folder)).count()
+
+
+def test_a_small_batch_all_over_a_large_table_writes_only_its_own_rows(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], bucket_rows=21_000)
+    table.load("all", spark.range(500_000).selectExpr("id AS key", "1 AS value"))
+    add(table, "few", [(key, 2) for key in range(499_900, 500_100)])
+    assert rows_written(table, 1) == 200
+    assert tuples(table.read().groupBy("value").count()) == [(1, 499_900), (2, 100), (3, 100)]
+
+
+def test_patches_keep_every_change_and_are_folded_together(spark, tmp_path):
+    def reopened():
+        return KeyedTable(spark, tmp_path, SCHEMA, ["key"], bucket_rows=190, rewrite_rows=0)
+
+    keys, draw = [None, *range(12)], random.Random(0)
+    expected = Counter(dict.fromkeys([None, *range(200)], 1))
+    reopened().load("all", frame(spark, list(expected.items()), SCHEMA))
+    for number, size in enumerate([13, 2, 2, 5, 1]):
+        before = dict(+expected)
+        rows = {key: draw.choice([1, -expected[key]]) for key in draw.sample(keys, size)}
+        add(reopened(), str(number), list(rows.items()))
+        expected.update(rows)
+        assert sorted(reopened().read().collect(), key=str) == sorted(
+            frame(spark, list((+expected).items()), SCHEMA).collect(), key=str
+        )
+    table = reopened()
+    assert 2 < len(folders_of(table.read())) <= 6
+    assert dict(table.read_before("4").collect()) == before
+    add(table, "large", [(key, 1) for key in range(20, 200)])
+    expected.update(range(20, 200))
+    assert dict(table.read().collect()) == +expected
+    assert rows_written(table, 6) == len(+expected)
+
+
+def test_a_patch_replaces_and_deletes_rows_for_every_kind_of_read(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], rewrite_rows=0)
+    table.load("all", spark.range(50).selectExpr("id AS key", "1 AS value"))
+    table.upsert("few", frame(spark, [(1, 5), (2, 0), (70, 7)], SCHEMA), F.col("value") == 0)
+    wanted = frame(spark, [(0,), (1,), (2,), (70,)], "key bigint")
+    assert rows_written(table, 1) == 3
+    assert tuples(table.read(matching=wanted)) == [(0, 1), (1, 5), (70, 7)]
+    assert tuples(table.changed_keys("few")) == [(1,), (70,)]
+    actions = tuples(table.audit("few").where("action != 'kept'").select("key", "action"))
+    assert actions == [(1, "updated"), (2, "deleted"), (70, "inserted")]
+
+
+def test_manifests_stay_small_and_old_batches_are_still_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "_BATCHES_PER_MANIFEST", 2)
+    for number in [*range(5), 0, 2, 4]:
+        table = AppendTable(spark, tmp_path, SCHEMA)
+        table.append(f"day/{number}", frame(spark, [(number, 1)], SCHEMA))
+    assert table.batches == [f"day/{number}" for number in range(5)] and not table.has("day/5")
+    assert tuples(table.read()) == [(number, 1) for number in range(5)]
+    assert tuples(table.read_before("day/1")) == [(0, 1)] and not table.superseded_folders()
+    manifest = json.loads((tmp_path / "commits" / "000000004.json").read_text())
+    assert (len(manifest["batches"]), len(manifest["parts"])) == (2, 2)
+
+
 def test_a_lookup_by_time_reads_the_bucket_of_its_day(spark, tmp_path):
     hours = spark.range(-500, 500).selectExpr("timestamp_seconds(3600 * id) AS time", "id AS value")
     table = KeyedTable(spark, tmp_path, hours.schema, ["time"], bucket_rows=100)
