@@ -1,10 +1,12 @@
 """Finding benchmark passages in training texts, by their word n-grams.
 
 The hashes of all benchmark windows are broadcast. Every window of every document is looked up in
-them, and each hit is verified against the benchmark's own words. The corpus is never shuffled.
+them, and each hit is verified against the benchmark's own words. The corpus is never stored, and
+is shuffled only to meet the findings of earlier passes, if those are too many to broadcast.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -14,14 +16,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextread.llm.frames import add_fields, per_text, unused_name
+from nextread.llm.frames import (
+    add_fields,
+    arrow_schema,
+    attach,
+    broadcast_if_small,
+    per_text,
+    unused_name,
+)
 from nextread.llm.spans import SPANS, remove_spans
 from nextread.llm.words import NOT_ALPHANUMERIC, Words, merge_ranges, split_words, window_hashes
-from nextread.sources.scratch import ScratchTable
+from nextread.operators.joins import union_all
+from nextread.sources.scratch import materialize, materialize_result
 
 _FINDINGS = (
     f"n_words long, n_hit long, item_ids array<string>, spans {SPANS}, word_ranges array<int>"
 )
+_EARLIER_HITS = "struct<item_ids: array<string>, word_ranges: array<int>>"
 _SIEVE_BITS = 24
 
 
@@ -30,7 +41,8 @@ class OverlapSettings:
     """A window is ``window`` words; a text is contaminated if one word in ``one_in`` is hit.
 
     A benchmark of more than ``broadcast_bytes`` is dealt into parts of about that size, which take
-    one pass over the corpus each. A part's index is some five times larger than its text.
+    one pass over the corpus each and store only their hits. A part's index is some five times
+    larger than its text.
     """
 
     window: int = 13
@@ -162,38 +174,62 @@ def _scan(
     """The rows with a new struct column of findings, and its name."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     total = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    parts, name, stored = math.ceil(total / settings.broadcast_bytes), unused_name(), None
-    found = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for part in range(parts):
-        if part:
-            # Storing each pass keeps a single index in an executor's memory at a time.
-            stored, outdated = ScratchTable(found, "contamination"), stored
-            found = stored.rows
-            if outdated:
-                outdated.drop()
+    parts, name = math.ceil(total / settings.broadcast_bytes), unused_name()
+
+    def index_of(part: int) -> WindowIndex:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        found = _scan_part(found, name, index_windows(chosen.toArrow(), settings.window))
-    return found, name
+        return index_windows(chosen.toArrow(), settings.window)
+
+    if parts == 1:
+        return docs.withColumn(name, _findings(docs, index_of(0))), name
+    hits = materialize_result(lambda: _hits_by_text(docs, map(index_of, range(1, parts))), "hits")
+    size = F.expr("32 + 4 * size(word_ranges) + 16 * size(item_ids)")
+    hits = broadcast_if_small(hits, size + F.octet_length(F.array_join("item_ids", "")))
+    known = attach(docs, hits, name, digest=_text_digest())
+    return known.withColumn(name, _findings(docs, index_of(0), F.col(name))), name
+
+
+def _hits_by_text(docs: DataFrame, indexes: Iterable[WindowIndex]) -> DataFrame:
+    """The ``digest`` of each distinct text with hits, and all their items and word ranges.
 
+    Each pass is stored before the next begins, so executors work with one index at a time.
+    """
+    passes, lists = [], ("item_ids", "word_ranges")
+    for index in indexes:
+        found = docs.select("text", _findings(docs, index).alias("own")).where("own.n_hit > 0")
+        hits = found.select(_text_digest().alias("digest"), *(f"own.{name}" for name in lists))
+        passes.append(materialize(hits.dropDuplicates(["digest"]), "hits"))
+    joined = [F.flatten(F.collect_list(name)).alias(name) for name in lists]
+    return union_all(passes).groupBy("digest").agg(*joined)
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
 
-def _scan_part(found: DataFrame, name: str, index: WindowIndex) -> DataFrame:
-    """Merge the hits of one index into the findings so far."""
-    shared = found.sparkSession.sparkContext.broadcast(tuple(index))
 
-    def update(texts: pa.Array, earlier: pa.StructArray) -> pa.Array:
+def _findings(docs: DataFrame, index: WindowIndex, earlier: Column | None = None) -> Column:
+    """What one index finds in each row's text, merged with any ``earlier`` hits of that text."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(index))
+    result_type = pa.struct(arrow_schema(_FINDINGS))
+
+    def find(texts: pa.Array, known: pa.StructArray) -> pa.Array:
         words = split_words(texts, NOT_ALPHANUMERIC)
+        hits = find_hits(words, WindowIndex(*shared.value))
+        for text, row in enumerate(known.to_pylist()):
+            if row:
+                ranges, item_sets = hits.setdefault(text, ([], set()))
+                ranges += row["word_ranges"]
+                item_sets.add(frozenset(row["item_ids"]))
         nothing = {"n_hit": 0, "item_ids": [], "spans": [], "word_ranges": []}
-        rows = [
-            row or {"n_words": count, **nothing}
-            for row, count in zip(earlier.to_pylist(), words.counts().tolist(), strict=True)
-        ]
-        for text, (ranges, item_sets) in find_hits(words, WindowIndex(*shared.value)).items():
+        rows = [{"n_words": count, **nothing} for count in words.counts().tolist()]
+        for text, (ranges, item_sets) in hits.items():
             row = rows[text]
-            starts, ends = merge_ranges(*np.reshape(row["word_ranges"] + ranges, (-1, 2)).T)
+            starts, ends = merge_ranges(*np.reshape(ranges, (-1, 2)).T)
             row["n_hit"] = (ends - starts).sum()
-            row["item_ids"] = sorted(set(row["item_ids"]).union(*item_sets) - {None})
+            row["item_ids"] = sorted(set().union(*item_sets) - {None})
             row["spans"] = words.characters(text, starts, ends)
             row["word_ranges"] = np.c_[starts, ends].ravel().tolist()
-        return pa.array(rows, earlier.type)
+        return pa.array(rows, result_type)
 
-    return found.withColumn(name, per_text(update, _FINDINGS)("text", name))
+    earlier = F.lit(None).cast(_EARLIER_HITS) if earlier is None else earlier
+    return per_text(find, _FINDINGS)("text", earlier)

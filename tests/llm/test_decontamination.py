@@ -5,12 +5,22 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from nextread.llm import decontamination
 from nextread.llm.decontamination import OverlapSettings
 from nextread.llm.words import NOT_ALPHANUMERIC, split_words
-from tests.llm.support import ODD_TEXTS, by_id, docs_of, has_extras, prose, text_of, with_extras
-from tests.support import frame, plan_of
+from tests.llm.support import (
+    NO_BROADCASTS,
+    ODD_TEXTS,
+    by_id,
+    docs_of,
+    has_extras,
+    prose,
+    text_of,
+    with_extras,
+)
+from tests.support import frame, plan_of, session_options
 
 BENCHMARK = "item_id long, text string"
 ITEM = prose(1, 30)
@@ -78,6 +88,25 @@ def test_documents_or_spans_are_removed_without_a_shuffle(spark):
     assert [cut[doc_id]["text"] for doc_id in (0, 3, 4, 8)] == [None, "One", "", "ñ  ...end"]
 
 
+def test_further_passes_store_their_hits_and_no_texts(spark, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def write_and_record(writer, path):
+        write(writer, path)
+        stored.append(spark.read.parquet(path).toArrow())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+    docs = with_extras(docs_of(spark, TEXTS), "digest", "own")
+    benchmark, in_parts = frame(spark, ITEMS, BENCHMARK), OverlapSettings(broadcast_bytes=100)
+    with session_options(spark, NO_BROADCASTS):
+        found = decontamination.find_contamination(docs.union(docs), benchmark, in_parts).collect()
+    at_once = by_id(decontamination.find_contamination(docs, benchmark))
+    assert len(found) == 2 * len(TEXTS)
+    assert [row.asDict(recursive=True) for row in found] == [at_once[row.doc_id] for row in found]
+    assert len(stored) > 2 and not any("text" in table.column_names for table in stored)
+    assert 0 < max(map(len, stored)) <= sum(row["n_hit"] > 0 for row in at_once.values())
+
+
 def test_hash_collisions_are_not_hits(monkeypatch):
     monkeypatch.setattr(decontamination, "window_hashes", lambda hashes, size: np.ones_like(hashes))
     index = decontamination.index_windows(pa.table({"item_id": ["a"], "text": ["b c"]}), 13)
