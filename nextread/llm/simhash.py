@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -22,10 +21,13 @@ from nextread.functions.matrices import places_in_runs
 from nextread.llm.components import connected_components, lowest_connected
 from nextread.llm.frames import attach, broadcast_if_small, list_array, per_text, unused_name
 from nextread.llm.words import WHITE_SPACE, split_words
+from nextread.llm.xxh64 import xxh64_ranges
 from nextread.operators.joins import lookup, union_all
 from nextread.operators.ordering import top_k
 from nextread.sources.scratch import ScratchTable, materialize
 
+_LOWEST_BITS = np.uint64(0x0101010101010101)
+
 
 @dataclass(frozen=True)
 class SimHashSettings:
@@ -54,9 +56,7 @@ def fingerprint(text: Column | str, settings: SimHashSettings = SimHashSettings(
         sizes = np.minimum(words.counts(), settings.shingle_words)[owners]
         firsts = np.flatnonzero(words.remaining() >= sizes)
         starts, ends = places[firsts], places[firsts + sizes[firsts]] - 1
-        ranges = zip(starts.tolist(), ends.tolist(), strict=True)
-        digest, seed = xxhash.xxh64_intdigest, settings.seed
-        hashes = np.array([digest(joined[start:end], seed) for start, end in ranges], np.uint64)
+        hashes = xxh64_ranges(joined, starts, ends, settings.seed)
         counts = np.bincount(owners[firsts], minlength=len(texts))
         return pa.array(_majority_bits(hashes, counts).view(np.int64))
 
@@ -198,13 +198,11 @@ def _narrower_masks(masks: list[int], blocks: int) -> Column:
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each run of ``counts`` hashes, the bits that are set in over half of them."""
     firsts, filled = (np.cumsum(counts) - counts)[counts > 0], counts[counts > 0]
-    majority = np.zeros(len(filled), np.uint64)
-    # Bits b and b + 32 are counted at once, in the two halves of a 64-bit sum.
-    for bit in range(32):
-        sums = np.add.reduceat(hashes >> bit & np.uint64(1 << 32 | 1), firsts)
-        for shift in (0, 32):
-            wins = 2 * (sums >> shift & 0xFFFFFFFF).astype(np.int64) > filled
-            majority |= wins.astype(np.uint64) << (bit + shift)
+    # A 64-bit sum counts one bit of each byte at once, in pieces too short for a byte to overflow.
+    pieces = np.union1d(firsts, np.arange(0, len(hashes), 255))
+    sums = [np.add.reduceat(hashes >> bit & _LOWEST_BITS, pieces) for bit in range(8)]
+    ones = np.stack([each.astype("<u8").view(np.uint8) for each in sums], axis=1).reshape(-1, 64)
+    ones = np.add.reduceat(ones, np.searchsorted(pieces, firsts), dtype=np.int64)
     prints = np.zeros(len(counts), np.uint64)
-    prints[counts > 0] = majority
+    prints[counts > 0] = np.packbits(2 * ones > filled[:, None], bitorder="little").view("<u8")
     return prints
