@@ -1,9 +1,9 @@
 """Parquet tables that take each named batch exactly once.
 
-A batch writes new folders, and then a manifest that makes them part of the table. So readers
-never see half a batch, and a stopped job can simply be run again. Opening a table reads only its
-latest manifest, which names only the latest batches; each earlier one has a small file of its own.
-Nothing is ever deleted, and a table has one writer at a time.
+A batch writes new folders, and then a manifest that makes them part of the table. So readers never
+see half a batch, and a stopped job can simply be run again. Opening a table reads only its latest
+manifest, which names only the latest batches; each earlier one has a small file of its own. Nothing
+is ever deleted, and a table has one writer at a time.
 """
 
 import hashlib
