@@ -1,6 +1,7 @@
 """Stores end up equal to a computation over all input, whatever happens on the way."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -9,6 +10,7 @@ from nextread.operators.statistics import USER_PREFIX, user_statistics
 from nextread.plans.ingest import import_event_deliveries
 from nextread.plans.upserts import upsert_user_features
 from nextread.settings import FULL
+from nextread.sources.batch_tables import KeyedTable
 from nextread.sources.inputs import InvalidInput
 from nextread.stores.confidence import ConfidenceStore
 from nextread.stores.events import EventStore
@@ -37,6 +39,20 @@ def test_statistics_survive_a_stop_between_their_two_tables(spark, tmp_path, hal
     assert_same_rows(store.statistics.read(), user_statistics(older.union(newer)))
 
 
+def test_statistics_kept_by_patches_survive_a_stop(spark, tmp_path, monkeypatch):
+    patching = partial(KeyedTable, rewrite_rows=0)
+    monkeypatch.setattr("nextread.stores.statistics.KeyedTable", patching)
+    most, last = (frame(spark, rows, "impressions") for rows in (SMALL_LOG[:-1], SMALL_LOG[-1:]))
+    store = partial(StatisticsStore, spark, tmp_path, "user_id", USER_PREFIX)
+    store().add("most", most)
+    with stop_at_commit("statistics", 1):
+        store().add("last", last)
+    store().add("last", last)
+    manifest = json.loads((tmp_path / "statistics" / "commits" / "000000001.json").read_text())
+    assert [is_patch for *_, is_patch in manifest["parts"]] == [False, True]
+    assert_same_rows(store().statistics.read(), user_statistics(most.union(last)))
+
+
 def test_confidence_ignores_the_order_and_repeats_of_batches(spark, tmp_path, halves):
     older, newer = halves
     for name, log in [("newer", newer), ("older", older), ("newer", newer)]:
