@@ -2,6 +2,8 @@
 
 import io
 import os
+import tracemalloc
+import uuid
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -73,6 +75,31 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """How many rows and bytes all stages of ``work`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages = [core.statusStore().lastStageAttempt(number) for number in numbers]
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+
+
+def peak_memory(work: Callable[[], object]) -> tuple[object, int]:
+    """The result of ``work``, and the most bytes that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def write_inputs(folder: Path, **tables: Sequence[Sequence]) -> str:
     """Write the given input tables, and an empty one for each that the folder still lacks."""
     folder.mkdir(parents=True, exist_ok=True)
