@@ -17,6 +17,7 @@ from tests.support import (
     pair_set,
     read_input,
     sample_folder,
+    shuffled,
     to_pandas,
     tuples,
     vectors_by_id,
@@ -157,3 +158,28 @@ def test_reposts_are_neighbours_and_zero_vectors_take_no_part(spark, odd):
     found = tuples(approx_similar_items(spark, odd))
     assert (10, 11, 1.0, 1) in found
     assert not {13, 14, 16} & {item for row in found for item in row[:2]}
+
+
+@pytest.mark.parametrize("shard_entries", [500, 60])
+def test_exact_search_is_the_same_however_it_is_sharded(spark, awkward, shard_entries):
+    searcher = VectorSearch(7, decimals=1, shard_entries=shard_entries)
+    assert search(spark, searcher.exact, *awkward) == brute_force(*awkward, k=7, decimals=1)
+
+
+def test_queries_whose_floor_was_guessed_too_high_are_answered_again(spark, awkward, monkeypatch):
+    def too_high(self, queries, k):
+        return queries.selectExpr("query_id", "double(query_id % 20) AS floor")
+
+    monkeypatch.setattr("nextread.operators.shards.ShardSearch._guess_floors", too_high)
+    searcher = VectorSearch(7, decimals=1, tile_items=40, shard_entries=200)
+    assert search(spark, searcher.exact, *awkward) == brute_force(*awkward, k=7, decimals=1)
+
+
+@pytest.mark.parametrize("method", ["exact", "approximate"])
+def test_a_query_is_not_shuffled_for_each_cell_that_it_visits(spark, method):
+    random = np.random.default_rng(0)
+    queries, items = random.normal(size=(2_000, 64)), random.normal(size=(2_500, 64))
+    case = queries, items, np.zeros((2_000, 2_500), bool)
+    searcher = getattr(VectorSearch(5, 6, tile_items=200), method)
+    _, size = shuffled(spark, lambda: search(spark, searcher, *case))
+    assert 0 < size < 2 * (queries.nbytes + items.nbytes)
