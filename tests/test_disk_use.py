@@ -3,6 +3,9 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
+
+from nextread.plans import cooccurrence
 from nextread.sources.scratch import materialize
 
 
@@ -10,6 +13,11 @@ def stored_bytes(rows):
     return sum(Path(urlparse(name).path).stat().st_size for name in rows.inputFiles())
 
 
+def codecs(rows):
+    footers = [pq.read_metadata(urlparse(name).path) for name in rows.inputFiles()]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def default_bytes(rows, folder):
     rows.write.parquet(str(folder))
     return stored_bytes(rows.sparkSession.read.parquet(str(folder)))
@@ -18,3 +26,8 @@ def default_bytes(rows, folder):
 def test_a_scratch_table_of_ids_is_smaller_than_by_default(spark, tmp_path):
     ids = spark.range(0, 200_000, 1, 1).selectExpr("pmod(xxhash64(id), 1000000) AS item_id")
     assert stored_bytes(materialize(ids, "ids")) < 0.8 * default_bytes(ids, tmp_path / "plain")
+
+
+def test_a_saved_model_is_compressed_tightly(spark, planted, tmp_path):
+    model = cooccurrence.save_cco_model(spark, planted, tmp_path / "model")
+    assert codecs(model) == {"ZSTD"}
