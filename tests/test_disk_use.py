@@ -5,8 +5,9 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
-from nextread.plans import cooccurrence
-from nextread.sources.scratch import materialize
+from nextread.plans import cooccurrence, trials
+from nextread.sources.scratch import materialize, new_folder
+from tests.support import session_options
 
 
 def stored_bytes(rows):
@@ -31,3 +32,11 @@ def test_a_scratch_table_of_ids_is_smaller_than_by_default(spark, tmp_path):
 def test_a_saved_model_is_compressed_tightly(spark, planted, tmp_path):
     model = cooccurrence.save_cco_model(spark, planted, tmp_path / "model")
     assert codecs(model) == {"ZSTD"}
+
+
+def test_the_recommenders_stages_leave_no_scratch_tables(spark, odd, tmp_path):
+    with session_options(spark, {"spark.sql.shuffle.partitions": "2"}):
+        scratch = Path(urlparse(new_folder(spark, "unused")).path).parent
+        earlier = set(scratch.iterdir())
+        trials.recommend_next_items_blended(spark, odd, str(tmp_path))
+    assert set(scratch.iterdir()) <= earlier
