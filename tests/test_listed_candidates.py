@@ -1,6 +1,10 @@
 """Retrieved lists are filtered and ranked without being torn apart."""
 
+from types import SimpleNamespace
+
 from nextread.operators.candidates import Eligibility, rank_anew
+from nextread.plans.recommender import FinishedRun
+from nextread.settings import Settings
 from tests.support import assert_same_rows, session_options, shuffled
 
 USERS, LENGTH = 200, 100
@@ -26,3 +30,13 @@ def test_one_shuffle_of_the_lists_serves_filtering_and_ranking(spark):
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         rows, _ = shuffled(spark, lambda: rank_anew(rules.keep_listed(lists), "cco").toArrow())
     assert USERS * LENGTH <= rows < 1.1 * USERS * LENGTH
+
+
+def test_short_lists_are_cut_before_they_are_shuffled(spark):
+    unseen = rules_and_lists(spark)[1].selectExpr("*", "'test' AS cohort", "0 AS target")
+    stages = {"cco_unseen": SimpleNamespace(rows=unseen)}
+    run = FinishedRun(stages, Settings(sources=("cco",), shortlist=5))
+    found = run.shortlists_for(spark.range(0, LENGTH, 2).toDF("item_id"))
+    rows, _ = shuffled(spark, found.toArrow)
+    assert rows < 2 * 5 * USERS
+    assert_same_rows(found, rank_anew(unseen.where("item_id % 2 = 0"), "cco").where("rank_cco < 6"))
