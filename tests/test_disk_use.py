@@ -4,10 +4,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
 from nextread.plans import cooccurrence, trials
+from nextread.plans.recommender import FinishedRun
 from nextread.sources.scratch import materialize, new_folder
-from tests.support import session_options
 
 
 def stored_bytes(rows):
@@ -34,9 +35,19 @@ def test_a_saved_model_is_compressed_tightly(spark, planted, tmp_path):
     assert codecs(model) == {"ZSTD"}
 
 
-def test_the_recommenders_stages_leave_no_scratch_tables(spark, odd, tmp_path):
-    with session_options(spark, {"spark.sql.shuffle.partitions": "2"}):
-        scratch = Path(urlparse(new_folder(spark, "unused")).path).parent
-        earlier = set(scratch.iterdir())
-        trials.recommend_next_items_blended(spark, odd, str(tmp_path))
-    assert set(scratch.iterdir()) <= earlier
+@pytest.fixture(scope="module")
+def blended(spark, odd, tmp_path_factory):
+    """A finished run, and the scratch tables that it left."""
+    scratch = Path(urlparse(new_folder(spark, "unused")).path).parent
+    earlier, folder = set(scratch.iterdir()), str(tmp_path_factory.mktemp("blended"))
+    trials.recommend_next_items_blended(spark, odd, folder)
+    return FinishedRun.published_in(spark, folder), set(scratch.iterdir()) - earlier
+
+
+def test_the_recommenders_stages_leave_no_scratch_tables(blended):
+    assert not blended[1]
+
+
+def test_a_runs_candidates_are_compressed_tightly(blended):
+    for name in ("als_unseen", "als_candidates", "shortlists"):
+        assert codecs(blended[0].stages[name].rows) == {"ZSTD"}
