@@ -51,3 +51,7 @@ def test_the_recommenders_stages_leave_no_scratch_tables(blended):
 def test_a_runs_candidates_are_compressed_tightly(blended):
     for name in ("als_unseen", "als_candidates", "shortlists"):
         assert codecs(blended[0].stages[name].rows) == {"ZSTD"}
+
+
+def test_retrieved_candidates_are_compressed_tightly(spark, odd):
+    assert codecs(trials.als_candidates(spark, odd)) == {"ZSTD"}
