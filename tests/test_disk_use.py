@@ -55,3 +55,7 @@ def test_a_runs_candidates_are_compressed_tightly(blended):
 
 def test_retrieved_candidates_are_compressed_tightly(spark, odd):
     assert codecs(trials.als_candidates(spark, odd)) == {"ZSTD"}
+
+
+def test_a_thinned_model_is_compressed_tightly(spark, odd):
+    assert codecs(cooccurrence.approx_correlators(spark, odd)) == {"ZSTD"}
