@@ -183,3 +183,20 @@ def test_a_query_is_not_shuffled_for_each_cell_that_it_visits(spark, method):
     searcher = getattr(VectorSearch(5, 6, tile_items=200), method)
     _, size = shuffled(spark, lambda: search(spark, searcher, *case))
     assert 0 < size < 2 * (queries.nbytes + items.nbytes)
+
+
+@pytest.mark.parametrize(("shard_entries", "tile_items"), [(5000, 40), (500, 1000), (200, 1000)])
+def test_exact_search_is_the_same_with_shards_in_parts(spark, awkward, shard_entries, tile_items):
+    sizes = {"tile_items": tile_items, "shard_entries": shard_entries, "part_entries": 70}
+    searcher = VectorSearch(7, decimals=1, **sizes)
+    assert search(spark, searcher.exact, *awkward) == brute_force(*awkward, k=7, decimals=1)
+
+
+def test_results_are_not_shuffled_for_each_part_of_a_shard(spark):
+    random = np.random.default_rng(0)
+    queries, items = random.normal(size=(500, 4)), random.normal(size=(2_000, 4))
+    case = queries, items, np.zeros((500, 2_000), bool)
+    searcher, found = VectorSearch(100, 6, part_entries=1_000), []
+    _, size = shuffled(spark, lambda: found.extend(search(spark, searcher.exact, *case)))
+    assert found == brute_force(*case, k=100, decimals=6)
+    assert size < 8 * len(found)
