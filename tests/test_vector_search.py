@@ -200,3 +200,13 @@ def test_results_are_not_shuffled_for_each_part_of_a_shard(spark):
     _, size = shuffled(spark, lambda: found.extend(search(spark, searcher.exact, *case)))
     assert found == brute_force(*case, k=100, decimals=6)
     assert size < 8 * len(found)
+
+
+def test_queries_are_shuffled_once_however_many_parts_they_meet(spark):
+    vectors = np.random.default_rng(0).normal(size=(3_000, 64))
+    case, whole, parted = (vectors, vectors, np.eye(3_000, dtype=bool)), [], []
+    searchers = VectorSearch(5, 6), VectorSearch(5, 6, part_entries=vectors.size // 8)
+    _, least = shuffled(spark, lambda: whole.extend(search(spark, searchers[0].approximate, *case)))
+    _, size = shuffled(spark, lambda: parted.extend(search(spark, searchers[1].approximate, *case)))
+    assert parted == whole
+    assert size < 1.1 * least
